@@ -1,0 +1,105 @@
+"""Choosing the further blanks for one tile of a two-way table. This module runs on the executors.
+
+A table with its totals is a closed flow: from the grand total to each city, through the cells to each
+disease, and back. A blank cannot be worked out exactly if it lies on a cycle of blanks around which one
+patient can be moved. Going against an entry lowers it, which a reader can rule out if it is 1, because
+empty cells aren't listed. Finding the fewest blanks is NP-hard, so each small count in turn gets the
+cheapest cycle, in which existing blanks are free (Castro, "A shortest-paths heuristic for statistical data
+protection in positive tables", 2007).
+"""
+
+from __future__ import annotations
+
+import heapq
+from collections import defaultdict
+from dataclasses import dataclass
+from itertools import count
+
+import pyarrow as pa
+
+# What it costs to blank an entry. Readers miss a total more than a cell, but one blank beats two.
+_COSTS = {"city_disease": 1.0, "city": 1.2, "disease": 1.4, "total": 1.8}
+
+Node = tuple
+
+
+@dataclass(eq=False)
+class Entry:
+    grain: str
+    city: str | None
+    disease: str | None
+    n: int
+    tail: Node
+    head: Node
+    is_blank: bool = False
+
+    def cost(self) -> float:
+        """Among entries of one grain, the smaller is the cheaper."""
+        return 0.0 if self.is_blank else _COSTS[self.grain] - 0.01 / self.n
+
+
+def protect_tile(cells: pa.Table, k: int) -> pa.Table:
+    """The tile's cells and totals, with ``is_blank`` set for counts below ``k`` and for those covering them."""
+    entries = _entries(cells)
+    blank_small_counts(entries, k)
+    text = cells["city"].type
+    schema = pa.schema({"grain": text, "city": text, "disease": text, "n": pa.int64(), "is_blank": pa.bool_()})
+    return pa.Table.from_pylist([vars(entry) for entry in entries], schema)
+
+
+def blank_small_counts(entries: list[Entry], k: int) -> None:
+    touching = defaultdict(list)
+    for entry in entries:
+        entry.is_blank = entry.n < k
+        touching[entry.tail].append(entry)
+        touching[entry.head].append(entry)
+
+    # Nodes that cycles of blanks already join share a group. A blank inside a group needs nothing more.
+    group_of = {node: {node} for node in touching}
+    for entry in sorted((entry for entry in entries if entry.is_blank), key=lambda entry: entry.n):
+        start, end = sorted((entry.head, entry.tail), key=lambda node: len(group_of[node]))
+        if start in group_of[end]:
+            continue
+        raises_entry = start == entry.head
+        directions = (raises_entry, not raises_entry) if entry.n > 1 else (raises_entry,)
+        routes = (_cheapest_route(touching, entry, start, group_of[end], forwards) for forwards in directions)
+        _, route = min(routes, key=lambda found: found[0])
+        for step in (entry, *route):
+            step.is_blank = True
+            smaller, larger = sorted((group_of[step.tail], group_of[step.head]), key=len)
+            if smaller is not larger:
+                larger |= smaller
+                group_of.update(dict.fromkeys(smaller, larger))
+
+
+def _cheapest_route(
+    touching: dict[Node, list[Entry]], avoid: Entry, start: Node, goal: set[Node], forwards: bool
+) -> tuple[float, tuple[Entry, ...]]:
+    """Dijkstra's search for entries that can pass a patient from ``start`` to ``goal`` or, if not ``forwards``, back."""
+    arrival = count()
+    frontier = [(0.0, True, next(arrival), start, ())]
+    best = {start: 0.0}
+    while frontier:
+        cost, is_short_of_goal, _, node, route = heapq.heappop(frontier)
+        if not is_short_of_goal:
+            return cost, route
+        for entry in touching[node]:
+            is_raised = (entry.tail == node) == forwards
+            other = entry.head if entry.tail == node else entry.tail
+            total = cost + entry.cost()
+            if entry is not avoid and (is_raised or entry.n > 1) and total < best.get(other, float("inf")):
+                best[other] = total
+                heapq.heappush(frontier, (total, other not in goal, next(arrival), other, (*route, entry)))
+    return float("inf"), ()
+
+
+def _entries(cells: pa.Table) -> list[Entry]:
+    source, sink = ("all cities",), ("all diseases",)
+    entries = {}
+    for cell in cells.sort_by([("city", "ascending"), ("disease", "ascending")]).to_pylist():
+        city, disease = ("city", cell["city"]), ("disease", cell["disease"])
+        entries[city, disease] = Entry("city_disease", cell["city"], cell["disease"], cell["n"], city, disease)
+        entries[city] = Entry("city", cell["city"], None, cell["n_city"], source, city)
+        entries[disease] = Entry("disease", None, cell["disease"], cell["n_disease"], disease, sink)
+        entries[sink] = Entry("total", None, None, cell["n_total"], sink, source)
+    return list(entries.values())
