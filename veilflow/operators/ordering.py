@@ -115,14 +115,13 @@ class OrderedGroups:
         """Add columns that look along each key's rows. Successive calls share one shuffle."""
         within_block = Window.partitionBy(self.key, _BLOCK).orderBy(*self.order)
         result = self.blocks.withColumns({name: item.over(item.value, within_block) for name, item in columns.items()})
-        if self.is_split is not None:
-            carried = {name: f"_carried_{name}" for name in columns}
-            result = (
-                lookup_join(result, self._carries(columns).withColumnsRenamed(carried), [self.key, _BLOCK])
-                .withColumns({name: item.combine(F.col(name), F.col(carried[name])) for name, item in columns.items()})
-                .drop(*carried.values())
-            )
-        return replace(self, blocks=result)
+        if self.is_split is None:
+            return replace(self, blocks=result)
+        carried = {name: f"_carried_{name}" for name in columns}
+        carries = self._carries(columns).withColumnsRenamed(carried)
+        combined = {name: item.combine(F.col(name), F.col(carried[name])) for name, item in columns.items()}
+        result = lookup_join(result, carries, [self.key, _BLOCK], nulls_match=True)
+        return replace(self, blocks=result.withColumns(combined).drop(*carried.values()))
 
     def _carries(self, columns: dict[str, Running]) -> DataFrame:
         order = F.struct(*self.order)

@@ -18,7 +18,7 @@ from veilflow.storage.workspace import staged
 @dataclass(frozen=True)
 class Publication:
     n_messages: int
-    n_unusable_sources: int
+    n_unusable: int
 
 
 def publish_files(contents: DataFrame, topic: Topic, report_path: str) -> Publication:

@@ -29,6 +29,11 @@ class Upload:
     n_stored_files: int
     n_stored_records: int
 
+    @property
+    def n_unusable(self) -> int:
+        """The files that are still without a document id."""
+        return self.n_skipped_files + self.n_posted_files - self.n_stored_files
+
 
 def upload_files(contents: DataFrame, store: DocumentStore, receipts_path: str, report_path: str) -> Upload:
     """Post each sound array file that has no document id yet, and merge the outcomes into the receipts.

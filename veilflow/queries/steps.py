@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from veilflow import patients
 from veilflow.functions import json_text
@@ -21,10 +22,10 @@ from veilflow.streaming.consumer import load_new_messages
 
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages, streamed from the earliest into a table."""
+    """The messages, streamed from the earliest into a table, with their payloads as text."""
     output = OutputTable.local(new_folder(spark, "archive"))
     output.append(Dataset(spark, data_dir).topic().stream(spark), drain=True).awaitTermination()
-    return output.read(spark)
+    return output.read(spark).withColumn("payload", json_text.decode_payload(F.col("value"))).drop("value")
 
 
 def load_remote_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +48,10 @@ def encode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every lookup's ``result`` as columns."""
-    schema = "result struct<postcode: string, country: string, admin_district: string>"
-    result = F.from_json("body", schema)["result"]
+    schema = T.StructType.fromDDL("result struct<postcode: string, country: string, admin_district: string>")
     responses = Dataset(spark, data_dir).table("location_responses")
-    return records.flatten_struct(records.with_evaluated(responses, "result", result).select("lookup_id", "result"), "result")
+    parsed = records.with_evaluated(responses, "result", json_text.parse_whole(F.col("body"), schema)["result"])
+    return records.flatten_struct(parsed.select("lookup_id", "result"), "result")
 
 
 def answered_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ def load_files(spark: SparkSession, location: str, manifest: DataFrame | None =
     A ``manifest`` of ``file_id`` and ``file_name`` (relative to the folder) says which files are expected;
     one that is missing has null content. Without it every file is read, and its name is its id.
     """
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"No record files at {location}")
     scan = spark.read.option("recursiveFileLookup", True).text(location, wholetext=True)
     root = files.qualified(spark, location)
     folder = root.rpartition("/")[0] if files.is_file(spark, location) else root

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +41,9 @@ class DocumentStore:
 
     @classmethod
     def in_folder(cls, folder: str) -> DocumentStore:
-        return cls(folder, transport=FolderTransport(folder), record_paths=(TWICE_WRAPPED_PATH,))
+        """A store in a folder that all executors can reach: a URI or a path on a shared mount."""
+        location = folder if urlsplit(folder).scheme else os.path.abspath(folder)
+        return cls(location, transport=FolderTransport(location), record_paths=(TWICE_WRAPPED_PATH,))
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> DocumentStore:
