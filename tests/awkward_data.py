@@ -28,7 +28,7 @@ NAMES = [
     *("Ana Lee", "ana  lee ", "Ana Le", "Ana Lea", "Anna Lee", "Naa Lee", "Bo", "B", "Zoë Wu", "Zoë Wu"),
     *("ЮЛЯ", "юля", "𠄇𠄷", "𠄇𠅒", "", "  ", None, LONG_NAME, LONG_NAME + "f"),
 ]
-CITIES = ["York", "York", "York", "Oxford", "Birmingham", "Sheffield", "york", " York", "Yrok", "Tŷ Du", "Ana Lee", "", None]
+CITIES = [*["York"] * 3, "Oxford", "Birmingham", "Sheffield", "york", " York", "Yrok", "Tŷ Du", "Ana Lee", "", None]
 POSTCODES = [
     *("QA1 2BC", "QA1 2BC", "QA1 2BC", "QA1 9ZZ", "qa12bc", "QB22 3DE", "QB22  3DE", " QB22 3DE", "QC3\t4FG"),
     *("QC3 4FG", "QC3", "A B C", "--", " ", "", None),
@@ -74,7 +74,9 @@ class _Inventor(random.Random):
             *({"PatientId": "7"}, {"PatientId": 7.0}, {"PatientName": 42}, {"PatientName": {"x": [1, None]}}),
             *({"Disease": ["a", "b"]}, {"City": False}, {"Age": 40}, {"Age": "40"}, {"Carer": {"PatientId": 3}}),
         ]
-        return self.choice([*(sound | change for change in changes), None, {}, "record", json.dumps(sound), [sound], 12])
+        return self.choice(
+            [*(sound | change for change in changes), None, {}, "record", json.dumps(sound), [sound], 12]
+        )
 
     def records(self) -> list:
         return [self.record() for _ in range(self.choice([0, 1, 3, 12]))]
@@ -103,20 +105,30 @@ class _Inventor(random.Random):
 
     def patient_records(self) -> list[tuple]:
         ids = self.sample(range(-100, 5_000), 600)
-        return self.with_copies([(number, self.choice([3, self.randrange(-2, 9)]), self.time(), *self.values()) for number in ids])
+        return self.with_copies(
+            [(number, self.choice([3, self.randrange(-2, 9)]), self.time(), *self.values()) for number in ids]
+        )
 
     def topic_messages(self) -> list[tuple]:
         offsets = self.sample(range(65_000, 66_000), 700)
-        return [(number, self.choice([0, 0, 1, 5]), offset, self.time(), self.payload()) for number, offset in enumerate(offsets)]
+        return [
+            (number, self.choice([0, 0, 1, 5]), offset, self.time(), self.payload())
+            for number, offset in enumerate(offsets)
+        ]
 
     def array_files(self) -> list[tuple]:
         contents = [self.text(self.choice([self.records()] * 9 + [self.record()])) for _ in range(60)]
-        return [(number, "same/name.json", self.time(), content) for number, content in enumerate(contents + contents[:3], -2)]
+        return [
+            (number, "same/name.json", self.time(), content)
+            for number, content in enumerate(contents + contents[:3], -2)
+        ]
 
     def store_documents(self) -> list[tuple]:
         def body() -> object:
             sound = {"record": self.records(), "metadata": {"id": "x"}}
-            return self.choice([sound] * 9 + [{"record": sound}, {"record": {"note": ""}}, {"record": "[]"}, {"Record": []}, [sound]])
+            return self.choice(
+                [sound] * 9 + [{"record": sound}, {"record": {"note": ""}}, {"record": "[]"}, {"Record": []}, [sound]]
+            )
 
         doc_ids = ["hot"] * 10 + ["a/b c+é?", "", *map(str, range(20))]
         return [(number, self.choice(doc_ids), self.time(), self.status(), self.text(body())) for number in range(120)]
@@ -125,7 +137,10 @@ class _Inventor(random.Random):
         def body(number: int) -> object:
             return {"metadata": self.choice([{"id": f"doc{number}"}] * 4 + [{"id": ""}, {"id": 5}, {}, None, "id"])}
 
-        return [(number, self.choice([0, self.randrange(70), self.randrange(70)]), self.status(), self.text(body(number))) for number in range(150)]
+        return [
+            (number, self.choice([0, self.randrange(70), self.randrange(70)]), self.status(), self.text(body(number)))
+            for number in range(150)
+        ]
 
     def location_responses(self) -> list[tuple]:
         def body() -> object:

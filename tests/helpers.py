@@ -49,7 +49,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def record(patient_id=1, name="Ada Example", city="York", post_code="QA1 2BC", disease="Cancer", **more) -> dict:
     """A made-up patient record."""
-    return {"PatientId": patient_id, "PatientName": name, "City": city, "PostCode": post_code, "Disease": disease} | more
+    return dict(PatientId=patient_id, PatientName=name, City=city, PostCode=post_code, Disease=disease, **more)
 
 
 def messages_of(spark: SparkSession, payloads: Iterable, first_id: int = 0) -> DataFrame:
@@ -75,13 +75,15 @@ def assert_equals_sql(result: DataFrame, statement: str, data_dir: str) -> None:
         assert result.dtypes == list(zip(relation.columns, types))
         expected = relation.fetchall()
 
-    def split(rows: list[tuple]) -> tuple[Counter, list[float]]:
-        parts = [
-            [tuple(value for value, kind in zip(row, types) if (kind == "double") == wanted) for wanted in (False, True)]
-            for row in rows
-        ]
-        return Counter(exact for exact, _ in parts), [value for _, rest in sorted(parts, key=repr) for value in rest]
+    def exact(row: tuple) -> tuple:
+        return tuple(value for value, kind in zip(row, types) if kind != "double")
 
-    (exact, fractions), (expected_exact, expected_fractions) = split(result.collect()), split(expected)
-    assert (list(exact - expected_exact)[:5], list(expected_exact - exact)[:5]) == ([], [])
-    assert fractions == pytest.approx(expected_fractions, rel=1e-9, abs=1e-12)
+    def fractions(rows: list[tuple]) -> list[float]:
+        in_order = sorted(rows, key=lambda row: repr(exact(row)))
+        return [value for row in in_order for value, kind in zip(row, types) if kind == "double"]
+
+    found = result.collect()
+    found_rows, expected_rows = bag(map(exact, found)), bag(map(exact, expected))
+    surplus, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
+    assert not surplus and not missing, f"surplus: {surplus[:3]}, missing: {missing[:3]}"
+    assert fractions(found) == pytest.approx(fractions(expected), rel=1e-9, abs=1e-12)

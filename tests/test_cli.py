@@ -48,7 +48,9 @@ def test_from_generated_files_to_a_compacted_copy(spark, config, generated, tmp_
     ):
         assert main(arguments) == 0, arguments
     exported = [item for file in tmp_path.glob("export/*/part-*") for item in json.loads(file.read_bytes())]
-    assert bag((item["PatientId"], item["n_copies"]) for item in exported) == bag((number, 3) for number in range(1, 31))
+    assert bag((item["PatientId"], item["n_copies"]) for item in exported) == bag(
+        (number, 3) for number in range(1, 31)
+    )
     assert bag(read_table(spark, f"{tmp_path}/days").select("City")) == {("XXXXX",): 90}
     assert capsys.readouterr().out.count("|30 ") == 3
 
@@ -76,7 +78,7 @@ def test_bad_settings_are_refused_before_anything_is_written(config, tmp_path, f
 @pytest.mark.parametrize("job", STREAM_JOBS)
 def test_each_streaming_job_gets_a_table_of_its_own(spark, config, tmp_path, awkward_dir, job):
     configure(tmp_path, topic={"format": "parquet", "topic": f"{awkward_dir}/topic_messages.parquet"})
-    side_input = f"{awkward_dir}/{'opt_outs' if job == 'opt-out-matches' else 'location_responses'}.parquet"
+    side_input = f"{awkward_dir}/{'opt_outs' if 'opt-out' in job else 'location_responses'}.parquet"
     assert main(["stream", job, "--drain", "--side-input", side_input, *config]) == 0
     assert not read_table(spark, f"{tmp_path}/patients_{job.replace('-', '_')}").isEmpty()
 
@@ -104,7 +106,10 @@ def test_a_listed_query_can_be_run(spark, tmp_path, awkward_dir, capsys):
 def test_a_hosted_store_takes_its_key_from_the_environment(spark, tmp_path, monkeypatch):
     # The key is made up for the test.
     monkeypatch.setenv("STORE_KEY", "made-up")
-    configure(tmp_path, store={"url": "https://store.invalid", "access_key": {"env": "STORE_KEY"}, "document_ids": ["a"], "retries": 5})
+    configure(
+        tmp_path,
+        store={"url": "https://store.invalid", "access_key": {"env": "STORE_KEY"}, "document_ids": ["a"], "retries": 5},
+    )
     settings = Settings(tmp_path)
     assert (settings.store.access_key, settings.store.transport.retries) == ("made-up", 5)
     assert bag(settings.document_ids(spark)) == bag([("a",)])

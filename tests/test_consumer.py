@@ -76,12 +76,16 @@ def test_a_field_added_between_runs_is_null_in_older_rows(spark, policy, topic,
 
 
 def test_targets_place_table_and_checkpoint():
-    assert OutputTable.from_config({"base_dir": "/base/"}) == OutputTable("/base/patients", "/base/checkpoints/patients")
+    assert OutputTable.from_config({"base_dir": "/base/"}) == OutputTable(
+        "/base/patients", "/base/checkpoints/patients"
+    )
     remote = OutputTable.from_config({"target": "remote", "remote_path": "hdfs://host/t/", "format": "delta"})
     assert remote == OutputTable("hdfs://host/t", "hdfs://host/t_checkpoints", "delta")
 
 
-@pytest.mark.parametrize("config", [{"target": "moon"}, {"target": "remote"}, {}, {"base_dir": "/base", "format": "csv"}])
+@pytest.mark.parametrize(
+    "config", [{"target": "moon"}, {"target": "remote"}, {}, {"base_dir": "/base", "format": "csv"}]
+)
 def test_unusable_targets_are_refused(config):
     with pytest.raises(ConfigError):
         OutputTable.from_config(config)
@@ -96,7 +100,9 @@ def test_a_kafka_topic_is_read_from_its_earliest_offset():
 
 def test_kafka_records_become_messages_in_utc(spark):
     sent = datetime(2025, 6, 1, 12, tzinfo=timezone.utc)
-    records = spark.createDataFrame([(b"x", 2, 5, sent)], "value binary, partition int, offset long, timestamp timestamp")
+    records = spark.createDataFrame(
+        [(b"x", 2, 5, sent)], "value binary, partition int, offset long, timestamp timestamp"
+    )
     messages = messages_from_kafka(records)
     assert messages.dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
     assert bag(messages) == bag([(2 * 2**48 + 5, 2, 5, sent.replace(tzinfo=None), b"x")])

@@ -19,8 +19,10 @@ def true_table(cells: Counter) -> Counter:
     """The count of every cell and total, by grain, city and disease."""
     table = Counter()
     for (city, disease), n in cells.items():
-        for key in (("city_disease", city, disease), ("city", city, None), ("disease", None, disease), ("total", None, None)):
-            table[key] += n
+        table["city_disease", city, disease] += n
+        table["city", city, None] += n
+        table["disease", None, disease] += n
+        table["total", None, None] += n
     return table
 
 
@@ -59,7 +61,9 @@ def is_safe(blanks: dict[tuple, int]) -> bool:
 
 
 def assert_protected(result, data_dir) -> dict[tuple, int]:
-    table = true_table(Counter((row["city"], row["disease"]) for row in plain.current(table_rows(data_dir, "patient_records"))))
+    table = true_table(
+        Counter((row["city"], row["disease"]) for row in plain.current(table_rows(data_dir, "patient_records")))
+    )
     rows = result.collect()
     assert bag(row[:3] for row in rows) == bag(table)
     assert all(row.n_patients is None or row.n_patients == table[row[:3]] >= 5 for row in rows)
@@ -98,7 +102,9 @@ def test_hardly_more_is_blanked_than_exhaustive_search_needs():
             for (city, disease), n in cells.items()
         ]
         entries = cycles.protect_tile(pa.Table.from_pylist(tile), 5).to_pylist()
-        blanks = {(entry["grain"], entry["city"], entry["disease"]): entry["n"] for entry in entries if entry["is_blank"]}
+        blanks = {
+            (entry["grain"], entry["city"], entry["disease"]): entry["n"] for entry in entries if entry["is_blank"]
+        }
         assert is_safe(blanks)
 
         small = {key: n for key, n in table.items() if n < 5}
@@ -125,5 +131,7 @@ def test_noise_is_laplace_of_scale_one_on_every_public_cell(spark, data_dir):
 def test_a_release_draws_its_noise_once(spark, awkward_dir, tmp_path):
     current = patients.current(patients.complete(Dataset(spark, awkward_dir).records()), "city", "disease")
     locations = exchange.eligible_locations(spark, awkward_dir)
-    first, again, other = (bag(statistics.release_noisy_counts(current, locations, f"{tmp_path}/{name}")) for name in "aab")
+    first, again, other = (
+        bag(statistics.release_noisy_counts(current, locations, f"{tmp_path}/{name}")) for name in "aab"
+    )
     assert first == again != other

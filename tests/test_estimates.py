@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import plain_python as plain
 from tests.helpers import table_rows
-from veilflow.quality.fields import frequent_values
+from veilflow.quality.fields import distinct_patients, frequent_values
 from veilflow.queries import quality
 
 
@@ -24,6 +24,16 @@ def test_distinct_patients(spark, data_dir):
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def test_large_distinct_counts_are_close_and_ignore_the_order_of_rows(spark):
+    def estimate(numbers):
+        rows = numbers.selectExpr("id AS patient_id", "'North' AS region", "timestamp_ntz '2025-05-01' AS recorded_at")
+        return distinct_patients(rows).first()[2:]
+
+    forwards = estimate(spark.range(200_000, numPartitions=1))
+    assert forwards == estimate(spark.range(199_999, -1, -1, 1)) == estimate(spark.range(200_000, numPartitions=7))
+    assert all(abs(value - 200_000) <= 10_000 for value in forwards)
+
+
 def test_message_sizes(spark, data_dir):
     sizes_on = defaultdict(list)
     for row in table_rows(data_dir, "topic_messages"):
@@ -31,7 +41,9 @@ def test_message_sizes(spark, data_dir):
             sizes_on[row["sent_at"].date()].append(len(row["value"]))
 
     result = quality.approx_message_sizes(spark, data_dir).collect()
-    assert sorted(row[:4] for row in result) == sorted((day, len(sizes), sum(sizes), max(sizes)) for day, sizes in sizes_on.items())
+    assert sorted(row[:4] for row in result) == sorted(
+        (day, len(sizes), sum(sizes), max(sizes)) for day, sizes in sizes_on.items()
+    )
     for row in result:
         sizes = sizes_on[row.sent_day]
         for share, estimate in zip((0.5, 0.95, 0.99), row[4:]):
@@ -42,7 +54,12 @@ def test_message_sizes(spark, data_dir):
 
 def test_frequent_values(spark, data_dir):
     records = table_rows(data_dir, "patient_records")
-    exact = Counter((name, str(row[name])) for row in records for name in ("patient_id", "city", "post_code") if row[name] is not None)
+    exact = Counter(
+        (name, str(row[name]))
+        for row in records
+        for name in ("patient_id", "city", "post_code")
+        if row[name] is not None
+    )
 
     estimates = {row[:2]: row.estimated_rows for row in quality.approx_frequent_values(spark, data_dir).collect()}
     assert {value for value, count in exact.items() if count >= 0.005 * len(records)} <= estimates.keys()
@@ -54,5 +71,6 @@ def test_frequent_values(spark, data_dir):
 def test_frequent_values_stand_out_among_far_more_values_than_a_sketch_holds(spark):
     place = F.col("id") % 10_000
     value = F.when(place < 50, "just frequent").when(place < 89, "just too rare").otherwise(F.col("id").cast("string"))
-    ((_, found, estimate),) = frequent_values(spark.range(1_000_000, numPartitions=20).select(value.alias("v")), ["v"]).collect()
+    rows = spark.range(1_000_000, numPartitions=20).select(value.alias("value"))
+    ((_, found, estimate),) = frequent_values(rows, ["value"]).collect()
     assert found == "just frequent" and abs(estimate - 5_000) <= 1_000

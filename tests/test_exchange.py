@@ -36,7 +36,12 @@ def topic(tmp_path):
 
 @pytest.fixture
 def folder(tmp_path):
-    contents = {"a b+c%41é.json": json.dumps(ELEMENTS, indent=4), "sub/none.json": "[]", "cut.json": '[{"a": 1}, {', "zero.json": ""}
+    contents = {
+        "a b+c%41é.json": json.dumps(ELEMENTS, indent=4),
+        "sub/none.json": "[]",
+        "cut.json": '[{"a": 1}, {',
+        "zero.json": "",
+    }
     for name, content in contents.items():
         path = tmp_path / "in box" / name
         path.parent.mkdir(exist_ok=True, parents=True)
@@ -57,15 +62,21 @@ def test_files_are_published_unchecked_and_bad_ones_reported(spark, folder, topi
         outcome = publishing.publish_files(load_files(spark, folder), topic, f"{tmp_path}/report")
     assert outcome == publishing.Publication(len(ELEMENTS), 2)
     assert published(spark, topic) == sorted(map(same_json, ELEMENTS))
-    assert bag(read_table(spark, f"{tmp_path}/report")) == bag([("cut.json", "unreadable"), ("zero.json", "unreadable")])
+    assert bag(read_table(spark, f"{tmp_path}/report")) == bag(
+        [("cut.json", "unreadable"), ("zero.json", "unreadable")]
+    )
     assert "Published 7 messages" in caplog.text and "Ada" not in caplog.text
 
 
 def test_a_manifest_names_the_files_and_reveals_missing_ones(spark, folder, policy, tmp_path):
-    manifest = spark.createDataFrame([(1, "a b+c%41é.json"), (2, "gone.json"), (3, "zero.json")], "file_id long, file_name string")
+    manifest = spark.createDataFrame(
+        [(1, "a b+c%41é.json"), (2, "gone.json"), (3, "zero.json")], "file_id long, file_name string"
+    )
     records = unpacking.records_in_files(load_files(spark, folder, manifest), policy, f"{tmp_path}/report")
     patient_ids = [1, None, 1, None, None, None, None]
-    assert bag(records.select("file_id", "element_no", "PatientId")) == bag((1, *item) for item in enumerate(patient_ids))
+    assert bag(records.select("file_id", "element_no", "PatientId")) == bag(
+        (1, *item) for item in enumerate(patient_ids)
+    )
     assert bag(read_table(spark, f"{tmp_path}/report")) == bag([(2, "missing"), (3, "unreadable")])
 
 
@@ -91,25 +102,34 @@ def test_documents_are_fetched_with_the_key_and_bad_answers_reported(spark, topi
             raise TimeoutError
         return Answer(*answers[doc_id])
 
-    store, wanted = DocumentStore(URL, ACCESS_KEY, transport), doc_ids(spark, "a/b", "a/b", "cached", "cut", "twice", "slow", None)
+    store = DocumentStore(URL, ACCESS_KEY, transport)
+    wanted = doc_ids(spark, "a/b", "a/b", "cached", "cut", "twice", "slow", None)
     with caplog.at_level(logging.INFO, "veilflow"):
         assert publishing.publish_documents(wanted, store, topic, f"{tmp_path}/report") == publishing.Publication(7, 4)
     assert published(spark, topic) == sorted(map(same_json, ELEMENTS))
     assert bag(read_table(spark, f"{tmp_path}/report")) == bag(
-        [("cached", 203, "http_error"), ("cut", 200, "bad_body"), ("twice", 200, "no_array"), ("slow", None, "no_answer")]
+        [
+            ("cached", 203, "http_error"),
+            ("cut", 200, "bad_body"),
+            ("twice", 200, "no_array"),
+            ("slow", None, "no_answer"),
+        ]
     )
     assert ACCESS_KEY not in caplog.text + repr(store) + physical_plan(store.fetch(wanted))
 
 
 def test_only_files_without_a_document_id_are_posted_again(spark, tmp_path):
     journal, paths = tmp_path / "posts.txt", (f"{tmp_path}/receipts", f"{tmp_path}/report")
-    contents = spark.createDataFrame([(1, "[1.0, null]"), (2, "[]"), (3, "[]"), (4, "{}")], "file_id long, content string")
+    contents = spark.createDataFrame(
+        [(1, "[1.0, null]"), (2, "[]"), (3, "[]"), (4, "{}")], "file_id long, content string"
+    )
 
     def store_accepting(*file_ids):
         def transport(request):
             file_id = request.headers["Idempotency-Key"]
             assert (request.method, request.url) == ("POST", URL)
-            assert (request.headers["Content-Type"], request.headers["X-Master-Key"]) == ("application/json", ACCESS_KEY)
+            assert request.headers["Content-Type"] == "application/json"
+            assert request.headers["X-Master-Key"] == ACCESS_KEY
             with journal.open("a") as lines:
                 lines.write(f"{file_id} {request.body}\n")
             return Answer(201 if file_id in file_ids else 500, json.dumps({"metadata": {"id": f"doc{file_id}"}}))
@@ -121,7 +141,9 @@ def test_only_files_without_a_document_id_are_posted_again(spark, tmp_path):
     assert bag(read_table(spark, paths[0])) == bag(
         [(1, 2, 1, 201, "doc1", True), (2, 0, 2, 201, "doc2", True), (3, 0, 2, 500, None, False)]
     )
-    assert sorted(journal.read_text().splitlines()) == ['1 {"record":[1.0, null]}', *['2 {"record":[]}'] * 2, *['3 {"record":[]}'] * 2]
+    assert sorted(journal.read_text().splitlines()) == [
+        '1 {"record":[1.0, null]}', *['2 {"record":[]}'] * 2, *['3 {"record":[]}'] * 2
+    ]
 
 
 def test_each_scheduled_run_republishes_but_a_retried_load_adds_nothing(spark, policy, topic, tmp_path):

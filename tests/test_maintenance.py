@@ -116,7 +116,9 @@ def test_erased_patients_remain_in_no_file(spark, tmp_path):
     opt_outs = spark.createDataFrame(zip([1, 1, 2, 77, None]), "patient_id long")
 
     table.erase(opt_outs, log_path)
-    in_files = [number for file in path.rglob("*.parquet") for number in pq.ParquetFile(file).read()["patient_id"].to_pylist()]
+    in_files = [
+        number for file in path.rglob("*.parquet") for number in pq.ParquetFile(file).read()["patient_id"].to_pylist()
+    ]
     assert sorted(in_files) == list(range(3, 10))
     assert len({file.parent for file in before - listing(path)}) <= 2
     assert bag(tables.read_table(spark, log_path)) == bag([(1, 2), (2, 1), (77, 0)])
@@ -131,5 +133,6 @@ def test_remapping_changes_nothing_but_the_region(spark, masked, tmp_path):
     table.write(masked)
     moves = table.remap_regions(TransformChain.load(POLICY_FOLDER / "corrected_regions.json"))
     assert sum(row.n_rows for row in moves.collect()) == masked.count()
-    corrected = F.when(F.col("city").isin("York", "Sheffield"), "North England").when(F.col("city") == "Birmingham", "Mid-West England")
+    city = F.col("city")
+    corrected = F.when(city.isin("York", "Sheffield"), "North England").when(city == "Birmingham", "Mid-West England")
     assert bag(table.read()) == bag(masked.withColumn("region", F.coalesce(corrected, "region")))

@@ -23,7 +23,9 @@ def similar_pairs(records: list[dict]) -> dict[tuple[int, int], int]:
 
 def test_similar_pairs(spark, data_dir):
     expected = similar_pairs(table_rows(data_dir, "patient_records"))
-    assert bag(quality.similar_patient_pairs(spark, data_dir)) == bag((*pair, distance) for pair, distance in expected.items())
+    assert bag(quality.similar_patient_pairs(spark, data_dir)) == bag(
+        (*pair, distance) for pair, distance in expected.items()
+    )
 
 
 def test_identity_clusters(spark, data_dir):
@@ -49,4 +51,6 @@ def test_unmapped_cities(spark, data_dir):
         return (member, label, distance) if distance <= 2 else (None, None, None)
 
     unmapped = counts.keys() - {None, *(entry["list_member"] for entry in entries)}
-    assert bag(quality.unmapped_cities(spark, data_dir)) == bag((city, counts[city], *suggestion(city)) for city in unmapped)
+    assert bag(quality.unmapped_cities(spark, data_dir)) == bag(
+        (city, counts[city], *suggestion(city)) for city in unmapped
+    )

@@ -15,7 +15,7 @@ from veilflow.operators.joins import lookup_join
 from veilflow.operators.latest import first_per_key
 from veilflow.operators.mappings import top_labels
 from veilflow.operators.ordering import OrderedGroups
-from veilflow.operators.similarity import join_within_distance, one_edit_pairs
+from veilflow.operators.similarity import join_within_distance, one_edit_pairs, screen_for_near_texts
 from veilflow.operators.skew import find_hot_keys
 from veilflow.storage.workspace import measure
 
@@ -115,6 +115,19 @@ def test_one_edit_pairs_are_exactly_those_at_distance_one(spark):
     assert found == {frozenset(pair) for pair in itertools.combinations(WORDS, 2) if edit_distance(*pair) == 1}
 
 
+def test_screening_keeps_both_texts_of_every_near_pair(spark):
+    words = ["abcdéfgh𠄇jk"[:length] for length in range(12)]
+    near = [
+        (word, word[:place] + letter + word[place + 1 :])
+        for word in words
+        for place in range(len(word) + 1)
+        for letter in ("", "x")
+    ]
+    kept = [(area, side, word) for area, pair in enumerate(near) for side, word in enumerate(pair)]
+    rows = spark.createDataFrame([*kept, (-1, 0, "anna lee"), (-1, 1, "bert lee")], "area int, side int, word string")
+    assert bag(screen_for_near_texts(rows, ["area"], "word")) == bag(kept)
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_the_distance_join_misses_no_pair(spark, limit):
     source = random.Random(limit)

@@ -42,20 +42,43 @@ PAYLOADS = {
     None: NOTHING,
 }
 
-TEXTS = [
-    *("[]", " [ ]\r\n", "[1] x", "[1],", "[1]]", "[1],[2]", "[1]]}", "[1,]", "[1", "[NaN]", "['a']", "[01]", "", " ", None),
-    *("null", "{}", '"[1]"', '[{"a":1},"{\\"a\\":1}"]', '[{"a":1},"\\u007b}"]', '["1",1,1.0,"null",null,"true",true]'),
-    *('["[a]"," b ","",[]]', '[{"a":1,"a":2},"x"]', '["\\u0022 \\\\u0022 \\\\\\""]', '["line\nbreak"]', "[1e2,12345678901234567890123]"),
-    *('{"record":[1,"a"]}', '{"record":[1]} x', '{"record":[1],"m":{"cut', '{"record":"[1]"}', '{"record":""}', '{"Record":[1]}'),
-    *('{"record":null}', '[{"record":[1]}]', '{"record":{"record":["a",{}]}}', '{"a":1,"b":[],"a":"1"}', '{"\\u0022 a\\" ":-0,"":1E2}'),
+BROKEN = ["[1] x", "[1],", "[1]]", "[1],[2]", "[1]]}", "[1,]", "[1", "[NaN]", "['a']", "[01]", '["a\nb"]', "", None]
+ARRAYS = [
+    "[]",
+    " [ ]\r\n",
+    '[{"a":1},"{\\"a\\":1}"]',
+    '[{"a":1},"\\u007b}"]',
+    '["1",1,1.0,"null",null,"true",true]',
+    '["[a]"," b ","",[]]',
+    '[{"a":1,"a":2},"x"]',
+    '["\\u0022 \\\\u0022 \\\\\\""]',
+    "[1e2,12345678901234567890123]",
+    '[{"record":[1]}]',
+]
+OBJECTS = [
+    "{}",
+    '{"record":[1,"a"]}',
+    '{"record":[1]} x',
+    '{"record":[1],"m":{"cut',
+    '{"record":"[1]"}',
+    '{"record":""}',
+    '{"Record":[1]}',
+    '{"record":null}',
+    '{"record":{"record":["a",{}]}}',
+    '{"a":1,"b":[],"a":"1"}',
+    '{"\\u0022 a\\" ":-0,"":1E2}',
 ]
 
+NUMBERS = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
+NAMES = st.text('"\\ ab') | st.just("record")
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('{["\\ 1aé𠄇\n'),
-    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(st.text('"\\ ab') | st.just("record"), inner, max_size=4),
+    st.none() | st.booleans() | NUMBERS | st.text('{["\\ 1aé𠄇\n'),
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(NAMES, inner, max_size=4),
     max_leaves=8,
 )
-JSON_TYPES = {type(None): "null", bool: "boolean", int: "integer", float: "decimal", str: "string", list: "array", dict: "object"}
+JSON_TYPES = {
+    type(None): "null", bool: "boolean", int: "integer", float: "decimal", str: "string", list: "array", dict: "object"
+}
 
 
 def test_payloads_parse_by_the_record_rules(spark, policy):
@@ -65,18 +88,22 @@ def test_payloads_parse_by_the_record_rules(spark, policy):
 
 def test_rejections_have_the_first_reason_that_applies(spark, policy):
     payloads = [None, b"", b" ", {}, {"City": "York"}, record(name=None), record(name="")]
-    reasons = [row.reason for row in policy.judge(messages_of(spark, payloads), "message_id").orderBy("message_id").collect()]
+    judged = policy.judge(messages_of(spark, payloads), "message_id").orderBy("message_id")
+    reasons = [row.reason for row in judged.collect()]
     assert reasons == ["empty", "empty", "unreadable", "unreadable", "no_id", "no_name", None]
 
 
 def assert_read_like_python(spark, texts):
+    def name_and_type(member):
+        return F.array(json_text.member_name(member["key"]), json_text.member_type(member["value"]))
+
     text = F.col("text")
     paths = [(), ("record",), ("record", "record")]
     rows = spark.createDataFrame([(item,) for item in texts], "text string").select(
         text,
         json_text.array_length(text),
         json_text.is_json_object(text),
-        json_text.member_types(text),
+        F.transform(json_text.object_members(text), name_and_type),
         *(json_text.array_elements(text, ".".join(path)) for path in paths),
     )
     for item, length, is_object, members, *arrays in rows.collect():
@@ -91,7 +118,7 @@ def assert_read_like_python(spark, texts):
 
 
 def test_odd_texts_are_read_as_a_strict_parser_reads_them(spark):
-    assert_read_like_python(spark, TEXTS)
+    assert_read_like_python(spark, [*BROKEN, *ARRAYS, *OBJECTS, " ", "null", '"[1]"'])
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

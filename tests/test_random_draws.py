@@ -22,7 +22,9 @@ def assert_drawn_uniformly(draws: list, choices: list):
         assert abs(drawn[choice] - expected) <= 6 * math.sqrt(expected) + 6
 
 
-@pytest.mark.parametrize(("query", "per_lookup"), [(exchange.generate_patient_files, 10), (steps.generated_patients, 1)])
+@pytest.mark.parametrize(
+    ("query", "per_lookup"), [(exchange.generate_patient_files, 10), (steps.generated_patients, 1)]
+)
 def test_generated_patients(spark, data_dir, query, per_lookup):
     responses = table_rows(data_dir, "location_responses")
     places = [(result["city"], result["postcode"]) for result in plain.eligible(responses).values()]
@@ -41,7 +43,9 @@ def test_random_locations(spark, data_dir):
     records = plain.each_once(table_rows(data_dir, "patient_records"))
     relocated = exchange.assign_random_locations(spark, data_dir).collect()
 
-    assert bag(row[:3] for row in relocated) == bag((row["record_id"], row["patient_id"], row["disease"]) for row in records)
+    assert bag(row[:3] for row in relocated) == bag(
+        (row["record_id"], row["patient_id"], row["disease"]) for row in records
+    )
     assert all(row[4:] == (lookups[row.lookup_id]["city"], lookups[row.lookup_id]["postcode"]) for row in relocated)
     assert_drawn_uniformly([row.lookup_id for row in relocated], list(lookups))
     assert_drawn_uniformly([row.city for row in relocated], [result["city"] for result in lookups.values()])
@@ -49,12 +53,15 @@ def test_random_locations(spark, data_dir):
 
 def test_stratified_sample(spark, data_dir):
     strata = defaultdict(list)
-    for row in sorted(plain.each_once(plain.masked(table_rows(data_dir, "patient_records"))), key=lambda row: row["record_id"]):
+    records = plain.each_once(plain.masked(table_rows(data_dir, "patient_records")))
+    for row in sorted(records, key=lambda row: row["record_id"]):
         strata[row["region"], row["recorded_at"].date()].append(tuple(row[name] for name in patients.MASKED_COLUMNS))
 
     sample = quality.review_sample(spark, data_dir).collect()
     assert len({row.record_id for row in sample}) == len(sample)
-    assert Counter((row.region, row.recorded_at.date()) for row in sample) == {key: min(10, len(rows)) for key, rows in strata.items()}
+    assert Counter((row.region, row.recorded_at.date()) for row in sample) == {
+        key: min(10, len(rows)) for key, rows in strata.items()
+    }
     ranks = []
     for row in sample:
         members = strata[row.region, row.recorded_at.date()]

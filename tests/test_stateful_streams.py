@@ -40,7 +40,8 @@ class Rig:
         messages.coalesce(1).write.mode("append").parquet(self.topic.name)
 
     def run(self, start, **inputs):
-        start(self.topic.stream(self.spark), policy=self.policy, output=self.output, drain=True, **inputs).awaitTermination()
+        messages = self.topic.stream(self.spark)
+        start(messages, policy=self.policy, output=self.output, drain=True, **inputs).awaitTermination()
 
     def crash(self, start, after_commit: bool, **inputs):
         """Run until just before or just after the output table commits its next version."""
@@ -100,8 +101,8 @@ def test_opt_outs_match_whichever_side_comes_first(spark, rig, awkward_dir, tmp_
     data, folder = Dataset(spark, awkward_dir), f"{tmp_path}/requests"
     for number in range(N_PORTIONS):
         rig.send(portion(data.table("topic_messages"), "message_id", number))
-        requests = data.table("opt_outs")
-        portion(requests, "request_id", number).union(portion(requests, "request_id", 0)).write.mode("append").parquet(folder)
+        new, repeated = (portion(data.table("opt_outs"), "request_id", part) for part in (number, 0))
+        new.union(repeated).write.mode("append").parquet(folder)
         rig.run(opt_outs.start_opt_out_matches, opt_outs=stream_parquet(spark, folder, SCHEMAS["opt_outs"]))
     assert not rig.output.read(spark).isEmpty()
     assert_equals_sql(rig.output.read(spark), sql_for("stream_opt_out_matches"), awkward_dir)

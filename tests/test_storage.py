@@ -16,7 +16,9 @@ def pairs(spark, *rows):
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.col("value") >= 0, F.raise_error("made-up failure")).otherwise(F.col("value")))
+    return rows.withColumn(
+        "value", F.when(F.col("value") >= 0, F.raise_error("made-up failure")).otherwise(F.col("value"))
+    )
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
@@ -115,3 +117,12 @@ def test_replacing_partitions_touches_just_those_named(spark, tmp_path):
     table.replace_partitions(pairs(spark, (1, 11), (3, 31)), [1, 2, 4])
     assert bag(table.read().select("key", "value")) == bag([(1, 11), (3, 30)])
     assert sorted((tmp_path / "key=3").iterdir()) == untouched
+
+
+def test_a_folder_with_other_content_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="something other"):
+        PartitionedTable(spark, str(tmp_path), "key", "int").replace_all(pairs(spark, (1, 1)))
+    with pytest.raises(ValueError, match="something other"):
+        VersionedTable(spark, str(tmp_path)).replace(pairs(spark, (1, 1)))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

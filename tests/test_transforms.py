@@ -10,7 +10,7 @@ from veilflow.operators import transforms
 from veilflow.operators.chain import TransformChain, register_transform
 from veilflow.policy import POLICY_FOLDER, Policy
 from veilflow.sinks.output_table import OutputTable
-from veilflow.sources.dataset import Dataset
+from veilflow.sources.dataset import SCHEMAS, Dataset
 from veilflow.streaming.consumer import load_new_messages
 
 SOUTH = "South England & Wales"
@@ -26,7 +26,9 @@ def outcomes(spark, chain, source, target, values) -> dict:
 
 
 def test_the_standard_policy_masks_a_record(spark, policy):
-    messages = messages_of(spark, [record(1, city="London", post_code="OX3 1AB"), record(2, city="Oxford", post_code="WC1H 8EF")])
+    messages = messages_of(
+        spark, [record(1, city="London", post_code="OX3 1AB"), record(2, city="Oxford", post_code="WC1H 8EF")]
+    )
     assert bag(policy.deidentify(messages)) == bag(
         [(1, "XXXXX", "London", "OX3", "Cancer", SOUTH), (2, "XXXXX", "Oxford", "WC1H", "Cancer", "Mid-West England")]
     )
@@ -43,14 +45,16 @@ def test_regions_match_exactly(spark, policy):
 
 
 def test_the_first_list_wins_and_the_last_label_is_the_default(spark):
-    chain = chain_of({"name": "a.b", "type": "Rollup", "source": "a.b", "mapping": {"A": ["x"], "B": ["x", "y"], "C": []}})
+    chain = chain_of(
+        {"name": "a.b", "type": "Rollup", "source": "a.b", "mapping": {"A": ["x"], "B": ["x", "y"], "C": []}}
+    )
     expected = {"x": "A", "y": "B", "z": "C", None: "C"}
     assert outcomes(spark, chain, "a.b", "a.b", expected) == expected
 
 
 def test_a_rollup_reads_its_lists_from_a_table(spark, tmp_path):
     entries = [(2, "B", "x"), (1, "A", "x"), (3, "C", None)]
-    spark.createDataFrame(entries, "entry_id long, list_label string, list_member string").write.parquet(f"{tmp_path}/lists")
+    spark.createDataFrame(entries, SCHEMAS["region_lists"]).write.parquet(f"{tmp_path}/lists")
     chain = chain_of({"name": "Region", "type": "Rollup", "table": f"{tmp_path}/lists"})
     assert outcomes(spark, chain, "City", "Region", ["x", "y", None]) == {"x": "A", "y": "C", None: "C"}
 
@@ -136,7 +140,9 @@ def test_pseudonyms_are_hmacs_whose_key_shows_nowhere(spark, monkeypatch, key):
         entry = {"name": "pseudonym", "type": "Pseudonym", "source": "id", "key": setting}
         chain = chain_of(entry, modules=["veilflow.operators.pseudonyms"])
         result = chain(spark.range(-1, 2))
-        assert bag(result) == bag((hmac.new(key.encode(), b"%d" % number, "sha256").hexdigest(),) for number in (-1, 0, 1))
+        assert bag(result) == bag(
+            (hmac.new(key.encode(), b"%d" % number, "sha256").hexdigest(),) for number in (-1, 0, 1)
+        )
 
         printed = repr(chain) + result._jdf.queryExecution().toString()
         disguises = [bytes(byte ^ pad for byte in key.encode()).hex().upper() for pad in (0, 0x36, 0x5C)]

@@ -33,6 +33,7 @@ from veilflow.sources.dataset import SCHEMAS
 from veilflow.sources.locations import eligible_locations
 from veilflow.sources.topic import stream_parquet
 from veilflow.storage import files
+from veilflow.storage.versioned import VersionedTable
 from veilflow.streaming import consumer, monitoring, opt_outs, quarantine, records, threshold
 
 log = logging.getLogger("veilflow")
@@ -44,6 +45,7 @@ STREAM_JOBS = {
     "current-patients": records.start_current_patients,
     "threshold-release": threshold.start_threshold_release,
     "opt-out-matches": opt_outs.start_opt_out_matches,
+    "without-opt-outs": opt_outs.start_consumer_without_opt_outs,
     "daily-counts": monitoring.start_daily_counts,
     "reject-alerts": monitoring.start_reject_alerts,
     "bursts": monitoring.start_bursts,
@@ -110,22 +112,26 @@ def consume(call: Invocation) -> None:
     argument("job", "which job", choices=STREAM_JOBS),
     CONFIG,
     DRAIN,
-    argument("--side-input", "the table of lookups for fill-city, or the folder of requests for opt-out-matches"),
+    argument("--side-input", "the table of lookups for fill-city, or of requests for the opt-out jobs"),
 )
 def stream(call: Invocation) -> None:
     """Run another streaming job on the topic, into a table of its own beside the output table."""
     policy, topic = call.policy, call.settings.topic
     output = OutputTable.remote(call.settings.output.beside(call.job.replace("-", "_")))
-    inputs = {}
-    if call.job in ("fill-city", "opt-out-matches") and not call.side_input:
-        raise ConfigError(f"{call.job} needs --side-input")
-    if call.job == "fill-city":
-        inputs["locations"] = eligible_locations(call.read(call.side_input))
-    elif call.job == "opt-out-matches":
-        inputs["opt_outs"] = stream_parquet(call.spark, call.side_input, SCHEMAS["opt_outs"])
-    elif call.job == "quarantine":
-        inputs["quarantine_path"] = output.beside("rejected")
+
+    def side_input() -> str:
+        if not call.side_input:
+            raise ConfigError(f"{call.job} needs --side-input")
+        return call.side_input
+
+    providers = {
+        "locations": lambda: eligible_locations(call.read(side_input())),
+        "opt_outs": lambda: stream_parquet(call.spark, side_input(), SCHEMAS["opt_outs"]),
+        "excluded": lambda: call.read(side_input()),
+        "quarantine_path": lambda: output.beside("rejected"),
+    }
     start = STREAM_JOBS[call.job]
+    inputs = {name: providers[name]() for name in inspect.signature(start).parameters if name in providers}
     start(topic.stream(call.spark), policy=policy, output=output, drain=call.drain, **inputs).awaitTermination()
 
 
@@ -294,6 +300,13 @@ def run(call: Invocation) -> None:
         result.show(truncate=False)
 
 
+@command(TABLE)
+def superseded(call: Invocation) -> None:
+    """List the folders that a versioned table no longer needs."""
+    for folder in VersionedTable(call.spark, call.table).superseded_folders():
+        print(folder)
+
+
 @command()
 def queries(call: Invocation) -> None:
     """List the queries."""
@@ -305,7 +318,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="veilflow", description="Take in, mask and store patient records.")
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
     for function, declared in _commands:
-        choice = choices.add_parser(function.__name__.replace("_", "-"), help=function.__doc__, description=function.__doc__)
+        purpose = function.__doc__
+        choice = choices.add_parser(function.__name__.replace("_", "-"), help=purpose, description=purpose)
         choice.set_defaults(function=function)
         for name, options in declared:
             choice.add_argument(name, **options)

@@ -114,35 +114,41 @@ def array_elements(text: Column, path: str = "") -> Column:
     return _with_value(elements, as_json)
 
 
-def member_types(text: Column) -> Column:
-    """``field_name`` and ``json_type`` of each top-level field, if the whole text is one valid JSON object.
+def object_members(text: Column) -> Column:
+    """The top-level members of a text that is exactly one valid JSON object, else null.
 
-    A repeated field counts once, by its last value.
+    A repeated name counts once, by its last value. Read a member's ``key`` with ``member_name`` and its
+    ``value`` with ``member_type``.
     """
 
-    def described(member: Column) -> Column:
-        name, value = member["key"], member["value"]
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith(" "), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.rlike(r"^-?[0-9]+$"), "integer")
-            .otherwise("decimal")
-        )
-        unmarked = F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"'))
-        return F.struct(unmarked.alias("field_name"), json_type.alias("json_type"))
-
     def last_of_each(members: Column) -> Column:
-        def is_last(member: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(F.map_keys(members), index + 2, F.size(members)), member["key"])
+        names, entries = F.map_keys(members), F.map_entries(members)
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-        return F.transform(F.filter(F.map_entries(members), is_last), described)
+        return F.when(F.size(F.array_distinct(names)) < F.size(names), F.filter(entries, is_last)).otherwise(entries)
 
     return _with_value(parse_whole(_mark_strings(text), T.MapType(T.StringType(), T.StringType())), last_of_each)
 
 
+def member_name(key: Column) -> Column:
+    return F.replace(F.substr(key, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def member_type(value: Column) -> Column:
+    """``null``, ``string``, ``object``, ``array``, ``boolean``, ``integer`` (of any size) or ``decimal``."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(" "), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"^-?[0-9]+$"), "integer")
+        .otherwise("decimal")
+    )
+
+
 def _is_integer(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.IntegralType)
 

@@ -64,7 +64,7 @@ def guess_diseases(current: DataFrame, held_out_one_in: int = 5) -> DiseaseGuess
         )
     )
     result = DiseaseGuesses(materialize(guesses), **score.get)
-    log.info("Held-out accuracy %s; always guessing the commonest disease %s", result.accuracy, result.commonest_disease_accuracy)
+    log.info("Held-out accuracy %(accuracy)s; by the commonest disease %(commonest_disease_accuracy)s", score.get)
     return result
 
 

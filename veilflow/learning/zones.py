@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from veilflow.operators.latest import latest_per_key
+from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import materialize
 
 _AXES = ("latitude", "longitude")
@@ -51,11 +52,12 @@ def learn_zones(locations: DataFrame, n_zones: int = 8, seed: int = 0, tolerance
 
 def write_zone_mapping(zones: DataFrame, path: str) -> None:
     """Write zones as a mapping table, for a Rollup with ``"source": "PostCode", "table": path``."""
-    zones.select(
+    entries = zones.select(
         F.monotonically_increasing_id().alias("entry_id"),
         F.format_string("Zone %d", "zone_no").alias("list_label"),
         F.col("post_code").alias("list_member"),
-    ).write.mode("overwrite").parquet(path)
+    )
+    VersionedTable(zones.sparkSession, path).replace(entries)
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -100,4 +102,5 @@ def _best_centres(summary: np.ndarray, n_zones: int, random: np.random.Generator
             centres = moved
         return centres
 
-    return min((one_run() for _ in range(_RESTARTS)), key=lambda centres: weights @ squared_distances(centres).min(axis=0))
+    runs = [one_run() for _ in range(_RESTARTS)]
+    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=0))

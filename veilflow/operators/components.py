@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilflow.functions.hashing import draw
 from veilflow.operators.joins import lookup_join
 from veilflow.storage.workspace import Measured, measure
 
@@ -41,15 +41,20 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in edges.columns))
-    ends = edges.select(F.explode(F.array("node", "other")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["id"].alias("component"))
+    """For each node, the first of itself and its neighbours in the order that the seed gives."""
+
+    def rank(node: str) -> Column:
+        return draw(seed, "leader", F.col(node))
+
+    first = F.when(rank("node") <= rank("other"), F.col("node")).otherwise(F.col("other"))
+    ends = edges.select(first.alias("first"), F.explode(F.array("node", "other")).alias("end"))
+    return ends.groupBy(F.col("end").alias("node")).agg(F.min_by("first", rank("first")).alias("component"))
 
 
 def _relabel(rows: DataFrame, name: str, labels: Measured) -> DataFrame:
     """Replace the nodes in one column by their labels, where they have one."""
-    renamed = replace(labels, rows=labels.rows.toDF(name, "_label"))
-    return lookup_join(rows, renamed, [name]).withColumn(name, F.coalesce("_label", name)).drop("_label")
+    labelled = lookup_join(rows, labels.renamed(node=name, component="_label"), [name])
+    return labelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
@@ -66,7 +71,8 @@ def _union_find(edges: DataFrame) -> DataFrame:
             for node, other in zip(batch[0].to_pylist(), batch[1].to_pylist()):
                 parent[root(other)] = root(node)
         nodes = list(parent)
-        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())})
+        schema = pa.schema({"node": pa.int64(), "component": pa.int64()})
+        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
 
     as_longs = edges.select(*(F.col(end).cast("long") for end in edges.columns))
     return as_longs.coalesce(1).mapInArrow(label, "node long, component long")

@@ -69,8 +69,8 @@ def top_labels(mapping: DataFrame) -> Measured:
 
 def _jump(reach: Measured) -> DataFrame:
     """Move every member on to its ancestor's ancestor."""
-    onward = reach.rows.toDF("ancestor", "next_ancestor", "next_steps", "next_is_top")
-    return lookup_join(reach.rows, Measured(onward, reach.n_rows, reach.n_bytes), ["ancestor"]).select(
+    onward = reach.renamed(list_member="ancestor", ancestor="next_ancestor", n_steps="next_steps", is_top="next_is_top")
+    return lookup_join(reach.rows, onward, ["ancestor"]).select(
         "list_member",
         F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
         (F.col("n_steps") + F.coalesce("next_steps", F.lit(0))).alias("n_steps"),

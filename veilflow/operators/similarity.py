@@ -14,6 +14,7 @@ from veilflow.operators.joins import lookup_join
 from veilflow.operators.skew import shuffle_partitions
 
 _LONGEST_PLAIN_KEY = 48
+_SCREENING_PARTS = 3
 
 
 def text_key(text: Column) -> Column:
@@ -21,6 +22,24 @@ def text_key(text: Column) -> Column:
     return F.when(F.octet_length(text) <= _LONGEST_PLAIN_KEY, text).otherwise(F.sha2(text, 256))
 
 
+def screen_for_near_texts(rows: DataFrame, within: Sequence[str], text: str) -> DataFrame:
+    """Drop most rows that have no other row, equal in ``within``, at most one edit away. None that has one is lost.
+
+    One edit touches one part of a text, so two near texts agree once that part is left out. Parts are
+    measured on the shorter text, which is why each row is tried at its own length and at one less. Only
+    hashes are shuffled, a few per row. ``rows`` must be distinct and are read twice.
+    """
+    whole, length, part = F.col(text), F.col("_length"), F.col("_part")
+    start, end = (F.floor(edge * length / _SCREENING_PARTS) for edge in (part, part + 1))
+    outlines = (
+        rows.withColumn("_length", F.explode(F.array(F.length(whole), F.length(whole) - 1)))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_SCREENING_PARTS - 1))))
+        .withColumn("_outline", F.xxhash64(*within, length, part, F.left(whole, start), F.right(whole, length - end)))
+    )
+    shared = outlines.groupBy("_outline").count().where("count > 1").drop("count")
+    return lookup_join(outlines, shared, ["_outline"], "semi").select(*rows.columns).distinct()
+
+
 def deletion_stems(rows: DataFrame, text: str) -> DataFrame:
     """Replace ``text`` by each ``stem`` left after deleting the code point at ``cut``; cut 0 deletes nothing.
 

@@ -43,7 +43,9 @@ def commonest_values(rows: DataFrame, values: Mapping[str, Column], count: int,
         merged = F.call_function("approx_top_k_combine", F.col(name), size)
         return F.call_function("approx_top_k_estimate", merged, F.lit(count)).alias(name)
 
-    return sketches.groupBy(F.lit(True)).agg(F.sum("n_rows").alias("n_rows"), *map(estimate, values)).select("n_rows", *values)
+    # Grouping by a constant gives no row for no input, where there would be no sketch to estimate from.
+    summary = sketches.groupBy(F.lit(True)).agg(F.sum("n_rows").alias("n_rows"), *map(estimate, values))
+    return summary.select("n_rows", *values)
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from veilflow.functions import text
 from veilflow.functions.text import column
 from veilflow.operators.mappings import rollup_by_table
 from veilflow.operators.records import filter_required
+from veilflow.sources.tables import read_table
 
 
 def rollup_category(
@@ -31,7 +32,7 @@ def rollup_category(
     if bool(mapping) == bool(table) or (table and ignore_case):
         raise ConfigError(f"The rollup {name} needs either a mapping or a table; a table is matched exactly")
     if table:
-        return rollup_by_table(rows, name, rows.sparkSession.read.parquet(table), source, default)
+        return rollup_by_table(rows, name, read_table(rows.sparkSession, table), source, default)
     if any(isinstance(members, str) for members in mapping.values()):
         raise ConfigError(f"The rollup {name} must give a list of members for each label")
 

@@ -64,6 +64,11 @@ def masked(records: DataFrame, chain: TransformChain | None = None) -> DataFrame
     return apply_chain(complete(records), standard_mask() if chain is None else chain)
 
 
+def as_fields(masked_records: DataFrame) -> DataFrame:
+    """Just the masked record, under the names that it has in JSON."""
+    return masked_records.select(*MASKED_FIELD_OF_COLUMN).withColumnsRenamed(MASKED_FIELD_OF_COLUMN)
+
+
 def record_json() -> Column:
     """A row's record as JSON text."""
     return encode_record(*(F.col(name).alias(field) for name, field in FIELD_OF_COLUMN.items()))

@@ -6,7 +6,7 @@ import logging
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilflow.functions.text import column
@@ -19,7 +19,7 @@ from veilflow.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 def replicate(spark: SparkSession, source: str, destination: str, table_format: str = "parquet") -> int:

@@ -63,12 +63,15 @@ class StoredRecords:
         if not rollup.steps:
             raise ValueError("The transform list has no entry for Region")
         remapped = patients.apply_chain(self._table.read().withColumn("old_region", F.col("region")), rollup)
-        changed_bucket = F.when(~F.col("region").eqNullSafe(F.col("old_region")), F.col(_BUCKET))
-        moves = materialize(
-            remapped.groupBy("old_region", F.col("region").alias("new_region")).agg(
-                F.count("*").alias("n_rows"), F.count_distinct("patient_id").alias("n_patients")
-            )
+        changed_bucket = F.when(~F.col("new_region").eqNullSafe(F.col("old_region")), F.col(_BUCKET))
+        changed = Observation()
+        per_bucket = materialize(
+            remapped.groupBy("old_region", F.col("region").alias("new_region"), _BUCKET)
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("patient_id").alias("n_patients"))
+            .observe(changed, F.collect_set(changed_bucket).alias("buckets"))
+        )
+        self._table.replace_partitions(remapped.drop("old_region"), changed.get["buckets"])
+        # No patient is in two buckets, so their distinct counts add up.
+        return per_bucket.groupBy("old_region", "new_region").agg(
+            F.sum("n_rows").alias("n_rows"), F.sum("n_patients").alias("n_patients")
         )
-        buckets = remapped.agg(F.collect_set(changed_bucket)).first()[0]
-        self._table.replace_partitions(remapped.drop("old_region"), buckets)
-        return moves

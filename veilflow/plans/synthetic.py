@@ -62,4 +62,5 @@ def generate_files(
 
 
 def _word(n_syllables: int, seed: int, purpose: str, key: Column) -> Column:
-    return F.initcap(F.concat(*(draw_from(_SYLLABLES, seed, f"{purpose} {place}", key) for place in range(n_syllables))))
+    syllables = [draw_from(_SYLLABLES, seed, f"{purpose} {place}", key) for place in range(n_syllables)]
+    return F.initcap(F.concat(*syllables))

@@ -15,6 +15,7 @@ from veilflow.operators.skew import find_hot_keys
 from veilflow.policy import Policy
 from veilflow.sinks.reports import report_problems
 from veilflow.sources.array_files import open_arrays
+from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import materialize, staged
 
 
@@ -52,7 +53,7 @@ def write_change_feed(versions: DataFrame, policy: Policy, path: str) -> None:
         origin = ["doc_id", "version_id", "next_version_id"]
         records = policy.accept(each_element(linked, *origin), *origin, "element_no", source="payload")
         changes = _compare(records, [name for name in policy.schema.names if name != "PatientId"])
-        policy.mask(changes).drop("PatientName").write.mode("overwrite").parquet(path)
+        VersionedTable(versions.sparkSession, path).replace(policy.mask(changes).drop("PatientName"))
 
 
 def _compare(records: DataFrame, fields: list[str]) -> DataFrame:

@@ -56,7 +56,9 @@ class Policy:
             raise ConfigError(f"The required fields {undeclared} are not in the schema")
 
     @classmethod
-    def load(cls, schema_file: str | Path = STANDARD_SCHEMA, transforms_file: str | Path = STANDARD_TRANSFORMS) -> Policy:
+    def load(
+        cls, schema_file: str | Path = STANDARD_SCHEMA, transforms_file: str | Path = STANDARD_TRANSFORMS
+    ) -> Policy:
         """Read a policy from its two files; without arguments, the standard one."""
         config = read_config(schema_file)
         required_fields = tuple(config.get("required", _REQUIRED_FIELDS))

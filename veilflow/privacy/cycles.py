@@ -17,6 +17,8 @@ from itertools import count
 
 import pyarrow as pa
 
+ENTRY_SCHEMA = "grain string, city string, disease string, n bigint, is_blank boolean"
+
 # What it costs to blank an entry. Readers miss a total more than a cell, but one blank beats two.
 _COSTS = {"city_disease": 1.0, "city": 1.2, "disease": 1.4, "total": 1.8}
 
@@ -75,7 +77,7 @@ def blank_small_counts(entries: list[Entry], k: int) -> None:
 def _cheapest_route(
     touching: dict[Node, list[Entry]], avoid: Entry, start: Node, goal: set[Node], forwards: bool
 ) -> tuple[float, tuple[Entry, ...]]:
-    """Dijkstra's search for entries that can pass a patient from ``start`` to ``goal`` or, if not ``forwards``, back."""
+    """Dijkstra's search for entries that pass a patient from ``start`` to ``goal`` or, unless ``forwards``, back."""
     arrival = count()
     frontier = [(0.0, True, next(arrival), start, ())]
     best = {start: 0.0}

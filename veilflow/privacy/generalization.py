@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from veilflow.operators.joins import lookup_join
+from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import materialize, measure, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -68,14 +69,15 @@ def write_release(current: DataFrame, path: str, k: int = 5) -> int:
 
         attempt, withheld = F.col("release_round"), Observation()
         is_released = attempt < len(_RELEASE_LEVELS)
-        release = placed.observe(withheld, F.count_if(~is_released).alias("patients")).where(is_released)
-        release.select(
+        counted = placed.observe(withheld, F.count_if(~is_released).alias("patients"))
+        release = counted.where(is_released).select(
             "patient_id",
             attempt,
             "region",
             F.when(attempt <= 1, F.col("city")).otherwise(HIDDEN).alias("city"),
             F.when(attempt == 0, F.col("post_code")).otherwise(HIDDEN).alias("post_code"),
             "disease",
-        ).write.mode("overwrite").parquet(path)
+        )
+        VersionedTable(current.sparkSession, path).replace(release)
     log.info("Withheld %d patients from the release at %s", withheld.get["patients"], path)
     return withheld.get["patients"]

@@ -14,8 +14,10 @@ from veilflow.storage.workspace import materialize
 _CLASS = ["city", "post_code"]
 
 # A canonical postcode that still has its inward code.
+_FULL_POSTCODE = "..[0-9][A-Z]{2}$"
+
+# Anything shorter turns up in other text by chance.
 _SHORTEST_POSTCODE = 5
-_INWARD_CODE = "[0-9][A-Z]{2}$"
 _SHORTEST_NAME = 3
 
 
@@ -24,10 +26,10 @@ def masking_leaks(records: DataFrame, chain: TransformChain) -> DataFrame:
     name, code = F.col("raw_name"), F.col("raw_code")
     originals = {"raw_name": F.lower(F.trim("patient_name")), "raw_code": canonical(F.col("post_code"))}
     masked = patients.masked(records.withColumns(originals), chain)
-    masked_code = canonical(F.col("post_code"))
+    shown = F.col("post_code")
     is_telling_name = F.length(name) >= _SHORTEST_NAME
     leaks = {
-        "full_postcode": (F.length(masked_code) >= _SHORTEST_POSTCODE) & masked_code.rlike(_INWARD_CODE),
+        "full_postcode": (F.length(shown) >= _SHORTEST_POSTCODE) & canonical(shown).rlike(_FULL_POSTCODE),
         "name_in_city": is_telling_name & F.lower("city").contains(name),
         "name_in_disease": is_telling_name & F.lower("disease").contains(name),
         "postcode_in_disease": (F.length(code) >= _SHORTEST_POSTCODE) & canonical(F.col("disease")).contains(code),
@@ -45,9 +47,15 @@ def class_report(masked_records: DataFrame, min_patients: int = 5, min_diseases:
     entries = materialize(masked_records.select("patient_id", *_CLASS, "disease").distinct())
     n_entries = entries.agg(F.count("*")).scalar()
     overall = entries.groupBy("disease").agg(F.count("*").alias("n_overall"))
-    classes = entries.groupBy(*_CLASS).agg(F.count_distinct("patient_id").alias("k_patients"), F.count("*").alias("size"))
-    cells = entries.groupBy(*_CLASS, "disease").agg(F.count("*").alias("n"))
-    cells = lookup_join(lookup_join(cells, overall, ["disease"], nulls_match=True), classes, _CLASS, nulls_match=True)
+    classes = entries.groupBy(*_CLASS).agg(
+        F.count_distinct("patient_id").alias("k_patients"), F.count("*").alias("size")
+    )
+    cells = (
+        entries.groupBy(*_CLASS, "disease")
+        .agg(F.count("*").alias("n"))
+        .transform(lookup_join, overall, ["disease"], nulls_match=True)
+        .transform(lookup_join, classes, _CLASS, nulls_match=True)
+    )
     excess = F.greatest(F.col("n") / F.col("size") - F.col("n_overall") / n_entries, F.lit(0.0))
     return (
         cells.withColumn("excess", excess)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from veilflow import patients
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.latest import first_per_key
-from veilflow.privacy import cycles
+from veilflow.privacy.cycles import ENTRY_SCHEMA, protect_tile
 from veilflow.session import ship_with_tasks
 from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import materialize
@@ -52,15 +52,12 @@ def protected_table(current: DataFrame, k: int = 5, cells_per_tile: int = 10_000
         f"{name}_tile": F.pmod(F.xxhash64(name), F.lit(math.ceil((extent or 1) / cells_per_tile)))
         for name, extent in (("city", n_cells), ("disease", widest))
     }
-    ship_with_tasks(cycles.__name__)
-    protect_tile = cycles.protect_tile
-    entries = (
-        _with_totals(cells)
-        .withColumns(tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda rows: protect_tile(rows, k), "grain string, city string, disease string, n long, is_blank boolean")
-    )
-    return entries.groupBy("grain", "city", "disease").agg(F.when(~F.bool_or("is_blank"), F.max("n")).alias("n_patients"))
+    ship_with_tasks(protect_tile.__module__)
+    tiles = _with_totals(cells).withColumns(tile).groupBy(*tile)
+    entries = tiles.applyInArrow(lambda rows: protect_tile(rows, k), ENTRY_SCHEMA)
+    # A total belongs to several tiles, and is blank if any of them needs it to be.
+    n_patients = F.when(~F.bool_or("is_blank"), F.max("n"))
+    return entries.groupBy("grain", "city", "disease").agg(n_patients.alias("n_patients"))
 
 
 def release_noisy_counts(current: DataFrame, locations: DataFrame, path: str, epsilon: float = 1.0) -> DataFrame:
@@ -76,7 +73,8 @@ def release_noisy_counts(current: DataFrame, locations: DataFrame, path: str, ep
         source = random.SystemRandom()
         return counts + [source.expovariate(epsilon) - source.expovariate(epsilon) for _ in counts]
 
-    cells = locations.select("city").dropna().distinct().withColumn("disease", F.explode(F.lit(list(patients.COMMON_DISEASES))))
+    cities = locations.select("city").dropna().distinct()
+    cells = cities.withColumn("disease", F.explode(F.lit(list(patients.COMMON_DISEASES))))
     counts = cells.join(current.groupBy("city", "disease").count(), ["city", "disease"], "left").fillna({"count": 0})
     noisy_count = F.pandas_udf(add_noise, "double").asNondeterministic()("count")
     release = VersionedTable(current.sparkSession, path)
@@ -88,10 +86,15 @@ def hotspots(current: DataFrame, k: int = 5, per_disease: int = 10) -> DataFrame
     """For each disease, the cities in which it has the greatest share of patients, given at least ``k`` cases."""
     observed = F.col("n")
     cells = _with_totals(_cell_counts(current.dropna(subset=["city", "disease"]))).where(observed >= k)
-    ranked = first_per_key(cells, ["disease"], [(observed / F.col("n_city")).desc(), "city"], per_disease, "hotspot_rank")
+    share = observed / F.col("n_city")
     expected = F.col("n_city").cast("double") * F.col("n_disease") / F.col("n_total")
-    return ranked.select(
-        "disease", "hotspot_rank", "city", observed.alias("observed"), expected.alias("expected"), (observed / expected).alias("ratio")
+    return first_per_key(cells, ["disease"], [share.desc(), "city"], per_disease, "hotspot_rank").select(
+        "disease",
+        "hotspot_rank",
+        "city",
+        observed.alias("observed"),
+        expected.alias("expected"),
+        (observed / expected).alias("ratio"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilflow import patients
@@ -65,17 +65,14 @@ def distinct_patients(masked_records: DataFrame, precision_bits: int = 14) -> Da
         F.hll_sketch_agg("patient_id", precision_bits).alias("sketch")
     )
     by_day = Window.partitionBy("region").orderBy(F.unix_date("record_day"))
-
-    def since(first_day: int) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(first_day, 0)))
-
-    return daily.select(
-        "region",
-        "record_day",
-        F.hll_sketch_estimate("sketch").alias("patients_day"),
-        since(-6).alias("patients_week"),
-        since(Window.unboundedPreceding).alias("patients_to_date"),
-    )
+    sketches = {
+        "patients_day": F.col("sketch"),
+        "patients_week": F.hll_union_agg("sketch").over(by_day.rangeBetween(-6, 0)),
+        "patients_to_date": F.hll_union_agg("sketch").over(by_day),
+    }
+    # Until a sketch has been through a union, its estimate depends on the order in which it saw its values.
+    estimates = [F.hll_sketch_estimate(F.hll_union(name, name)).alias(name) for name in sketches]
+    return daily.withColumns(sketches).select("region", "record_day", *estimates)
 
 
 def stratified_sample(masked_records: DataFrame, per_stratum: int = 10, seed: int = 0) -> DataFrame:

@@ -10,7 +10,7 @@ from veilflow.functions.text import canonical, folded_name
 from veilflow.operators.components import connected_components
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.latest import first_per_key
-from veilflow.operators.similarity import deletion_stems, one_edit_pairs, text_key
+from veilflow.operators.similarity import deletion_stems, one_edit_pairs, screen_for_near_texts, text_key
 from veilflow.storage.workspace import materialize
 
 
@@ -36,27 +36,29 @@ def similar_pairs(records: DataFrame) -> DataFrame:
 
     Distinct names are matched first and ids put in afterwards, so the only pairs ever formed are matches.
     """
-    identities = materialize(_identities(records))
+    identities = _candidates(records)
     names = identities.groupBy("code", "name").agg(F.count("*").alias("n_ids"))
     key = text_key(F.col("name"))
-    shared = names.where("n_ids > 1").select("code", key.alias("key"), key.alias("other_key"), F.lit(0).alias("distance"))
-    near = one_edit_pairs(names, ["code"], "name").withColumn("distance", F.lit(1))
+    same = names.where("n_ids > 1").select("code", key.alias("key"), key.alias("other_key"))
+    near = one_edit_pairs(names, ["code"], "name").distinct()
     ids = identities.select("code", key.alias("key"), "patient_id")
+    pair = ("patient_id", "other_id")
     return (
-        shared.unionByName(near)
+        same.withColumn("distance", F.lit(0))
+        .unionByName(near.withColumn("distance", F.lit(1)))
         .join(ids, ["code", "key"])
         .join(ids.toDF("code", "other_key", "other_id"), ["code", "other_key"])
         .where(F.col("patient_id") != F.col("other_id"))
-        .groupBy(F.least("patient_id", "other_id").alias("low_id"), F.greatest("patient_id", "other_id").alias("high_id"))
+        .groupBy(F.least(*pair).alias("low_id"), F.greatest(*pair).alias("high_id"))
         .agg(F.min("distance").alias("distance"))
     )
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:
     """Every id with the smallest id, and the number of ids, that chains of similar pairs connect it to."""
-    linked = connected_components(_links(materialize(_identities(records))))
-    clusters = linked.rows.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    members = lookup_join(linked.rows, clusters, ["component"]).drop("component").withColumnRenamed("node", "patient_id")
+    linked = connected_components(_links(_candidates(records))).rows
+    clusters = linked.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    members = lookup_join(linked, clusters, ["component"]).withColumnRenamed("node", "patient_id")
     every_id = records.select("patient_id").dropna().distinct()
     return every_id.join(members, "patient_id", "left").select(
         "patient_id",
@@ -86,7 +88,8 @@ def _named(records: DataFrame) -> DataFrame:
     return patients.complete(records).where(has_name).withColumn("name", folded_name(F.col("patient_name")))
 
 
-def _identities(records: DataFrame) -> DataFrame:
-    """The distinct ``patient_id``, canonical postcode ``code`` and folded ``name``."""
-    has_code = F.col("post_code").rlike("[A-Za-z0-9]")
-    return _named(records).where(has_code).select("patient_id", canonical(F.col("post_code")).alias("code"), "name").distinct()
+def _candidates(records: DataFrame) -> DataFrame:
+    """The distinct ``patient_id``, canonical postcode ``code`` and folded ``name`` that may match another."""
+    coded = _named(records).where(F.col("post_code").rlike("[A-Za-z0-9]"))
+    identities = coded.select("patient_id", canonical(F.col("post_code")).alias("code"), "name").distinct()
+    return materialize(screen_for_near_texts(materialize(identities), ["code"], "name"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,8 @@ from veilflow.storage.workspace import materialize
 def unmapped_cities(records: DataFrame, mapping: DataFrame, max_distance: int = 2) -> DataFrame:
     """The cities that no list holds, each with the nearest member, ignoring case and surrounding spaces."""
     members = first_labels(mapping)
-    unmapped = materialize(_records_per_city(records).dropna().join(members, F.col("city") == F.col("list_member"), "anti"))
+    cities = _records_per_city(records).dropna()
+    unmapped = materialize(cities.join(members, F.col("city") == F.col("list_member"), "anti"))
     near = join_within_distance(
         unmapped.select("city", F.trim(F.lower("city")).alias("spelling")),
         "spelling",
@@ -37,8 +36,7 @@ def unmapped_cities(records: DataFrame, mapping: DataFrame, max_distance: int =
 
 def cities_to_top_label(records: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each city's topmost label and the steps to it, or the ``outcome`` ``unlisted`` or ``cycle``."""
-    tops = top_labels(mapping)
-    tops = replace(tops, rows=tops.rows.withColumnRenamed("list_member", "city"))
+    tops = top_labels(mapping).renamed(list_member="city")
     is_top = F.col("is_top")
     return lookup_join(_records_per_city(records), tops, ["city"]).select(
         "city",

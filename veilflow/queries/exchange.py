@@ -28,11 +28,12 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
     publishing.publish_records(records, topic)
     payloads = topic.replay(spark).select(F.col("value").cast("string").alias("payload"))
     fields = F.col("fields")
-    return payloads.withColumn("fields", F.from_json("payload", "map<string, string>")).select(
-        "payload",
-        F.size(fields).alias("n_fields"),
-        *(fields[field].cast(records.schema[name].dataType).alias(name) for name, field in patients.FIELD_OF_COLUMN.items()),
-    )
+    values = [
+        fields[field].cast(records.schema[name].dataType).alias(name)
+        for name, field in patients.FIELD_OF_COLUMN.items()
+    ]
+    decoded = payloads.withColumn("fields", F.from_json("payload", "map<string, string>"))
+    return decoded.select("payload", F.size(fields).alias("n_fields"), *values)
 
 
 def wrap_record_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def wrap_record_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every stored version, whether the store wrapped the envelope once or twice."""
-    versions = Dataset(spark, data_dir).to_parse("store_documents")
+    versions = Dataset(spark, data_dir).spread("store_documents")
     paths = (RECORD_PATH, TWICE_WRAPPED_PATH)
     return unpacking.records_in_versions(versions, paths, Policy.load(), new_folder(spark, "unusable"))
 
@@ -50,7 +51,7 @@ def unwrap_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the masked inserts, updates and deletes between successive versions of each document."""
     path = new_folder(spark, "changes")
-    unpacking.write_change_feed(Dataset(spark, data_dir).to_parse("store_documents"), Policy.load(), path)
+    unpacking.write_change_feed(Dataset(spark, data_dir).spread("store_documents"), Policy.load(), path)
     return read_table(spark, path)
 
 
@@ -58,7 +59,7 @@ def files_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of the output table after the waiting files have gone through store, topic and consumer."""
     folder = new_folder(spark, "chain")
     loading.files_to_replica(
-        Dataset(spark, data_dir).to_parse("array_files"),
+        Dataset(spark, data_dir).spread("array_files"),
         DocumentStore.in_folder(f"{folder}/store"),
         FolderTopic(f"{folder}/topic"),
         Policy.load(),
@@ -71,8 +72,7 @@ def files_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked records, saved as JSON array files with one folder per region and read back."""
     folder = new_folder(spark, "export")
-    masked = patients.masked(Dataset(spark, data_dir).records()).select(*patients.MASKED_FIELD_OF_COLUMN)
-    exported = masked.withColumnsRenamed(patients.MASKED_FIELD_OF_COLUMN)
+    exported = patients.as_fields(patients.masked(Dataset(spark, data_dir).spread("patient_records")))
     write_array_files(exported, folder, split_by="Region")
     return read_exported_arrays(spark, folder, exported.schema)
 

@@ -10,11 +10,12 @@ from veilflow.operators.mappings import rollup_by_table
 from veilflow.policy import POLICY_FOLDER, Policy
 from veilflow.sources.dataset import Dataset
 from veilflow.storage.workspace import materialize
+from veilflow.streaming import quarantine
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's id and record, with nulls where the payload can't be read."""
-    return Policy.load().parse(Dataset(spark, data_dir).to_parse("topic_messages"), "message_id")
+    return Policy.load().parse(Dataset(spark, data_dir).spread("topic_messages"), "message_id")
 
 
 def deidentify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,12 @@ def deidentify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Policy.load().deidentify(Dataset(spark, data_dir).topic().replay(spark))
 
 
+def recover_quoted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked records that the consumer drops only because a publisher put the id in quotes."""
+    policy, messages = Policy.load(), Dataset(spark, data_dir).spread("topic_messages")
+    return quarantine.recover_quoted_ids(policy.judge(messages, "message_id", "value"), policy)
+
+
 def deidentify_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the complete exported records, masked by the same transform list as the stream."""
     masked = patients.masked(Dataset(spark, data_dir).records())

@@ -8,5 +8,6 @@ SELECT doc_id, version_id, status,
     if(wrap_depth = 1, coalesce(accepted, 0), 0) AS n_accepted,
     max(version_id) FILTER (wrap_depth = 1) OVER (PARTITION BY doc_id) AS last_ok_version_id
 FROM versions
-LEFT JOIN (SELECT origin_id, count(*) AS accepted FROM masked WHERE origin = 'store' GROUP BY 1) ON origin_id = version_id
+LEFT JOIN (SELECT origin_id, count(*) AS accepted FROM masked WHERE origin = 'store' GROUP BY 1)
+    ON origin_id = version_id
 QUALIFY is_latest

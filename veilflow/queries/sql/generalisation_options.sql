@@ -1,6 +1,7 @@
-WITH classes AS (
+WITH by_postcode_level AS (SELECT *, unnest([0, 1, 2, 3]) AS postcode_level FROM current_patients),
+classes AS (
     SELECT city_level, postcode_level, count(*) AS size
-    FROM (SELECT *, unnest([0, 1, 2]) AS city_level FROM (SELECT *, unnest([0, 1, 2, 3]) AS postcode_level FROM current_patients))
+    FROM (SELECT *, unnest([0, 1, 2]) AS city_level FROM by_postcode_level)
     GROUP BY city_level, postcode_level,
         [city, region, '*'][city_level + 1], [post_code, post_code[:3], post_code[:2], '*'][postcode_level + 1]
 ),

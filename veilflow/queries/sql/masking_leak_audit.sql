@@ -1,5 +1,6 @@
 WITH complete AS (
-    SELECT *, lower(trim(patient_name, ' ')) AS name FROM records WHERE patient_id IS NOT NULL AND patient_name IS NOT NULL
+    SELECT *, lower(trim(patient_name, ' ')) AS name
+    FROM records WHERE patient_id IS NOT NULL AND patient_name IS NOT NULL
 )
 SELECT record_id, 'full_postcode' AS leak FROM complete
 WHERE regexp_full_match(regexp_replace(short_code, '[^A-Za-z0-9]', '', 'g'), '..+[0-9][A-Za-z]{2}')

@@ -42,7 +42,8 @@ payload_members AS NOT MATERIALIZED (
 ),
 parsed AS NOT MATERIALIZED (
     SELECT origin, origin_id, element_no,
-        try_cast(nullif(regexp_extract(members[list_position(names, 'PatientId')], '^-?[0-9]+$'), '') AS INT) AS PatientId,
+        try_cast(nullif(regexp_extract(members[list_position(names, 'PatientId')], '^-?[0-9]+$'), '') AS INT)
+            AS PatientId,
         members[list_position(names, 'PatientName')] ->> '$' AS PatientName,
         members[list_position(names, 'City')] ->> '$' AS City,
         members[list_position(names, 'PostCode')] ->> '$' AS PostCode,

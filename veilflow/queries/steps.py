@@ -86,7 +86,7 @@ def shortened_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of every element of every usable document version."""
-    opened = envelopes.open_envelopes(Dataset(spark, data_dir).to_parse("store_documents"))
+    opened = envelopes.open_envelopes(Dataset(spark, data_dir).spread("store_documents"))
     return envelopes.each_element(opened, "version_id")
 
 
@@ -99,8 +99,7 @@ def generated_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked records, saved as one JSON object per line and read back."""
     folder = new_folder(spark, "lines")
-    masked = patients.masked(Dataset(spark, data_dir).records()).select(*patients.MASKED_FIELD_OF_COLUMN)
-    exported = masked.withColumnsRenamed(patients.MASKED_FIELD_OF_COLUMN)
+    exported = patients.as_fields(patients.masked(Dataset(spark, data_dir).records()))
     write_json_lines(exported, folder)
     return spark.read.schema(exported.schema).json(folder)
 

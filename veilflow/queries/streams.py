@@ -65,6 +65,12 @@ def stream_opt_out_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, opt_outs.start_opt_out_matches, opt_outs=requests).read(spark)
 
 
+def stream_without_opt_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output table, loaded without the patients who have asked to be removed."""
+    requests = Dataset(spark, data_dir).table("opt_outs")
+    return _drain(spark, data_dir, opt_outs.start_consumer_without_opt_outs, excluded=requests).read(spark)
+
+
 def stream_threshold_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked messages whose city and shortened postcode at least five patients share."""
     return _drain(spark, data_dir, threshold.start_threshold_release).read(spark)

@@ -25,6 +25,10 @@ def build_session(name: str, with_delta: bool = False) -> SparkSession:
     return SparkSession.builder.appName(f"veilflow {name}").config(map=settings).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def ship_with_tasks(*module_names: str) -> None:
     """Send these modules' code along with the tasks that use it, so executors need no installed copy."""
     for name in module_names:

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from veilflow.config import ConfigError, required
+from veilflow.session import is_single_machine
 from veilflow.sources.tables import read_table
 from veilflow.storage import files
 
 TABLE_FORMATS = ("parquet", "delta")
+_DEFAULT_TABLE = "patients"
 
 # State that grows with the data belongs on the executors' disks rather than in their heaps.
-_STATE_SETTINGS = {
+_ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,7 +42,7 @@ class OutputTable:
             raise ConfigError(f"Unknown table format {self.format!r}; known: {', '.join(TABLE_FORMATS)}")
 
     @classmethod
-    def local(cls, base_dir: str, table: str = "patients", format: str = "parquet") -> OutputTable:
+    def local(cls, base_dir: str, table: str = _DEFAULT_TABLE, format: str = "parquet") -> OutputTable:
         """Table and checkpoint under one base folder."""
         base_dir = base_dir.rstrip("/")
         return cls(f"{base_dir}/{table}", f"{base_dir}/checkpoints/{table}", format)
@@ -55,7 +57,8 @@ class OutputTable:
     def from_config(cls, config: Mapping[str, Any]) -> OutputTable:
         target, table_format = config.get("target", "local"), config.get("format", "parquet")
         if target == "local":
-            return cls.local(required(config, "base_dir", "A local target"), config.get("table", "patients"), table_format)
+            base_dir = required(config, "base_dir", "A local target")
+            return cls.local(base_dir, config.get("table", _DEFAULT_TABLE), table_format)
         if target == "remote":
             return cls.remote(required(config, "remote_path", "A remote target"), table_format)
         raise ConfigError(f"Unknown target {target!r}; known: local, remote")
@@ -84,19 +87,26 @@ class OutputTable:
         self._require_matching_checkpoint(spark)
         if drain:
             writer = writer.trigger(availableNow=True)
-        with _defaults(spark, _STATE_SETTINGS):
+        with _defaults(spark, _state_settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def _require_matching_checkpoint(self, spark: SparkSession) -> None:
         # A new checkpoint counts batches from 0 again, and the table would skip those it believes it has.
         table_exists = files.exists(spark, self.path)
-        is_fresh = not files.glob(spark, f"{self.checkpoint}/offsets/[0-9]*")
+        is_fresh = not files.matches_any(spark, f"{self.checkpoint}/offsets/[0-9]*")
         if is_fresh and table_exists and files.size_in_bytes(spark, self.path):
             raise CheckpointMismatch(f"{self.path} is already loaded, but the checkpoint {self.checkpoint} is new")
-        if not table_exists and files.glob(spark, f"{self.checkpoint}/commits/[0-9]*"):
+        if not table_exists and files.matches_any(spark, f"{self.checkpoint}/commits/[0-9]*"):
             raise CheckpointMismatch(f"The checkpoint {self.checkpoint} is in use, but {self.path} is missing")
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store, so one machine gets one per core instead of Spark's 200."""
+    if not is_single_machine(spark):
+        return _ROCKSDB_STATE
+    return _ROCKSDB_STATE | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A query keeps those that it was started with."""

@@ -5,6 +5,9 @@ An array cannot be split, so a file is read by one task and the work is parallel
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,10 @@ from veilflow.operators.records import with_evaluated
 from veilflow.storage import files
 from veilflow.storage.workspace import measure
 
+_SCHEME = "^[^/]*:/+"
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_OPENING_COST_BYTES = 128 * 1024
+
 
 def load_files(spark: SparkSession, location: str, manifest: DataFrame | None = None) -> DataFrame:
     """``file_id`` and ``content`` of the files at a location, which is a folder or one file.
@@ -25,20 +32,18 @@ def load_files(spark: SparkSession, location: str, manifest: DataFrame | None =
     """
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No record files at {location}")
-    scan = spark.read.option("recursiveFileLookup", True).text(location, wholetext=True)
-    root = files.qualified(spark, location)
-    folder = root.rpartition("/")[0] if files.is_file(spark, location) else root
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
+    uris = files.scanned_by(scan)
+    # Left alone, Spark would start a task for every 32 files, however small they are.
+    n_bytes = files.size_in_bytes(spark, location) + len(uris) * _OPENING_COST_BYTES
+    scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK))
 
-    def file_name(uri: str) -> Column:
-        decoded = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-        return F.substr(_without_scheme(decoded), F.length(_without_scheme(F.lit(folder))) + 2).alias("file_name")
-
-    with_content = scan.select(file_name("_metadata.file_path"), F.col("value").alias("content"))
+    root = files.qualified(spark, location)
+    file_name = _name_within(root.rpartition("/")[0] if files.is_file(spark, location) else root)
+    filled = scan.where("length > 0").select(file_name, json_text.decode_payload(F.col("content")).alias("content"))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, uris), pa.string())})).select(file_name)
     # Spark lists files of zero bytes but gives no row for them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})).select(file_name("uri"))
-    filled = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    empty = listed.join(filled.where("length > 0").select(file_name("_metadata.file_path")), "file_name", "anti")
-    found = with_content.unionByName(empty.withColumn("content", F.lit("")))
+    found = filled.unionByName(listed.join(filled, "file_name", "anti").withColumn("content", F.lit("")))
     if manifest is None:
         return found.withColumnRenamed("file_name", "file_id")
 
@@ -67,5 +72,7 @@ def read_exported_arrays(spark: SparkSession, folder: str, schema: T.StructType)
     return reader.json(folder)
 
 
-def _without_scheme(uri: Column) -> Column:
-    return F.regexp_replace(uri, "^[^/]*:/+", "")
+def _name_within(folder: str) -> Column:
+    """The column ``path`` relative to a folder. Schemes are ignored, since ``file:/`` is also written ``file:///``."""
+    prefix = re.sub(_SCHEME, "", folder)
+    return F.substr(F.regexp_replace("path", _SCHEME, ""), F.lit(len(prefix) + 2)).alias("file_name")

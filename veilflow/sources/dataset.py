@@ -47,8 +47,8 @@ class Dataset:
     def records(self) -> DataFrame:
         return self.table("patient_records")
 
-    def to_parse(self, name: str) -> DataFrame:
-        """A table of JSON texts, spread over all cores if it is too small for Spark to split it that far.
+    def spread(self, name: str) -> DataFrame:
+        """A table for work that is costly per row, spread over all cores if it is too small for Spark to split.
 
         A few megabytes of compressed JSON keep one core busy for seconds. Larger tables are not shuffled.
         """

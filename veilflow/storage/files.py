@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -25,6 +27,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def scanned_by(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()`` in one call to the JVM instead of one per file."""
+    to_json = rows.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString
+    return json.loads(to_json(rows._jdf.inputFiles()))
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it but hidden working files."""
+    return is_file(spark, path) or matches_any(spark, f"{path.rstrip('/')}/[^._]*")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -13,6 +13,8 @@ from veilflow.storage import files
 # The name that Spark gives to the folder of null values.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+_WRITERS_PER_FOLDER = 8
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -22,7 +24,7 @@ class PartitionedTable:
     column_type: str
 
     def exists(self) -> bool:
-        return bool(files.glob(self.spark, self._folder("*")))
+        return files.matches_any(self.spark, self._folder("*"))
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -31,8 +33,12 @@ class PartitionedTable:
         return rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """Bring each folder's rows together for writing; Spark splits large folders over several tasks."""
-        return rows.hint("rebalance", self.column)
+        """Bring each folder's rows together, so that it gets a few large files instead of one from every task.
+
+        A salt gives a heavy folder several writers, and Spark splits whatever is still too large for one.
+        """
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_FOLDER)
+        return salted.hint("rebalance", self.column, "_salt").drop("_salt")
 
     def replace_all(self, rows: DataFrame) -> None:
         self._overwrite(rows, "static")
@@ -54,6 +60,8 @@ class PartitionedTable:
                 self._write_schema_only(rows, value)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
+        if files.has_content(self.spark, self.path) and not self.exists():
+            raise ValueError(f"{self.path} holds something other than a table with {self.column} folders")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self.column).parquet(self.path)
         if not self.exists():

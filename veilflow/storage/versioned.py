@@ -1,17 +1,20 @@
 """A Parquet table that changes in numbered, all-or-nothing writes.
 
-Write ``n`` goes to the folder ``table_version=n`` and counts once a marker file is put beside its data.
+Write ``n`` goes to a new folder under ``table_version=n`` and counts once a marker file is put beside it.
 A write that is interrupted leaves no marker, so readers keep seeing the state before it. A stream passes
-its batch number as the version, which makes a replayed batch harmless. A table has one writer at a time.
+its batch number as the version, which makes a replayed batch harmless. Nothing is ever overwritten. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilflow.operators.latest import latest_per_key
@@ -20,6 +23,8 @@ from veilflow.storage import files
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
 
+Check = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class _Marker:
@@ -30,11 +35,13 @@ class _Marker:
     precedence: list[str]
     base: int
     base_bytes: int
-    added_bytes: int
+    added_bytes: int = 0
+    # The attempt that succeeded, for the few versions whose first did not.
+    retried: dict[str, int] = field(default_factory=dict)
 
 
 def is_versioned(spark: SparkSession, path: str) -> bool:
-    return bool(files.glob(spark, f"{path.rstrip('/')}/{_VERSION}=*"))
+    return files.matches_any(spark, f"{path.rstrip('/')}/{_VERSION}=*")
 
 
 class VersionedTable:
@@ -46,97 +53,101 @@ class VersionedTable:
     change rather than that of the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), precedence: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), precedence: Sequence[str] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.precedence = list(precedence)
-        markers = files.glob(spark, f"{self.path}/{_VERSION}=*/{_MARKER}")
+        markers = files.glob(spark, self._marker_path("*"))
         self._latest = max((int(marker.split("/")[-2].partition("=")[2]) for marker in markers), default=-1)
 
     def next_version(self) -> int:
-        while files.exists(self.spark, f"{self._folder(self._latest + 1)}/{_MARKER}"):
+        while files.exists(self.spark, self._marker_path(self._latest + 1)):
             self._latest += 1
         return self._latest + 1
 
     def exists(self) -> bool:
-        return self.next_version() > 0
+        return self.has(0)
 
     def has(self, version: int) -> bool:
-        return version < self.next_version()
+        return 0 <= version < self.next_version()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the latest."""
         version = self.next_version() - 1 if version is None else version
-        if version < 0 or not self.has(version):
+        if not self.has(version):
             raise FileNotFoundError(f"No such committed version of the table {self.path}")
         marker = self._marker(version)
-        rows = (
-            self.spark.read.schema(T.StructType.fromJson(marker.schema).add(_VERSION, "long"))
-            .option("basePath", self.path)
-            .parquet(*(self._folder(part) for part in range(marker.base, version + 1)))
-        )
-        if marker.keys and version > marker.base:
+        parts = [self._data_path(part, marker.retried.get(str(part), 0)) for part in range(marker.base, version + 1)]
+        reader = self.spark.read.schema(T.StructType.fromJson(marker.schema)).option("basePath", self.path)
+        rows = reader.parquet(*parts).drop("table_attempt")
+        if marker.keys and len(parts) > 1:
             rows = latest_per_key(rows, marker.keys, [*marker.precedence, _VERSION])
         return rows.drop(_VERSION)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows as ``version``, by default the next one. A version that is already there is skipped."""
-        version = self._claim(version)
-        if version is not None:
-            self._write(rows, version, self._marker(version - 1) if version else None)
+        if self._is_due(version):
+            self._write(rows, extends=self._latest_marker())
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace by key. ``rows`` must hold each key at most once."""
-        version = self._claim(version)
-        if version is None:
-            return
-        previous = self._marker(version - 1) if version else None
-        if previous is None or previous.added_bytes < previous.base_bytes:
-            self._write(rows, version, previous)
+        """Like ``append``, but insert or replace by key. ``rows`` must hold each key at most once."""
+        if not self._is_due(version):
             return
-        both = self.read().selectExpr("*", f"0 AS {_VERSION}").unionByName(rows.selectExpr("*", f"1 AS {_VERSION}"))
-        self._write(latest_per_key(both, self.keys, [*self.precedence, _VERSION]).drop(_VERSION), version, None)
-
-    def replace(
-        self, rows: DataFrame, version: int | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> None:
+        latest = self._latest_marker()
+        if latest is None or latest.added_bytes < latest.base_bytes:
+            self._write(rows, extends=latest)
+        else:
+            both = self.read().withColumn(_VERSION, F.lit(0)).unionByName(rows.withColumn(_VERSION, F.lit(1)))
+            self._write(latest_per_key(both, self.keys, [*self.precedence, _VERSION]).drop(_VERSION))
+
+    def replace(self, rows: DataFrame, version: int | None = None, check: Check | None = None) -> None:
         """Make ``rows`` the whole table. ``check`` sees the written rows first and may raise to hold them back."""
-        version = self._claim(version)
-        if version is not None:
-            self._write(rows, version, None, check)
+        if self._is_due(version):
+            self._write(rows, check=check)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither of the last two versions needs, for the storage's retention to expire."""
         before_last = self.next_version() - 2
-        return [self._folder(part) for part in range(self._marker(before_last).base)] if before_last > 0 else []
-
-    def _claim(self, version: int | None) -> int | None:
-        expected = self.next_version()
-        if version is not None and version > expected:
-            raise ValueError(f"{self.path} lacks the versions from {expected} on; cannot write version {version}")
-        return expected if version in (None, expected) else None
-
-    def _write(
-        self,
-        rows: DataFrame,
-        version: int,
-        extends: _Marker | None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
-        folder = self._folder(version)
-        rows.write.mode("overwrite").parquet(folder)
+        oldest_needed = self._marker(before_last).base if before_last > 0 else 0
+        return [self._folder(version) for version in range(oldest_needed)]
+
+    def _is_due(self, version: int | None) -> bool:
+        due = self.next_version()
+        if version is not None and version > due:
+            raise ValueError(f"{self.path} lacks the versions from {due} on; cannot write version {version}")
+        if due == 0 and files.has_content(self.spark, self.path) and not is_versioned(self.spark, self.path):
+            raise ValueError(f"{self.path} holds something other than a versioned table")
+        return version in (None, due)
+
+    def _write(self, rows: DataFrame, extends: _Marker | None = None, check: Check | None = None) -> None:
+        version = self.next_version()
+        attempt = next(number for number in count() if not files.exists(self.spark, self._data_path(version, number)))
+        data_path = self._data_path(version, attempt)
+        rows.write.parquet(data_path)
         if check is not None:
-            check(self.spark.read.schema(rows.schema).parquet(folder))
-        size = files.size_in_bytes(self.spark, folder)
-        extent = (extends.base, extends.base_bytes, extends.added_bytes + size) if extends else (version, size, 0)
-        marker = _Marker(rows.schema.jsonValue(), self.keys, self.precedence, *extent)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(asdict(marker)))
+            check(self.spark.read.schema(rows.schema).parquet(data_path))
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{_VERSION}={version}"
+        schema, size = rows.schema.jsonValue(), files.size_in_bytes(self.spark, data_path)
+        if extends is None:
+            marker = _Marker(schema, self.keys, self.precedence, base=version, base_bytes=size)
+        else:
+            marker = replace(extends, schema=schema, added_bytes=extends.added_bytes + size)
+        if attempt:
+            marker = replace(marker, retried=marker.retried | {str(version): attempt})
+        files.write_text(self.spark, self._marker_path(version), json.dumps(asdict(marker)))
+
+    def _latest_marker(self) -> _Marker | None:
+        return self._marker(self._latest) if self.exists() else None
 
     def _marker(self, version: int) -> _Marker:
-        return _Marker(**json.loads(files.read_text(self.spark, f"{self._folder(version)}/{_MARKER}")))
+        return _Marker(**json.loads(files.read_text(self.spark, self._marker_path(version))))
+
+    def _folder(self, version: int | str) -> str:
+        return f"{self.path}/{_VERSION}={version}"
+
+    def _marker_path(self, version: int | str) -> str:
+        return f"{self._folder(version)}/{_MARKER}"
+
+    def _data_path(self, version: int, attempt: int) -> str:
+        return f"{self._folder(version)}/table_attempt={attempt}"

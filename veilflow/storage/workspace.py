@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilflow.functions.text import column
+from veilflow.session import is_single_machine
 from veilflow.storage import files
 
 _session_folders: dict[tuple[str, str], str] = {}
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="veilflow-"))
     return context.getCheckpointDir()
@@ -66,15 +67,11 @@ def _session_folder(spark: SparkSession) -> str:
     return _session_folders[owner]
 
 
-def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute rows now and return a scan of the result."""
-    return write_and_reopen(rows, new_folder(rows.sparkSession, label))
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -96,6 +93,9 @@ class Measured:
         """Some columns of some rows. The figures stay as they are, as upper bounds."""
         return replace(self, rows=self.rows.where(condition).select(*columns))
 
+    def renamed(self, **new_names: str) -> Measured:
+        return replace(self, rows=self.rows.toDF(*(new_names.get(name, name) for name in self.rows.columns)))
+
 
 def measure(rows: DataFrame) -> Measured:
     """Materialize rows, taking their size during the same pass."""

@@ -26,14 +26,16 @@ def start_daily_counts(messages: DataFrame, policy: Policy, output: OutputTable,
     """
     masked = policy.deidentify(messages, "sent_at").withColumn("sent_day", F.to_date("sent_at"))
     per_patient = [*_COUNTED_BY, "PatientId"]
+    is_new_patient = is_new_group() & (F.grouping("PatientId") == 0)
     tallies = masked.groupingSets([_COUNTED_BY, per_patient], *per_patient).agg(
-        F.count("*").alias("n_records"), (is_new_group() & (F.grouping("PatientId") == 0)).cast("long").alias("n_patients")
+        F.count("*").alias("n_records"), is_new_patient.cast("long").alias("n_patients")
     )
 
     def store(table: VersionedTable, batch: DataFrame, version: int) -> None:
         parts = batch.withColumn("is_touched", F.lit(True))
         if table.exists():
             parts = parts.unionByName(table.read().withColumn("is_touched", F.lit(False)))
+        # A group's new total is at least the stored one and that of any of its patients.
         counts = parts.groupBy(*_COUNTED_BY).agg(
             F.max("n_records").alias("n_records"),
             F.sum("n_patients").alias("n_patients"),

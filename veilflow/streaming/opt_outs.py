@@ -1,4 +1,4 @@
-"""Catching records that are still published after their patient has opted out."""
+"""Records that are still published after their patient has opted out: keeping them out, and catching them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from veilflow.operators.joins import lookup_join
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
 
 
+def start_consumer_without_opt_outs(
+    messages: DataFrame, excluded: DataFrame, policy: Policy, output: OutputTable, drain: bool = False
+) -> StreamingQuery:
+    """The consumer, but without the patients whose ``patient_id`` is in ``excluded`` when the query starts.
+
+    Whole documents are published again every day, so an erased patient would otherwise soon be back.
+    """
+    patients = excluded.select(F.col("patient_id").alias("_patient")).distinct()
+    records = policy.accept(messages).withColumn("_patient", F.col("PatientId").cast("long"))
+    return output.append(policy.mask(lookup_join(records, patients, ["_patient"], "anti").drop("_patient")), drain)
+
+
 def start_opt_out_matches(
     messages: DataFrame,
     opt_outs: DataFrame,

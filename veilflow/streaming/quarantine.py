@@ -1,9 +1,12 @@
-"""A consumer that keeps what it rejects."""
+"""A consumer that keeps what it rejects, and a second chance for the commonest kind of reject."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from veilflow.functions.text import column
@@ -40,4 +43,15 @@ def start_quarantining_consumer(
             quarantine.append(rejected, version)
             table.append(accepted(parsed), version)
 
+    # Planning the masking now refuses a faulty transform list before anything is read.
+    accepted(judged)
     return start_versioned(judged, output, store, "append", drain)
+
+
+def recover_quoted_ids(rejected: DataFrame, policy: Policy) -> DataFrame:
+    """The masked records, with ``message_id``, of rejected messages whose only fault is an id sent as text."""
+    fields = [T.StructField("PatientId", T.StringType()) if own.name == "PatientId" else own for own in policy.schema]
+    lenient = replace(policy, schema=T.StructType(fields))
+    text = F.col("PatientId")
+    records = lenient.accept(rejected.where(F.col("reason") == "no_id"), "message_id").where(text.rlike(r"^-?\d+\z"))
+    return policy.mask(records.withColumn("PatientId", text.try_cast("int")).dropna(subset="PatientId"))

@@ -60,8 +60,8 @@ def _touched_classes(arrived: DataFrame, known: DataFrame | None, k: int) -> Dat
     if known is None:
         touched = touched.withColumn("earlier", F.slice("patients", 1, 0))
     else:
-        earlier = known.toDF("known_city", "known_post_code", "earlier")
-        same_class = F.col("City").eqNullSafe(F.col("known_city")) & F.col("PostCode").eqNullSafe(F.col("known_post_code"))
+        earlier = known.toDF(*(f"known_{name}" for name in _CLASS), "earlier")
+        same_class = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in _CLASS]
         touched = touched.join(earlier, same_class, "left").withColumn("earlier", F.coalesce("earlier", F.array()))
     patients, n_earlier = F.slice(F.array_union("earlier", "patients"), 1, k), F.size("earlier")
     return touched.select(
