@@ -12,6 +12,18 @@ from veilflow.operators.joins import BROADCAST_BYTES
 from veilflow.operators.skew import HOT_KEY_ROWS
 from veilflow.policy import Policy
 
+# The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping rather than data.
+FOR_MANY_TINY_JOBS = {
+    "spark.driver.memory": "2g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -19,12 +31,11 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.ui.retainedExecutions": "10",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "Europe/London",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings | FOR_MANY_TINY_JOBS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

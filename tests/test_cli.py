@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests.helpers import assert_equals_sql, bag
-from veilflow.cli import STREAM_JOBS, main
+from veilflow.cli import INCOMPLETE, REFUSED, STREAM_JOBS, main
 from veilflow.policy import POLICY_FOLDER
 from veilflow.queries.equivalents import sql_for
 from veilflow.settings import Settings
@@ -57,7 +57,7 @@ def test_from_generated_files_to_a_compacted_copy(spark, config, generated, tmp_
 
 def test_an_unusable_file_shows_in_the_exit_status_but_stops_nothing(spark, config, generated, tmp_path):
     (tmp_path / "incoming" / "cut.json").write_text("[{")
-    assert main(["files-to-replica", f"{tmp_path}/replica", *config]) == 1
+    assert main(["files-to-replica", f"{tmp_path}/replica", *config]) == INCOMPLETE
     assert read_table(spark, f"{tmp_path}/replica").count() == 30
 
 
@@ -68,10 +68,12 @@ def test_an_unusable_file_shows_in_the_exit_status_but_stops_nothing(spark, conf
         {"transforms": {"transforms": [{"name": "City", "type": "Scramble"}]}},
         {"output": {"target": "moon"}},
         {"topic": {"format": "pigeon", "topic": "patients"}},
+        {"topic": {"format": "parquet", "topic": "/no/such/folder"}},
     ],
 )
-def test_bad_settings_are_refused_before_anything_is_written(config, tmp_path, files):
-    assert main(["consume", "--drain", *configure(tmp_path, **files)]) == 2
+def test_bad_settings_are_refused_before_anything_is_written(config, tmp_path, awkward_dir, files):
+    configure(tmp_path, topic={"format": "parquet", "topic": f"{awkward_dir}/topic_messages.parquet"})
+    assert main(["consume", "--drain", *configure(tmp_path, **files)]) == REFUSED
     assert all(path.suffix == ".json" for path in tmp_path.iterdir())
 
 

@@ -64,19 +64,22 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, as_if_huge, without_coalesc
 @pytest.mark.parametrize("cut", ["hot keys", "ranges"])
 def test_running_values_equal_those_of_a_plain_window(skewed, as_if_huge, cut):
     value = F.col("value")
+
+    def look_around(groups):
+        return groups.with_running(
+            before=ordering.previous(value),
+            after=ordering.following(value),
+            high=ordering.max_before(value),
+            place=ordering.position(),
+            size=ordering.group_size(),
+        ).rows
+
     if cut == "ranges":
-        groups = OrderedGroups.in_ranges(skewed, "key", ["id"], width=100)
+        running = look_around(OrderedGroups.in_ranges(skewed, "key", ["id"], width=100))
     else:
-        groups = OrderedGroups.splitting(skewed, find_hot_keys(skewed, ["key"]), ["id"])
-    running = groups.with_running(
-        before=ordering.previous(value),
-        after=ordering.following(value),
-        high=ordering.max_before(value),
-        place=ordering.position(),
-        size=ordering.group_size(),
-    )
+        running = ordering.along_each_key(skewed.union(skewed), "key", ["id"], look_around, distinct=True)
     window = Window.partitionBy("key").orderBy("id")
-    assert bag(running.rows) == bag(
+    assert bag(running) == bag(
         skewed.select(
             "*",
             F.lag(value).over(window),
@@ -90,8 +93,8 @@ def test_running_values_equal_those_of_a_plain_window(skewed, as_if_huge, cut):
 
 def test_copies_of_one_row_are_cut_into_blocks(spark, as_if_huge):
     copies = spark.range(4_000, numPartitions=8).select((F.col("id") * 0).alias("key"), (F.col("id") * 0).alias("time"))
-    groups = OrderedGroups.splitting(copies, find_hot_keys(copies, ["key"]), ["time"])
-    assert max(bag(groups.blocks).values()) <= 1_500
+    groups = OrderedGroups.in_even_blocks(copies, "key", ["time"])
+    assert max(bag(groups.table).values()) <= 1_500
     assert bag(groups.with_running(place=ordering.position()).rows.select("place")) == bag(zip(range(4_000)))
 
 

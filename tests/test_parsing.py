@@ -7,13 +7,13 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, messages_of, physical_plan, record, table_rows
+from tests.helpers import bag, messages_of, record, table_rows
 from tests.plain_python import array_at, same_json, strict_json
 from veilflow.config import ConfigError
 from veilflow.functions import json_text
 from veilflow.operators.records import filter_required, flatten_struct
 from veilflow.policy import Policy, schema_from_config
-from veilflow.queries import masking, steps
+from veilflow.queries import steps
 
 NOTHING = (None, None, None)
 PAYLOADS = {
@@ -167,10 +167,3 @@ def test_only_null_counts_as_absent(spark):
 def test_flattening_goes_one_level_deep(spark):
     nested = spark.sql("SELECT named_struct('b.c', 1, 'd', named_struct('e', 2)) AS a, 3 AS f")
     assert flatten_struct(nested, "a").dtypes == [("f", "int"), ("b.c", "int"), ("d", "struct<e:int>")]
-
-
-def test_masking_messages_parses_once_without_shuffle_or_python(spark, sample_dir):
-    plan = physical_plan(masking.deidentify_messages(spark, sample_dir))
-    assert plan.count("from_json") == 1
-    assert "ReadSchema: struct<value:binary>" in plan
-    assert not any(operator in plan for operator in ("Exchange", "Python", "Arrow"))

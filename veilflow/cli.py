@@ -1,7 +1,7 @@
 """The command line: ``python -m veilflow COMMAND``, or ``spark-submit veilflow/__main__.py COMMAND``.
 
-The exit status is 0 on success, 1 if the job finished but some files, documents or posts were unusable,
-and 2 if it was refused.
+The exit status is 0 on success, 1 if the job failed, 2 if it was refused, and 3 if it finished but some files,
+documents or posts were unusable.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ from veilflow.streaming import consumer, monitoring, opt_outs, quarantine, recor
 
 log = logging.getLogger("veilflow")
 
+REFUSED = 2
+INCOMPLETE = 3
+
 STREAM_JOBS = {
     "quarantine": quarantine.start_quarantining_consumer,
     "fill-city": consumer.start_city_filling_consumer,
@@ -328,7 +331,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        return 1 if call.function(call) else 0
+        return INCOMPLETE if call.function(call) else 0
     except (ValueError, FileNotFoundError, CheckpointMismatch) as error:
         log.error("%s", error)
-        return 2
+        return REFUSED

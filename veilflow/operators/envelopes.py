@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilflow.functions import json_text
-from veilflow.operators.ordering import OrderedGroups, position
+from veilflow.operators.ordering import OrderedGroups, along_each_key, position
 from veilflow.operators.records import with_evaluated
-from veilflow.operators.skew import find_hot_keys
 
 RECORD_PATH = "record"
 TWICE_WRAPPED_PATH = "record.record"
@@ -27,16 +26,18 @@ def wrap_envelopes(rows: DataFrame, group: str, order: str, record: Column, size
     """
     if size < 1:
         raise ValueError("An envelope holds at least one record")
-    numbered = (
-        OrderedGroups.splitting(rows, find_hot_keys(rows, [group]), [order]).with_running(_position=position()).rows
-    )
     members = F.sort_array(F.collect_list(F.struct("_position", record.alias("text"))))["text"]
-    return numbered.groupBy(group, F.expr(f"_position div {size}").cast("int").alias("envelope_no")).agg(
-        F.count("*").cast("int").alias("n_records"),
-        F.min(order).alias(f"first_{order}"),
-        F.max(order).alias(f"last_{order}"),
-        envelope(F.concat(F.lit("["), F.array_join(members, ","), F.lit("]"))).alias("body"),
-    )
+
+    def pack(groups: OrderedGroups) -> DataFrame:
+        numbered = groups.with_running(_position=position()).rows
+        return numbered.groupBy(group, F.expr(f"_position div {size}").cast("int").alias("envelope_no")).agg(
+            F.count("*").cast("int").alias("n_records"),
+            F.min(order).alias(f"first_{order}"),
+            F.max(order).alias(f"last_{order}"),
+            envelope(F.concat(F.lit("["), F.array_join(members, ","), F.lit("]"))).alias("body"),
+        )
+
+    return along_each_key(rows, group, [order], pack)
 
 
 def open_envelopes(answers: DataFrame, paths: Sequence[str] = (RECORD_PATH,)) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from veilflow.operators.joins import lookup_join
-from veilflow.operators.skew import HotKeys, shuffle_partitions
+from veilflow.operators.skew import find_hot_keys, shuffle_partitions
 from veilflow.storage.workspace import Measured, materialize
 
 _BLOCK = "_block"
@@ -23,7 +23,11 @@ _NUMBERING_BUCKETS = 4_096
 
 @dataclass(frozen=True)
 class Running:
-    """A window function in a form that can be computed block by block."""
+    """A window function in a form that can be computed block by block.
+
+    ``over`` is applied twice: to ``value`` along the rows of a block, and to the result of ``summarize_block``
+    along the blocks of a key. ``combine`` joins the two answers.
+    """
 
     value: Column
     over: Callable[[Column, WindowSpec], Column]
@@ -75,65 +79,80 @@ def group_size() -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """The rows of each key in order. ``is_split`` marks the keys that may span several blocks."""
+    """The rows of each key in order: whole, or cut into blocks if ``table`` has a block column."""
 
-    blocks: DataFrame
+    table: DataFrame
     key: str
-    order: tuple[str, ...]
-    is_split: Column | None
+    order: Sequence[str]
 
     @classmethod
-    def splitting(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> OrderedGroups:
-        """Cut the hot keys into blocks of even size. Every other key is one block and costs nothing extra."""
-        (key,) = hot.keys
-        whole = rows.withColumn(_BLOCK, F.lit(0))
-        if not hot:
-            return cls(whole, key, tuple(order), None)
-        # The input partition breaks ties, so that even copies of one row spread over blocks. The blocks are
-        # written out because their bounds come from a sample, which would differ between two readings.
-        cut = materialize(
-            rows.where(hot.matches())
-            .withColumn(_BLOCK, F.spark_partition_id())
+    def in_ranges(cls, rows: DataFrame, key: str, order: Sequence[str], width: int) -> OrderedGroups:
+        """Cut every key at multiples of ``width`` in the first order column, which suits serial numbers."""
+        return cls(rows.withColumn(_BLOCK, F.expr(f"`{order[0]}` div {width}")), key, order)
+
+    @classmethod
+    def in_even_blocks(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
+        """Cut the keys into blocks of even size, however their order columns are distributed.
+
+        The input partition breaks ties, so that even copies of one row spread over blocks. The blocks are
+        written out because their bounds come from a sample, which would differ between two readings.
+        """
+        blocks = (
+            rows.withColumn(_BLOCK, F.spark_partition_id())
             .repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order, _BLOCK)
             .withColumn(_BLOCK, F.spark_partition_id())
         )
-        return cls(whole.where(~hot.matches()).unionByName(cut), key, tuple(order), hot.matches())
-
-    @classmethod
-    def in_ranges(cls, rows: DataFrame, key: str, order: Sequence[str], width: int) -> OrderedGroups:
-        """Cut every key at multiples of ``width`` in the first order column, which suits serial numbers."""
-        return cls(rows.withColumn(_BLOCK, F.expr(f"`{order[0]}` div {width}")), key, tuple(order), F.lit(True))
+        return cls(materialize(blocks), key, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.blocks.drop(_BLOCK)
+        return self.table.drop(_BLOCK)
 
     def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, blocks=self.blocks.where(condition))
+        return replace(self, table=self.table.where(condition))
 
     def with_running(self, **columns: Running) -> OrderedGroups:
         """Add columns that look along each key's rows. Successive calls share one shuffle."""
-        within_block = Window.partitionBy(self.key, _BLOCK).orderBy(*self.order)
-        result = self.blocks.withColumns({name: item.over(item.value, within_block) for name, item in columns.items()})
-        if self.is_split is None:
-            return replace(self, blocks=result)
+        is_cut = _BLOCK in self.table.columns
+        block = [self.key, _BLOCK] if is_cut else [self.key]
+        window = Window.partitionBy(*block).orderBy(*self.order)
+        result = self.table.withColumns({name: item.over(item.value, window) for name, item in columns.items()})
+        if not is_cut:
+            return replace(self, table=result)
+
         carried = {name: f"_carried_{name}" for name in columns}
-        carries = self._carries(columns).withColumnsRenamed(carried)
+        result = lookup_join(result, self._carries(columns).withColumnsRenamed(carried), block, nulls_match=True)
         combined = {name: item.combine(F.col(name), F.col(carried[name])) for name, item in columns.items()}
-        result = lookup_join(result, carries, [self.key, _BLOCK], nulls_match=True)
-        return replace(self, blocks=result.withColumns(combined).drop(*carried.values()))
+        return replace(self, table=result.withColumns(combined).drop(*carried.values()))
 
     def _carries(self, columns: dict[str, Running]) -> DataFrame:
         order = F.struct(*self.order)
-        summaries = (
-            self.blocks.where(self.is_split)
-            .groupBy(self.key, _BLOCK)
-            .agg(*(item.summarize_block(item.value, order).alias(name) for name, item in columns.items()))
+        summaries = self.table.groupBy(self.key, _BLOCK).agg(
+            *(item.summarize_block(item.value, order).alias(name) for name, item in columns.items())
         )
         across_blocks = Window.partitionBy(self.key).orderBy(_BLOCK)
         return summaries.withColumns({name: item.over(F.col(name), across_blocks) for name, item in columns.items()})
 
 
+def along_each_key(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    compute: Callable[[OrderedGroups], DataFrame],
+    distinct: bool = False,
+) -> DataFrame:
+    """``compute`` over the ordered rows of every key; with ``distinct``, over each row once.
+
+    Only the hot keys, if there are any, are cut into blocks. All others are shuffled just once, by key.
+    """
+    hot = find_hot_keys(rows, [key])
+    ordinary, heavy = rows.where(~hot.matches()).repartition(key), rows.where(hot.matches())
+    if distinct:
+        ordinary, heavy = ordinary.distinct(), heavy.distinct()
+    result = compute(OrderedGroups(ordinary, key, order))
+    return result.unionByName(compute(OrderedGroups.in_even_blocks(heavy, key, order))) if hot else result
+
+
 def number_rows(table: Measured, unique: str, name: str) -> Measured:
     """Number the rows from 0 without gaps, in an order that depends only on the values of ``unique``.
 

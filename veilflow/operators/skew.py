@@ -65,8 +65,8 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more rows than an average shuffle partition and than ``spark.veilflow.hotKeyRows``."""
     spark = rows.sparkSession
-    summary = commonest_values(rows, {"hashes": F.xxhash64(*keys)}, _MOST_HOT_KEYS, _SKETCH_SIZE).first()
-    n_rows, candidates = summary or (0, [])
+    summary = commonest_values(rows, {"hashes": F.xxhash64(*keys)}, _MOST_HOT_KEYS, _SKETCH_SIZE).collect()
+    n_rows, candidates = summary[0] if summary else (0, [])
     floor = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     threshold = max(floor, n_rows // shuffle_partitions(spark))
     return HotKeys(tuple(keys), tuple(key_hash for key_hash, count in candidates if count > threshold))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from veilflow import patients
 from veilflow.operators.latest import latest_per_key
-from veilflow.operators.ordering import OrderedGroups, following, group_size, position, previous
-from veilflow.operators.skew import find_hot_keys
+from veilflow.operators.ordering import OrderedGroups, along_each_key, following, group_size, position, previous
 from veilflow.storage.versioned import VersionedTable
 
 _TRACKED = ("city", "post_code", "disease")
@@ -42,11 +41,14 @@ def history(masked_records: DataFrame) -> DataFrame:
     A period runs from its first record to the first of the next, and the last one is open. A placeholder
     id that many people share is cut into blocks, so its records are not sorted by a single task.
     """
-    records = patients.each_once(masked_records, "patient_id", "recorded_at", *_TRACKED)
+    records = masked_records.select("patient_id", *patients.RECENCY, *_TRACKED)
+    return along_each_key(records, "patient_id", patients.RECENCY, _periods, distinct=True)
+
+
+def _periods(records: OrderedGroups) -> DataFrame:
     state, before, after = F.struct(*_TRACKED), F.col("before"), F.col("after")
     starts = (
-        OrderedGroups.splitting(records, find_hot_keys(masked_records, ["patient_id"]), patients.RECENCY)
-        .with_running(before=previous(state), record_no=position(), n_patient_records=group_size())
+        records.with_running(before=previous(state), record_no=position(), n_patient_records=group_size())
         .where(~state.eqNullSafe(before))
         .with_running(n_earlier=position(), after=following(F.struct("recorded_at", "record_no")))
     )

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from veilflow.functions.text import column
 from veilflow.operators.envelopes import each_element, open_envelopes
 from veilflow.operators.joins import lookup_join
-from veilflow.operators.ordering import OrderedGroups, following
-from veilflow.operators.skew import find_hot_keys
+from veilflow.operators.ordering import OrderedGroups, along_each_key, following
 from veilflow.policy import Policy
 from veilflow.sinks.reports import report_problems
 from veilflow.sources.array_files import open_arrays
@@ -45,17 +44,18 @@ def write_change_feed(versions: DataFrame, policy: Policy, path: str) -> None:
     """
     usable = open_envelopes(versions.select("version_id", "doc_id", "status", "body")).where("elements IS NOT NULL")
     with staged(usable.select("version_id", "doc_id", "elements")) as arrays:
-        ids = arrays.select("doc_id", "version_id")
-        successors = OrderedGroups.splitting(ids, find_hot_keys(ids, ["doc_id"]), ["version_id"]).with_running(
-            next_version_id=following(F.col("version_id"))
-        )
-        linked = lookup_join(arrays, successors.rows.drop("doc_id"), ["version_id"])
+        successors = along_each_key(arrays.select("doc_id", "version_id"), "doc_id", ["version_id"], _successors)
+        linked = lookup_join(arrays, successors, ["version_id"])
         origin = ["doc_id", "version_id", "next_version_id"]
         records = policy.accept(each_element(linked, *origin), *origin, "element_no", source="payload")
         changes = _compare(records, [name for name in policy.schema.names if name != "PatientId"])
         VersionedTable(versions.sparkSession, path).replace(policy.mask(changes).drop("PatientName"))
 
 
+def _successors(versions: OrderedGroups) -> DataFrame:
+    return versions.with_running(next_version_id=following(F.col("version_id"))).rows.drop("doc_id")
+
+
 def _compare(records: DataFrame, fields: list[str]) -> DataFrame:
     state = F.struct("element_no", F.struct(*map(column, fields)).alias("record"))
     is_own = F.col("compared_in") == F.col("version_id")

@@ -19,6 +19,8 @@ from veilflow.operators.records import extract_json_paths
 from veilflow.session import ship_with_tasks
 from veilflow.sources.transports import FolderTransport, HttpTransport, Sender, Transport
 
+# The store's protocol: the header that carries the access key, and the statuses of a post that it has kept.
+_KEY_HEADER = "X-Master-Key"
 _STORED_STATUSES = (200, 201)
 
 
@@ -36,7 +38,7 @@ class DocumentStore:
     access_key: str = field(default="", repr=False)
     transport: Transport = field(default_factory=HttpTransport)
     record_paths: tuple[str, ...] = (RECORD_PATH,)
-    key_header: str = "X-Master-Key"
+    key_header: str = _KEY_HEADER
     connections: int = 8
 
     @classmethod

@@ -123,6 +123,8 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: Any) -> DataFrame:
     """Stream a folder of Parquet files, or a single file, which Spark only takes in the form of a pattern."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"Nothing to stream at {path}")
     if files.is_file(spark, path):
         folder, _, name = files.qualified(spark, path).rpartition("/")
         path = f"{folder}/{{{name}}}"
