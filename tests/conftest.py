@@ -7,9 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
-from tests.helpers import session_settings
-from veilflow.operators.joins import BROADCAST_BYTES
-from veilflow.operators.skew import HOT_KEY_ROWS
+from tests.helpers import AS_IF_HUGE, session_settings
 from veilflow.policy import Policy
 
 # The tests run thousands of tiny jobs, whose time goes into compiling and bookkeeping rather than data.
@@ -62,9 +60,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for huge tables: nothing is broadcast, and every large key counts as hot."""
-    settings = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -11,10 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from veilflow.operators.joins import BROADCAST_BYTES
+from veilflow.operators.skew import HOT_KEY_ROWS
 from veilflow.sources.dataset import SCHEMAS
 
 START = datetime(2025, 5, 1)
 
+# These settings force the paths meant for huge tables: nothing is broadcast, and every large key counts as hot.
+AS_IF_HUGE = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 

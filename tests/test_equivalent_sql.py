@@ -1,14 +1,29 @@
 """Every query that has an equivalent in SQL must agree with it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_equals_sql
-from veilflow.queries import catalog
+from tests.helpers import AS_IF_HUGE, assert_equals_sql, session_settings
+from veilflow.queries.catalog import all_queries
 from veilflow.queries.equivalents import SHARED_VIEWS, SQL_FOLDER, sql_for
 
 STATED_IN_SQL = sorted(path.stem for path in SQL_FOLDER.glob("*.sql") if path != SHARED_VIEWS)
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome for each selected query. They run side by side, since one alone leaves most cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(name: str) -> None:
+        assert_equals_sql(all_queries()[name](spark, data_dir), sql_for(name), data_dir)
+
+    with session_settings(spark, AS_IF_HUGE if request.param == "awkward" else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_equals_sql(catalog.all_queries()[name](spark, data_dir), sql_for(name), data_dir)
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import START, assert_equals_sql, bag, messages_of, record
 from veilflow.queries.equivalents import sql_for
-from veilflow.sinks.output_table import OutputTable
+from veilflow.sinks.output_table import CheckpointMismatch, OutputTable
 from veilflow.sources.dataset import SCHEMAS, Dataset
 from veilflow.sources.tables import read_table
 from veilflow.sources.topic import FolderTopic, stream_parquet
@@ -97,6 +97,14 @@ def test_every_message_lands_once_in_the_output_or_the_quarantine(spark, rig, aw
     assert bag(rejected.select("message_id", "value")) <= bag(messages.select("message_id", "value"))
 
 
+def test_a_new_stream_cannot_take_over_a_filled_quarantine(spark, policy, rig, tmp_path):
+    rig.send(messages_of(spark, [None]))
+    rig.run(quarantine.start_quarantining_consumer, quarantine_path=f"{tmp_path}/rejected")
+    other = OutputTable.local(f"{tmp_path}/other")
+    with pytest.raises(CheckpointMismatch):
+        quarantine.start_quarantining_consumer(rig.topic.stream(spark), policy, other, f"{tmp_path}/rejected")
+
+
 def test_opt_outs_match_whichever_side_comes_first(spark, rig, awkward_dir, tmp_path):
     data, folder = Dataset(spark, awkward_dir), f"{tmp_path}/requests"
     for number in range(N_PORTIONS):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from typing import Any
 
@@ -23,6 +23,7 @@ STANDARD_TRANSFORMS = POLICY_FOLDER / "transforms.json"
 
 _FIELD_TYPES = {"IntegerType": T.IntegerType(), "StringType": T.StringType()}
 _REQUIRED_FIELDS = ("PatientId", "PatientName")
+_ABSENCE_REASONS = {"PatientId": "no_id", "PatientName": "no_name"}
 
 
 def schema_from_config(config: Mapping[str, Any]) -> T.StructType:
@@ -54,6 +55,8 @@ class Policy:
         undeclared = [name for name in self.required_fields if name not in self.schema.names]
         if undeclared:
             raise ConfigError(f"The required fields {undeclared} are not in the schema")
+        if not self.required_fields:
+            raise ConfigError("At least one field must be required, or unreadable messages would be accepted")
 
     @classmethod
     def load(
@@ -64,6 +67,10 @@ class Policy:
         required_fields = tuple(config.get("required", _REQUIRED_FIELDS))
         return cls(schema_from_config(config), TransformChain.load(transforms_file), required_fields)
 
+    def required_only(self) -> Policy:
+        """A policy that accepts the same messages but reads no other field, which is faster."""
+        return replace(self, schema=T.StructType([self.schema[name] for name in self.required_fields]))
+
     def parse(self, messages: DataFrame, *keep: str, source: str = "value") -> DataFrame:
         """The columns ``keep`` and the record in ``source``, which holds UTF-8 bytes or text."""
         return parse_records(messages, F.col(source).cast("string"), self.schema, keep)
@@ -82,20 +89,20 @@ class Policy:
         The reasons are ``empty``, ``unreadable`` (no field has a value), ``no_id``, ``no_name``, and
         ``no_<field>`` for any other required field.
         """
-        labels = {"PatientId": "no_id", "PatientName": "no_name"}
         has_any_field = F.coalesce(*(column(name).cast("string") for name in self.schema.names)).isNotNull()
         reason = F.when(all_present(map(column, self.required_fields)), None)
         reason = reason.when(F.col("_is_empty"), "empty").when(~has_any_field, "unreadable")
         for name in self.required_fields:
-            reason = reason.when(column(name).isNull(), labels.get(name, f"no_{name}"))
+            reason = reason.when(column(name).isNull(), _ABSENCE_REASONS.get(name, f"no_{name}"))
         sized = messages.withColumn("_is_empty", F.coalesce(F.length("value"), F.lit(0)) == 0)
         return self.parse(sized, *keep, "_is_empty").withColumn("reason", reason).drop("_is_empty")
 
     def count_accepted(self, texts: Column) -> Column:
         """How many of an array's JSON texts would be accepted."""
+        schema = self.required_only().schema
 
         def is_accepted(record: Column) -> Column:
-            return all_present(json_text.record_field(record, self.schema[name]) for name in self.required_fields)
+            return all_present(json_text.record_field(record, field) for field in schema)
 
-        records = F.transform(texts, lambda text: json_text.read_record(text, self.schema))
+        records = F.transform(texts, lambda text: json_text.read_record(text, schema))
         return F.array_size(F.filter(records, is_accepted))

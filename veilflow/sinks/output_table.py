@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from veilflow.config import ConfigError, required
 from veilflow.session import is_single_machine
 from veilflow.sources.tables import read_table
 from veilflow.storage import files
+from veilflow.storage.versioned import VersionedTable
 
 TABLE_FORMATS = ("parquet", "delta")
 _DEFAULT_TABLE = "patients"
@@ -67,6 +68,11 @@ class OutputTable:
         """The path of a table that accompanies this one, such as receipts or a report."""
         return f"{self.path}_{name}"
 
+    def companion(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> VersionedTable:
+        """A further table that the same stream writes, and that must therefore match the same checkpoint."""
+        replace(self, path=path).require_matching_checkpoint(spark)
+        return VersionedTable(spark, path, keys)
+
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, self.format)
 
@@ -83,15 +89,8 @@ class OutputTable:
             raise ConfigError(f"This job writes Parquet, not {self.format}")
         return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write), drain)
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, drain: bool) -> StreamingQuery:
-        self._require_matching_checkpoint(spark)
-        if drain:
-            writer = writer.trigger(availableNow=True)
-        with _defaults(spark, _state_settings(spark)):
-            return writer.option("checkpointLocation", self.checkpoint).start()
-
-    def _require_matching_checkpoint(self, spark: SparkSession) -> None:
-        # A new checkpoint counts batches from 0 again, and the table would skip those it believes it has.
+    def require_matching_checkpoint(self, spark: SparkSession) -> None:
+        """A new checkpoint counts batches from 0 again, and a loaded table would skip those it believes it has."""
         table_exists = files.exists(spark, self.path)
         is_fresh = not files.matches_any(spark, f"{self.checkpoint}/offsets/[0-9]*")
         if is_fresh and table_exists and files.size_in_bytes(spark, self.path):
@@ -99,6 +98,13 @@ class OutputTable:
         if not table_exists and files.matches_any(spark, f"{self.checkpoint}/commits/[0-9]*"):
             raise CheckpointMismatch(f"The checkpoint {self.checkpoint} is in use, but {self.path} is missing")
 
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, drain: bool) -> StreamingQuery:
+        self.require_matching_checkpoint(spark)
+        if drain:
+            writer = writer.trigger(availableNow=True)
+        with _defaults(spark, _state_settings(spark)):
+            return writer.option("checkpointLocation", self.checkpoint).start()
+
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Every shuffle partition opens a state store, so one machine gets one per core instead of Spark's 200."""

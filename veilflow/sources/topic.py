@@ -81,7 +81,8 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """``name`` is a path. ``options`` go to Spark's file stream source, for example ``maxBytesPerTrigger``.
 
-    A folder has no partitions or offsets, so messages that are published to it have none.
+    A folder has no partitions or offsets, so messages that are published to it have none. It takes one
+    publisher at a time.
     """
 
     name: str

@@ -61,7 +61,8 @@ def start_reject_alerts(
     n_messages, n_rejected = F.col("n_messages"), F.col("n_rejected")
     is_unusual = n_rejected * usual_share.denominator > n_messages * usual_share.numerator
     hours = (
-        policy.judge(messages, "sent_at")
+        policy.required_only()
+        .judge(messages, "sent_at")
         .groupBy(F.window("sent_at", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("n_messages"), F.count("reason").alias("n_rejected"))
         .select(
@@ -88,7 +89,8 @@ def start_bursts(
     and the work of joining slots into bursts therefore grow with the time covered, not with the traffic.
     """
     slots = (
-        policy.judge(messages, "msg_partition", "sent_at")
+        policy.required_only()
+        .judge(messages, "msg_partition", "sent_at")
         .groupBy("msg_partition", F.window("sent_at", f"{gap_seconds} seconds"))
         .agg(
             F.min("sent_at").alias("first_sent_at"),

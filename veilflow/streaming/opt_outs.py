@@ -42,7 +42,8 @@ def start_opt_out_matches(
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / days)
 
-    published = policy.accept(messages, "message_id", "sent_at").select(
+    accepted = policy.required_only().accept(messages, "message_id", "sent_at")
+    published = accepted.select(
         "message_id",
         "sent_at",
         F.col("PatientId").cast("long").alias("patient_id"),

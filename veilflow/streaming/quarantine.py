@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilflow.functions.text import column
 from veilflow.policy import Policy
-from veilflow.sinks.output_table import CheckpointMismatch, OutputTable
+from veilflow.sinks.output_table import OutputTable
 from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import staged
 from veilflow.streaming.batches import start_versioned
@@ -27,7 +27,7 @@ def start_quarantining_consumer(
     The quarantine has each message's place in the topic, the ``reason``, ``n_bytes`` and the untouched
     ``value``. It holds personal data, so give it a path with restricted access.
     """
-    quarantine = VersionedTable(messages.sparkSession, quarantine_path)
+    quarantine = output.companion(messages.sparkSession, quarantine_path)
     is_rejected = F.col("reason").isNotNull()
     judged = policy.judge(messages, *_PLACE, "value").withColumn("value", F.when(is_rejected, F.col("value")))
 
@@ -35,8 +35,6 @@ def start_quarantining_consumer(
         return policy.mask(batch.where(~is_rejected).select(*map(column, policy.schema.names)))
 
     def store(table: VersionedTable, batch: DataFrame, version: int) -> None:
-        if quarantine.has(version + 1):
-            raise CheckpointMismatch(f"{quarantine_path} is ahead of the checkpoint {output.checkpoint}")
         # The output is written last: once it has a version, both tables do.
         with staged(batch) as parsed:
             rejected = parsed.where(is_rejected).select(*_PLACE, "reason", F.length("value").alias("n_bytes"), "value")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.latest import first_per_key
 from veilflow.policy import Policy
-from veilflow.sinks.output_table import CheckpointMismatch, OutputTable
+from veilflow.sinks.output_table import OutputTable
 from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import materialize, measure, scratch_scope
 from veilflow.streaming.batches import start_versioned
@@ -26,12 +26,10 @@ def start_threshold_release(
     held records. Records wait in a table rather than in a class's state, as one patient may send any number.
     """
     spark = messages.sparkSession
-    classes = VersionedTable(spark, output.beside("classes"), keys=_CLASS)
-    held = VersionedTable(spark, output.beside("held"))
+    classes = output.companion(spark, output.beside("classes"), keys=_CLASS)
+    held = output.companion(spark, output.beside("held"))
 
     def store(released: VersionedTable, batch: DataFrame, version: int) -> None:
-        if classes.has(version + 1):
-            raise CheckpointMismatch(f"{classes.path} is ahead of the checkpoint {output.checkpoint}")
         # Everything follows from the versions before this one, and the release is written last, so a batch
         # that is interrupted anywhere gives the same result when it is replayed.
         with scratch_scope(spark):
