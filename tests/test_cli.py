@@ -85,6 +85,17 @@ def test_each_streaming_job_gets_a_table_of_its_own(spark, config, tmp_path, awk
     assert not read_table(spark, f"{tmp_path}/patients_{job.replace('-', '_')}").isEmpty()
 
 
+def test_quoted_ids_are_recovered_from_the_quarantine(spark, config, tmp_path, awkward_dir, capsys):
+    configure(tmp_path, topic={"format": "parquet", "topic": f"{awkward_dir}/topic_messages.parquet"})
+    recovered = f"{tmp_path}/recovered"
+    assert main(["stream", "quarantine", "--drain", *config]) == 0
+    for _ in range(3):
+        assert main(["recover", f"{tmp_path}/patients_quarantine_rejected", recovered, *config]) == 0
+    assert_equals_sql(read_table(spark, recovered), sql_for("recover_quoted_ids"), awkward_dir)
+    assert main(["superseded", recovered]) == 0
+    assert capsys.readouterr().out.split() == [f"{recovered}/table_version=0"]
+
+
 def test_exports_are_stored_corrected_and_merged(spark, tmp_path, awkward_dir, capsys):
     records, stored = f"{awkward_dir}/patient_records.parquet", f"{tmp_path}/stored"
     assert main(["store-records", records, stored]) == 0

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 import requests
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, physical_plan, record
@@ -118,6 +119,12 @@ def test_documents_are_fetched_with_the_key_and_bad_answers_reported(spark, topi
     assert ACCESS_KEY not in caplog.text + repr(store) + physical_plan(store.fetch(wanted))
 
 
+def test_fetches_are_spread_over_all_cores(spark):
+    store = DocumentStore(URL, ACCESS_KEY, lambda request: Answer(200, str(TaskContext.get().partitionId())))
+    answers = store.fetch(spark.range(5_000).select(F.col("id").cast("string").alias("doc_id"))).collect()
+    assert len({answer.body for answer in answers}) == spark.sparkContext.defaultParallelism
+
+
 def test_only_files_without_a_document_id_are_posted_again(spark, tmp_path):
     journal, paths = tmp_path / "posts.txt", (f"{tmp_path}/receipts", f"{tmp_path}/report")
     contents = spark.createDataFrame(

@@ -65,6 +65,13 @@ def test_postcodes_keep_their_first_section(spark, policy):
     assert outcomes(spark, policy.mask.only("PostCode"), "PostCode", "PostCode", expected) == expected
 
 
+def test_outward_codes_ignore_everything_but_ascii_letters_and_digits(spark):
+    expected = {"qa12bc": "QA1", " WC1H-8EF": "WC1H", "Qé1٣": "Q1", "QA12": "QA12", "QA1 2B C": "QA1"}
+    expected |= dict.fromkeys(["Unknown", "QA1 2BC UK", "ß1", "", None])
+    chain = chain_of({"name": "PostCode", "type": "OutwardCode"})
+    assert outcomes(spark, chain, "PostCode", "PostCode", expected) == expected
+
+
 def test_a_mask_on_its_own_creates_a_missing_column(spark):
     assert bag(transforms.mask_constant(spark.range(1), "PatientName", "XXXXX")) == bag([(0, "XXXXX")])
 

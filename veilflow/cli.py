@@ -262,6 +262,13 @@ def backfill(call: Invocation) -> None:
     maintenance.backfill(call.settings.topic.replay(call.spark), policy, call.table, call.days)
 
 
+@command(argument("rejected", "table of quarantined messages"), argument("table", "table of the result"), CONFIG)
+def recover(call: Invocation) -> None:
+    """Mask the quarantined records whose only fault is a quoted id."""
+    recovered = quarantine.recover_quoted_ids(call.read(call.rejected), call.policy)
+    VersionedTable(call.spark, call.table).replace(recovered)
+
+
 @command(RECORDS, DESTINATION, TRANSFORMS)
 def store_records(call: Invocation) -> None:
     """Mask an export and store it in a table that erase and remap can correct."""

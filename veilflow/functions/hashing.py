@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from veilflow.functions.json_text import constant_array
+
 # Block size and pad bytes of HMAC-SHA-256 (RFC 2104).
 _BLOCK_BYTES = 64
 _PADS = {"inner": 0x36, "outer": 0x5C}
@@ -30,7 +32,7 @@ def draw_below(bound: int, seed: int, purpose: str, key: Column) -> Column:
 
 def draw_from(values: Sequence[str], seed: int, purpose: str, key: Column) -> Column:
     """One of ``values`` per key, each equally likely."""
-    return F.lit(list(values))[draw_below(len(values), seed, purpose, key).cast("int")]
+    return constant_array(values, "string")[draw_below(len(values), seed, purpose, key).cast("int")]
 
 
 def fingerprint(*columns: Column) -> Column:

@@ -7,7 +7,8 @@ job must know whether a text is sound, or must pass values on unchanged. Bad inp
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ _STRICT_OPTIONS = _RECORD_OPTIONS | {"allowSingleQuotes": "false"}
 _TEXTS = T.ArrayType(T.StringType())
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array literal. ``lit`` would call the JVM several times for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def decode_payload(value: Column) -> Column:
     """Message bytes as text, with U+FFFD in place of invalid UTF-8."""
     return F.make_valid_utf8(value.cast("string"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A canonical postcode: the outward code, alone or followed by the inward code.
-_POSTCODE = r"^([A-Z]{1,2}[0-9][A-Z0-9]?)(?:[0-9][A-Z]{2})?$"
+# A canonical postcode: the outward code, alone or followed by the inward code. Java's named character classes
+# cover only ASCII, and match several times faster than the same ranges spelt out.
+_POSTCODE = r"^(\p{Upper}{1,2}\d\p{Alnum}?)(?:\d\p{Upper}{2})?$"
 
 
 def column(name: str) -> Column:
@@ -25,7 +26,7 @@ def first_section(text: Column) -> Column:
 
 def canonical(text: Column) -> Column:
     """Only the ASCII letters and digits, in upper case: the form in which postcodes are compared."""
-    return F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    return F.upper(F.regexp_replace(text, r"\P{Alnum}", ""))
 
 
 def outward_code(postcode: Column) -> Column:

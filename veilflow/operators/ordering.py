@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from veilflow.functions.json_text import constant_array
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.skew import find_hot_keys, shuffle_partitions
 from veilflow.storage.workspace import Measured, materialize
@@ -20,6 +21,9 @@ from veilflow.storage.workspace import Measured, materialize
 _BLOCK = "_block"
 _NUMBERING_BUCKETS = 4_096
 
+# Blocks reach their tasks by hash, so several small ones per task even out better than one large one.
+_BLOCKS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class Running:
@@ -99,7 +103,7 @@ class OrderedGroups:
         """
         blocks = (
             rows.withColumn(_BLOCK, F.spark_partition_id())
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order, _BLOCK)
+            .repartitionByRange(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), key, *order, _BLOCK)
             .withColumn(_BLOCK, F.spark_partition_id())
         )
         return cls(materialize(blocks), key, order)
@@ -161,6 +165,6 @@ def number_rows(table: Measured, unique: str, name: str) -> Measured:
     bucketed = table.rows.withColumn("_bucket", F.pmod(F.xxhash64(unique), F.lit(_NUMBERING_BUCKETS)).cast("int"))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     starts = accumulate((sizes.get(bucket, 0) for bucket in range(_NUMBERING_BUCKETS)), initial=0)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_bucket")]
+    start = constant_array(starts, "bigint")[F.col("_bucket")]
     number = start + F.row_number().over(Window.partitionBy("_bucket").orderBy(unique)) - 1
     return Measured(bucketed.withColumn(name, number).drop("_bucket"), table.n_rows, table.n_bytes + 8 * table.n_rows)

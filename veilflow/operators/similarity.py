@@ -48,7 +48,7 @@ def deletion_stems(rows: DataFrame, text: str) -> DataFrame:
     """
     whole, cut = F.col(text), F.col("cut")
     # A text turns into as many rows as it is long, so it gets more tasks than its size suggests.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession))
     return (
         spread.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(whole))))
         .withColumn("stem", F.concat(F.left(whole, cut - 1), F.substr(whole, cut + 1)))

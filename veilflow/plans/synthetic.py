@@ -62,5 +62,5 @@ def generate_files(
 
 
 def _word(n_syllables: int, seed: int, purpose: str, key: Column) -> Column:
-    syllables = [draw_from(_SYLLABLES, seed, f"{purpose} {place}", key) for place in range(n_syllables)]
-    return F.initcap(F.concat(*syllables))
+    choices = [[syllable.capitalize() for syllable in _SYLLABLES], *[_SYLLABLES] * (n_syllables - 1)]
+    return F.concat(*(draw_from(values, seed, f"{purpose} {place}", key) for place, values in enumerate(choices)))

@@ -90,6 +90,6 @@ def _named(records: DataFrame) -> DataFrame:
 
 def _candidates(records: DataFrame) -> DataFrame:
     """The distinct ``patient_id``, canonical postcode ``code`` and folded ``name`` that may match another."""
-    coded = _named(records).where(F.col("post_code").rlike("[A-Za-z0-9]"))
+    coded = _named(records).where(F.col("post_code").rlike(r"\p{Alnum}"))
     identities = coded.select("patient_id", canonical(F.col("post_code")).alias("code"), "name").distinct()
     return materialize(screen_for_near_texts(materialize(identities), ["code"], "name"))

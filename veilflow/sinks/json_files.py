@@ -34,7 +34,7 @@ def write_array_files(records: DataFrame, folder: str, per_file: int = 1_000, sp
         waiting = defaultdict(list)
         for batch in batches:
             full = []
-            for subfolder, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+            for subfolder, text in zip(*(values.to_numpy(zero_copy_only=False) for values in batch.columns)):
                 waiting[subfolder].append(text)
                 if len(waiting[subfolder]) == per_file:
                     full.append((subfolder, waiting.pop(subfolder)))

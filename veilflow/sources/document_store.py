@@ -63,7 +63,7 @@ class DocumentStore:
         """``doc_id``, ``status`` and ``body`` of the latest version of each distinct document."""
         # Ids are tiny next to their documents, so their own size is no guide to the number of tasks.
         n_tasks = doc_ids.sparkSession.sparkContext.defaultParallelism
-        wanted = doc_ids.select("doc_id").dropna().distinct().repartition(n_tasks, "doc_id")
+        wanted = doc_ids.select("doc_id").dropna().distinct().repartition(n_tasks)
         url = F.concat(F.lit(self.url.rstrip("/") + "/"), _escaped(F.col("doc_id")), F.lit("/latest"))
         return self._send(wanted, "GET", {}, url, F.lit(None), F.lit(None))
 

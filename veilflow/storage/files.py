@@ -27,9 +27,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
+def first_match(spark: SparkSession, pattern: str) -> str | None:
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    matches = system.globStatus(location)
+    return matches[0].getPath().toString() if matches else None
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    return first_match(spark, pattern) is not None
 
 
 def scanned_by(rows: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilflow.storage import files
@@ -51,12 +51,11 @@ class PartitionedTable:
         """
         if not values:
             return
-        filled = Observation()
-        chosen = rows.where(F.col(self.column).isin(list(values)))
-        self._overwrite(chosen.observe(filled, F.collect_set(self.column).alias("values")), "dynamic")
-        # Spark only swaps folders that get rows; the others would keep their old content.
-        for value in set(values) - set(filled.get["values"]):
-            if files.exists(self.spark, self._folder(value)):
+        old_files = {value: files.first_match(self.spark, f"{self._folder(value)}/*.parquet") for value in values}
+        self._overwrite(rows.where(F.col(self.column).isin(list(values))), "dynamic")
+        # Spark only swaps the folders that get rows. One that still has an old file got none.
+        for value, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
                 self._write_schema_only(rows, value)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:

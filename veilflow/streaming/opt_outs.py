@@ -30,7 +30,7 @@ def start_opt_out_matches(
     output: OutputTable,
     drain: bool = False,
     days: int = 7,
-    n_salts: int = 16,
+    n_salts: int = 8,
 ) -> StreamingQuery:
     """Append each pair of a request and an accepted message of its patient sent in the ``days`` after it.
 
