@@ -28,7 +28,9 @@ def send(spark, topic, *records):
     messages_of(spark, records).write.mode("append").parquet(topic.name)
 
 
-def test_the_consumer_runs_until_stopped(spark, policy, topic, output):
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_the_consumer_runs_until_stopped(spark, policy, topic, tmp_path, interval):
+    output = OutputTable.from_config({"base_dir": str(tmp_path), "interval": interval})
     send(spark, topic, record(1))
     query = start_consumer(topic.stream(spark), policy, output)
     try:

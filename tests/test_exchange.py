@@ -18,8 +18,9 @@ from veilflow.plans import loading, publishing, unpacking, uploading
 from veilflow.sinks.json_files import write_array_files
 from veilflow.sinks.output_table import OutputTable
 from veilflow.sources.array_files import load_files, read_exported_arrays
-from veilflow.sources.dataset import Dataset
+from veilflow.sources.dataset import SCHEMAS, Dataset
 from veilflow.sources.document_store import DocumentStore
+from veilflow.sources.locations import eligible_locations, request_lookups
 from veilflow.sources.tables import read_table
 from veilflow.sources.topic import FolderTopic
 from veilflow.sources.transports import Answer, HttpTransport, Request
@@ -162,6 +163,13 @@ def test_each_scheduled_run_republishes_but_a_retried_load_adds_nothing(spark, p
     assert bag(output.read(spark).select("PatientId", "load_run")) == bag([(1, 1), (1, 1), (1, 2), (1, 2)])
 
 
+def test_requested_lookups_form_a_table_of_locations(spark):
+    body = json.dumps({"result": {"country": "Wales", "admin_district": "Cardiff", "postcode": "QA1 2BC"}})
+    answers = request_lookups(spark, "https://lookup.invalid/random", 3, lambda request: Answer(200, body))
+    assert answers.dtypes == spark.createDataFrame([], SCHEMAS["location_responses"]).dtypes
+    assert bag(eligible_locations(answers)) == bag((number, "Wales", "Cardiff", "QA1 2BC") for number in (1, 2, 3))
+
+
 def test_http_requests_have_a_timeout_and_follow_no_redirect(monkeypatch):
     seen = []
 

@@ -30,8 +30,9 @@ from veilflow.sinks.output_table import TABLE_FORMATS, CheckpointMismatch, Outpu
 from veilflow.sources import tables
 from veilflow.sources.array_files import load_files
 from veilflow.sources.dataset import SCHEMAS
-from veilflow.sources.locations import eligible_locations
+from veilflow.sources.locations import eligible_locations, request_lookups
 from veilflow.sources.topic import stream_parquet
+from veilflow.sources.transports import HttpTransport
 from veilflow.storage import files
 from veilflow.storage.versioned import VersionedTable
 from veilflow.streaming import consumer, monitoring, opt_outs, quarantine, records, threshold
@@ -120,7 +121,8 @@ def consume(call: Invocation) -> None:
 def stream(call: Invocation) -> None:
     """Run another streaming job on the topic, into a table of its own beside the output table."""
     policy, topic = call.policy, call.settings.topic
-    output = OutputTable.remote(call.settings.output.beside(call.job.replace("-", "_")))
+    main_output = call.settings.output
+    output = replace(OutputTable.remote(main_output.beside(call.job.replace("-", "_"))), interval=main_output.interval)
 
     def side_input() -> str:
         if not call.side_input:
@@ -188,6 +190,16 @@ def files_to_replica(call: Invocation) -> int:
     return report.upload.n_unusable + report.publication.n_unusable
 
 
+@command(
+    argument("url", "address that answers with a random postcode"),
+    argument("table", "new table for the answers"),
+    argument("-n", "number of requests", type=int, default=synthetic.DEFAULT_PATIENTS),
+)
+def fetch_lookups(call: Invocation) -> None:
+    """Collect answers of the postcode lookup, for generate to draw locations from."""
+    request_lookups(call.spark, call.url, call.n, HttpTransport()).write.parquet(call.table)
+
+
 @command(
     argument("lookups", "table of postcode lookup answers"),
     DESTINATION,

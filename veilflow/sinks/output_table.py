@@ -36,9 +36,12 @@ class CheckpointMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class OutputTable:
+    """With an ``interval`` such as ``5 minutes``, a running stream writes only that often, into fewer files."""
+
     path: str
     checkpoint: str
     format: str = "parquet"
+    interval: str | None = None
 
     def __post_init__(self) -> None:
         if self.format not in TABLE_FORMATS:
@@ -61,10 +64,12 @@ class OutputTable:
         target, table_format = config.get("target", "local"), config.get("format", "parquet")
         if target == "local":
             base_dir = required(config, "base_dir", "A local target")
-            return cls.local(base_dir, config.get("table", _DEFAULT_TABLE), table_format)
-        if target == "remote":
-            return cls.remote(required(config, "remote_path", "A remote target"), table_format)
-        raise ConfigError(f"Unknown target {target!r}; known: local, remote")
+            table = cls.local(base_dir, config.get("table", _DEFAULT_TABLE), table_format)
+        elif target == "remote":
+            table = cls.remote(required(config, "remote_path", "A remote target"), table_format)
+        else:
+            raise ConfigError(f"Unknown target {target!r}; known: local, remote")
+        return replace(table, interval=config.get("interval"))
 
     def beside(self, name: str) -> str:
         """The path of a table that accompanies this one, such as receipts or a report."""
@@ -104,6 +109,8 @@ class OutputTable:
         self.require_matching_checkpoint(spark)
         if drain:
             writer = writer.trigger(availableNow=True)
+        elif self.interval:
+            writer = writer.trigger(processingTime=self.interval)
         with _defaults(spark, _state_settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 

@@ -16,7 +16,7 @@ from veilflow.config import required, secret
 from veilflow.functions.json_text import variant_as
 from veilflow.operators.envelopes import RECORD_PATH, TWICE_WRAPPED_PATH
 from veilflow.operators.records import extract_json_paths
-from veilflow.session import ship_with_tasks
+from veilflow.sources.remote import with_answers
 from veilflow.sources.transports import FolderTransport, HttpTransport, Sender, Transport
 
 # The store's protocol: the header that carries the access key, and the statuses of a post that it has kept.
@@ -65,32 +65,20 @@ class DocumentStore:
         n_tasks = doc_ids.sparkSession.sparkContext.defaultParallelism
         wanted = doc_ids.select("doc_id").dropna().distinct().repartition(n_tasks)
         url = F.concat(F.lit(self.url.rstrip("/") + "/"), _escaped(F.col("doc_id")), F.lit("/latest"))
-        return self._send(wanted, "GET", {}, url, F.lit(None), F.lit(None))
+        return with_answers(wanted, self._sender("GET", {}), url)
 
     def post(self, rows: DataFrame, request_id: Column) -> DataFrame:
         """Post each non-null ``body``, and replace it by the answer's ``status`` and the new ``doc_id``, if any."""
         body = F.col("body")
-        answers = self._send(
-            rows,
-            "POST",
-            {"Content-Type": "application/json"},
-            F.when(body.isNotNull(), self.url),
-            _escaped(request_id.cast("string")),
-            body,
-        )
+        sender = self._sender("POST", {"Content-Type": "application/json"})
+        url = F.when(body.isNotNull(), self.url)
+        answers = with_answers(rows, sender, url, _escaped(request_id.cast("string")), body)
         receipts = extract_json_paths(answers, "body", {"doc_id": ("metadata.id", T.VariantType())})
         doc_id = variant_as(F.col("doc_id"), "STRING", "string")
         return receipts.withColumn("doc_id", F.when(F.col("status").isin(*_STORED_STATUSES), doc_id))
 
-    def _send(
-        self, rows: DataFrame, method: str, headers: dict[str, str], url: Column, request_id: Column, body: Column
-    ) -> DataFrame:
-        ship_with_tasks(Sender.__module__)
-        sender = Sender(self.transport, method, {self.key_header: self.access_key, **headers}, self.connections)
-        parts = {"url": url, "request_id": request_id, "request_body": body}
-        requests = rows.withColumns({name: part.cast("string") for name, part in parts.items()}).drop("body")
-        schema = T.StructType(list(rows.drop("body").schema)).add("status", "integer").add("body", "string")
-        return requests.mapInArrow(lambda batches: sender(batches), schema)
+    def _sender(self, method: str, headers: dict[str, str]) -> Sender:
+        return Sender(self.transport, method, {self.key_header: self.access_key, **headers}, self.connections)
 
 
 def _given(config: Mapping[str, Any], *names: str) -> dict[str, Any]:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veilflow.functions.times import in_utc
 from veilflow.operators.records import extract_json_paths, filter_in_list
+from veilflow.sources.remote import with_answers
+from veilflow.sources.transports import Sender, Transport
 
 ELIGIBLE_COUNTRIES = ("England", "Wales")
 
@@ -22,6 +25,12 @@ _COORDINATES = {
 }
 
 
+def request_lookups(spark: SparkSession, url: str, n: int, transport: Transport, connections: int = 4) -> DataFrame:
+    """The answers to ``n`` requests for a random postcode. They differ every time, so write them once."""
+    lookups = spark.range(1, n + 1).select(F.col("id").alias("lookup_id"), in_utc(F.now()).alias("asked_at"))
+    return with_answers(lookups, Sender(transport, "GET", {}, connections), F.lit(url))
+
+
 def answered_locations(responses: DataFrame, with_coordinates: bool = False) -> DataFrame:
     """Country, city and postcode of every answer with status 200; nulls where the body is unsound.
 

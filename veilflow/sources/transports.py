@@ -1,4 +1,4 @@
-"""How requests reach the document store. This module runs on the executors."""
+"""How requests reach the document store and the postcode lookup. This module runs on the executors."""
 
 from __future__ import annotations
 
