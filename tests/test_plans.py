@@ -10,6 +10,7 @@ from veilflow.plans import patient_tables, uploading
 from veilflow.quality import messages
 from veilflow.queries import exchange, masking
 from veilflow.sources.dataset import Dataset
+from veilflow.storage import files
 
 
 @pytest.fixture
@@ -47,3 +48,10 @@ def test_the_intake_report_reads_and_parses_the_topic_once(data, policy):
 def test_without_hot_keys_envelopes_and_history_take_one_shuffle(data):
     assert n_shuffles(physical_plan(uploading.record_envelopes(data.records()))) == 1
     assert n_shuffles(physical_plan(patient_tables.history(patients.masked(data.records())))) == 1
+
+
+def test_only_a_table_too_small_to_split_is_spread_by_a_shuffle(data, monkeypatch):
+    monkeypatch.setattr(files, "size_in_bytes", lambda spark, path: 10**12)
+    assert n_shuffles(physical_plan(data.spread("topic_messages"))) == 0
+    monkeypatch.undo()
+    assert n_shuffles(physical_plan(data.spread("topic_messages"))) == 1

@@ -18,7 +18,9 @@ from veilflow.streaming import consumer, monitoring, opt_outs, quarantine, recor
 
 def deidentify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output table: one masked row for every accepted message."""
-    return _drain(spark, data_dir, consumer.start_consumer).read(spark)
+    output = OutputTable.local(new_folder(spark, "stream"))
+    consumer.load_new_messages(spark, Dataset(spark, data_dir).topic(), Policy.load(), output)
+    return output.read(spark)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,6 @@ def stream_threshold_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drain(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **inputs) -> OutputTable:
     output = OutputTable.local(new_folder(spark, "stream"))
-    messages = Dataset(spark, data_dir).topic().stream(spark)
+    messages = Dataset(spark, data_dir).spread("topic_messages", as_stream=True)
     start(messages, policy=Policy.load(), output=output, drain=True, **inputs).awaitTermination()
     return output

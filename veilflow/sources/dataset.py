@@ -47,12 +47,13 @@ class Dataset:
     def records(self) -> DataFrame:
         return self.table("patient_records")
 
-    def spread(self, name: str) -> DataFrame:
+    def spread(self, name: str, as_stream: bool = False) -> DataFrame:
         """A table for work that is costly per row, spread over all cores if it is too small for Spark to split.
 
         A few megabytes of compressed JSON keep one core busy for seconds. Larger tables are not shuffled.
         """
-        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        rows = self.stream(name) if as_stream else self.table(name)
+        cores = self.spark.sparkContext.defaultParallelism
         if files.size_in_bytes(self.spark, self.path(name)) * 2 > cores * _SMALLEST_SPLIT_BYTES:
             return rows
         return rows.repartition(cores, rows.columns[0])
