@@ -141,14 +141,13 @@ def test_the_distance_join_misses_no_pair(spark, limit):
     assert found == {triple for triple in distances if triple[2] <= limit}
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 1_000])
-def test_components_are_found_however_much_is_left_to_one_task(spark, edges_per_task):
+def test_components_are_found_however_much_is_left_to_one_task(spark):
     source = random.Random(1)
     chain = [(node, node + 1) for node in range(-60, 60)]
     star = [(1_000, node) for node in range(1_001, 1_060)]
     scattered = [tuple(source.sample(range(2_000, 2_150), 2)) for _ in range(90)]
     edges = chain + star + scattered + star
-    found = connected_components(spark.createDataFrame([*edges, (5_000, 5_000)], "a long, b long"), edges_per_task).rows
+    found = connected_components(spark.createDataFrame([*edges, (5_000, 5_000)], "a long, b long")).rows
     smallest = found.select("node", F.min("node").over(Window.partitionBy("component")))
     assert bag(smallest) == bag(smallest_connected({node for edge in edges for node in edge}, edges).items())
 

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,24 +9,22 @@ from veilflow.functions.hashing import draw
 from veilflow.operators.joins import lookup_join
 from veilflow.storage.workspace import Measured, measure
 
-_EDGES_PER_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> Measured:
+def connected_components(edges: DataFrame) -> Measured:
     """For each ``node`` that the two columns of ``edges`` link to another, one node that names its ``component``.
 
-    Each pass merges every node into the first of its neighbourhood in a fresh random order. That shrinks any
-    graph by a constant factor, long chains included (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). Once no more than ``edges_per_task`` edges are left, one task finishes.
+    Each pass merges every node into the first of its neighbourhood in a fresh random order, until no edge is
+    left. That shrinks any graph by a constant factor, long chains included (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
     remaining = measure(_simple(edges.toDF("node", "other")))
     merges: list[Measured] = []
-    while remaining.n_rows > edges_per_task:
+    while remaining.n_rows:
         leaders = measure(_leaders(remaining.rows, seed=len(merges)))
         merges.append(leaders)
         remaining = measure(_simple(_relabel(_relabel(remaining.rows, "node", leaders), "other", leaders)))
 
-    components = measure(_union_find(remaining.rows))
+    components = merges.pop() if merges else remaining.renamed(other="component")
     for leaders in reversed(merges):
         components = measure(_relabel(leaders.rows, "component", components))
     return components
@@ -55,24 +50,3 @@ def _relabel(rows: DataFrame, name: str, labels: Measured) -> DataFrame:
     """Replace the nodes in one column by their labels, where they have one."""
     labelled = lookup_join(rows, labels.renamed(node=name, component="_label"), [name])
     return labelled.withColumn(name, F.coalesce("_label", name)).drop("_label")
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                parent[root(other)] = root(node)
-        nodes = list(parent)
-        schema = pa.schema({"node": pa.int64(), "component": pa.int64()})
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)
-
-    as_longs = edges.select(*(F.col(end).cast("long") for end in edges.columns))
-    return as_longs.coalesce(1).mapInArrow(label, "node long, component long")

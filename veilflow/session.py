@@ -26,7 +26,7 @@ def build_session(name: str, with_delta: bool = False) -> SparkSession:
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def ship_with_tasks(*module_names: str) -> None:
