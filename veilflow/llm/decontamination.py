@@ -18,8 +18,8 @@ from veilflow.storage.workspace import measure
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
-# A word, a number with its separators, or one unit sign or character of a script that has no spaces.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]+|[0-9]+(?:[.,][0-9]+){0,8}|[$€£¥%°぀-鿿]"
+# One character of a script that has no spaces, a word with its accents, a number with its separators, or a unit sign.
+_TOKEN = r"[\u3040-\u9fff]|\p{L}+(?:\p{M}[\p{L}\p{M}]*)?|\d+(?:[.,]\d+){0,8}|[$€£¥%°]"
 
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -136,7 +136,7 @@ def with_template(rows: DataFrame) -> DataFrame:
 
     return (
         rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
+        .withColumn("words", F.split(F.lower(F.array_join("tokens", " ")), " "))
         .withColumn("template", F.zip_with("tokens", "words", canonical))
         .drop("text", "tokens")
     )
@@ -171,10 +171,11 @@ def _windows(texts: DataFrame, longest: int) -> DataFrame:
     The plain words are a form beside the template, because names can't be recognised once their case is changed.
     """
     form, place, length = F.col("form"), F.col("place"), F.col("length")
-    tokens = (F.when(length > step, F.get(form, place + step)) for step in range(longest))
+    tokens = (F.when(length > step, F.get("hashes", place + step)) for step in range(longest))
     return (
         texts.withColumn("is_template", F.explode(F.lit([False, True])))
         .withColumn("form", F.when(F.col("is_template"), F.col("template")).otherwise(F.col("words")))
+        .withColumn("hashes", F.transform(form, lambda token: F.xxhash64(token)))
         .withColumn("place", F.explode(F.when(F.size(form) >= length, F.sequence(F.lit(0), F.size(form) - length))))
         .withColumn("key", F.xxhash64("is_template", *tokens))
     )

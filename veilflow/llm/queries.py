@@ -32,7 +32,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a benchmark item, as it is or with other numbers, names and units."""
-    return flag_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text")
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contamination(_texts(spark, data_dir), benchmark).drop("text")
 
 
 def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
