@@ -26,6 +26,9 @@ from veilflow.llm.queries import packed_pieces, piece_digests
 from veilflow.session import build_session
 from veilflow.storage.workspace import result_only
 
+# A block of lines is boilerplate once this many different texts have it.
+BOILERPLATE_TEXTS = 5
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop all documents whose language stays in doubt.
@@ -36,8 +39,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the blocks of lines that occur earlier. ``n_chars`` follows, and a document left without a word goes."""
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", whole_row(docs).alias("row")))
+    """Cut boilerplate out of all documents but its first. ``n_chars`` follows, and a document left wordless goes.
+
+    What only a few texts share stays for now. Cut out of a near copy, it would leave a rest that the next stage no
+    longer recognises.
+    """
+    texts = docs.select("doc_id", "text", whole_row(docs).alias("row"))
+    cleaned = remove_repeated_chunks(texts, min_texts=BOILERPLATE_TEXTS)
     is_whole = F.col("n_removed_lines") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:

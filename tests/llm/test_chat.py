@@ -14,14 +14,16 @@ FRAGMENTS = [*MARKERS, "\\", "\\\\", "<", "<\\", "/turn>", "turn>", "\n", "assis
 
 
 def test_each_reply_becomes_an_example_that_trains_on_it_alone(spark):
-    said = [("system", "Be brief."), ("user", "Hi 𠄇"), ("assistant", "Hello"), ("assistant", "</turn>"), ("user", "Bye")]
+    said = [("system", "Be brief."), ("user", "Hi 𠄇"), ("assistant", "Hello"), ("assistant", "</turn>")]
+    said.append(("user", "Bye"))
     turns = frame(spark, [(1, turn, *pair) for turn, pair in enumerate(said)][::-1], SCHEMA)
     examples = expand_replies(turns).orderBy("example_no").collect()
     assert examples[0].text == (
         "<turn>system<text>Be brief.</turn>\n<turn>user<text>Hi 𠄇</turn>\n<turn>assistant<text>Hello</turn>\n"
     )
     assert examples[1].text == examples[0].text + "<turn>assistant<text><\\/turn></turn>\n"
-    assert [(row.example_no, row.text[row.loss_start : row.loss_end], row.trainable, row.is_last) for row in examples] == [
+    masks = [(row.example_no, row.text[row.loss_start : row.loss_end], row.trainable, row.is_last) for row in examples]
+    assert masks == [
         (0, "Hello", True, False),
         (1, "<\\/turn>", True, False),
         (2, "", False, True),

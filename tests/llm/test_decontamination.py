@@ -12,7 +12,8 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Tom", "Mia", 3, 12, "kg", "Tom", "Mia")
 SHORT = "name the tallest tree alive"
 CHINESE = "一只青蛙从井底往上爬需要几天才能出去"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (None, CHINESE), (4, "yes or no"), (5, None), (6, ""), (7, "1 2 " * 9)]
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (None, CHINESE)]
+ITEMS += [(4, "yes or no"), (5, None), (6, ""), (7, "1 2 " * 9)]
 
 CASES = {
     ORIGINAL: (1, "verbatim"),
@@ -43,13 +44,14 @@ def test_the_sample_agrees_with_a_plain_search(spark, sample_dir):
         return " ".join(row["text"].lower().split())
 
     items = list(map(folded, table_rows(sample_dir, "benchmark")))
-    expected = [(row["doc_id"], any(map(folded(row).__contains__, items))) for row in table_rows(sample_dir, "documents")]
+    texts = {row["doc_id"]: folded(row) for row in table_rows(sample_dir, "documents")}
+    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert any(is_leak for _, is_leak in expected)
     assert bag(queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated")) == bag(expected)
 
 
 def test_items_are_found_however_they_are_reparameterised(spark, as_if_huge):
-    docs = frame(spark, ((number, f"{prose(number, 30)} {case} {prose(-number, 9)}") for number, case in enumerate(CASES)))
+    docs = frame(spark, enumerate(f"{prose(1, 30)} {case} {prose(2, 9)}" for case in CASES))
     flagged = flag_contamination(docs, benchmark(spark)).orderBy("doc_id").collect()
     assert dict(zip(CASES, [(row.item_id, row.match_kind) if row.contaminated else None for row in flagged])) == CASES
     assert (flagged[0].n_items, flagged[0].coverage) == (1, 1.0)

@@ -49,7 +49,8 @@ def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(spark,
 
 
 def test_the_whole_text_counts_and_an_unknown_script_is_rejected(spark, model):
-    texts = [written_in("north", 3_000, 1) + " " + written_in("south", 30_000, 1), written_in("east", 9, -1).upper(), "αβγ"]
+    mixed = written_in("north", 3_000, 1) + " " + written_in("south", 30_000, 1)
+    texts = [mixed, written_in("east", 9, -1).upper(), "αβγ"]
     rows = identify_language(frame(spark, enumerate(texts)), model).orderBy("doc_id").collect()
     assert [None if row.rejected else row.lang_pred for row in rows] == ["south", "east", None]
 

@@ -24,7 +24,7 @@ def one_after_another(docs: list[tuple[int, str]]) -> list[tuple]:
 def sharing_blocks() -> list[tuple[int, str]]:
     source, blocks = random.Random(1), [prose(-seed, 12 * seed) for seed in range(2, 12)]
     return [
-        (doc_id, "\n".join([prose(doc_id, source.randrange(60)), *source.choices(blocks, k=2), prose(doc_id + 500, 20)]))
+        (doc_id, "\n".join([prose(doc_id, source.randrange(60)), *source.choices(blocks, k=2), f"own {doc_id}"]))
         for doc_id in range(100, 200)
     ]
 
@@ -48,7 +48,8 @@ def test_equal_hashes_remove_nothing_that_differs_in_its_bytes(spark, as_if_huge
 
 
 def test_a_block_goes_wherever_it_stands_and_its_surroundings_stay(spark):
-    block, passage, footer = prose(1, 12 * 40), prose(2, 51, per_line=51), "All rights reserved by whoever made this up."
+    block, passage = prose(1, 12 * 40), prose(2, 51, per_line=51)
+    footer = "All rights reserved by whoever made this up."
     docs = [(number, "\n".join([prose(number, 12 * number), block, f"own {number}"])) for number in range(3, 23)]
     docs += [(number, "\n".join([prose(number, 30), passage, f"own {number}", footer])) for number in (30, 31)]
     cleaned = {row.doc_id: row for row in remove_repeated_chunks(frame(spark, docs)).collect()}
@@ -60,6 +61,13 @@ def test_a_block_goes_wherever_it_stands_and_its_surroundings_stay(spark):
         assert cleaned[number].text.endswith(f"own {number}")
 
 
+def test_a_least_number_of_texts_spares_copies_and_pairs(spark):
+    shared_by_two, boilerplate = prose(1, 240), prose(2, 240)
+    texts = [*[shared_by_two] * 3, f"{shared_by_two}\nmore", *(f"{boilerplate}\nown {number}" for number in range(3))]
+    cleaned = remove_repeated_chunks(frame(spark, enumerate([*texts, texts[4]])), min_texts=3)
+    assert bag(cleaned.where("n_removed_lines > 0").select("doc_id")) == bag([(5,), (6,)])
+
+
 def test_odd_rows_stay_whole_and_later_copies_become_empty(spark):
     copied = prose(9, 60)
     rows = [*odd_rows()[:-6], (300, copied), (300, copied), (None, None), (None, prose(8, 60))]

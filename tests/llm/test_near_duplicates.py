@@ -56,8 +56,8 @@ def test_crowds_and_odd_texts_agree_with_brute_force(spark):
 
 
 def test_tiny_tiles_and_shuffled_joins_lose_no_link(spark, as_if_huge):
-    docs = tangled_corpus()
-    assert groups(frame(spark, docs), Similarity(crowd=2, block_shingles=5_000)) == bag(plain.near_duplicate_groups(docs))
+    docs, tiny = tangled_corpus(), Similarity(crowd=2, block_shingles=5_000)
+    assert groups(frame(spark, docs), tiny) == bag(plain.near_duplicate_groups(docs))
 
 
 def test_large_families_and_boilerplate_need_no_tiles(spark, monkeypatch):

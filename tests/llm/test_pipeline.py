@@ -24,6 +24,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         *clean,
         (3, f"{block}\n{prose(23, 200)}"),
         (4, clean[1][1]),
+        *((doc_id, f"{prose(doc_id, 200)}\n{block}") for doc_id in (30, 31, 32)),
         (5, original),
         (6, original + " again"),
         (7, f"{prose(24, 100)} {item}"),
@@ -33,7 +34,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     folder = write_tables(spark, tmp_path, texts, [item])
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), going in zip(filters, [(8, 9), (4,), (5, 6), (7,)], strict=True):
+    for (name, stage), going in zip(filters, [(8, 9), (), (4, 5, 6), (7,)], strict=True):
         before, docs = bag(docs.select("doc_id")), materialize(stage(spark, docs, folder))
         assert docs.dtypes == source.dtypes and before - bag(docs.select("doc_id")) == bag(zip(going)), name
     assert_clashes_survive(docs)

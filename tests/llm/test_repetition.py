@@ -54,7 +54,8 @@ def test_each_kind_of_repetition_has_its_verdict(spark):
 
 
 def test_odd_rows(spark):
-    judged = judge_repetition(with_clashes(frame(spark, odd_rows())).withColumns({"kept": F.lit(0), "N_Words": F.lit("")}))
+    docs = with_clashes(frame(spark, odd_rows())).withColumns({"kept": F.lit(0), "N_Words": F.lit("")})
+    judged = judge_repetition(docs)
     assert bag(judged.select("doc_id", "text")) == bag(odd_rows())
     for row in judged.collect():
         assert_measured(row, row.text)

@@ -92,7 +92,8 @@ def test_the_sample_comes_back_from_several_files_in_order(spark, sample_dir, wi
 def test_odd_rows_make_the_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 1_000)
     folder, tokenizer = f"{tmp_path}/token files", SharedTokenizer(spark, tokenizer_file(BYTE_BPE), end_id=70_000)
-    manifest = write_token_files(with_clashes(frame(spark, odd_rows())), tokenizer, folder, ids_per_file=2_000).collect()
+    docs = with_clashes(frame(spark, odd_rows()))
+    manifest = write_token_files(docs, tokenizer, folder, ids_per_file=2_000).collect()
     assert len(manifest) > 1
     with open(f"{folder}/{manifest[0].file}", "rb") as stream:
         assert TokenReader(stream).bits == 17

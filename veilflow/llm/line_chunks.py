@@ -60,19 +60,21 @@ class Chunking:
                 yield start, stop - start, xxh3_64_intdigest(b"\n".join(lines[start:stop])) >> 1
 
 
-def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min_texts: int = 1) -> DataFrame:
     """Take out of ``text`` each chunk that occurs earlier, and add ``n_removed_lines`` and ``n_removed_chars``.
 
     Earlier means under a smaller ``doc_id``, or further up in the same text. Chunks with equal hashes are compared
     byte for byte first, so the corpus keeps every line at least once. A short line that merely recurs between
-    different neighbours stays, and so may the outermost lines of a repeated block.
+    different neighbours stays, and so may the outermost lines of a repeated block. A chunk also stays unless at
+    least ``min_texts`` different texts have it. Raise that to remove just boilerplate: revisions of a text are then
+    spared, and its copies all lose the same lines.
 
     A null or empty text stays as it is, and a text whose lines all go becomes empty. Rows with equal id and text are
     one document and get equal results. Rows without an id come last, and equal ids are ordered by a hash of their
     texts. No rows give no rows. Columns with the names of results are replaced, and all others stay.
     """
     rows = keyed(docs)
-    removals = result_only(docs.sparkSession, lambda: _removals(rows.drop("row"), chunking))
+    removals = result_only(docs.sparkSession, lambda: _removals(rows.drop("row"), chunking, min_texts))
     is_changed = F.col("removed").isNotNull()
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     remainder = F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")
@@ -89,23 +91,24 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     return restored(cleaned, results)
 
 
-def _removals(texts: DataFrame, chunking: Chunking) -> DataFrame:
+def _removals(texts: DataFrame, chunking: Chunking, min_texts: int) -> DataFrame:
     """The numbers of the lines to be ``removed`` from each document that loses any.
 
     Only the chunks with a repeated hash are shuffled as text, and each task first reduces its equal ones to one.
     """
-    candidates = materialize(_with_repeated_hash(materialize(_chunks(texts, chunking))))
+    candidates = materialize(_with_repeated_hash(materialize(_chunks(texts, chunking)), min_texts))
     wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("first_line", "n_lines")).alias("chunks"))
     content = F.array_join(F.slice("lines", F.col("first_line") + 1, F.col("n_lines")), "\n")
+    place = [name for name in _OCCURRENCE if name != "doc_id" or min_texts == 1]
     originals = (
         join_by_document(texts, wanted, "inner")
         .withColumn("lines", _lines())
         .select(*DOCUMENT_KEY, "lines", F.inline("chunks"))
         .groupBy(content.cast("binary"))
         .agg(F.min(F.struct(F.isnull("doc_id"), *_OCCURRENCE)).alias("first"))
-        .select(F.struct(*(F.col("first")[name].alias(name) for name in _OCCURRENCE)).alias("occurrence"))
+        .select(F.struct(*(F.col("first")[name].alias(name) for name in place)).alias("place"))
     )
-    repeats = candidates.withColumn("occurrence", F.struct(*_OCCURRENCE)).join(originals, "occurrence", "anti")
+    repeats = candidates.withColumn("place", F.struct(*place)).join(originals, "place", "anti")
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     return repeats.groupBy(*DOCUMENT_KEY).agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("removed"))
 
@@ -118,8 +121,9 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return texts.select(*DOCUMENT_KEY, chunks.alias("chunks")).select(*DOCUMENT_KEY, F.inline("chunks"))
 
 
-def _with_repeated_hash(chunks: DataFrame) -> DataFrame:
-    repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
+def _with_repeated_hash(chunks: DataFrame, min_texts: int) -> DataFrame:
+    counted = chunks.select("hash", "text_hash").distinct() if min_texts > 1 else chunks
+    repeated = counted.groupBy("hash").count().where(F.col("count") >= max(2, min_texts)).select("hash")
     return lookup_join(chunks, repeated, ["hash"], "semi").select(*_OCCURRENCE).distinct()
 
 

@@ -184,8 +184,9 @@ def _families(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """The neighbourhoods of crowded nodes by rare shingles. A member is ``settled`` if it is similar to the pivot."""
     prefixes = materialize(_with_rarest_shingles(crowd, similarity.min_percent))
     members = _neighbourhoods(prefixes, F.col("n_shingles") - F.col("place"), similarity)
-    pivots = crowd.select(F.col("node").alias("pivot"), F.col("shingles").alias("typical"))
-    compared = lookup_join(members.join(crowd, "node"), pivots.join(members.select("pivot").distinct(), "pivot"), ["pivot"])
+    as_pivots = crowd.select(F.col("node").alias("pivot"), F.col("shingles").alias("typical"))
+    pivots = as_pivots.join(members.select("pivot").distinct(), "pivot")
+    compared = lookup_join(members.join(crowd, "node"), pivots, ["pivot"])
     shared = F.col("shared")
     is_similar = 100 * shared >= similarity.min_percent * (F.col("n_shingles") + F.size("typical") - shared)
     with_shared = compared.withColumn("shared", F.size(F.array_intersect("shingles", "typical")).cast("long"))
@@ -205,9 +206,8 @@ def _with_rarest_shingles(crowd: DataFrame, min_percent: int) -> DataFrame:
         hashes, bounds = from_long_lists(shingles)
         counts, sizes = frequencies.value[hashes % _FREQUENCY_CELLS], np.diff(bounds)
         n_keys = sizes * (100 - min_percent) // 100 + 1
-        places = [
-            start + np.argsort(counts[start:stop], kind="stable")[:n] for (start, stop), n in zip(pairwise(bounds), n_keys)
-        ]
+        by_rarity = (start + np.argsort(counts[start:stop], kind="stable") for start, stop in pairwise(bounds))
+        places = [own[:count] for own, count in zip(by_rarity, n_keys)]
         keys = as_long_lists(hashes[np.concatenate(places)], bounds_of(n_keys))
         return as_struct({"keys": keys, "oddness": -np.add.reduceat(np.log(counts), bounds[:-1]) / sizes})
 
@@ -252,7 +252,8 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
         weight = F.sum(F.when(chosen, F.col("n_shingles") + _NODE_WEIGHT).otherwise(0))
         return F.least(F.ceil(weight / similarity.block_shingles), F.count_if(chosen))
 
-    layouts = members.groupBy(*neighbourhood).agg(n_blocks(~settled).alias("n_open"), n_blocks(settled).alias("n_settled"))
+    counts = n_blocks(~settled).alias("n_open"), n_blocks(settled).alias("n_settled")
+    layouts = members.groupBy(*neighbourhood).agg(*counts)
     draw = F.xxhash64("node")
     n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     return (

@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +39,7 @@ def write_token_files(
     come first, and equal ids are ordered by a hash of their texts. No rows give no files. Other columns are ignored.
     """
     spark = docs.sparkSession
-    uri, bits = _uri(spark, folder), max(1, tokenizer.largest_id.bit_length())
+    uri, bits = files.arrow_uri(spark, folder), max(1, tokenizer.largest_id.bit_length())
 
     def write_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -78,7 +77,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``ids`` as little-endian uint32 bytes."""
-    uri = _uri(spark, folder)
+    uri = files.arrow_uri(spark, folder)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -102,7 +101,3 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     manifest = read_manifest(spark, folder)
     one_per_task = manifest.repartition(max(1, manifest.count()))
     return one_per_task.mapInArrow(read_files, "doc_id long, start long, n_tokens long, ids binary")
-
-
-def _uri(spark: SparkSession, folder: str) -> str:
-    return quote(files.qualified(spark, folder), safe="/:@")
