@@ -5,25 +5,26 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable
+from decimal import Decimal
 
 COMMON_DISEASES = ["Cancer", "Depression", "Diabetes", "Hypertension", "Schizophrenia"]
 
 
 def strict_json(text: str | None) -> object:
-    """The value of a text that is exactly one JSON value, else None."""
+    """The value of a text that is exactly one JSON value, else None. Fractions keep all their digits."""
 
     def refuse(token: str):
         raise ValueError(token)
 
     try:
-        return json.loads(text, parse_constant=refuse)
+        return json.loads(text, parse_constant=refuse, parse_float=Decimal)
     except (TypeError, ValueError):
         return None
 
 
 def same_json(value: object) -> str:
     """A text that is equal for equal JSON values, and tells 1 from 1.0 and from true."""
-    return json.dumps(value, sort_keys=True)
+    return json.dumps(value, sort_keys=True, default=lambda number: {"fraction": number.as_integer_ratio()})
 
 
 def array_at(text: str | None, *path: str) -> list | None:

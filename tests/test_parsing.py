@@ -1,6 +1,7 @@
 """Reading JSON. All payloads are made up, and the broken ones are broken on purpose."""
 
 import json
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -22,7 +23,10 @@ PAYLOADS = {
     b"{'PatientId':1,'PatientName':'a'}": (1, "a", None),
     b'{"PatientId":-2147483648,"PatientName":42,"City":{"x": [1, true]}}': (-(2**31), "42", '{"x":[1,true]}'),
     b'{"PatientId":1,"PatientId":2,"City":"a","City":null}': (2, None, None),
-    b'{"PatientId":1,"PatientId":"1","PatientName":"a"}': (None, "a", None),
+    b'{"PatientId":1,"PatientId":"1","PatientName":"a"}': (1, "a", None),
+    b'{"PatientId":{"a":1,"a":2},"PatientName":"n","City":"York"}': (None, "n", "York"),
+    b'{"PatientId":NaN,"PatientName":NaN,"Extra":-Infinity}': (None, '"NaN"', None),
+    b'{"PatientId":"1","PatientName":"a","City":"Yo': NOTHING,
     b'{"PatientId":"1","PatientName":"a"}': (None, "a", None),
     b'{"PatientId":"","PatientName":"a"}': (None, "a", None),
     b'{"PatientId":1.0,"PatientName":"a"}': (None, "a", None),
@@ -43,7 +47,10 @@ PAYLOADS = {
 }
 
 BROKEN = ["[1] x", "[1],", "[1]]", "[1],[2]", "[1]]}", "[1,]", "[1", "[NaN]", "['a']", "[01]", '["a\nb"]', "", None]
+BROKEN += ['[{"PatientId":9}],["veilflow:seal"]']
+BROKEN += ["[01.5]", "[1.]", "[.5]", "[1.5e]", "[1.5.5]", "[{1.5 :2}]", "[--1.5]"]
 ARRAYS = [
+    '[0.12345678901234567890123,9007199254740993.0,1e400,{"a":[-1.10E-400]},"1.50","\\" 2.50"]',
     "[]",
     " [ ]\r\n",
     '[{"a":1},"{\\"a\\":1}"]',
@@ -77,7 +84,13 @@ JSON_VALUES = st.recursive(
     max_leaves=8,
 )
 JSON_TYPES = {
-    type(None): "null", bool: "boolean", int: "integer", float: "decimal", str: "string", list: "array", dict: "object"
+    type(None): "null",
+    bool: "boolean",
+    int: "integer",
+    Decimal: "decimal",
+    str: "string",
+    list: "array",
+    dict: "object",
 }
 
 
@@ -113,7 +126,7 @@ def assert_read_like_python(spark, texts):
         expected_members = [(name, JSON_TYPES[type(member)]) for name, member in value.items()] if is_object else []
         assert bag(members or []) == bag(expected_members), item
         for path, elements in zip(paths, arrays):
-            found = elements and [json.loads(element) for element in elements]
+            found = elements and [json.loads(element, parse_float=Decimal) for element in elements]
             assert same_json(found) == same_json(array_at(item, *path)), item
 
 
@@ -137,7 +150,7 @@ def test_document_elements_keep_their_json_values(spark, data_dir):
         for position, element in enumerate(array_at(row["body"], "record") or [])
     ]
     found = steps.document_elements(spark, data_dir).collect()
-    assert bag((version, position, same_json(json.loads(text))) for version, position, text in found) == bag(expected)
+    assert bag((version, position, same_json(strict_json(text))) for version, position, text in found) == bag(expected)
 
 
 @pytest.mark.parametrize(

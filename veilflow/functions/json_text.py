@@ -8,6 +8,7 @@ job must know whether a text is sound, or must pass values on unchanged. Bad inp
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
@@ -15,12 +16,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Names for our own fields, chosen so that no publisher sends them.
+# Names for our own fields and marks. The last two are drawn afresh in each process, so that no text can forge them.
 _BROKEN = "veilflow:broken"
-_SEAL = "veilflow:seal"
+_SEAL = f"s{secrets.token_hex(8)}"
+_NUMBER_MARK = f"n{secrets.token_hex(8)}"
 
-_RECORD_OPTIONS = {"columnNameOfCorruptRecord": _BROKEN, "allowNonNumericNumbers": "false"}
-_STRICT_OPTIONS = _RECORD_OPTIONS | {"allowSingleQuotes": "false"}
+_RECORD_OPTIONS = {"columnNameOfCorruptRecord": _BROKEN}
+_STRICT_OPTIONS = _RECORD_OPTIONS | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# All text, strings and integers up to the next number with a fraction or an exponent, and then that number.
+_UP_TO_FRACTION = (
+    r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)"""
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*+:)"
+)
 
 _TEXTS = T.ArrayType(T.StringType())
 
@@ -41,23 +49,16 @@ def encode_record(*fields: Column | str) -> Column:
 
 
 def read_record(text: Column, schema: T.StructType) -> Column:
-    """Read the JSON object that a text starts with, for ``record_field`` to take values from.
+    """The JSON object that a text starts with, else null. An integer field ignores all but integers that fit.
 
-    Single quotes and trailing text are tolerated. Integers are read as variants, which take any JSON
-    value, so a field of the wrong type isn't mistaken for a broken text.
+    Single quotes, bare NaN and trailing text are tolerated. Spark calls a text broken if a field has the wrong
+    type, too. Only such a text is read again, without any field, to tell whether it is complete.
     """
-    fields = [
-        T.StructField(field.name, T.VariantType() if _is_integer(field) else field.dataType) for field in schema
-    ]
-    return F.from_json(text, T.StructType(fields).add(_BROKEN, "string"), _RECORD_OPTIONS)
 
+    def read(fields: Iterable[T.StructField]) -> Column:
+        return F.from_json(text, T.StructType(list(fields)).add(_BROKEN, "string"), _RECORD_OPTIONS)
 
-def record_field(record: Column, field: T.StructField) -> Column:
-    """One field of ``read_record``. An integer field is null unless it holds an integer literal that fits."""
-    value = record[field.name]
-    if _is_integer(field):
-        value = variant_as(value, "BIGINT", field.dataType.simpleString())
-    return F.when(record[_BROKEN].isNull(), value)
+    return _with_value(read(schema), lambda found: F.when(found[_BROKEN].isNull() | read([])[_BROKEN].isNull(), found))
 
 
 def variant_as(value: Column, variant_type: str, result_type: str) -> Column:
@@ -101,9 +102,19 @@ def array_elements(text: Column, path: str = "") -> Column:
     """The JSON text of each element of the array at a dotted path; the empty path is the text itself.
 
     Null unless the whole text is valid JSON with an array there. Elements keep their JSON value, whatever
-    its type, but not their spacing. Fractions pass through double precision.
+    its type, but not their spacing. Spark would round fractions to doubles, so they pass through it as strings.
     """
+
+    def restored(element: Column) -> Column:
+        unquoted = F.regexp_replace(element, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+        return F.when(element.contains(_NUMBER_MARK), unquoted).otherwise(element)
+
     names = path.split(".") if path else []
+    protected = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.transform(_with_value(protected, lambda whole: _elements(whole, names)), restored)
+
+
+def _elements(text: Column, names: Sequence[str]) -> Column:
     elements = _field_at(parse_whole(text, _nested(names, _TEXTS)), names)
     marked_names = [" " + name for name in names]
     marked = _field_at(F.from_json(_mark_strings(text), _nested(marked_names, _TEXTS)), marked_names)

@@ -36,9 +36,7 @@ def parse_records(rows: DataFrame, text: Column, schema: T.StructType, keep: Seq
     field takes any other JSON value as its compact text.
     """
     parsed = with_evaluated(rows, "_record", json_text.read_record(text, schema))
-    return parsed.select(
-        *keep, *(json_text.record_field(F.col("_record"), field).alias(field.name) for field in schema)
-    )
+    return parsed.select(*keep, *(F.col("_record")[name].alias(name) for name in schema.names))
 
 
 def extract_json_paths(rows: DataFrame, text: str, paths: Mapping[str, tuple[str, T.DataType]]) -> DataFrame:

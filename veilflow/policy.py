@@ -102,7 +102,7 @@ class Policy:
         schema = self.required_only().schema
 
         def is_accepted(record: Column) -> Column:
-            return all_present(json_text.record_field(record, field) for field in schema)
+            return all_present(record[name] for name in schema.names)
 
         records = F.transform(texts, lambda text: json_text.read_record(text, schema))
         return F.array_size(F.filter(records, is_accepted))

@@ -42,8 +42,11 @@ payload_members AS NOT MATERIALIZED (
 ),
 parsed AS NOT MATERIALIZED (
     SELECT origin, origin_id, element_no,
-        try_cast(nullif(regexp_extract(members[list_position(names, 'PatientId')], '^-?[0-9]+$'), '') AS INT)
-            AS PatientId,
+        list_filter(
+            [try_cast(nullif(regexp_extract(members[place], '^-?[0-9]+$'), '') AS INT)
+             FOR place IN generate_series(1, len(names)) IF names[place] = 'PatientId'],
+            lambda id: id IS NOT NULL
+        )[1] AS PatientId,
         members[list_position(names, 'PatientName')] ->> '$' AS PatientName,
         members[list_position(names, 'City')] ->> '$' AS City,
         members[list_position(names, 'PostCode')] ->> '$' AS PostCode,
