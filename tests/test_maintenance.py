@@ -17,6 +17,7 @@ from veilflow.sinks.output_table import OutputTable
 from veilflow.sources import tables
 from veilflow.sources.dataset import Dataset
 from veilflow.sources.topic import FolderTopic
+from veilflow.storage.partitioned import PartitionedTable
 from veilflow.streaming.consumer import load_new_messages
 
 
@@ -67,6 +68,18 @@ def test_a_replica_has_just_the_committed_rows(spark, output, tmp_path):
     assert listing(output.path) == before
 
 
+def test_a_damaged_source_leaves_the_last_good_replica(spark, tmp_path):
+    source, replica = tmp_path / "source", f"{tmp_path}/replica"
+    spark.range(10_000, numPartitions=2).write.parquet(str(source))
+    maintenance.replicate(spark, str(source), replica)
+    # The file's pages are overwritten on purpose. Its footer stays sound, so the copy starts.
+    with next(source.glob("*.parquet")).open("r+b") as file:
+        file.write(bytes(1_000))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        maintenance.replicate(spark, str(source), replica)
+    assert bag(spark.read.parquet(replica)) == bag(zip(range(10_000)))
+
+
 def test_a_copy_that_would_do_harm_is_refused(spark, output, tmp_path):
     before = listing(tmp_path)
     with pytest.raises(FileNotFoundError):
@@ -126,6 +139,26 @@ def test_erased_patients_remain_in_no_file(spark, tmp_path):
     after = listing(path)
     table.erase(opt_outs, log_path)
     assert listing(path) == after
+    assert bag(tables.read_table(spark, log_path)) == bag([(1, 2), (2, 1), (77, 0)])
+
+
+@pytest.mark.parametrize("after_deleting", [False, True])
+def test_the_erasure_log_survives_a_crash_and_counts_each_row_once(spark, tmp_path, after_deleting):
+    table, log_path = StoredRecords(spark, f"{tmp_path}/records"), f"{tmp_path}/log"
+    delete = PartitionedTable.replace_partitions
+    table.write(spark.createDataFrame(zip([1, 1, 2, 3]), "patient_id long"), n_buckets=1)
+
+    def crash(*arguments):
+        if after_deleting:
+            delete(*arguments)
+        raise OSError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(PartitionedTable, "replace_partitions", crash)
+        table.erase(spark.range(1, 2).toDF("patient_id"), log_path)
+    table.erase(spark.range(2, 3).toDF("patient_id"), log_path)
+    assert bag(tables.read_table(spark, log_path)) == bag([(1, 2), (2, 1)])
+    assert bag(table.read()) == bag([(3,)])
 
 
 def test_remapping_changes_nothing_but_the_region(spark, masked, tmp_path):

@@ -8,6 +8,7 @@ from tests.helpers import bag
 from veilflow.sources.tables import read_table
 from veilflow.storage import files, workspace
 from veilflow.storage.partitioned import PartitionedTable
+from veilflow.storage.plain import replace_table
 from veilflow.storage.versioned import VersionedTable
 
 
@@ -53,12 +54,12 @@ def test_measuring_counts_uncompressed_bytes(spark):
 
 
 def test_a_repeated_version_is_skipped_and_a_gap_refused(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path), keys=["key"])
     for version in (0, 1, 1, 0):
-        table.append(pairs(spark, (version, 0)), version)
+        table.merge(pairs(spark, (version, 0)), version)
     assert bag(table.read()) == bag([(0, 0), (1, 0)])
     with pytest.raises(ValueError, match="lacks"):
-        table.append(pairs(spark), 3)
+        table.merge(pairs(spark), 3)
 
 
 def test_merges_keep_one_row_per_key_across_full_rewrites(spark, tmp_path):
@@ -105,6 +106,25 @@ def test_an_interrupted_write_leaves_the_previous_state(spark, tmp_path):
     assert bag(table.read()) == bag([(1, 1), (2, 4)])
 
 
+def test_a_replaced_table_is_plain_parquet_and_outlives_a_failed_write(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    for value in (1, 2):
+        replace_table(pairs(spark, (1, value)), path)
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(failing(pairs(spark, (1, 3))), path)
+    assert bag(spark.read.parquet(path)) == bag([(1, 2)])
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.cluster.link./scratch", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert files.arrow_uri(spark, "/scratch/a b") == "viewfs://cluster/scratch/a%20b"
+    finally:
+        hadoop.set("fs.defaultFS", "file:///")
+
+
 def test_replacing_partitions_touches_just_those_named(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "key", "int")
     table.replace_all(pairs(spark, (1, 10), (2, 20), (3, 30)))
@@ -125,4 +145,6 @@ def test_a_folder_with_other_content_is_not_taken_over(spark, tmp_path):
         PartitionedTable(spark, str(tmp_path), "key", "int").replace_all(pairs(spark, (1, 1)))
     with pytest.raises(ValueError, match="something other"):
         VersionedTable(spark, str(tmp_path)).replace(pairs(spark, (1, 1)))
+    with pytest.raises(ValueError, match="something other"):
+        replace_table(pairs(spark, (1, 1)), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]

@@ -15,6 +15,7 @@ from veilflow.policy import Policy
 from veilflow.sources.tables import read_table
 from veilflow.storage import files
 from veilflow.storage.partitioned import PartitionedTable
+from veilflow.storage.plain import replace_table
 from veilflow.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -23,11 +24,22 @@ DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
 
 def replicate(spark: SparkSession, source: str, destination: str, table_format: str = "parquet") -> int:
-    """Replace the destination by the source's committed rows, and return their number."""
+    """Replace the destination by the source's committed rows, and return their number.
+
+    The earlier copy stays until the new one is complete, so a damaged source can't destroy it.
+    """
     rows = read_table(spark, source, table_format)
     files.require_apart(spark, source, destination)
-    rows.write.format(table_format).mode("overwrite").option("overwriteSchema", True).save(destination)
-    n_rows = spark.read.format(table_format).load(destination).count()
+    n_rows = rows.count()
+
+    def require_every_row(written: DataFrame) -> None:
+        if (n_written := written.count()) != n_rows:
+            raise RuntimeError(f"The copy has {n_written} rows, but {source} has {n_rows}")
+
+    if table_format == "delta":
+        rows.write.format(table_format).mode("overwrite").option("overwriteSchema", True).save(destination)
+    else:
+        replace_table(rows, destination, require_every_row)
     log.info("Copied %d rows from %s to %s", n_rows, source, destination)
     return n_rows
 

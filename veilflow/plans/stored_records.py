@@ -16,7 +16,7 @@ from veilflow.operators.chain import TransformChain
 from veilflow.operators.joins import lookup_join
 from veilflow.storage.partitioned import PartitionedTable
 from veilflow.storage.versioned import VersionedTable
-from veilflow.storage.workspace import materialize, measure
+from veilflow.storage.workspace import materialize, measure, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -36,23 +36,35 @@ class StoredRecords:
         return self._table.read().drop(_BUCKET)
 
     def erase(self, opt_outs: DataFrame, log_path: str) -> None:
-        """Take all rows of the patients in ``opt_outs`` out of the table's files.
+        """Take all rows of the patients in ``opt_outs`` or in the log out of the table's files.
 
-        The log gets a new version with ``n_rows_erased`` for every requested ``patient_id``, zeros included.
+        The log has ``n_rows_erased`` for every ``patient_id`` ever requested, zeros included, summed over all runs.
+        The counts are logged before the rows go, and stay marked as ``n_pending`` until they have. The next run
+        finishes an interrupted one without counting its rows again.
         """
-        stored = self._table.read()
-        requested = measure(opt_outs.select("patient_id").dropna().distinct())
-        doomed = lookup_join(stored, requested, ["patient_id"], "semi")
-        found = Observation()
-        erased = materialize(
-            doomed.groupBy("patient_id", _BUCKET)
-            .agg(F.count("*").alias("n_rows_erased"))
-            .observe(found, F.collect_set(_BUCKET).alias("buckets"), F.sum("n_rows_erased").alias("rows"))
-        )
-        self._table.replace_partitions(lookup_join(stored, requested, ["patient_id"], "anti"), found.get["buckets"])
-        entries = requested.rows.join(erased.drop(_BUCKET), "patient_id", "left").fillna({"n_rows_erased": 0})
-        VersionedTable(self._table.spark, log_path).replace(entries)
-        log.info("Erased %d rows for %d requested patients", found.get["rows"] or 0, requested.n_rows)
+        stored, erasures = self._table.read(), VersionedTable(self._table.spark, log_path)
+        n_erased, n_pending, n_found = F.col("n_rows_erased"), F.col("n_pending"), F.col("n_found")
+        zeros = dict.fromkeys(["n_rows_erased", "n_pending"], F.lit(0).cast("long"))
+        entries = opt_outs.select("patient_id").dropna().withColumns(zeros)
+        if erasures.exists():
+            entries = entries.unionByName(erasures.read(), allowMissingColumns=True)
+
+        with scratch_scope(self._table.spark):
+            known = measure(entries.groupBy("patient_id").agg(*(F.max(name).alias(name) for name in zeros)))
+            found = Observation()
+            doomed = materialize(
+                lookup_join(stored, known, ["patient_id"], "semi")
+                .groupBy("patient_id", _BUCKET)
+                .agg(F.count("*").alias("n_found"))
+                .observe(found, F.collect_set(_BUCKET).alias("buckets"), F.sum(n_found).alias("rows"))
+            )
+            counted = known.rows.join(doomed, "patient_id", "left").fillna(0, ["n_pending", "n_found"])
+            n_new = F.greatest(n_found - n_pending, F.lit(0))
+            totals = (n_erased + n_new).alias("n_rows_erased"), (n_pending + n_new).alias("n_pending")
+            erasures.replace(counted.select("patient_id", *totals))
+            self._table.replace_partitions(lookup_join(stored, known, ["patient_id"], "anti"), found.get["buckets"])
+        erasures.replace(erasures.read().drop("n_pending"))
+        log.info("Erased %d rows for %d requested patients", found.get["rows"] or 0, known.n_rows)
 
     def remap_regions(self, chain: TransformChain) -> DataFrame:
         """Work out ``region`` again from the stored city, with the chain's Region step and no other.

@@ -14,7 +14,7 @@ from veilflow.operators.ordering import OrderedGroups, along_each_key, following
 from veilflow.policy import Policy
 from veilflow.sinks.reports import report_problems
 from veilflow.sources.array_files import open_arrays
-from veilflow.storage.versioned import VersionedTable
+from veilflow.storage.plain import replace_table
 from veilflow.storage.workspace import materialize, staged
 
 
@@ -49,7 +49,7 @@ def write_change_feed(versions: DataFrame, policy: Policy, path: str) -> None:
         origin = ["doc_id", "version_id", "next_version_id"]
         records = policy.accept(each_element(linked, *origin), *origin, "element_no", source="payload")
         changes = _compare(records, [name for name in policy.schema.names if name != "PatientId"])
-        VersionedTable(versions.sparkSession, path).replace(policy.mask(changes).drop("PatientName"))
+        replace_table(policy.mask(changes).drop("PatientName"), path)
 
 
 def _successors(versions: OrderedGroups) -> DataFrame:

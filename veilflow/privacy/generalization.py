@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from veilflow.operators.joins import lookup_join
-from veilflow.storage.versioned import VersionedTable
+from veilflow.storage.plain import replace_table
 from veilflow.storage.workspace import materialize, measure, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,6 @@ def write_release(current: DataFrame, path: str, k: int = 5) -> int:
             F.when(attempt == 0, F.col("post_code")).otherwise(HIDDEN).alias("post_code"),
             "disease",
         )
-        VersionedTable(current.sparkSession, path).replace(release)
+        replace_table(release, path)
     log.info("Withheld %d patients from the release at %s", withheld.get["patients"], path)
     return withheld.get["patients"]

@@ -7,19 +7,19 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from veilflow.storage.versioned import VersionedTable
+from veilflow.storage.plain import replace_table
 
 log = logging.getLogger(__name__)
 
 
 def report_problems(sources: DataFrame, path: str) -> int:
-    """Write the rows whose ``outcome`` isn't ``ok`` as the latest version of a table, and count them.
+    """Write the rows whose ``outcome`` isn't ``ok`` in place of the last report, and count them.
 
     There may be millions, so the log only gets their number. Record contents are left out of both.
     """
     found = Observation()
     problems = sources.where(F.col("outcome") != "ok").drop("elements", "wrap_depth")
-    VersionedTable(sources.sparkSession, path).replace(problems.observe(found, F.count("*").alias("problems")))
+    replace_table(problems.observe(found, F.count("*").alias("problems")), path)
     if found.get["problems"]:
         log.error("%d sources could not be used; each is listed in %s", found.get["problems"], path)
     return found.get["problems"]

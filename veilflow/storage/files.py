@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import json
+import re
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,12 +38,6 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return first_match(spark, pattern) is not None
 
 
-def scanned_by(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()`` in one call to the JVM instead of one per file."""
-    to_json = rows.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString
-    return json.loads(to_json(rows._jdf.inputFiles()))
-
-
 def has_content(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file, or a folder with anything in it but hidden working files."""
     return is_file(spark, path) or matches_any(spark, f"{path.rstrip('/')}/[^._]*")
@@ -59,6 +54,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The place that Spark means by a path, as a URI for pyarrow's file systems on the executors."""
+    return quote(re.sub("^s3[an]:", "s3:", qualified(spark, path)), safe="/:@")
+
+
 def require_apart(spark: SparkSession, source: str, destination: str) -> None:
     """Refuse a destination that is, holds or lies inside the source, since writing it would harm the source."""
     outer, inner = sorted((qualified(spark, path).rstrip("/") + "/" for path in (source, destination)), key=len)
@@ -88,6 +88,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not create {target}")
+
+
+def move_matches(spark: SparkSession, pattern: str, folder: str) -> None:
+    for path in glob(spark, pattern):
+        rename(spark, path, f"{folder}/{path.rpartition('/')[2]}")
+
+
 def make_session_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that lasts until the application ends."""
     system, location = _locate(spark, path)
