@@ -4,13 +4,10 @@ import random
 from collections import Counter, defaultdict
 from statistics import mean
 
-import pyarrow as pa
-import pytest
-
 from tests import plain_python as plain
 from tests.helpers import bag, table_rows
 from veilflow import patients
-from veilflow.privacy import cycles, statistics
+from veilflow.privacy import statistics
 from veilflow.queries import exchange, privacy
 from veilflow.sources.dataset import Dataset
 
@@ -85,28 +82,35 @@ def test_no_small_count_can_be_worked_out(spark, data_dir):
     assert_protected(privacy.complementary_suppression(spark, data_dir), data_dir)
 
 
-@pytest.mark.parametrize("cells_per_tile", [3, 25])
-def test_protection_holds_across_tiles(spark, awkward_dir, cells_per_tile):
-    current = patients.current(patients.complete(Dataset(spark, awkward_dir).records()), "city", "disease")
-    assert_protected(statistics.protected_table(current, cells_per_tile=cells_per_tile), awkward_dir)
-
-
-def test_hardly_more_is_blanked_than_exhaustive_search_needs():
-    source, n_chosen, n_fewest = random.Random(1), 0, 0
-    for _ in range(40):
-        cells = +Counter({pair: source.choice([0, 1, 3, 6, 9, 20, 50]) for pair in itertools.product("abcd", "xyz")})
-        table = true_table(cells)
-        tile = [
-            {"city": city, "disease": disease, "n": n, "n_total": cells.total()}
-            | {"n_city": table["city", city, None], "n_disease": table["disease", None, disease]}
-            for (city, disease), n in cells.items()
-        ]
-        entries = cycles.protect_tile(pa.Table.from_pylist(tile), 5).to_pylist()
-        blanks = {
-            (entry["grain"], entry["city"], entry["disease"]): entry["n"] for entry in entries if entry["is_blank"]
-        }
-        assert is_safe(blanks)
+def blanks_of(spark, tables: list[Counter], n_partitions: int = 1) -> list[dict[tuple, int]]:
+    """The blanks that the job chooses for each of several tables of cells."""
+    rows = [(number, *cell) for number, cells in enumerate(tables) for cell in cells.elements()]
+    current = spark.createDataFrame(rows, "number int, city string, disease string").repartition(n_partitions)
+    blanks, truths = [{} for _ in tables], list(map(true_table, tables))
+    for row in statistics.protected_table(current, by=["number"]).where("n_patients IS NULL").collect():
+        blanks[row.number][row[1:4]] = truths[row.number][row[1:4]]
+    return blanks
+
 
+def random_tables(n_tables: int, cities: str, diseases: str, counts: list[int]) -> list[Counter]:
+    source, pairs = random.Random(1), list(itertools.product(cities, diseases))
+    return [+Counter({pair: source.choice(counts) for pair in pairs}) for _ in range(n_tables)]
+
+
+def test_sparse_tables_and_bridges_are_protected_however_they_are_partitioned(spark, request):
+    # Two safe squares of blanks, and one blank between them that their sums give away.
+    bridged = Counter(dict.fromkeys([*itertools.product("ab", "wx"), *itertools.product("cd", "yz"), ("b", "y")], 3))
+    tables = [bridged, *random_tables(30, "abcdef", "vwxyz", [0, 0, 0, 1, 1, 2, 9, 20])]
+    blanks = blanks_of(spark, tables)
+    assert all(map(is_safe, blanks))
+    request.getfixturevalue("without_coalescing")
+    assert blanks_of(spark, tables[:4], n_partitions=5) == blanks[:4]
+
+
+def test_hardly_more_is_blanked_than_exhaustive_search_needs(spark):
+    tables, n_chosen, n_fewest = random_tables(40, "abcd", "xyz", [0, 1, 3, 6, 9, 20, 50]), 0, 0
+    for table, blanks in zip(map(true_table, tables), blanks_of(spark, tables)):
+        assert is_safe(blanks)
         small = {key: n for key, n in table.items() if n < 5}
         others = [(key, n) for key, n in table.items() if n >= 5]
         candidates = (extra for size in range(len(others) + 1) for extra in itertools.combinations(others, size))

@@ -1,53 +1,59 @@
 """Compact geographic zones, learned from postcode coordinates by k-means.
 
-K-means needs many restarts to avoid a poor optimum, and each would read the points dozens of times. The
-restarts therefore run on a grid summary of bounded size, and only the winner is refined on all points.
+K-means needs several runs to avoid a poor optimum. All runs share each pass over the points, and a pass brings
+back only their centres.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilflow.functions.hashing import draw_below
+from veilflow.functions.json_text import constant_array
 from veilflow.operators.latest import latest_per_key
-from veilflow.storage.versioned import VersionedTable
+from veilflow.storage.plain import replace_table
 from veilflow.storage.workspace import materialize
 
 _AXES = ("latitude", "longitude")
+_DRAWS = 1 << 52
 
-# Grids of 64, 256, 1,024... lines across the points. The coarsest can never exceed the number of cells.
-_GRID_LINES = [4**power for power in range(3, 24)]
-_MOST_CELLS = 5_000
-
-_RESTARTS = 10
-_SUMMARY_ITERATIONS = 100
+Centres = list[tuple[float, float]]
 
 
-def learn_zones(locations: DataFrame, n_zones: int = 8, seed: int = 0, tolerance: float = 0.01) -> DataFrame:
+def learn_zones(
+    locations: DataFrame,
+    n_zones: int = 8,
+    seed: int = 0,
+    tolerance: float = 0.01,
+    n_runs: int = 10,
+    max_passes: int = 300,
+) -> DataFrame:
     """Give each postcode the ``zone_no`` and coordinates of its nearest centre, by distance in degrees.
 
-    A postcode counts once, at its latest coordinates. Every centre ends within ``tolerance`` of its points' mean.
+    A postcode counts once, at its latest coordinates. Every centre ends within ``tolerance`` of its points' mean,
+    and it is an error if that takes more than ``max_passes``.
     """
     located = locations.select("post_code", "lookup_id", *_AXES).dropna()
     located = located.where(F.greatest(*map(F.abs, _AXES)) < float("inf"))
-    box = Observation()
-    extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES)).alias("extent")
-    points = materialize(latest_per_key(located, ["post_code"], ["lookup_id"]).observe(box, extent))
-
-    centres = _best_centres(_grid_summary(points, box.get["extent"] or 1.0), n_zones, np.random.default_rng(seed))
-    while True:
-        means = centres.copy()
-        for zone_no, *mean in points.groupBy(_nearest(centres)).agg(*map(F.avg, _AXES)).collect():
-            means[zone_no] = mean
-        if np.linalg.norm(means - centres, axis=1).max() <= tolerance:
-            break
-        centres = means
-
-    zoned = points.select("post_code", _nearest(centres).alias("zone_no"))
-    return zoned.withColumns(
-        {f"centre_{axis}": F.lit(centres[:, index].tolist())[F.col("zone_no")] for index, axis in enumerate(_AXES)}
-    )
+    points = materialize(latest_per_key(located, ["post_code"], ["lookup_id"]))
+
+    moving, settled = _first_centres(points, n_zones, n_runs, seed), []
+    for _ in range(max_passes):
+        runs, moving = moving, []
+        for centres, (means, spread) in zip(runs, _means(points, runs, n_zones)):
+            if all(math.dist(*pair) <= tolerance for pair in zip(centres, means)):
+                settled.append((spread, centres))
+            else:
+                moving.append(means)
+        if not moving:
+            _, best = min(settled)
+            centre = F.col("centres")[F.col("zone_no")]
+            coordinates = (centre[index].alias(f"centre_{axis}") for index, axis in enumerate(_AXES))
+            return _assigned(points, [best], n_zones).select("post_code", "zone_no", *coordinates)
+    raise RuntimeError(f"The centres of the zones still moved after {max_passes} passes")
 
 
 def write_zone_mapping(zones: DataFrame, path: str) -> None:
@@ -57,50 +63,42 @@ def write_zone_mapping(zones: DataFrame, path: str) -> None:
         F.format_string("Zone %d", "zone_no").alias("list_label"),
         F.col("post_code").alias("list_member"),
     )
-    VersionedTable(zones.sparkSession, path).replace(entries)
-
+    replace_table(entries, path)
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*(F.hypot(F.col(_AXES[0]) - north, F.col(_AXES[1]) - east) for north, east in centres.tolist()))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
+def _first_centres(points: DataFrame, n_zones: int, n_runs: int, seed: int) -> list[Centres]:
+    """K-means++: each further centre is drawn with odds that are the squared distance to the nearest so far.
 
-def _grid_summary(points: DataFrame, extent: float) -> np.ndarray:
-    """Mean position and number of points in each occupied cell of the finest grid with few enough of them."""
-
-    def cell(lines: Column) -> list[Column]:
-        return [F.rint(F.col(axis) / extent * lines) for axis in _AXES]
-
-    occupied = (
-        points.withColumn("lines", F.explode(F.lit(_GRID_LINES)))
-        .groupBy("lines")
-        .agg(F.approx_count_distinct(F.xxhash64(*cell(F.col("lines")))).alias("n_cells"))
+    That is the point whose exponential waiting time, divided by its odds, is least.
+    """
+    uniform = (draw_below(_DRAWS, seed, "centre", F.struct("post_code", "run", F.size("centres"))) + 0.5) / _DRAWS
+    waiting_time = F.ln(-F.ln(uniform)) - 2 * F.coalesce(F.ln("distance"), F.lit(0))
+    runs: list[Centres] = [[] for _ in range(n_runs)]
+    for _ in range(n_zones):
+        unused = _assigned(points, runs, n_zones).where("distance IS DISTINCT FROM 0")
+        for run, (_, *point) in unused.groupBy("run").agg(F.min(F.struct(waiting_time, *_AXES))).collect():
+            runs[run].append(tuple(point))
+    return runs
+
+
+def _means(points: DataFrame, runs: list[Centres], n_zones: int) -> list[tuple[Centres, float]]:
+    """For each run, the mean of each centre's points and the sum of all squared distances."""
+    means, spreads = [list(centres) for centres in runs], [0.0] * len(runs)
+    zones = _assigned(points, runs, n_zones).groupBy("run", "zone_no")
+    for run, zone_no, spread, *mean in zones.agg(F.sum(F.pow("distance", 2)), *map(F.avg, _AXES)).collect():
+        means[run][zone_no] = tuple(mean)
+        spreads[run] += spread
+    return list(zip(means, spreads))
+
+
+def _assigned(points: DataFrame, runs: list[Centres], n_zones: int) -> DataFrame:
+    """Each point in each ``run``, with the run's ``centres``, the nearest one's ``zone_no`` and its ``distance``."""
+    distances = ", ".join(
+        f"hypot(latitude - get(centres, {zone_no})[0], longitude - get(centres, {zone_no})[1])"
+        for zone_no in range(n_zones)
+    )
+    return (
+        points.select("*", F.posexplode(constant_array(runs, "array<array<double>>")).alias("run", "centres"))
+        .selectExpr("*", f"array({distances}) AS distances")
+        .selectExpr("*", "array_min(distances) AS distance", "int(array_position(distances, distance) - 1) AS zone_no")
     )
-    lines = max((row.lines for row in occupied.collect() if row.n_cells <= _MOST_CELLS), default=_GRID_LINES[0])
-    cells = points.groupBy(*cell(F.lit(lines))).agg(*map(F.avg, _AXES), F.count("*")).collect()
-    return np.array([row[len(_AXES) :] for row in sorted(cells)] or [(0.0, 0.0, 1)])
-
-
-def _best_centres(summary: np.ndarray, n_zones: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several runs of weighted k-means++ on the summary."""
-    places, weights = summary[:, :-1], summary[:, -1]
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return sum((places[:, axis] - centres[:, axis, None]) ** 2 for axis in range(len(_AXES)))
-
-    def one_run() -> np.ndarray:
-        centres, odds = places[:0], weights
-        while len(centres) < n_zones and odds.any():
-            centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=0)
-        for _ in range(_SUMMARY_ITERATIONS):
-            members = (squared_distances(centres).argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-            sizes = members.sum(axis=1, keepdims=True)
-            moved = np.where(sizes > 0, members @ places / np.maximum(sizes, 1), centres)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres
-
-    runs = [one_run() for _ in range(_RESTARTS)]
-    return min(runs, key=lambda centres: weights @ squared_distances(centres).min(axis=0))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
 import random
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilflow import patients
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.latest import first_per_key
-from veilflow.privacy.cycles import ENTRY_SCHEMA, protect_tile
-from veilflow.session import ship_with_tasks
-from veilflow.storage.versioned import VersionedTable
+from veilflow.privacy.suppression import cover_blanks
+from veilflow.storage.plain import create_table
 from veilflow.storage.workspace import materialize
 
 _GRAINS = (["region", "city", "disease"], ["region", "disease"], ["region"], ["disease"], [])
@@ -35,29 +34,34 @@ def suppressed_counts(masked_records: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def protected_table(current: DataFrame, k: int = 5, cells_per_tile: int = 10_000) -> DataFrame:
+def protected_table(current: DataFrame, k: int = 5, by: Sequence[str] = ()) -> DataFrame:
     """Patients by city and disease with all totals, blanked so that no count below ``k`` can be worked out.
 
     ``grain`` is ``city_disease``, ``city``, ``disease`` or ``total``, and ``n_patients`` is null in a blank.
     Which blanks are small counts and which only cover for them is not told, as that would help a reader.
-
-    A large table is cut into tiles of whole cities, each protected on its own together with its totals.
-    A blank that is undetermined within its tile is undetermined in the whole table too.
+    Each value of the columns ``by`` gets a table of its own.
     """
-    cells = _cell_counts(current)
-    per_city = cells.groupBy("city").agg(F.count("*").alias("width"))
-    n_cells, widest = per_city.agg(F.sum("width"), F.max("width")).first()
-    # Diseases are only split up as well if a single city overflows a tile.
-    tile = {
-        f"{name}_tile": F.pmod(F.xxhash64(name), F.lit(math.ceil((extent or 1) / cells_per_tile)))
-        for name, extent in (("city", n_cells), ("disease", widest))
-    }
-    ship_with_tasks(protect_tile.__module__)
-    tiles = _with_totals(cells).withColumns(tile).groupBy(*tile)
-    entries = tiles.applyInArrow(lambda rows: protect_tile(rows, k), ENTRY_SCHEMA)
-    # A total belongs to several tiles, and is blank if any of them needs it to be.
-    n_patients = F.when(~F.bool_or("is_blank"), F.max("n"))
-    return entries.groupBy("grain", "city", "disease").agg(n_patients.alias("n_patients"))
+    has_city, has_disease = F.grouping("city") == 0, F.grouping("disease") == 0
+    # Readers miss a total more than a cell.
+    cost = 2 * F.grouping("city") + F.grouping("disease")
+    grain = F.lit(["city_disease", "city", "disease", "total"])[cost]
+
+    def line(name: str, is_shown: Column) -> Column:
+        return F.xxhash64(F.to_json(F.struct(*by, name)), F.lit(name), is_shown)
+
+    row, column = line("city", has_city), line("disease", has_disease)
+    grains = [[*by, *shown] for shown in (["city", "disease"], ["city"], ["disease"], [])]
+    entries = current.groupingSets(grains, *by, "city", "disease").agg(
+        grain.alias("grain"),
+        F.count("*").alias("n"),
+        (F.count("*") < k).alias("is_blank"),
+        cost.alias("cost"),
+        F.xxhash64(row, column).alias("entry"),
+        F.when(has_city == has_disease, row).otherwise(column).alias("tail"),
+        F.when(has_city == has_disease, column).otherwise(row).alias("head"),
+    )
+    n_patients = F.when(~F.col("is_blank"), F.col("n"))
+    return cover_blanks(entries).select(*by, "grain", "city", "disease", n_patients.alias("n_patients"))
 
 
 def release_noisy_counts(current: DataFrame, locations: DataFrame, path: str, epsilon: float = 1.0) -> DataFrame:
@@ -77,9 +81,8 @@ def release_noisy_counts(current: DataFrame, locations: DataFrame, path: str, ep
     cells = cities.withColumn("disease", F.explode(F.lit(list(patients.COMMON_DISEASES))))
     counts = cells.join(current.groupBy("city", "disease").count(), ["city", "disease"], "left").fillna({"count": 0})
     noisy_count = F.pandas_udf(add_noise, "double").asNondeterministic()("count")
-    release = VersionedTable(current.sparkSession, path)
-    release.replace(counts.select("city", "disease", noisy_count.alias("noisy_count")), version=0)
-    return release.read()
+    create_table(counts.select("city", "disease", noisy_count.alias("noisy_count")), path)
+    return current.sparkSession.read.parquet(path)
 
 
 def hotspots(current: DataFrame, k: int = 5, per_disease: int = 10) -> DataFrame:
