@@ -3,8 +3,11 @@
 import itertools
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tests import plain_python as plain
 from tests.helpers import bag, table_rows
+from veilflow.quality.identity import matching_blocks
 from veilflow.queries import quality
 
 
@@ -21,13 +24,21 @@ def similar_pairs(records: list[dict]) -> dict[tuple[int, int], int]:
     return pairs
 
 
-def test_similar_pairs(spark, data_dir):
+def test_similar_pairs(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("veilflow.quality.identity._IDS_PER_BLOCK", 2)
     expected = similar_pairs(table_rows(data_dir, "patient_records"))
     assert bag(quality.similar_patient_pairs(spark, data_dir)) == bag(
         (*pair, distance) for pair, distance in expected.items()
     )
 
 
+def test_the_pairs_of_a_crowded_name_are_formed_in_several_tasks(spark):
+    identities = spark.range(6_000).selectExpr("id AS patient_id", "'QZ999ZZ' AS code", "'ada example' AS name")
+    tasks = matching_blocks(identities).groupBy(F.spark_partition_id())
+    n_pairs = [count for _, count in tasks.agg(F.sum(F.size("ids") * F.size("other_ids"))).collect()]
+    assert sum(n_pairs) >= 6_000 * 5_999 / 2 and max(n_pairs) < sum(n_pairs) / 3
+
+
 def test_identity_clusters(spark, data_dir):
     records = table_rows(data_dir, "patient_records")
     cluster_of = plain.smallest_connected({row["patient_id"] for row in records} - {None}, list(similar_pairs(records)))

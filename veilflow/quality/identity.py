@@ -11,8 +11,11 @@ from veilflow.operators.components import connected_components
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.latest import first_per_key
 from veilflow.operators.similarity import deletion_stems, one_edit_pairs, screen_for_near_texts, text_key
+from veilflow.operators.skew import shuffle_partitions
 from veilflow.storage.workspace import materialize
 
+_IDS_PER_BLOCK = 512
+
 
 def conflicting_ids(records: DataFrame) -> DataFrame:
     """The ids used under several names, and when the second name first appeared. No name is shown."""
@@ -36,21 +39,40 @@ def similar_pairs(records: DataFrame) -> DataFrame:
 
     Distinct names are matched first and ids put in afterwards, so the only pairs ever formed are matches.
     """
-    identities = _candidates(records)
-    names = identities.groupBy("code", "name").agg(F.count("*").alias("n_ids"))
+    pair = ("patient_id", "other_id")
+    return (
+        matching_blocks(_candidates(records))
+        .select("distance", "other_ids", F.explode("ids").alias("patient_id"))
+        .select("distance", "patient_id", F.explode("other_ids").alias("other_id"))
+        .where(F.col("patient_id") != F.col("other_id"))
+        .groupBy(F.least(*pair).alias("low_id"), F.greatest(*pair).alias("high_id"))
+        .agg(F.min("distance").alias("distance"))
+    )
+
+
+def matching_blocks(identities: DataFrame) -> DataFrame:
+    """Pairs of blocks, ``ids`` and ``other_ids``, whose names match at ``distance``, dealt evenly to the tasks.
+
+    The ids of a common name at a much-used postcode are cut into several blocks, so that no task forms all their pairs.
+    """
+    names = materialize(identities.groupBy("code", "name").agg(F.count("*").alias("n_ids")))
     key = text_key(F.col("name"))
     same = names.where("n_ids > 1").select("code", key.alias("key"), key.alias("other_key"))
     near = one_edit_pairs(names, ["code"], "name").distinct()
-    ids = identities.select("code", key.alias("key"), "patient_id")
-    pair = ("patient_id", "other_id")
+
+    n_blocks = F.coalesce(F.ceil(F.col("n_ids") / _IDS_PER_BLOCK), F.lit(1))
+    blocks = (
+        lookup_join(identities, names.where(F.col("n_ids") > _IDS_PER_BLOCK), ["code", "name"])
+        .groupBy("code", key.alias("key"), F.pmod(F.xxhash64("patient_id"), n_blocks).alias("block"))
+        .agg(F.collect_list("patient_id").alias("ids"))
+    )
     return (
         same.withColumn("distance", F.lit(0))
         .unionByName(near.withColumn("distance", F.lit(1)))
-        .join(ids, ["code", "key"])
-        .join(ids.toDF("code", "other_key", "other_id"), ["code", "other_key"])
-        .where(F.col("patient_id") != F.col("other_id"))
-        .groupBy(F.least(*pair).alias("low_id"), F.greatest(*pair).alias("high_id"))
-        .agg(F.min("distance").alias("distance"))
+        .join(blocks, ["code", "key"])
+        .join(blocks.toDF("code", "other_key", "other_block", "other_ids"), ["code", "other_key"])
+        .where("distance > 0 OR block <= other_block")
+        .repartition(shuffle_partitions(identities.sparkSession), "code", "key", "block", "other_key", "other_block")
     )
 
 
