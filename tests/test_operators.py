@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, physical_plan
+from tests.helpers import bag, physical_plan, session_settings
 from tests.plain_python import edit_distance, smallest_connected
 from veilflow.operators import ordering
 from veilflow.operators.components import connected_components
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import BROADCAST_BYTES, lookup_join, micro_batch_join
 from veilflow.operators.latest import first_per_key
 from veilflow.operators.mappings import top_labels
 from veilflow.operators.ordering import OrderedGroups
 from veilflow.operators.similarity import join_within_distance, one_edit_pairs, screen_for_near_texts
 from veilflow.operators.skew import find_hot_keys
+from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import measure
 
 WORDS = ["".join(letters) for length in range(5) for letters in itertools.product("aé𠄇", repeat=length)]
@@ -141,7 +142,7 @@ def test_the_distance_join_misses_no_pair(spark, limit):
     assert found == {triple for triple in distances if triple[2] <= limit}
 
 
-def test_components_are_found_however_much_is_left_to_one_task(spark):
+def test_components_of_chains_stars_and_scattered_edges(spark):
     source = random.Random(1)
     chain = [(node, node + 1) for node in range(-60, 60)]
     star = [(1_000, node) for node in range(1_001, 1_060)]
@@ -159,3 +160,22 @@ def test_a_deep_hierarchy_is_followed_to_its_top_and_cycles_are_told_apart(spark
     tops = top_labels(spark.createDataFrame(entries, "entry_id long, list_label string, list_member string")).rows
     assert bag(tops.where("is_top")) == bag((f"n{depth}", "n0", depth, True) for depth in range(1, 131))
     assert tops.where("NOT is_top").count() == len(ring)
+
+
+def test_a_micro_batch_meets_only_its_own_part_of_a_large_lookup(spark):
+    lookup = measure(spark.range(100_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value")))
+    batch = spark.createDataFrame([(1, 7), (2, 7), (3, None), (4, -1)], "id long, key long")
+    with session_settings(spark, {BROADCAST_BYTES: "10000"}):
+        joined, unmatched = (micro_batch_join(batch, lookup, "key", how) for how in ("left", "anti"))
+    assert bag(joined) == bag([(1, 7, -7), (2, 7, -7), (3, None, None), (4, -1, None)])
+    assert bag(unmatched) == bag([(3, None), (4, -1)])
+    assert not set(joined.inputFiles()) & set(lookup.rows.inputFiles())
+    assert "hashpartitioning" not in physical_plan(joined)
+
+
+def test_the_touched_keys_of_a_merged_table_are_picked_before_its_shuffle(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), keys=["key"])
+    for n_rows in (10_000, 3):
+        table.merge(spark.range(n_rows).select(F.col("id").alias("key"), F.lit(n_rows).alias("value")))
+    plan = physical_plan(lookup_join(table.read(), spark.range(5).toDF("key"), ["key"], "semi", nulls_match=True))
+    assert plan.index("hashpartitioning") < plan.index("LeftSemi")

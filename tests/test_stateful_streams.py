@@ -1,7 +1,12 @@
 """The stateful jobs must reach the result of their SQL whatever the arrival order, batch sizes and crashes."""
 
+from collections import Counter
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +18,6 @@ from veilflow.sources.dataset import SCHEMAS, Dataset
 from veilflow.sources.tables import read_table
 from veilflow.sources.topic import FolderTopic, stream_parquet
 from veilflow.storage import files
-from veilflow.storage.versioned import VersionedTable
 from veilflow.streaming import monitoring, opt_outs, quarantine, records, threshold
 
 N_PORTIONS = 4
@@ -44,22 +48,26 @@ class Rig:
         start(messages, policy=self.policy, output=self.output, drain=True, **inputs).awaitTermination()
 
     def crash(self, start, after_commit: bool, **inputs):
-        """Run until just before or just after the output table commits its next version."""
-        write_marker = files.write_text
+        """Run until just before or just after the next batch is committed, to the output table or its journal."""
+        places = (f"{self.output.path}/", f"{self.output.checkpoint}/journal/")
 
-        def write_and_crash(spark, path, text):
-            is_output = path.startswith(f"{self.output.path}/")
-            if after_commit or not is_output:
-                write_marker(spark, path, text)
-            if is_output:
-                raise OSError("made-up crash")
+        def crashing(commit):
+            def commit_and_crash(spark, *arguments):
+                is_output = any(place in argument for place in places for argument in arguments)
+                if after_commit or not is_output:
+                    commit(spark, *arguments)
+                if is_output:
+                    raise OSError("made-up crash")
+
+            return commit_and_crash
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
-            patch.setattr(files, "write_text", write_and_crash)
+            for name in ("write_text", "rename"):
+                patch.setattr(files, name, crashing(getattr(files, name)))
             self.run(start, **inputs)
 
     def run_with_crashes(self, start, messages, **inputs):
-        """Deliver the messages in scrambled portions, with a crash on each side of a commit."""
+        """Deliver the messages in scrambled portions, with crashes around a commit and after all writes."""
         portions = [portion(messages, "message_id", number) for number in range(N_PORTIONS)]
         self.send(portions[0])
         self.run(start, **inputs)
@@ -68,9 +76,32 @@ class Rig:
         self.crash(start, after_commit=True, **inputs)
         for rest in portions[2:]:
             self.send(rest)
+        with after_each_batch(fail), pytest.raises(StreamingQueryException, match="made-up crash"):
+            self.run(start, **inputs)
         self.run(start, **inputs)
 
 
+def fail(*_):
+    raise OSError("made-up crash")
+
+
+@contextmanager
+def after_each_batch(action):
+    """Call ``action(output, number)`` when a job has written a batch, but Spark doesn't know of that yet."""
+    write_batches = OutputTable.write_batches
+
+    def with_action(output, rows, write, *settings):
+        def write_and_act(batch, number):
+            write(batch, number)
+            action(output, number)
+
+        return write_batches(output, rows, write_and_act, *settings)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(OutputTable, "write_batches", with_action)
+        yield
+
+
 def portion(rows, key, number):
     return rows.where(F.pmod(F.hash(key), F.lit(N_PORTIONS)) == number)
 
@@ -83,7 +114,8 @@ def rig(spark, policy, tmp_path):
 @pytest.mark.parametrize("name", JOBS)
 def test_scrambled_arrival_and_crashes_change_nothing(spark, rig, awkward_dir, name):
     rig.run_with_crashes(JOBS[name], Dataset(spark, awkward_dir).table("topic_messages"))
-    result = monitoring.read_alerts(spark, rig.output) if name == "stream_reject_alerts" else rig.output.read(spark)
+    readers = {"stream_reject_alerts": monitoring.read_alerts, "stream_publish_bursts": monitoring.read_bursts}
+    result = readers[name](spark, rig.output) if name in readers else rig.output.read(spark)
     assert not result.isEmpty()
     assert_equals_sql(result, sql_for(name), awkward_dir)
 
@@ -117,13 +149,43 @@ def test_opt_outs_match_whichever_side_comes_first(spark, rig, awkward_dir, tmp_
 
 
 def test_a_class_is_held_until_its_fifth_patient(spark, rig):
-    arrivals, first_id = [[1, 1, 1, 1, 1, 2], [2, 3, 4], [5], [1]], 0
+    arrivals, first_id, counts = [[1, 1, 1, 1, 1, 2], [2, 3, 4], [5], [1]], 0, []
     for patient_ids in arrivals:
         rig.send(messages_of(spark, [record(number, city=None) for number in patient_ids], first_id))
         rig.run(threshold.start_threshold_release)
         first_id += len(patient_ids)
-    released = VersionedTable(spark, rig.output.path)
-    assert [released.read(version).count() for version in range(len(arrivals))] == [0, 0, 10, 11]
+        counts.append(tuple(spark.read.parquet(path).count() for path in (rig.output.path, rig.output.beside("held"))))
+    assert counts == [(0, 6), (0, 9), (10, 0), (11, 0)]
+
+
+def test_what_a_batch_writes_does_not_grow_with_the_history(spark, policy, rig, tmp_path):
+    """Each batch is a day. It brings ten classes that wait for good, and opens one that the day before left waiting."""
+    n_batches, seen, n_written = 20, set(), Counter()
+    for day in range(n_batches):
+        classes = [*((1, f"lonely {day} {number}") for number in range(10)), (5, f"open {day - 1}")]
+        classes += [(patient_id, f"open {day}") for patient_id in range(1, 5)]
+        rig.send(messages_of(spark, [record(patient_id, city=city) for patient_id, city in classes], 1_440 * day + 600))
+
+    def count_new_rows(output, number):
+        new = set(Path(output.path).parent.glob("patients*/**/*.parquet")) - seen
+        seen.update(new)
+        for file in new:
+            table = "/".join(file.relative_to(tmp_path).parts[:2])
+            n_written[table, number >= n_batches / 2] += pq.read_metadata(file).num_rows
+
+    jobs = {
+        "release": partial(threshold.start_threshold_release, n_buckets=256),
+        "bursts": monitoring.start_bursts,
+        "counts": monitoring.start_daily_counts,
+    }
+    with after_each_batch(count_new_rows):
+        outputs = {name: OutputTable.local(f"{tmp_path}/{name}") for name in jobs}
+        for query in [start(rig.topic.stream(spark), policy, outputs[name], True) for name, start in jobs.items()]:
+            query.awaitTermination()
+    for table in ("release/patients", "release/patients_held", "bursts/patients"):
+        assert 0 < n_written[table, True] <= 1.25 * n_written[table, False], table
+    assert spark.read.parquet(outputs["release"].beside("held")).count() == 10 * n_batches + 5
+    assert outputs["bursts"].read(spark).count() == outputs["counts"].read(spark).count() == n_batches
 
 
 def test_a_late_message_joins_two_bursts(spark, rig):

@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilflow.operators.records import all_present
-from veilflow.operators.skew import find_hot_keys, shuffle_partitions
-from veilflow.storage.workspace import Measured, measure
+from veilflow.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+from veilflow.storage.workspace import Measured, materialize, measure
 
 BROADCAST_BYTES = "spark.veilflow.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A stream's hot keys aren't known in advance, so each of its keys is spread over this many tasks.
-_STREAM_SALTS = 16
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -25,22 +22,39 @@ def lookup_join(
 
     The lookup is written out and measured first. Up to ``spark.veilflow.broadcastBytes`` it is broadcast
     and ``rows`` don't move. Beyond that both sides are shuffled, with hot keys salted over all partitions.
+    A stream's hot keys aren't known in advance, so use ``micro_batch_join`` if its lookup can be that large.
     """
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
     keys = list(on)
-    if lookup.n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))):
+    if _can_broadcast(lookup, rows.sparkSession):
         return _join(rows, F.broadcast(lookup.rows), keys, how, nulls_match)
     salted_rows, salted_lookup = _salted(rows, lookup.rows, keys, nulls_match)
     return _join(salted_rows, salted_lookup.hint("merge"), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def micro_batch_join(batch: DataFrame, lookup: Measured, key: str, how: str) -> DataFrame:
+    """A left or anti ``lookup_join`` that shuffles no more than the batch, however large the lookup is.
+
+    A lookup that is too large to broadcast is first reduced to the batch's keys. Rows without a key don't move.
+    """
+    if _can_broadcast(lookup, batch.sparkSession):
+        return lookup_join(batch, lookup, [key], how)
+    arrived = materialize(batch)
+    asking = arrived.where(F.col(key).isNotNull())
+    needed = lookup_join(lookup.rows, asking.select(key).distinct(), [key], "semi")
+    joined = lookup_join(asking, needed, [key], how)
+    return joined.unionByName(arrived.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
+def _can_broadcast(lookup: Measured, spark: SparkSession) -> bool:
+    return lookup.n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], nulls_match: bool) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several salts, and repeat the key's lookup rows for every salt."""
-    if rows.isStreaming:
-        is_hot, n_salts = F.lit(True), _STREAM_SALTS
-    else:
-        is_hot, n_salts = find_hot_keys(rows, keys).matches(), shuffle_partitions(rows.sparkSession)
+    hot_keys = HotKeys(tuple(keys), ()) if rows.isStreaming else find_hot_keys(rows, keys)
+    is_hot, n_salts = hot_keys.matches(), shuffle_partitions(rows.sparkSession)
     # The number of the input partition separates even identical rows, and a retried task gets it again.
     origin = F.col("_origin")
     salt = F.when(is_hot, F.pmod(origin, F.lit(n_salts))).otherwise(0)

@@ -58,7 +58,7 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publish_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's runs of messages without a pause of more than ten minutes."""
-    return _drain(spark, data_dir, monitoring.start_bursts).read(spark)
+    return monitoring.read_bursts(spark, _drain(spark, data_dir, monitoring.start_bursts))
 
 
 def stream_opt_out_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,6 @@ def stream_threshold_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _drain(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], **inputs) -> OutputTable:
     output = OutputTable.local(new_folder(spark, "stream"))
-    messages = Dataset(spark, data_dir).spread("topic_messages", as_stream=True)
+    messages = Dataset(spark, data_dir).stream("topic_messages")
     start(messages, policy=Policy.load(), output=output, drain=True, **inputs).awaitTermination()
     return output

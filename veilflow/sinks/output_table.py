@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from veilflow.config import ConfigError, required
 from veilflow.session import is_single_machine
-from veilflow.sources.tables import read_table
+from veilflow.sources.tables import STREAM_BATCH, read_table
 from veilflow.storage import files
-from veilflow.storage.versioned import VersionedTable
+from veilflow.storage.plain import create_table
+from veilflow.storage.workspace import scratch_scope
 
 TABLE_FORMATS = ("parquet", "delta")
 _DEFAULT_TABLE = "patients"
@@ -75,10 +77,21 @@ class OutputTable:
         """The path of a table that accompanies this one, such as receipts or a report."""
         return f"{self.path}_{name}"
 
-    def companion(self, spark: SparkSession, path: str, keys: Sequence[str] = ()) -> VersionedTable:
+    def companion(self, spark: SparkSession, path: str) -> OutputTable:
         """A further table that the same stream writes, and that must therefore match the same checkpoint."""
-        replace(self, path=path).require_matching_checkpoint(spark)
-        return VersionedTable(spark, path, keys)
+        table = replace(self, path=path)
+        table.require_matching_checkpoint(spark)
+        return table
+
+    def fixed_setting(self, spark: SparkSession, name: str, value: Any) -> Any:
+        """The value that a setting had at the stream's first start, for one that its state is laid out by."""
+        self.require_matching_checkpoint(spark)
+        path = f"{self.checkpoint}/settings/{name}.json"
+        if not files.exists(spark, path):
+            if not self._is_fresh(spark):
+                raise CheckpointMismatch(f"The checkpoint {self.checkpoint} is in use, but lacks {path}")
+            files.write_text(spark, path, json.dumps(value))
+        return json.loads(files.read_text(spark, path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, self.path, self.format)
@@ -91,20 +104,41 @@ class OutputTable:
     def write_batches(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str, drain: bool = False
     ) -> StreamingQuery:
-        """Hand each micro-batch and its number to ``write``, which keeps this table in versioned Parquet."""
+        """Hand each micro-batch and its number to ``write``. Its intermediate tables are cleared after each."""
+
+        def write_in_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                write(batch, number)
+
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_in_scope), drain)
+
+    def append_batch(self, rows: DataFrame, number: int) -> None:
+        """Append the rows of a micro-batch all at once, unless the table has that batch already."""
+        if self.format == "delta":
+            writer = rows.write.format(self.format).mode("append")
+            writer.options(txnAppId=self.checkpoint, txnVersion=number, mergeSchema=True).save(self.path)
+        else:
+            create_table(rows, f"{self.path}/{STREAM_BATCH}={number}")
+
+    def has_batch(self, spark: SparkSession, number: int) -> bool:
+        """Whether ``append_batch`` has written this batch as Parquet. Delta keeps track of its batches itself."""
+        return files.exists(spark, f"{self.path}/{STREAM_BATCH}={number}")
+
+    def require_parquet(self) -> None:
         if self.format != "parquet":
             raise ConfigError(f"This job writes Parquet, not {self.format}")
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write), drain)
 
     def require_matching_checkpoint(self, spark: SparkSession) -> None:
         """A new checkpoint counts batches from 0 again, and a loaded table would skip those it believes it has."""
         table_exists = files.exists(spark, self.path)
-        is_fresh = not files.matches_any(spark, f"{self.checkpoint}/offsets/[0-9]*")
-        if is_fresh and table_exists and files.size_in_bytes(spark, self.path):
+        if self._is_fresh(spark) and table_exists and files.size_in_bytes(spark, self.path):
             raise CheckpointMismatch(f"{self.path} is already loaded, but the checkpoint {self.checkpoint} is new")
         if not table_exists and files.matches_any(spark, f"{self.checkpoint}/commits/[0-9]*"):
             raise CheckpointMismatch(f"The checkpoint {self.checkpoint} is in use, but {self.path} is missing")
 
+    def _is_fresh(self, spark: SparkSession) -> bool:
+        return not files.matches_any(spark, f"{self.checkpoint}/offsets/[0-9]*")
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter, drain: bool) -> StreamingQuery:
         self.require_matching_checkpoint(spark)
         if drain:

@@ -12,6 +12,9 @@ from veilflow.operators.joins import lookup_join
 from veilflow.storage import files
 from veilflow.storage.versioned import VersionedTable, is_versioned
 
+# The partition column of a table that gets a folder for each micro-batch.
+STREAM_BATCH = "stream_batch"
+
 
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """The latest committed state of any table that this library writes, with its stored schema.
@@ -22,7 +25,7 @@ def read_table(spark: SparkSession, path: str, table_format: str = "parquet") ->
         raise FileNotFoundError(f"No table at {path}")
     if is_versioned(spark, path):
         return VersionedTable(spark, path).read()
-    return spark.read.format(table_format).option("mergeSchema", True).load(path)
+    return spark.read.format(table_format).option("mergeSchema", True).load(path).drop(STREAM_BATCH)
 
 
 def read_data_files(spark: SparkSession, path: str) -> DataFrame:

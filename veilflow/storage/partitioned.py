@@ -32,6 +32,11 @@ class PartitionedTable:
         rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
         return rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
 
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows in the folders of ``values``, which must exist. No other folder is listed."""
+        rows = self.spark.read.option("basePath", self.path).parquet(*map(self._folder, values))
+        return rows.withColumn(self.column, F.col(self.column).cast(self.column_type))
+
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together, so that it gets a few large files instead of one from every task.
 
@@ -40,8 +45,11 @@ class PartitionedTable:
         salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_FOLDER)
         return salted.hint("rebalance", self.column, "_salt").drop("_salt")
 
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, "append")
+
     def replace_all(self, rows: DataFrame) -> None:
-        self._overwrite(rows, "static")
+        self._write(rows, "overwrite")
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make ``rows`` the content of the folders of ``values`` and leave all other folders alone.
@@ -52,16 +60,16 @@ class PartitionedTable:
         if not values:
             return
         old_files = {value: files.first_match(self.spark, f"{self._folder(value)}/*.parquet") for value in values}
-        self._overwrite(rows.where(F.col(self.column).isin(list(values))), "dynamic")
+        self._write(rows.where(F.col(self.column).isin(list(values))), "overwrite", "dynamic")
         # Spark only swaps the folders that get rows. One that still has an old file got none.
         for value, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 self._write_schema_only(rows, value)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, overwrite: str = "static") -> None:
         if files.has_content(self.spark, self.path) and not self.exists():
             raise ValueError(f"{self.path} holds something other than a table with {self.column} folders")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.partitionBy(self.column).parquet(self.path)
         if not self.exists():
             self._write_schema_only(rows, _NULL_FOLDER)

@@ -4,6 +4,8 @@ Write ``n`` goes to a new folder under ``table_version=n`` and counts once a mar
 A write that is interrupted leaves no marker, so readers keep seeing the state before it. A stream passes
 its batch number as the version, which makes a replayed batch harmless. Nothing is ever overwritten. A table
 has one writer at a time.
+
+Only this library reads such a table correctly, so it is kept for merges and other changes that must be atomic.
 """
 
 from __future__ import annotations
@@ -45,7 +47,7 @@ def is_versioned(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """Rows that accumulate or, given ``keys``, one current row per key.
+    """One current row per value of ``keys``, or rows that are only ever replaced together.
 
     Of two rows with the same key, the one with the greater ``precedence`` columns wins, then the one
     written later. Merging writes only the incoming rows and leaves the choice to the read. The table is
@@ -85,13 +87,11 @@ class VersionedTable:
             rows = latest_per_key(rows, marker.keys, [*marker.precedence, _VERSION])
         return rows.drop(_VERSION)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows as ``version``, by default the next one. A version that is already there is skipped."""
-        if self._is_due(version):
-            self._write(rows, extends=self._latest_marker())
-
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
-        """Like ``append``, but insert or replace by key. ``rows`` must hold each key at most once."""
+        """Insert or replace by key, as ``version`` or else the next one. A version that is already there is skipped.
+
+        ``rows`` must hold each key at most once.
+        """
         if not self._is_due(version):
             return
         latest = self._latest_marker()

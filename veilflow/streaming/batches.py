@@ -1,4 +1,4 @@
-"""Storing the results of a streaming aggregation in a versioned table, one version per micro-batch.
+"""Storing the micro-batches of a stream so that a replayed one does no harm.
 
 No job here sets a watermark: a message counts however late it comes, so state never expires.
 """
@@ -7,30 +7,57 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilflow.sinks.output_table import OutputTable
+from veilflow.storage import files
 from veilflow.storage.versioned import VersionedTable
 
 Store = Callable[[VersionedTable, DataFrame, int], None]
 
 
-def start_versioned(
-    rows: DataFrame, output: OutputTable, store: Store, mode: str, drain: bool, keys: Sequence[str] = ()
+def start_appending(
+    rows: DataFrame, output: OutputTable, finish: Callable[[DataFrame], DataFrame], mode: str, drain: bool
 ) -> StreamingQuery:
-    """Call ``store(table, batch, version)`` for each micro-batch that the table doesn't have yet."""
+    """Append ``finish(batch)`` for each micro-batch that the table doesn't have yet."""
+
+    def write(batch: DataFrame, number: int) -> None:
+        if output.has_batch(batch.sparkSession, number):
+            _only_compute(batch)
+        else:
+            output.append_batch(finish(batch), number)
+
+    return output.write_batches(rows, write, mode, drain)
+
+
+def start_merging(
+    rows: DataFrame, output: OutputTable, store: Store, keys: Sequence[str], drain: bool
+) -> StreamingQuery:
+    """Call ``store(table, batch, version)`` with the changed rows of each micro-batch that the table doesn't have."""
+    output.require_parquet()
     table = VersionedTable(rows.sparkSession, output.path, keys)
 
     def write(batch: DataFrame, version: int) -> None:
         if table.has(version):
-            # A replayed batch is already stored, but Spark only saves its state if it is computed.
-            batch.write.format("noop").mode("append").save()
+            _only_compute(batch)
         else:
             store(table, batch, version)
 
-    return output.write_batches(rows, write, mode, drain)
+    return output.write_batches(rows, write, "update", drain)
+
+
+def journaled(spark: SparkSession, output: OutputTable, number: int, compute: Callable[[], DataFrame]) -> DataFrame:
+    """What ``compute`` returned when this micro-batch was first tried. It is kept with the checkpoint until the next.
+
+    A job that rewrites parts of a table from their old content can thus finish that after a crash.
+    """
+    folder = f"{output.checkpoint}/journal"
+    if not files.exists(spark, f"{folder}/_batch-{number}"):
+        compute().write.mode("overwrite").parquet(folder)
+        files.write_text(spark, f"{folder}/_batch-{number}", "")
+    return spark.read.parquet(folder)
 
 
 def is_new_group() -> Column:
@@ -40,3 +67,8 @@ def is_new_group() -> Column:
     copies before the shuffle, so a record that is sent a billion times doesn't swamp one task.
     """
     return F.min(F.now()) == F.max(F.now())
+
+
+def _only_compute(batch: DataFrame) -> None:
+    """A replayed batch is already stored, but Spark only saves its state if it is computed."""
+    batch.write.format("noop").mode("append").save()

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import micro_batch_join
 from veilflow.operators.latest import latest_per_key
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
 from veilflow.sources.topic import Topic
+from veilflow.storage.workspace import measure
+from veilflow.streaming.batches import start_appending
 
 
 def start_consumer(
@@ -42,11 +44,15 @@ def start_city_filling_consumer(
     Rows also carry ``message_id`` and ``is_filled``. The lookups are read once, when the query starts.
     """
     known = locations.select("post_code", "lookup_id", "city").dropna()
-    cities = latest_per_key(known, ["post_code"], ["lookup_id"]).select(
-        F.col("post_code").alias("_wanted"), F.col("city").alias("_found")
-    )
+    latest = latest_per_key(known, ["post_code"], ["lookup_id"])
+    cities = measure(latest.select(F.col("post_code").alias("_wanted"), F.col("city").alias("_found")))
     lacks_city = F.coalesce("City", F.lit("")) == ""
     records = policy.accept(messages, "message_id").withColumn("_wanted", F.when(lacks_city, F.col("PostCode")))
-    filled = lookup_join(records, cities, ["_wanted"]).withColumn("City", F.coalesce("_found", "City"))
-    rows = policy.mask(filled).withColumn("is_filled", F.col("_found").isNotNull()).drop("_wanted", "_found")
-    return output.append(rows, drain)
+
+    def filled_and_masked(batch: DataFrame) -> DataFrame:
+        filled = micro_batch_join(batch, cities, "_wanted", "left").withColumn("City", F.coalesce("_found", "City"))
+        return policy.mask(filled).withColumn("is_filled", F.col("_found").isNotNull()).drop("_wanted", "_found")
+
+    # Planning the masking now refuses a faulty transform list before anything is read.
+    policy.mask(records)
+    return start_appending(records, output, filled_and_masked, "append", drain)

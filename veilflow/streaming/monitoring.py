@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilflow.functions.times import seconds_between
+from veilflow.operators.joins import lookup_join
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
+from veilflow.storage.partitioned import PartitionedTable
 from veilflow.storage.versioned import VersionedTable
-from veilflow.streaming.batches import is_new_group, start_versioned
+from veilflow.storage.workspace import measure
+from veilflow.streaming.batches import is_new_group, journaled, start_merging
 
 _COUNTED_BY = ["sent_day", "Region", "Disease"]
+_FIRST_DAY = "first_day"
 
 
 def start_daily_counts(messages: DataFrame, policy: Policy, output: OutputTable, drain: bool = False) -> StreamingQuery:
@@ -31,19 +35,21 @@ def start_daily_counts(messages: DataFrame, policy: Policy, output: OutputTable,
         F.count("*").alias("n_records"), is_new_patient.cast("long").alias("n_patients")
     )
 
+    def added_up(parts: DataFrame) -> DataFrame:
+        # A group's new total is at least the stored one and that of any of its patients.
+        totals = F.max("n_records").alias("n_records"), F.sum("n_patients").alias("n_patients")
+        return parts.groupBy(*_COUNTED_BY).agg(*totals)
+
     def store(table: VersionedTable, batch: DataFrame, version: int) -> None:
-        parts = batch.withColumn("is_touched", F.lit(True))
+        counts = added_up(batch)
         if table.exists():
-            parts = parts.unionByName(table.read().withColumn("is_touched", F.lit(False)))
-        # A group's new total is at least the stored one and that of any of its patients.
-        counts = parts.groupBy(*_COUNTED_BY).agg(
-            F.max("n_records").alias("n_records"),
-            F.sum("n_patients").alias("n_patients"),
-            F.bool_or("is_touched").alias("is_touched"),
-        )
-        table.merge(counts.where("is_touched").drop("is_touched"), version)
+            # Spark applies the semi-join while it scans the table, so only the touched groups are shuffled.
+            touched = measure(counts)
+            stored = lookup_join(table.read(), touched, _COUNTED_BY, "semi", nulls_match=True)
+            counts = added_up(touched.rows.unionByName(stored))
+        table.merge(counts, version)
 
-    return start_versioned(tallies.drop("PatientId"), output, store, "update", drain, keys=_COUNTED_BY)
+    return start_merging(tallies.drop("PatientId"), output, store, _COUNTED_BY, drain)
 
 
 def start_reject_alerts(
@@ -73,7 +79,7 @@ def start_reject_alerts(
             ((n_messages >= min_messages) & is_unusual).alias("is_alert"),
         )
     )
-    return start_versioned(hours, output, VersionedTable.merge, "update", drain, keys=["window_start"])
+    return start_merging(hours, output, VersionedTable.merge, ["window_start"], drain)
 
 
 def read_alerts(spark: SparkSession, output: OutputTable) -> DataFrame:
@@ -85,32 +91,56 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep one row per burst: a partition's run of messages without a pause longer than the gap.
 
-    Messages are first summed into slots as long as the gap, since no burst can end inside one. The state
-    and the work of joining slots into bursts therefore grow with the time covered, not with the traffic.
+    The table, with a folder for each day on which bursts begin, is the only state. A batch is summed into slots as
+    long as the gap, since no burst can end inside one. Only the folders that these slots touch are rewritten.
     """
-    slots = (
-        policy.required_only()
-        .judge(messages, "msg_partition", "sent_at")
-        .groupBy("msg_partition", F.window("sent_at", f"{gap_seconds} seconds"))
-        .agg(
+    spark = messages.sparkSession
+    output.require_parquet()
+    table = PartitionedTable(spark, output.path, _FIRST_DAY, "date")
+    first_day, gap = F.to_date("first_sent_at"), F.make_dt_interval(secs=F.lit(gap_seconds))
+
+    def changes(batch: DataFrame) -> DataFrame:
+        slots = batch.groupBy("msg_partition", F.window("sent_at", f"{gap_seconds} seconds")).agg(
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
             F.count("*").alias("n_messages"),
             F.count_if(F.col("reason").isNull()).alias("n_accepted"),
         )
-    )
+        slots, as_new = slots.drop("window"), {_FIRST_DAY: first_day, "is_current": F.lit(True)}
+        if not table.exists():
+            return _joined(slots, gap_seconds).withColumns(as_new)
+
+        slots, stored = measure(slots).rows, table.read()
+        days_nearby = F.sequence(F.to_date(F.col("first_sent_at") - gap), F.to_date(F.col("last_sent_at") + gap))
+        touched_days = slots.select(F.explode(days_nearby).alias("day")).distinct()
+        days_covered = stored.withColumn("day", F.explode(F.sequence(first_day, F.to_date("last_sent_at"))))
+        folders = lookup_join(days_covered, touched_days, ["day"], "semi").select(_FIRST_DAY).distinct()
+        old = lookup_join(stored, folders, [_FIRST_DAY], "semi")
+        new = _joined(slots.unionByName(old.drop(_FIRST_DAY)), gap_seconds).withColumns(as_new)
+        return new.unionByName(old.withColumn("is_current", F.lit(False)))
+
+    def write(batch: DataFrame, number: int) -> None:
+        changed = journaled(spark, output, number, lambda: changes(batch))
+        bursts = changed.where("is_current").drop("is_current").repartition(_FIRST_DAY)
+        if number:
+            table.replace_partitions(bursts, [day for (day,) in changed.select(_FIRST_DAY).distinct().collect()])
+        else:
+            table.replace_all(bursts)
+
+    judged = policy.required_only().judge(messages, "msg_partition", "sent_at")
+    return output.write_batches(judged, write, "append", drain)
 
-    def store(table: VersionedTable, all_slots: DataFrame, version: int) -> None:
-        table.replace(_join_slots(all_slots, gap_seconds), version)
 
-    return start_versioned(slots, output, store, "complete", drain)
+def read_bursts(spark: SparkSession, output: OutputTable) -> DataFrame:
+    return output.read(spark).drop(_FIRST_DAY)
 
 
-def _join_slots(slots: DataFrame, gap_seconds: int) -> DataFrame:
+def _joined(runs: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join the runs of messages, slots or whole bursts, that overlap or that no long pause separates."""
     in_time = Window.partitionBy("msg_partition").orderBy("first_sent_at")
-    pause = seconds_between(F.lag("last_sent_at").over(in_time), F.col("first_sent_at"))
+    latest_before = F.max("last_sent_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("is_start", pause > gap_seconds)
+        runs.withColumn("is_start", seconds_between(latest_before, F.col("first_sent_at")) > gap_seconds)
         .withColumn("burst_no", F.count_if("is_start").over(in_time))
         .groupBy("msg_partition", "burst_no")
         .agg(

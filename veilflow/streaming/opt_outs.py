@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import micro_batch_join
+from veilflow.operators.skew import shuffle_partitions
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
+from veilflow.storage.workspace import measure
+from veilflow.streaming.batches import start_appending
+
+# The id that source systems give to patients whom they can't identify.
+PLACEHOLDER_ID = 0
 
 
 def start_consumer_without_opt_outs(
@@ -18,9 +27,13 @@ def start_consumer_without_opt_outs(
 
     Whole documents are published again every day, so an erased patient would otherwise soon be back.
     """
-    patients = excluded.select(F.col("patient_id").alias("_patient")).distinct()
+    patients = measure(excluded.select(F.col("patient_id").cast("long").alias("_patient")).distinct())
     records = policy.accept(messages).withColumn("_patient", F.col("PatientId").cast("long"))
-    return output.append(policy.mask(lookup_join(records, patients, ["_patient"], "anti").drop("_patient")), drain)
+
+    def remaining(batch: DataFrame) -> DataFrame:
+        return micro_batch_join(batch, patients, "_patient", "anti").drop("_patient")
+
+    return start_appending(policy.mask(records), output, remaining, "append", drain)
 
 
 def start_opt_out_matches(
@@ -30,14 +43,19 @@ def start_opt_out_matches(
     output: OutputTable,
     drain: bool = False,
     days: int = 7,
-    n_salts: int = 8,
+    busy_ids: Sequence[int] = (PLACEHOLDER_ID,),
 ) -> StreamingQuery:
     """Append each pair of a request and an accepted message of its patient sent in the ``days`` after it.
 
     Either side may arrive first, however late, so the join keeps the ids and times of both. It is keyed by
     patient, period and a salt, which spreads a much-used id over many tasks and spares a request the
-    patient's other weeks. Neither ``days`` nor ``n_salts`` may change on an existing checkpoint.
+    patient's other weeks. A request is repeated for every salt, so only the ``busy_ids`` get one salt per shuffle
+    partition, and all others the square root of that. The checkpoint keeps the values of the first start.
     """
+    spark = messages.sparkSession
+    layout = [days, list(busy_ids), shuffle_partitions(spark)]
+    days, busy_ids, n_partitions = output.fixed_setting(spark, "join_layout", layout)
+    n_salts = F.when(F.col("patient_id").isin(busy_ids), n_partitions).otherwise(math.isqrt(n_partitions))
 
     def period(time: str) -> Column:
         return F.floor(F.unix_date(F.to_date(time)) / days)
@@ -48,14 +66,13 @@ def start_opt_out_matches(
         "sent_at",
         F.col("PatientId").cast("long").alias("patient_id"),
         period("sent_at").alias("period"),
-        F.pmod(F.xxhash64("message_id"), F.lit(n_salts)).cast("int").alias("salt"),
-    )
+    ).withColumn("salt", F.pmod(F.xxhash64("message_id"), n_salts).cast("int"))
     requests = (
         opt_outs.select("request_id", "patient_id", "requested_at")
         .where(F.col("patient_id").isNotNull())
         .dropDuplicates(["request_id"])
         .withColumn("period", F.explode(F.array(period("requested_at"), period("requested_at") + 1)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     )
     sent_at, requested_at = F.col("sent_at"), F.col("requested_at")
     matches = (

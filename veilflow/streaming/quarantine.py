@@ -12,9 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from veilflow.functions.text import column
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
-from veilflow.storage.versioned import VersionedTable
-from veilflow.storage.workspace import staged
-from veilflow.streaming.batches import start_versioned
+from veilflow.storage.workspace import materialize
 
 _PLACE = ("message_id", "msg_partition", "msg_offset")
 
@@ -34,16 +32,15 @@ def start_quarantining_consumer(
     def accepted(batch: DataFrame) -> DataFrame:
         return policy.mask(batch.where(~is_rejected).select(*map(column, policy.schema.names)))
 
-    def store(table: VersionedTable, batch: DataFrame, version: int) -> None:
-        # The output is written last: once it has a version, both tables do.
-        with staged(batch) as parsed:
-            rejected = parsed.where(is_rejected).select(*_PLACE, "reason", F.length("value").alias("n_bytes"), "value")
-            quarantine.append(rejected, version)
-            table.append(accepted(parsed), version)
+    def write(batch: DataFrame, number: int) -> None:
+        parsed = materialize(batch)
+        rejected = parsed.where(is_rejected).select(*_PLACE, "reason", F.length("value").alias("n_bytes"), "value")
+        quarantine.append_batch(rejected, number)
+        output.append_batch(accepted(parsed), number)
 
     # Planning the masking now refuses a faulty transform list before anything is read.
     accepted(judged)
-    return start_versioned(judged, output, store, "append", drain)
+    return output.write_batches(judged, write, "append", drain)
 
 
 def recover_quoted_ids(rejected: DataFrame, policy: Policy) -> DataFrame:

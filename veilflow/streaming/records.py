@@ -11,7 +11,7 @@ from veilflow.functions.text import column
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
 from veilflow.storage.versioned import VersionedTable
-from veilflow.streaming.batches import is_new_group, start_versioned
+from veilflow.streaming.batches import is_new_group, start_appending, start_merging
 
 
 def start_distinct_records(
@@ -25,7 +25,7 @@ def start_distinct_records(
     masked = policy.mask(records)
     seen = masked.groupBy(*map(column, masked.columns)).agg(is_new_group().alias("_is_new"))
     new_records = seen.where("_is_new").drop("_record", "_is_new")
-    return start_versioned(new_records, output, VersionedTable.append, "update", drain)
+    return start_appending(new_records, output, lambda batch: batch, "update", drain)
 
 
 def start_current_patients(
@@ -44,4 +44,4 @@ def start_current_patients(
         .agg(latest, F.count("*").alias("n_messages"))
         .select("PatientId", *(F.col("_latest")[name].alias(name) for name in fields + recency), "n_messages")
     )
-    return start_versioned(patients, output, VersionedTable.merge, "update", drain, keys=["PatientId"])
+    return start_merging(patients, output, VersionedTable.merge, ["PatientId"], drain)

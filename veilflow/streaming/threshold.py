@@ -8,47 +8,68 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.latest import first_per_key
+from veilflow.operators.skew import shuffle_partitions
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
+from veilflow.storage.partitioned import PartitionedTable
 from veilflow.storage.versioned import VersionedTable
-from veilflow.storage.workspace import materialize, measure, scratch_scope
-from veilflow.streaming.batches import start_versioned
+from veilflow.storage.workspace import materialize, measure
+from veilflow.streaming.batches import journaled
 
 _CLASS = ["City", "PostCode"]
+_BUCKET = "class_bucket"
 
 
 def start_threshold_release(
-    messages: DataFrame, policy: Policy, output: OutputTable, drain: bool = False, k: int = 5
+    messages: DataFrame,
+    policy: Policy,
+    output: OutputTable,
+    drain: bool = False,
+    k: int = 5,
+    n_buckets: int | None = None,
 ) -> StreamingQuery:
     """Append a class's records, past and future, once it has ``k`` patients. A class is a city and postcode.
 
     Two tables beside the output carry the job from batch to batch: up to ``k`` patients per class, and the
     held records. Records wait in a table rather than in a class's state, as one patient may send any number.
+    That table has ``n_buckets`` folders, by default one per shuffle partition at the first start. A batch adds
+    its waiting records, and rewrites only the folders that it releases records from.
     """
     spark = messages.sparkSession
-    classes = output.companion(spark, output.beside("classes"), keys=_CLASS)
-    held = output.companion(spark, output.beside("held"))
+    output.require_parquet()
+    classes = VersionedTable(spark, output.companion(spark, output.beside("classes")).path, _CLASS)
+    held = PartitionedTable(spark, output.companion(spark, output.beside("held")).path, _BUCKET, "int")
+    n_buckets = output.fixed_setting(spark, "class_buckets", n_buckets or shuffle_partitions(spark))
+    bucket = F.pmod(F.xxhash64(*_CLASS), F.lit(n_buckets)).cast("int")
 
-    def store(released: VersionedTable, batch: DataFrame, version: int) -> None:
-        # Everything follows from the versions before this one, and the release is written last, so a batch
-        # that is interrupted anywhere gives the same result when it is replayed.
-        with scratch_scope(spark):
-            arrived = materialize(batch)
-            opening = Observation()
-            touched = _touched_classes(arrived, classes.read(version - 1) if version else None, k)
-            touched = measure(touched.observe(opening, F.count_if("frees_held").alias("classes")))
-            classes.merge(touched.rows.where(~F.col("was_open")).select(*_CLASS, "patients"), version)
+    def write(batch: DataFrame, number: int) -> None:
+        arrived, opening = materialize(batch), Observation()
+        touched = _touched_classes(arrived, classes.read(number - 1) if number else None, k)
+        touched = measure(touched.observe(opening, F.collect_set(F.when(F.col("frees_held"), bucket)).alias("buckets")))
+        classes.merge(touched.rows.where(~F.col("was_open")).select(*_CLASS, "patients"), number)
+        freeing = opening.get["buckets"]
+        is_rewritten = F.col(_BUCKET).isin(freeing)
 
-            def in_classes(records: DataFrame, condition: str) -> DataFrame:
-                return lookup_join(records, touched.where(condition, *_CLASS), _CLASS, "semi", nulls_match=True)
+        def with_state(records: DataFrame) -> DataFrame:
+            marked = lookup_join(records, touched.where("is_open", *_CLASS, "is_open"), _CLASS, nulls_match=True)
+            return marked.fillna({"is_open": False})
 
-            held.append(in_classes(arrived, "NOT is_open"), version)
-            release = in_classes(arrived, "is_open")
-            if opening.get["classes"]:
-                release = release.unionByName(in_classes(held.read(version - 1), "frees_held"))
-            released.append(release, version)
+        def changes() -> DataFrame:
+            # A replayed batch may add its records to the held ones twice. Their arrival tells the copies.
+            arrival = F.struct(F.lit(number).cast("long").alias("batch"), F.monotonically_increasing_id().alias("row"))
+            waiting = with_state(arrived).where("NOT is_open").withColumns({"arrival": arrival, _BUCKET: bucket})
+            if not freeing:
+                return waiting
+            return waiting.unionByName(with_state(held.read_partitions(freeing).dropDuplicates(["arrival"])))
 
-    return start_versioned(policy.deidentify(messages, "message_id"), output, store, "append", drain)
+        changed = journaled(spark, output, number, changes)
+        released = with_state(arrived).unionByName(changed.drop("arrival", _BUCKET)).where("is_open")
+        output.append_batch(released.drop("is_open"), number)
+        still_waiting = changed.where("NOT is_open").drop("is_open")
+        held.replace_partitions(still_waiting, freeing)
+        held.append(held.balanced(still_waiting.where(~is_rewritten)))
+
+    return output.write_batches(policy.deidentify(messages, "message_id"), write, "append", drain)
 
 
 def _touched_classes(arrived: DataFrame, known: DataFrame | None, k: int) -> DataFrame:
@@ -58,9 +79,11 @@ def _touched_classes(arrived: DataFrame, known: DataFrame | None, k: int) -> Dat
     if known is None:
         touched = touched.withColumn("earlier", F.slice("patients", 1, 0))
     else:
-        earlier = known.toDF(*(f"known_{name}" for name in _CLASS), "earlier")
-        same_class = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in _CLASS]
-        touched = touched.join(earlier, same_class, "left").withColumn("earlier", F.coalesce("earlier", F.array()))
+        # Spark applies the semi-join while it scans the known classes, so only the touched ones are shuffled.
+        new = measure(touched)
+        earlier = lookup_join(known.withColumnRenamed("patients", "earlier"), new, _CLASS, "semi", nulls_match=True)
+        touched = lookup_join(new.rows, earlier, _CLASS, nulls_match=True)
+        touched = touched.withColumn("earlier", F.coalesce("earlier", F.array()))
     patients, n_earlier = F.slice(F.array_union("earlier", "patients"), 1, k), F.size("earlier")
     return touched.select(
         *_CLASS,
