@@ -2,11 +2,13 @@ import json
 
 import pytest
 
+from tests.folder_store import keeping_posts_in
 from tests.helpers import assert_equals_sql, bag
 from veilflow.cli import INCOMPLETE, REFUSED, STREAM_JOBS, main
 from veilflow.policy import POLICY_FOLDER
 from veilflow.queries.equivalents import sql_for
 from veilflow.settings import Settings
+from veilflow.sources import document_store
 from veilflow.sources.tables import read_table
 
 
@@ -17,12 +19,16 @@ def configure(folder, **files) -> list[str]:
 
 
 @pytest.fixture
-def config(spark, tmp_path):
+def config(spark, tmp_path, monkeypatch):
+    transport = keeping_posts_in(tmp_path / "store")
+    monkeypatch.setattr(document_store, "HttpTransport", lambda: transport)
+    # The key is made up for the tests.
+    store = {"url": "https://store.invalid", "access_key": "made-up", "record_paths": ["record.record"]}
     return configure(
         tmp_path,
         topic={"format": "parquet", "topic": f"{tmp_path}/topic", "data_file": f"{tmp_path}/incoming"},
         output={"base_dir": str(tmp_path)},
-        store={"folder": f"{tmp_path}/store", "document_ids": f"{tmp_path}/patients_receipts"},
+        store=store | {"document_ids": f"{tmp_path}/patients_receipts"},
     )
 
 
@@ -41,7 +47,7 @@ def test_from_generated_files_to_a_compacted_copy(spark, config, generated, tmp_
         ["publish-documents", *config],
         ["scheduled-load", "--load-only", *config],
         ["replicate", table, f"{tmp_path}/replica"],
-        ["compact", f"{tmp_path}/replica", f"{tmp_path}/compacted"],
+        *[["compact", f"{tmp_path}/replica", f"{tmp_path}/compacted"]] * 3,
         ["export", f"{tmp_path}/compacted", f"{tmp_path}/export", "--split-by", "Region"],
         ["backfill", f"{tmp_path}/days", "--transforms", str(POLICY_FOLDER / "coarse.json"), *config],
         ["preview", table, "--rows", "4", "--sort", "PatientId:desc"],
@@ -53,6 +59,8 @@ def test_from_generated_files_to_a_compacted_copy(spark, config, generated, tmp_
     )
     assert bag(read_table(spark, f"{tmp_path}/days").select("City")) == {("XXXXX",): 90}
     assert capsys.readouterr().out.count("|30 ") == 3
+    assert main(["superseded", f"{tmp_path}/compacted"]) == 0
+    assert capsys.readouterr().out.split() == [f"{tmp_path}/compacted/table_version=0"]
 
 
 def test_an_unusable_file_shows_in_the_exit_status_but_stops_nothing(spark, config, generated, tmp_path):
@@ -74,7 +82,7 @@ def test_an_unusable_file_shows_in_the_exit_status_but_stops_nothing(spark, conf
 def test_bad_settings_are_refused_before_anything_is_written(config, tmp_path, awkward_dir, files):
     configure(tmp_path, topic={"format": "parquet", "topic": f"{awkward_dir}/topic_messages.parquet"})
     assert main(["consume", "--drain", *configure(tmp_path, **files)]) == REFUSED
-    assert all(path.suffix == ".json" for path in tmp_path.iterdir())
+    assert all(path.suffix == ".json" for path in tmp_path.rglob("*") if path.name != "store")
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
@@ -85,15 +93,31 @@ def test_each_streaming_job_gets_a_table_of_its_own(spark, config, tmp_path, awk
     assert not read_table(spark, f"{tmp_path}/patients_{job.replace('-', '_')}").isEmpty()
 
 
-def test_quoted_ids_are_recovered_from_the_quarantine(spark, config, tmp_path, awkward_dir, capsys):
+def test_a_streaming_job_refuses_a_format_that_it_cannot_write(config, tmp_path, awkward_dir):
+    topic = {"format": "parquet", "topic": f"{awkward_dir}/topic_messages.parquet"}
+    configure(tmp_path, topic=topic, output={"base_dir": str(tmp_path), "format": "delta"})
+    assert main(["stream", "daily-counts", "--drain", *config]) == REFUSED
+    assert not list(tmp_path.glob("patients*"))
+
+
+def test_zones_and_noisy_counts_are_kept_where_the_user_says(spark, tmp_path, awkward_dir):
+    records, lookups = (f"{awkward_dir}/{name}.parquet" for name in ("patient_records", "location_responses"))
+    assert main(["learn-zones", lookups, f"{tmp_path}/zones", "--zones", "2"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/zones").select("list_label").distinct().count() == 2
+    releases = []
+    for _ in range(2):
+        assert main(["release-counts", records, lookups, f"{tmp_path}/counts"]) == 0
+        releases.append(bag(spark.read.parquet(f"{tmp_path}/counts")))
+    assert releases[0] and releases[0] == releases[1]
+
+
+def test_quoted_ids_are_recovered_from_the_quarantine(spark, config, tmp_path, awkward_dir):
     configure(tmp_path, topic={"format": "parquet", "topic": f"{awkward_dir}/topic_messages.parquet"})
     recovered = f"{tmp_path}/recovered"
     assert main(["stream", "quarantine", "--drain", *config]) == 0
-    for _ in range(3):
+    for _ in range(2):
         assert main(["recover", f"{tmp_path}/patients_quarantine_rejected", recovered, *config]) == 0
-    assert_equals_sql(read_table(spark, recovered), sql_for("recover_quoted_ids"), awkward_dir)
-    assert main(["superseded", recovered]) == 0
-    assert capsys.readouterr().out.split() == [f"{recovered}/table_version=0"]
+    assert_equals_sql(spark.read.parquet(recovered), sql_for("recover_quoted_ids"), awkward_dir)
 
 
 def test_exports_are_stored_corrected_and_merged(spark, tmp_path, awkward_dir, capsys):

@@ -11,8 +11,9 @@ import requests
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.folder_store import keeping_posts_in
 from tests.helpers import bag, physical_plan, record
-from tests.plain_python import same_json
+from tests.plain_python import same_json, strict_json
 from veilflow.operators.envelopes import each_element, open_envelopes
 from veilflow.plans import loading, publishing, unpacking, uploading
 from veilflow.sinks.json_files import write_array_files
@@ -29,6 +30,7 @@ from veilflow.streaming.consumer import load_new_messages
 ACCESS_KEY = "made-up-access-key"
 URL = "https://store.invalid/docs"
 ELEMENTS = [record(), record("2", Age=1.0), record(), None, "record", [record()], {}]
+PUBLISHED = sorted(map(same_json, strict_json(json.dumps(ELEMENTS))))
 
 
 @pytest.fixture
@@ -52,7 +54,11 @@ def folder(tmp_path):
 
 
 def published(spark, topic):
-    return sorted(same_json(json.loads(row.value)) for row in topic.replay(spark).collect())
+    return sorted(same_json(strict_json(row.value)) for row in topic.replay(spark).collect())
+
+
+def by_name(rows):
+    return {file_id.rpartition("@")[0]: value for file_id, value in rows.collect()}
 
 
 def doc_ids(spark, *ids):
@@ -63,10 +69,8 @@ def test_files_are_published_unchecked_and_bad_ones_reported(spark, folder, topi
     with caplog.at_level(logging.INFO, "veilflow"):
         outcome = publishing.publish_files(load_files(spark, folder), topic, f"{tmp_path}/report")
     assert outcome == publishing.Publication(len(ELEMENTS), 2)
-    assert published(spark, topic) == sorted(map(same_json, ELEMENTS))
-    assert bag(read_table(spark, f"{tmp_path}/report")) == bag(
-        [("cut.json", "unreadable"), ("zero.json", "unreadable")]
-    )
+    assert published(spark, topic) == PUBLISHED
+    assert by_name(read_table(spark, f"{tmp_path}/report")) == {"cut.json": "unreadable", "zero.json": "unreadable"}
     assert "Published 7 messages" in caplog.text and "Ada" not in caplog.text
 
 
@@ -83,11 +87,28 @@ def test_a_manifest_names_the_files_and_reveals_missing_ones(spark, folder, poli
 
 
 def test_a_single_file_can_be_read_but_must_exist(spark, folder):
-    assert bag(load_files(spark, f"{folder}/sub/none.json")) == bag([("none.json", "[]")])
+    assert by_name(load_files(spark, f"{folder}/sub/none.json")) == {"none.json": "[]"}
     with pytest.raises(FileNotFoundError):
         load_files(spark, f"{folder}/gone.json")
 
 
+def test_only_the_bookkeeping_of_writers_is_passed_over(spark, tmp_path):
+    wanted = ["_export.json", ".export.json", "_old/a:b*.json"]
+    for name in [*wanted, "_SUCCESS", ".part-0.json.crc", "_temporary/part-0.json"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("[1]")
+    assert by_name(load_files(spark, str(tmp_path))) == dict.fromkeys(wanted, "[1]")
+
+
+def test_a_changed_file_is_posted_again_and_an_unchanged_one_is_not(spark, tmp_path):
+    file, paths = tmp_path / "records.json", (f"{tmp_path}/receipts", f"{tmp_path}/report")
+    store, n_stored = DocumentStore(URL, ACCESS_KEY, keeping_posts_in(tmp_path / "store")), []
+    for records in ([record(1)], [record(1)], [record(2), record(3)]):
+        file.write_text(json.dumps(records))
+        n_stored.append(uploading.upload_files(load_files(spark, str(file)), store, *paths).n_stored_records)
+    assert n_stored == [1, 0, 2]
+
+
 def test_documents_are_fetched_with_the_key_and_bad_answers_reported(spark, topic, tmp_path, caplog):
     envelope = json.dumps({"record": ELEMENTS})
     answers = {
@@ -108,7 +129,7 @@ def test_documents_are_fetched_with_the_key_and_bad_answers_reported(spark, topi
     wanted = doc_ids(spark, "a/b", "a/b", "cached", "cut", "twice", "slow", None)
     with caplog.at_level(logging.INFO, "veilflow"):
         assert publishing.publish_documents(wanted, store, topic, f"{tmp_path}/report") == publishing.Publication(7, 4)
-    assert published(spark, topic) == sorted(map(same_json, ELEMENTS))
+    assert published(spark, topic) == PUBLISHED
     assert bag(read_table(spark, f"{tmp_path}/report")) == bag(
         [
             ("cached", 203, "http_error"),
@@ -120,10 +141,15 @@ def test_documents_are_fetched_with_the_key_and_bad_answers_reported(spark, topi
     assert ACCESS_KEY not in caplog.text + repr(store) + physical_plan(store.fetch(wanted))
 
 
-def test_fetches_are_spread_over_all_cores(spark):
-    store = DocumentStore(URL, ACCESS_KEY, lambda request: Answer(200, str(TaskContext.get().partitionId())))
-    answers = store.fetch(spark.range(5_000).select(F.col("id").cast("string").alias("doc_id"))).collect()
-    assert len({answer.body for answer in answers}) == spark.sparkContext.defaultParallelism
+def test_fetch_tasks_use_all_cores_and_grow_with_the_ids(spark):
+    def transport(request):
+        return Answer(200, str(TaskContext.get().partitionId()))
+
+    store = DocumentStore(URL, ACCESS_KEY, transport, fetches_per_task=100)
+    n_cores = spark.sparkContext.defaultParallelism
+    for n_ids, n_tasks in ((50 * n_cores, n_cores), (300 * n_cores, 3 * n_cores)):
+        answers = store.fetch(spark.range(n_ids).select(F.col("id").cast("string").alias("doc_id"))).collect()
+        assert len({answer.body for answer in answers}) == n_tasks
 
 
 def test_only_files_without_a_document_id_are_posted_again(spark, tmp_path):
@@ -194,13 +220,15 @@ def test_unwrapping_envelopes_gives_back_every_record(spark, awkward_dir, as_if_
     assert bag(unwrapped) == bag(records.drop("record_id", "batch_id", "recorded_at"))
 
 
-def test_an_export_has_bounded_files_of_one_region_and_replaces_the_last(spark, tmp_path):
+def test_an_export_has_bounded_files_of_one_region_and_replaces_the_last(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", None)
     region = F.when(F.col("id") % 10 == 0, None).when(F.col("id") % 10 < 8, "South & West/Wales").otherwise("North")
-    rows = spark.range(250, numPartitions=3).select("id", region.alias("Region"), F.lit('"é"\n𠄇').alias("Note"))
+    note = F.lit('"é"\n𠄇\\\x01\x02\x03')
+    rows = spark.range(250, numPartitions=3).select("id", region.alias("Region"), note.alias("Note"))
     write_array_files(rows.withColumn("Region", F.lit("Old")), str(tmp_path), split_by="Region")
     write_array_files(rows, str(tmp_path), per_file=20, split_by="Region")
 
-    arrays = {path: json.loads(path.read_text(encoding="utf-8")) for path in Path(tmp_path).glob("*/part-*")}
+    arrays = {path: json.loads(path.read_text(encoding="utf-8")) for path in Path(tmp_path).glob("*/part-*.json")}
     assert all(1 <= len(array) <= 20 for array in arrays.values())
     assert len({(path.parent, item["Region"]) for path, array in arrays.items() for item in array}) == 3
     assert bag(read_exported_arrays(spark, str(tmp_path), rows.schema)) == bag(rows)

@@ -10,7 +10,6 @@ from veilflow.plans import patient_tables, uploading
 from veilflow.quality import messages
 from veilflow.queries import exchange, masking
 from veilflow.sources.dataset import Dataset
-from veilflow.storage import files
 
 
 @pytest.fixture
@@ -22,9 +21,14 @@ def n_shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def n_parses(plan: str) -> int:
+    """The readings of a sound message. One behind ``OR`` is only reached if the first found the text broken."""
+    return plan.count("from_json(") - plan.count("OR isnull(from_json(")
+
+
 def test_masking_messages_parses_once_without_shuffle_or_python(spark, sample_dir):
     plan = physical_plan(masking.deidentify_messages(spark, sample_dir))
-    assert plan.count("from_json") == 1
+    assert n_parses(plan) == 1
     assert "ReadSchema: struct<value:binary>" in plan
     assert not any(operator in plan for operator in ("Exchange", "Python", "Arrow"))
 
@@ -42,7 +46,7 @@ def test_failed_lookups_are_skipped_in_the_scan_and_the_others_parsed_once(spark
 
 def test_the_intake_report_reads_and_parses_the_topic_once(data, policy):
     plan = physical_plan(messages.daily_intake(data.table("topic_messages"), policy))
-    assert (plan.count("FileScan"), plan.count("from_json"), n_shuffles(plan)) == (1, 1, 2)
+    assert (plan.count("FileScan"), n_parses(plan), n_shuffles(plan)) == (1, 1, 2)
 
 
 def test_without_hot_keys_envelopes_and_history_take_one_shuffle(data):
@@ -50,8 +54,5 @@ def test_without_hot_keys_envelopes_and_history_take_one_shuffle(data):
     assert n_shuffles(physical_plan(patient_tables.history(patients.masked(data.records())))) == 1
 
 
-def test_only_a_table_too_small_to_split_is_spread_by_a_shuffle(data, monkeypatch):
-    monkeypatch.setattr(files, "size_in_bytes", lambda spark, path: 10**12)
-    assert n_shuffles(physical_plan(data.spread("topic_messages"))) == 0
-    monkeypatch.undo()
-    assert n_shuffles(physical_plan(data.spread("topic_messages"))) == 1
+def test_small_tables_get_the_plan_of_large_ones(spark, sample_dir):
+    assert n_shuffles(physical_plan(masking.parse_messages(spark, sample_dir))) == 0

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilflow import patients
 from veilflow.config import ConfigError
+from veilflow.learning import zones
 from veilflow.operators.chain import TransformChain
 from veilflow.plans import loading, maintenance, patient_tables, publishing, synthetic, uploading
 from veilflow.plans.stored_records import StoredRecords
 from veilflow.policy import Policy
+from veilflow.privacy import statistics
 from veilflow.queries.catalog import all_queries
 from veilflow.session import build_session
 from veilflow.settings import Settings
@@ -34,6 +36,7 @@ from veilflow.sources.locations import eligible_locations, request_lookups
 from veilflow.sources.topic import stream_parquet
 from veilflow.sources.transports import HttpTransport
 from veilflow.storage import files
+from veilflow.storage.plain import replace_table
 from veilflow.storage.versioned import VersionedTable
 from veilflow.streaming import consumer, monitoring, opt_outs, quarantine, records, threshold
 
@@ -99,6 +102,7 @@ CONFIG = argument("--config", "folder of JSON settings", required=True)
 TABLE = argument("table", "path of the table")
 DESTINATION = argument("destination", "path whose content is replaced")
 RECORDS = argument("records", "table of exported records")
+LOOKUPS = argument("lookups", "table of postcode lookup answers")
 FORMAT = argument("--format", "format of the table", choices=TABLE_FORMATS, default="parquet")
 TRANSFORMS = argument("--transforms", "transform list to use instead of the usual one")
 DRAIN = argument("--drain", "stop once the topic is drained", action="store_true")
@@ -117,12 +121,14 @@ def consume(call: Invocation) -> None:
     CONFIG,
     DRAIN,
     argument("--side-input", "the table of lookups for fill-city, or of requests for the opt-out jobs"),
+    argument("--busy-ids", "ids with very many messages", type=int, nargs="*", default=[opt_outs.PLACEHOLDER_ID]),
 )
 def stream(call: Invocation) -> None:
     """Run another streaming job on the topic, into a table of its own beside the output table."""
     policy, topic = call.policy, call.settings.topic
     main_output = call.settings.output
-    output = replace(OutputTable.remote(main_output.beside(call.job.replace("-", "_"))), interval=main_output.interval)
+    output = OutputTable.remote(main_output.beside(call.job.replace("-", "_")), main_output.format)
+    output = replace(output, interval=main_output.interval)
 
     def side_input() -> str:
         if not call.side_input:
@@ -134,6 +140,7 @@ def stream(call: Invocation) -> None:
         "opt_outs": lambda: stream_parquet(call.spark, side_input(), SCHEMAS["opt_outs"]),
         "excluded": lambda: call.read(side_input()),
         "quarantine_path": lambda: output.beside("rejected"),
+        "busy_ids": lambda: call.busy_ids,
     }
     start = STREAM_JOBS[call.job]
     inputs = {name: providers[name]() for name in inspect.signature(start).parameters if name in providers}
@@ -201,7 +208,7 @@ def fetch_lookups(call: Invocation) -> None:
 
 
 @command(
-    argument("lookups", "table of postcode lookup answers"),
+    LOOKUPS,
     DESTINATION,
     argument("-n", "number of patients", type=int, default=synthetic.DEFAULT_PATIENTS),
     argument("--seed", "seed of the random draws", type=int, default=0),
@@ -277,8 +284,7 @@ def backfill(call: Invocation) -> None:
 @command(argument("rejected", "table of quarantined messages"), argument("table", "table of the result"), CONFIG)
 def recover(call: Invocation) -> None:
     """Mask the quarantined records whose only fault is a quoted id."""
-    recovered = quarantine.recover_quoted_ids(call.read(call.rejected), call.policy)
-    VersionedTable(call.spark, call.table).replace(recovered)
+    replace_table(quarantine.recover_quoted_ids(call.read(call.rejected), call.policy), call.table)
 
 
 @command(RECORDS, DESTINATION, TRANSFORMS)
@@ -308,6 +314,26 @@ def remap(call: Invocation) -> None:
     moves.show(moves.count(), truncate=False)
 
 
+@command(LOOKUPS, DESTINATION, argument("--zones", "number of zones", type=int, default=8))
+def learn_zones(call: Invocation) -> None:
+    """Learn geographic zones from the lookups, and save them as a mapping table for a Rollup."""
+    files.require_apart(call.spark, call.lookups, call.destination)
+    locations = eligible_locations(call.read(call.lookups), with_coordinates=True)
+    zones.write_zone_mapping(zones.learn_zones(locations, call.zones), call.destination)
+
+
+@command(
+    RECORDS,
+    LOOKUPS,
+    argument("release", "table of the counts; one that exists is kept, as fresh noise could be averaged away"),
+    argument("--epsilon", "privacy budget", type=float, default=1.0),
+)
+def release_counts(call: Invocation) -> None:
+    """Publish differentially private counts of current patients per city and common disease."""
+    current = patients.current(patients.masked(call.read(call.records)), "city", "disease")
+    statistics.release_noisy_counts(current, eligible_locations(call.read(call.lookups)), call.release, call.epsilon)
+
+
 @command(
     argument("query", "a name that the command queries lists", choices=all_queries(), metavar="query"),
     argument("data", "folder of raw tables"),

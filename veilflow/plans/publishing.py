@@ -5,14 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from veilflow import patients
+from veilflow.functions.json_text import array_length
 from veilflow.operators.envelopes import each_element, open_envelopes
+from veilflow.operators.records import with_evaluated
 from veilflow.sinks.reports import report_problems
-from veilflow.sources.array_files import open_arrays
+from veilflow.sources.array_files import file_outcome, open_arrays
 from veilflow.sources.document_store import DocumentStore
 from veilflow.sources.topic import Topic
-from veilflow.storage.workspace import staged
+from veilflow.storage.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -22,23 +25,24 @@ class Publication:
 
 
 def publish_files(contents: DataFrame, topic: Topic, report_path: str) -> Publication:
-    """Publish every element of every sound array file. The other files are listed at ``report_path``."""
-    return _publish_elements(open_arrays(contents), topic, report_path)
+    """Publish every element of every sound array file. The other files are listed at ``report_path``.
+
+    The files are read twice rather than copied. The topic is written last, here as for documents, so that a run
+    which fails earlier can be repeated without publishing anything twice.
+    """
+    outcomes = with_evaluated(contents, "outcome", file_outcome(array_length(F.col("content"))))
+    n_unusable = report_problems(outcomes.drop("content"), report_path)
+    return Publication(topic.publish(each_element(open_arrays(contents))), n_unusable)
 
 
 def publish_documents(doc_ids: DataFrame, store: DocumentStore, topic: Topic, report_path: str) -> Publication:
-    """Fetch documents and publish their records. Unusable answers are listed at ``report_path``."""
-    return _publish_elements(open_envelopes(store.fetch(doc_ids), store.record_paths), topic, report_path)
+    """Fetch documents, once each, and publish their records. Unusable answers are listed at ``report_path``."""
+    with scratch_scope(doc_ids.sparkSession):
+        opened = materialize(open_envelopes(store.fetch(doc_ids), store.record_paths))
+        n_unusable = report_problems(opened, report_path)
+        return Publication(topic.publish(each_element(opened)), n_unusable)
 
 
 def publish_records(records: DataFrame, topic: Topic) -> int:
     """Publish each row of an export as one JSON record, and return their number."""
     return topic.publish(records.select(patients.record_json().alias("payload")))
-
-
-def _publish_elements(sources: DataFrame, topic: Topic, report_path: str) -> Publication:
-    # Staging fetches and parses each source once for both writes. The topic is written last, so that a
-    # run which fails earlier can be repeated without publishing anything twice.
-    with staged(sources) as opened:
-        n_unusable = report_problems(opened, report_path)
-        return Publication(topic.publish(each_element(opened)), n_unusable)

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from veilflow import patients
 from veilflow.operators.envelopes import RECORD_PATH, TWICE_WRAPPED_PATH
-from veilflow.plans import loading, publishing, synthetic, unpacking, uploading
+from veilflow.plans import publishing, synthetic, unpacking, uploading
 from veilflow.policy import Policy
 from veilflow.sinks.json_files import write_array_files
-from veilflow.sinks.output_table import OutputTable
 from veilflow.sources import locations
 from veilflow.sources.array_files import read_exported_arrays
 from veilflow.sources.dataset import Dataset
-from veilflow.sources.document_store import DocumentStore
 from veilflow.sources.tables import read_table
 from veilflow.sources.topic import FolderTopic
 from veilflow.storage.workspace import new_folder
@@ -43,7 +41,7 @@ def wrap_record_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every stored version, whether the store wrapped the envelope once or twice."""
-    versions = Dataset(spark, data_dir).spread("store_documents")
+    versions = Dataset(spark, data_dir).table("store_documents")
     paths = (RECORD_PATH, TWICE_WRAPPED_PATH)
     return unpacking.records_in_versions(versions, paths, Policy.load(), new_folder(spark, "unusable"))
 
@@ -51,28 +49,14 @@ def unwrap_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of the masked inserts, updates and deletes between successive versions of each document."""
     path = new_folder(spark, "changes")
-    unpacking.write_change_feed(Dataset(spark, data_dir).spread("store_documents"), Policy.load(), path)
+    unpacking.write_change_feed(Dataset(spark, data_dir).table("store_documents"), Policy.load(), path)
     return read_table(spark, path)
 
 
-def files_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The copy of the output table after the waiting files have gone through store, topic and consumer."""
-    folder = new_folder(spark, "chain")
-    loading.files_to_replica(
-        Dataset(spark, data_dir).spread("array_files"),
-        DocumentStore.in_folder(f"{folder}/store"),
-        FolderTopic(f"{folder}/topic"),
-        Policy.load(),
-        OutputTable.local(folder),
-        f"{folder}/replica",
-    )
-    return read_table(spark, f"{folder}/replica")
-
-
 def export_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked records, saved as JSON array files with one folder per region and read back."""
     folder = new_folder(spark, "export")
-    exported = patients.as_fields(patients.masked(Dataset(spark, data_dir).spread("patient_records")))
+    exported = patients.as_fields(patients.masked(Dataset(spark, data_dir).table("patient_records")))
     write_array_files(exported, folder, split_by="Region")
     return read_exported_arrays(spark, folder, exported.schema)
 

@@ -15,7 +15,7 @@ from veilflow.streaming import quarantine
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's id and record, with nulls where the payload can't be read."""
-    return Policy.load().parse(Dataset(spark, data_dir).spread("topic_messages"), "message_id")
+    return Policy.load().parse(Dataset(spark, data_dir).table("topic_messages"), "message_id")
 
 
 def deidentify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def deidentify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_quoted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked records that the consumer drops only because a publisher put the id in quotes."""
-    policy, messages = Policy.load(), Dataset(spark, data_dir).spread("topic_messages")
+    policy, messages = Policy.load(), Dataset(spark, data_dir).table("topic_messages")
     return quarantine.recover_quoted_ids(policy.judge(messages, "message_id", "value"), policy)
 
 

@@ -13,12 +13,12 @@ from veilflow.sources.locations import answered_locations
 
 def daily_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many messages were loaded, dropped for each reason, repeats, or of new patients."""
-    return messages.daily_intake(Dataset(spark, data_dir).spread("topic_messages"), Policy.load())
+    return messages.daily_intake(Dataset(spark, data_dir).table("topic_messages"), Policy.load())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types on the topic, with when each was first and last seen."""
-    return messages.schema_drift(Dataset(spark, data_dir).spread("topic_messages"), Policy.load())
+    return messages.schema_drift(Dataset(spark, data_dir).table("topic_messages"), Policy.load())
 
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next run would get from each stored document."""
-    return documents.fetch_report(Dataset(spark, data_dir).spread("store_documents"), Policy.load())
+    return documents.fetch_report(Dataset(spark, data_dir).table("store_documents"), Policy.load())
 
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:

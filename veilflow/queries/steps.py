@@ -9,13 +9,12 @@ from pyspark.sql import types as T
 from veilflow import patients
 from veilflow.functions import json_text
 from veilflow.operators import envelopes, records
-from veilflow.plans import publishing, synthetic, uploading
+from veilflow.plans import publishing, synthetic
 from veilflow.policy import Policy
 from veilflow.sinks.json_files import write_json_lines
 from veilflow.sinks.output_table import OutputTable
 from veilflow.sources import locations
 from veilflow.sources.dataset import Dataset
-from veilflow.sources.document_store import DocumentStore
 from veilflow.sources.topic import FolderTopic
 from veilflow.storage.workspace import new_folder
 from veilflow.streaming.consumer import load_new_messages
@@ -86,7 +85,7 @@ def shortened_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of every element of every usable document version."""
-    opened = envelopes.open_envelopes(Dataset(spark, data_dir).spread("store_documents"))
+    opened = envelopes.open_envelopes(Dataset(spark, data_dir).table("store_documents"))
     return envelopes.each_element(opened, "version_id")
 
 
@@ -104,13 +103,6 @@ def export_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(exported.schema).json(folder)
 
 
-def post_record_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts for posting all exported records to a document store in a folder."""
-    folder = new_folder(spark, "posts")
-    store = DocumentStore.in_folder(f"{folder}/store")
-    return uploading.upload_records(Dataset(spark, data_dir).records(), store, f"{folder}/receipts")
-
-
 def count_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of messages that publishing the export reports, next to the number found on the topic."""
     topic = FolderTopic(new_folder(spark, "topic"))

@@ -30,7 +30,7 @@ def backfill_by_day(
     new_mask: str = "REDACTED",
 ) -> DataFrame:
     """The output rebuilt by day, after which the days ``redo`` are rebuilt again with another name mask."""
-    messages, policy = Dataset(spark, data_dir).spread("topic_messages"), Policy.load()
+    messages, policy = Dataset(spark, data_dir).table("topic_messages"), Policy.load()
     path = new_folder(spark, "days")
     maintenance.backfill(messages, policy, path)
     changed = replace(policy, mask=policy.mask.with_parameters("PatientName", new_value=new_mask))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilflow.functions.json_text import encode_record
 from veilflow.functions.text import column
 
+# Of Spark's writers only that for CSV lets the file extension be chosen. With these options it passes a JSON text
+# through unchanged, since such a text has no raw control characters.
+_VERBATIM = {"extension": "json", "sep": "\x01", "quote": "\x02", "escape": "\x03", "compression": "none"}
+
 
 def write_json_lines(records: DataFrame, folder: str) -> None:
     """One object per line, a layout that readers can split anywhere."""
@@ -21,32 +21,21 @@ def write_json_lines(records: DataFrame, folder: str) -> None:
 def write_array_files(records: DataFrame, folder: str, per_file: int = 1_000, split_by: str | None = None) -> None:
     """Files that each hold one JSON array of 1 to ``per_file`` records, in a subfolder per ``split_by`` value.
 
-    Each task packs the rows that it has, so nothing is shuffled and a large subfolder is written by many tasks.
+    Records are counted off within their input partition, so a large subfolder is written by many tasks.
     """
     if per_file < 1:
         raise ValueError("A file holds at least one record")
-
-    def as_batch(arrays: list[tuple[str | None, list[str]]], schema: pa.Schema) -> pa.RecordBatch:
-        texts = ["[" + ",\n".join(members) + "]" for _, members in arrays]
-        return pa.record_batch([[subfolder for subfolder, _ in arrays], texts], schema=schema)
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = defaultdict(list)
-        for batch in batches:
-            full = []
-            for subfolder, text in zip(*(values.to_numpy(zero_copy_only=False) for values in batch.columns)):
-                waiting[subfolder].append(text)
-                if len(waiting[subfolder]) == per_file:
-                    full.append((subfolder, waiting.pop(subfolder)))
-            yield as_batch(full, batch.schema)
-        if waiting:
-            yield as_batch(list(waiting.items()), batch.schema)
-
-    subfolder = column(split_by) if split_by else F.lit(None)
-    texts = records.select(subfolder.cast("string").alias("_subfolder"), encode_record("*").alias("_text"))
-    packed = texts.mapInArrow(pack, texts.schema)
+    subfolder = (column(split_by) if split_by else F.lit(None)).cast("string").alias("_subfolder")
+    origin = ["_partition", "_subfolder"]
+    array = F.concat(F.lit("["), F.array_join(F.collect_list("_text"), ","), F.lit("]"))
+    packed = (
+        records.select(F.spark_partition_id().alias("_partition"), subfolder, encode_record("*").alias("_text"))
+        .withColumn("_number", F.row_number().over(Window.partitionBy(*origin).orderBy("_partition")))
+        .groupBy(*origin, F.expr(f"(_number - 1) div {per_file}"))
+        .agg(array.alias("_text"))
+    )
     if split_by:
-        writer = packed.withColumnRenamed("_subfolder", split_by).write.partitionBy(split_by)
+        writer = packed.select(F.col("_subfolder").alias(split_by), "_text").write.partitionBy(split_by)
     else:
         writer = packed.select("_text").write
-    writer.mode("overwrite").options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(folder)
+    writer.mode("overwrite").options(maxRecordsPerFile=1, partitionOverwriteMode="static", **_VERBATIM).csv(folder)

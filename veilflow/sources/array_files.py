@@ -5,52 +5,35 @@ An array cannot be split, so a file is read by one task and the work is parallel
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veilflow.functions import json_text
-from veilflow.operators.joins import lookup_join
 from veilflow.operators.records import with_evaluated
+from veilflow.sources.folders import Listing
 from veilflow.storage import files
-from veilflow.storage.workspace import measure
 
-_SCHEME = "^[^/]*:/+"
-_BYTES_PER_TASK = 128 * 1024 * 1024
-_OPENING_COST_BYTES = 128 * 1024
+_DIGEST_DIGITS = 16
 
 
 def load_files(spark: SparkSession, location: str, manifest: DataFrame | None = None) -> DataFrame:
     """``file_id`` and ``content`` of the files at a location, which is a folder or one file.
 
     A ``manifest`` of ``file_id`` and ``file_name`` (relative to the folder) says which files are expected;
-    one that is missing has null content. Without it every file is read, and its name is its id.
+    one that is missing has null content. Without it every file is read, and its id is its name, ``@`` and a digest
+    of its content, so that new records under an old name count as a new file.
     """
     if not files.exists(spark, location):
         raise FileNotFoundError(f"No record files at {location}")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    uris = files.scanned_by(scan)
-    # Left alone, Spark would start a task for every 32 files, however small they are.
-    n_bytes = files.size_in_bytes(spark, location) + len(uris) * _OPENING_COST_BYTES
-    scan = scan.coalesce(max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK))
-
-    root = files.qualified(spark, location)
-    file_name = _name_within(root.rpartition("/")[0] if files.is_file(spark, location) else root)
-    filled = scan.where("length > 0").select(file_name, json_text.decode_payload(F.col("content")).alias("content"))
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, uris), pa.string())})).select(file_name)
-    # Spark lists files of zero bytes but gives no row for them.
-    found = filled.unionByName(listed.join(filled, "file_name", "anti").withColumn("content", F.lit("")))
+    listing, content = Listing.of(spark, location), json_text.decode_payload(F.col("content")).alias("content")
     if manifest is None:
-        return found.withColumnRenamed("file_name", "file_id")
+        file_id = F.concat_ws("@", "file_name", F.left(F.sha2("content", 256), F.lit(_DIGEST_DIGITS)))
+        return listing.read(listing.entries).select(file_id.alias("file_id"), content)
 
-    expected = measure(manifest.select("file_id", "file_name"))
-    missing = expected.rows.join(listed, "file_name", "anti")
-    present = lookup_join(found, expected, ["file_name"], "inner")
-    return present.unionByName(missing, allowMissingColumns=True).select("file_id", "content")
+    expected = manifest.select("file_id", F.col("file_name").alias("expected_name"))
+    wanted = expected.join(listing.entries, F.col("expected_name") == F.col("file_name"), "left")
+    return listing.read(wanted.select("file_id", "file_name")).select("file_id", content)
 
 
 def open_arrays(contents: DataFrame) -> DataFrame:
@@ -70,9 +53,3 @@ def read_exported_arrays(spark: SparkSession, folder: str, schema: T.StructType)
     """The records of array files that are known to be sound. Any fault is an error."""
     reader = spark.read.schema(schema).options(multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
     return reader.json(folder)
-
-
-def _name_within(folder: str) -> Column:
-    """The column ``path`` relative to a folder. Schemes are ignored, since ``file:/`` is also written ``file:///``."""
-    prefix = re.sub(_SCHEME, "", folder)
-    return F.substr(F.regexp_replace("path", _SCHEME, ""), F.lit(len(prefix) + 2)).alias("file_name")

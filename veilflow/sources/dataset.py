@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from veilflow.sources.topic import MESSAGE_SCHEMA, FolderTopic, stream_parquet
-from veilflow.storage import files
 
 SCHEMAS = {
     "patient_records": (
@@ -23,9 +22,6 @@ SCHEMAS = {
     "region_lists": "entry_id bigint, list_label string, list_member string",
 }
 
-# Spark gives a task at least this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -46,14 +42,3 @@ class Dataset:
 
     def records(self) -> DataFrame:
         return self.table("patient_records")
-
-    def spread(self, name: str, as_stream: bool = False) -> DataFrame:
-        """A table for work that is costly per row, spread over all cores if it is too small for Spark to split.
-
-        A few megabytes of compressed JSON keep one core busy for seconds. Larger tables are not shuffled.
-        """
-        rows = self.stream(name) if as_stream else self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.size_in_bytes(self.spark, self.path(name)) * 2 > cores * _SMALLEST_SPLIT_BYTES:
-            return rows
-        return rows.repartition(cores, rows.columns[0])

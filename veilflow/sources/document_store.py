@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from veilflow.functions.json_text import variant_as
 from veilflow.operators.envelopes import RECORD_PATH, TWICE_WRAPPED_PATH
 from veilflow.operators.records import extract_json_paths
 from veilflow.sources.remote import with_answers
-from veilflow.sources.transports import FolderTransport, HttpTransport, Sender, Transport
+from veilflow.sources.transports import HttpTransport, Sender, Transport
+from veilflow.storage.workspace import measure
 
 # The store's protocol: the header that carries the access key, and the statuses of a post that it has kept.
 _KEY_HEADER = "X-Master-Key"
@@ -40,30 +40,24 @@ class DocumentStore:
     record_paths: tuple[str, ...] = (RECORD_PATH,)
     key_header: str = _KEY_HEADER
     connections: int = 8
-
-    @classmethod
-    def in_folder(cls, folder: str) -> DocumentStore:
-        """A store in a folder that all executors can reach: a URI or a path on a shared mount."""
-        location = folder if urlsplit(folder).scheme else os.path.abspath(folder)
-        return cls(location, transport=FolderTransport(location), record_paths=(TWICE_WRAPPED_PATH,))
+    fetches_per_task: int = 2_000
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> DocumentStore:
-        if "folder" in config:
-            return cls.in_folder(config["folder"])
         return cls(
             required(config, "url", "The document store"),
             secret(required(config, "access_key", "The document store")),
             HttpTransport(**_given(config, "timeout_seconds", "retries")),
             tuple(config.get("record_paths", [RECORD_PATH])),
-            **_given(config, "key_header", "connections"),
+            **_given(config, "key_header", "connections", "fetches_per_task"),
         )
 
     def fetch(self, doc_ids: DataFrame) -> DataFrame:
         """``doc_id``, ``status`` and ``body`` of the latest version of each distinct document."""
         # Ids are tiny next to their documents, so their own size is no guide to the number of tasks.
-        n_tasks = doc_ids.sparkSession.sparkContext.defaultParallelism
-        wanted = doc_ids.select("doc_id").dropna().distinct().repartition(n_tasks)
+        ids = measure(doc_ids.select("doc_id").dropna().distinct())
+        n_cores = doc_ids.sparkSession.sparkContext.defaultParallelism
+        wanted = ids.rows.repartition(max(n_cores, math.ceil(ids.n_rows / self.fetches_per_task)))
         url = F.concat(F.lit(self.url.rstrip("/") + "/"), _escaped(F.col("doc_id")), F.lit("/latest"))
         return with_answers(wanted, self._sender("GET", {}), url)
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyarrow import fs
 
 # Requests are answered in groups of this size, which bounds the bodies that a task holds in memory.
 _GROUP_SIZE = 64
@@ -80,34 +77,6 @@ class HttpTransport:
         return session
 
 
-@dataclass(frozen=True)
-class FolderTransport:
-    """Keeps documents in a shared folder, for sites without a hosted store.
-
-    A fetch returns the posted text inside a further ``record`` level. A document's id follows from the id
-    of its request, so a repeated post stores nothing twice.
-    """
-
-    folder: str
-
-    def __call__(self, request: Request) -> Answer:
-        system, folder = fs.FileSystem.from_uri(self.folder)
-        if request.method == "POST":
-            doc_id = hashlib.sha256(request.headers[REQUEST_ID_HEADER].encode("utf-8")).hexdigest()[:32]
-            system.create_dir(folder)
-            with system.open_output_stream(f"{folder}/{doc_id}.json") as document:
-                document.write(request.body.encode("utf-8"))
-            return Answer(201, json.dumps({"metadata": {"id": doc_id}}))
-
-        doc_id = request.url.split("/")[-2]
-        try:
-            with system.open_input_stream(f"{folder}/{doc_id}.json") as document:
-                stored = document.read().decode("utf-8")
-        except FileNotFoundError:
-            return Answer(404, json.dumps({"message": "no such document"}))
-        return Answer(200, f'{{"record":{stored},"metadata":{json.dumps({"id": doc_id})}}}')
-
-
 @dataclass(frozen=True)
 class Sender:
     """Sends one request per row of Arrow batches, several at a time.
