@@ -11,7 +11,7 @@ from tests.helpers import bag, physical_plan, session_settings
 from tests.plain_python import edit_distance, smallest_connected
 from veilflow.operators import ordering
 from veilflow.operators.components import connected_components
-from veilflow.operators.joins import BROADCAST_BYTES, lookup_join, micro_batch_join
+from veilflow.operators.joins import BROADCAST_BYTES, join_to_counts, lookup_join, micro_batch_join
 from veilflow.operators.latest import first_per_key
 from veilflow.operators.mappings import top_labels
 from veilflow.operators.ordering import OrderedGroups
@@ -162,6 +162,13 @@ def test_a_deep_hierarchy_is_followed_to_its_top_and_cycles_are_told_apart(spark
     assert tops.where("NOT is_top").count() == len(ring)
 
 
+def test_known_counts_spread_a_hot_key_too(spark, as_if_huge, without_coalescing):
+    rows = spark.range(4_000, numPartitions=8).select(F.greatest(F.col("id") - 3_990, F.lit(0)).alias("key"))
+    joined = join_to_counts(rows, rows.groupBy("key").count().where("count > 1"), ["key"], "inner")
+    assert bag(joined) == {(0, 3_991): 3_991}
+    assert largest_share(joined) <= 0.5
+
+
 def test_a_micro_batch_meets_only_its_own_part_of_a_large_lookup(spark):
     lookup = measure(spark.range(100_000).select(F.col("id").alias("key"), (-F.col("id")).alias("value")))
     batch = spark.createDataFrame([(1, 7), (2, 7), (3, None), (4, -1)], "id long, key long")

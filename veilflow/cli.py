@@ -224,6 +224,7 @@ def generate(call: Invocation) -> None:
     FORMAT,
     argument("--rows", "number of rows", type=int, default=20),
     argument("--sort", "columns such as PatientId:desc City", nargs="+", default=[]),
+    argument("--all-columns", "open every file to find the columns that were added later", action="store_true"),
     argument("--uncommitted", "show the rows that failed writes left behind instead", action="store_true"),
 )
 def preview(call: Invocation) -> None:
@@ -231,7 +232,7 @@ def preview(call: Invocation) -> None:
     if call.uncommitted:
         rows = tables.scan_data_files(call.spark, call.table, call.format).where("NOT is_committed")
     else:
-        rows = call.read(call.table)
+        rows = tables.read_table(call.spark, call.table, call.format, call.all_columns or bool(call.sort))
     tables.preview(rows, call.rows, call.sort).show(call.rows, truncate=False)
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilflow.operators.records import all_present
-from veilflow.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+from veilflow.operators.skew import HotKeys, find_hot_keys, hot_keys_in_counts, shuffle_partitions
 from veilflow.storage.workspace import Measured, materialize, measure
 
 BROADCAST_BYTES = "spark.veilflow.broadcastBytes"
@@ -16,12 +16,18 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    find_hot: Callable[[DataFrame, Sequence[str]], HotKeys] = find_hot_keys,
 ) -> DataFrame:
     """Join ``rows`` to a lookup with few rows per key. ``how`` is left, inner, semi or anti.
 
     The lookup is written out and measured first. Up to ``spark.veilflow.broadcastBytes`` it is broadcast
     and ``rows`` don't move. Beyond that both sides are shuffled, with hot keys salted over all partitions.
+    Finding those takes a further pass over ``rows``, unless ``find_hot`` knows a cheaper way.
     A stream's hot keys aren't known in advance, so use ``micro_batch_join`` if its lookup can be that large.
     """
     if isinstance(lookup, DataFrame):
@@ -29,10 +35,17 @@ def lookup_join(
     keys = list(on)
     if _can_broadcast(lookup, rows.sparkSession):
         return _join(rows, F.broadcast(lookup.rows), keys, how, nulls_match)
-    salted_rows, salted_lookup = _salted(rows, lookup.rows, keys, nulls_match)
+    hot_keys = HotKeys(tuple(keys), ()) if rows.isStreaming else find_hot(rows, keys)
+    salted_rows, salted_lookup = _salted(rows, lookup.rows, keys, nulls_match, hot_keys)
     return _join(salted_rows, salted_lookup.hint("merge"), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def join_to_counts(rows: DataFrame, counts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup_join`` to an aggregate of ``rows``, whose column ``count`` tells the hot keys without another pass."""
+    measured = measure(counts)
+    return lookup_join(rows, measured, on, how, find_hot=lambda _, keys: hot_keys_in_counts(measured.rows, keys))
+
+
 def micro_batch_join(batch: DataFrame, lookup: Measured, key: str, how: str) -> DataFrame:
     """A left or anti ``lookup_join`` that shuffles no more than the batch, however large the lookup is.
 
@@ -51,9 +64,10 @@ def _can_broadcast(lookup: Measured, spark: SparkSession) -> bool:
     return lookup.n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], nulls_match: bool) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], nulls_match: bool, hot_keys: HotKeys
+) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several salts, and repeat the key's lookup rows for every salt."""
-    hot_keys = HotKeys(tuple(keys), ()) if rows.isStreaming else find_hot_keys(rows, keys)
     is_hot, n_salts = hot_keys.matches(), shuffle_partitions(rows.sparkSession)
     # The number of the input partition separates even identical rows, and a retried task gets it again.
     origin = F.col("_origin")

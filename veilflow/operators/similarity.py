@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import join_to_counts, lookup_join
 from veilflow.operators.skew import shuffle_partitions
 
 _LONGEST_PLAIN_KEY = 48
@@ -36,8 +36,8 @@ def screen_for_near_texts(rows: DataFrame, within: Sequence[str], text: str) ->
         .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_SCREENING_PARTS - 1))))
         .withColumn("_outline", F.xxhash64(*within, length, part, F.left(whole, start), F.right(whole, length - end)))
     )
-    shared = outlines.groupBy("_outline").count().where("count > 1").drop("count")
-    return lookup_join(outlines, shared, ["_outline"], "semi").select(*rows.columns).distinct()
+    shared = outlines.groupBy("_outline").count().where("count > 1")
+    return join_to_counts(outlines, shared, ["_outline"], "semi").select(*rows.columns).distinct()
 
 
 def deletion_stems(rows: DataFrame, text: str) -> DataFrame:

@@ -67,6 +67,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     spark = rows.sparkSession
     summary = commonest_values(rows, {"hashes": F.xxhash64(*keys)}, _MOST_HOT_KEYS, _SKETCH_SIZE).collect()
     n_rows, candidates = summary[0] if summary else (0, [])
-    floor = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    threshold = max(floor, n_rows // shuffle_partitions(spark))
+    threshold = max(_least_hot_rows(spark), n_rows // shuffle_partitions(spark))
     return HotKeys(tuple(keys), tuple(key_hash for key_hash, count in candidates if count > threshold))
+
+
+def hot_keys_in_counts(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys of a table that needn't be read again, because its rows per key are known as ``count``."""
+    hottest = counts.where(F.col("count") > _least_hot_rows(counts.sparkSession)).orderBy(F.desc("count"))
+    hashes = hottest.limit(_MOST_HOT_KEYS).select(F.xxhash64(*keys)).collect()
+    return HotKeys(tuple(keys), tuple(key_hash for (key_hash,) in hashes))
+
+
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))

@@ -16,16 +16,17 @@ from veilflow.storage.versioned import VersionedTable, is_versioned
 STREAM_BATCH = "stream_batch"
 
 
-def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, table_format: str = "parquet", all_columns: bool = True) -> DataFrame:
     """The latest committed state of any table that this library writes, with its stored schema.
 
     Files of a write that never committed are ignored. A column that was added later is null in older rows.
+    Finding such columns opens every file; without ``all_columns`` the schema is that of one file.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
     if is_versioned(spark, path):
         return VersionedTable(spark, path).read()
-    return spark.read.format(table_format).option("mergeSchema", True).load(path).drop(STREAM_BATCH)
+    return spark.read.format(table_format).option("mergeSchema", all_columns).load(path).drop(STREAM_BATCH)
 
 
 def read_data_files(spark: SparkSession, path: str) -> DataFrame:
