@@ -55,7 +55,7 @@ class Matching:
     window: int = 8
     min_item_tokens: int = 5
     min_tokens: int = 13
-    min_share: float = 0.6
+    min_share: float = 0.5
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
