@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from veilflow.functions.text import column
 from veilflow.operators.joins import lookup_join
+from veilflow.operators.skew import HotKeys, find_hot_keys
 from veilflow.storage.workspace import Measured
 
 # A document is known by its id together with a hash of its text, so that ids may be null or used twice.
@@ -39,7 +40,12 @@ def whole_row(rows: DataFrame) -> Column:
 
 
 def join_by_document(rows: DataFrame, findings: DataFrame | Measured, how: str = "left") -> DataFrame:
-    return lookup_join(rows, findings, DOCUMENT_KEY, how, nulls_match=True)
+    """A ``lookup_join`` on the document key. Only a much-repeated row can be hot, so finding those reads no text."""
+
+    def much_used_ids(table: DataFrame, _: Sequence[str]) -> HotKeys:
+        return find_hot_keys(table.dropna(subset="doc_id"), ["doc_id"])
+
+    return lookup_join(rows, findings, DOCUMENT_KEY, how, nulls_match=True, find_hot=much_used_ids)
 
 
 def restored(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 
 from veilflow.llm.arrays import per_text
 from veilflow.llm.corpus import DOCUMENT_KEY, join_by_document, keyed, restored
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import join_to_counts
 from veilflow.session import ship_with_tasks
 from veilflow.storage.workspace import materialize, result_only
 
@@ -123,8 +123,8 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
 def _with_repeated_hash(chunks: DataFrame, min_texts: int) -> DataFrame:
     counted = chunks.select("hash", "text_hash").distinct() if min_texts > 1 else chunks
-    repeated = counted.groupBy("hash").count().where(F.col("count") >= max(2, min_texts)).select("hash")
-    return lookup_join(chunks, repeated, ["hash"], "semi").select(*_OCCURRENCE).distinct()
+    repeated = counted.groupBy("hash").count().where(F.col("count") >= max(2, min_texts))
+    return join_to_counts(chunks, repeated, ["hash"], "semi").select(*_OCCURRENCE).distinct()
 
 
 def _lines() -> Column:

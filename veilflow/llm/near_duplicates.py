@@ -28,7 +28,7 @@ from veilflow.llm.corpus import DOCUMENT_KEY, join_by_document, keyed, restored
 from veilflow.llm.hyperminhash import N_BANDS, N_BUCKETS, band_keys, registers_of
 from veilflow.llm.shingles import shingle_sets, spanning_links
 from veilflow.operators.components import connected_components
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import join_to_counts, lookup_join
 from veilflow.storage.workspace import materialize, result_only
 
 _FREQUENCY_CELLS = 1 << 20
@@ -139,7 +139,7 @@ def _candidates(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     crowds = members.groupBy("pivot").count().where(F.col("count") > similarity.crowd)
     is_crowd = F.col("count").isNotNull()
     wanted = (
-        lookup_join(members, crowds, ["pivot"])
+        join_to_counts(members, crowds, ["pivot"])
         .groupBy("node")
         .agg(F.bool_or(is_crowd).alias("crowded"), F.collect_list(F.when(~is_crowd, F.col("pivot"))).alias("pivots"))
         .join(nodes.select("node", *DOCUMENT_KEY, "n_shingles"), "node")
@@ -156,15 +156,11 @@ def _neighbourhoods(nodes: DataFrame, most_shared: Column, similarity: Similarit
     The node stays out of a bucket if that is too few even for the bucket's smallest set.
     """
     entries = nodes.select("node", "n_shingles", "oddness", F.posexplode("keys").alias("place", "key"))
-    buckets = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min_by("node", "oddness").alias("pivot"), F.min("n_shingles").alias("smallest"))
-        .where("n > 1")
-        .drop("n")
-    )
+    pivot, smallest = F.min_by("node", "oddness").alias("pivot"), F.min("n_shingles").alias("smallest")
+    buckets = entries.groupBy("key").agg(F.count("*").alias("count"), pivot, smallest).where("count > 1")
     least_union = F.col("n_shingles") + F.col("smallest") - most_shared
     can_link = 100 * most_shared >= similarity.min_percent * least_union
-    members = lookup_join(entries, buckets, ["key"], "inner").where(can_link)
+    members = join_to_counts(entries, buckets, ["key"], "inner").where(can_link)
     return materialize(members.select("pivot", "node").distinct())
 
 
