@@ -47,6 +47,7 @@ def test_from_generated_files_to_a_compacted_copy(spark, config, generated, tmp_
         ["publish-documents", *config],
         ["scheduled-load", "--load-only", *config],
         ["replicate", table, f"{tmp_path}/replica"],
+        ["verify", table, f"{tmp_path}/replica", f"{tmp_path}/differences"],
         *[["compact", f"{tmp_path}/replica", f"{tmp_path}/compacted"]] * 3,
         ["export", f"{tmp_path}/compacted", f"{tmp_path}/export", "--split-by", "Region"],
         ["backfill", f"{tmp_path}/days", "--transforms", str(POLICY_FOLDER / "coarse.json"), *config],
@@ -68,6 +69,10 @@ def test_an_unusable_file_shows_in_the_exit_status_but_stops_nothing(spark, conf
     assert main(["files-to-replica", f"{tmp_path}/replica", *config]) == INCOMPLETE
     assert read_table(spark, f"{tmp_path}/replica").count() == 30
 
+    spark.range(1, 4).toDF("patient_id").write.parquet(f"{tmp_path}/requests")
+    assert main(["purge", f"{tmp_path}/incoming", f"{tmp_path}/requests", f"{tmp_path}/purged"]) == INCOMPLETE
+    assert read_table(spark, f"{tmp_path}/purged").groupBy().sum("n_removed", "n_kept").first() == (3, 27)
+
 
 @pytest.mark.parametrize(
     "files",

@@ -15,7 +15,7 @@ from tests.folder_store import keeping_posts_in
 from tests.helpers import bag, physical_plan, record
 from tests.plain_python import same_json, strict_json
 from veilflow.operators.envelopes import each_element, open_envelopes
-from veilflow.plans import loading, publishing, unpacking, uploading
+from veilflow.plans import loading, publishing, purging, unpacking, uploading
 from veilflow.sinks.json_files import write_array_files
 from veilflow.sinks.output_table import OutputTable
 from veilflow.sources.array_files import load_files, read_exported_arrays
@@ -57,10 +57,6 @@ def published(spark, topic):
     return sorted(same_json(strict_json(row.value)) for row in topic.replay(spark).collect())
 
 
-def by_name(rows):
-    return {file_id.rpartition("@")[0]: value for file_id, value in rows.collect()}
-
-
 def doc_ids(spark, *ids):
     return spark.createDataFrame(zip(ids), "doc_id string")
 
@@ -70,7 +66,9 @@ def test_files_are_published_unchecked_and_bad_ones_reported(spark, folder, topi
         outcome = publishing.publish_files(load_files(spark, folder), topic, f"{tmp_path}/report")
     assert outcome == publishing.Publication(len(ELEMENTS), 2)
     assert published(spark, topic) == PUBLISHED
-    assert by_name(read_table(spark, f"{tmp_path}/report")) == {"cut.json": "unreadable", "zero.json": "unreadable"}
+    assert bag(read_table(spark, f"{tmp_path}/report")) == bag(
+        [("cut.json", "unreadable"), ("zero.json", "unreadable")]
+    )
     assert "Published 7 messages" in caplog.text and "Ada" not in caplog.text
 
 
@@ -87,7 +85,7 @@ def test_a_manifest_names_the_files_and_reveals_missing_ones(spark, folder, poli
 
 
 def test_a_single_file_can_be_read_but_must_exist(spark, folder):
-    assert by_name(load_files(spark, f"{folder}/sub/none.json")) == {"none.json": "[]"}
+    assert bag(load_files(spark, f"{folder}/sub/none.json")) == bag([("none.json", "[]")])
     with pytest.raises(FileNotFoundError):
         load_files(spark, f"{folder}/gone.json")
 
@@ -97,16 +95,38 @@ def test_only_the_bookkeeping_of_writers_is_passed_over(spark, tmp_path):
     for name in [*wanted, "_SUCCESS", ".part-0.json.crc", "_temporary/part-0.json"]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("[1]")
-    assert by_name(load_files(spark, str(tmp_path))) == dict.fromkeys(wanted, "[1]")
+    assert dict(load_files(spark, str(tmp_path)).collect()) == dict.fromkeys(wanted, "[1]")
 
 
 def test_a_changed_file_is_posted_again_and_an_unchanged_one_is_not(spark, tmp_path):
     file, paths = tmp_path / "records.json", (f"{tmp_path}/receipts", f"{tmp_path}/report")
     store, n_stored = DocumentStore(URL, ACCESS_KEY, keeping_posts_in(tmp_path / "store")), []
-    for records in ([record(1)], [record(1)], [record(2), record(3)]):
+    for records in ([record(1)], [record(1)], [record(2)], [record(1)]):
         file.write_text(json.dumps(records))
         n_stored.append(uploading.upload_files(load_files(spark, str(file)), store, *paths).n_stored_records)
-    assert n_stored == [1, 0, 2]
+    assert n_stored == [1, 0, 1, 1]
+    receipts = read_table(spark, paths[0])
+    assert bag(receipts.select("upload_run", "is_current")) == bag([(1, False), (3, False), (4, True)])
+    assert uploading.current_documents(receipts).count() == 1
+
+
+def test_a_purge_takes_out_just_the_records_of_those_who_opted_out(spark, tmp_path):
+    going = ['{"PatientId":7}', '{"PatientId":"7"}', '{"PatientId":1,"PatientId":-4294967296}']
+    staying = ['{"PatientId":7.0}', '{"PatientId":"07"}', '{"PatientId":7,"PatientId":null}', '[{"PatientId":7}]', "7"]
+    staying += ['{"Carer":{"PatientId":7},"Weight":0.12345678901234567890123}', "null", json.dumps(going[0])]
+    arrays = {"mixed": [staying[0], *going, *staying[1:]], "emptied": going, "other": staying, "cut": [*going, "{"]}
+    for name, elements in arrays.items():
+        (tmp_path / name).write_text(f"[{', '.join(elements)}]")
+    opt_outs = spark.createDataFrame(zip([7, 7, -(2**32), None]), "patient_id long")
+
+    assert bag(purging.purge_files(str(tmp_path), opt_outs)) == bag(
+        [("mixed", "rewritten", 3, 8), ("emptied", "rewritten", 3, 0), ("other", "untouched", 0, 8)]
+        + [("cut", "unreadable", None, None)]
+    )
+    after = {path.name: path.read_text() for path in tmp_path.iterdir()}
+    assert after.keys() == arrays.keys() and after["emptied"] == "[]" and after["other"] == f"[{', '.join(staying)}]"
+    assert same_json(strict_json(after["mixed"])) == same_json(strict_json(after["other"]))
+    assert purging.purge_files(str(tmp_path), opt_outs).where("outcome = 'rewritten'").isEmpty()
 
 
 def test_documents_are_fetched_with_the_key_and_bad_answers_reported(spark, topic, tmp_path, caplog):
@@ -172,7 +192,8 @@ def test_only_files_without_a_document_id_are_posted_again(spark, tmp_path):
 
     assert uploading.upload_files(contents, store_accepting("1"), *paths) == uploading.Upload(1, 3, 1, 2)
     assert uploading.upload_files(contents, store_accepting("1", "2"), *paths).n_unusable == 2
-    assert bag(read_table(spark, paths[0])) == bag(
+    receipts = read_table(spark, paths[0]).select("file_id", "n_records", "attempts", "status", "doc_id", "is_stored")
+    assert bag(receipts) == bag(
         [(1, 2, 1, 201, "doc1", True), (2, 0, 2, 201, "doc2", True), (3, 0, 2, 500, None, False)]
     )
     assert sorted(journal.read_text().splitlines()) == [

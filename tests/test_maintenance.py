@@ -80,6 +80,16 @@ def test_a_damaged_source_leaves_the_last_good_replica(spark, tmp_path):
     assert bag(spark.read.parquet(replica)) == bag(zip(range(10_000)))
 
 
+def test_a_copy_is_compared_by_its_committed_rows_and_their_repeats(spark, output, tmp_path):
+    rows = output.read(spark)
+    rows.select(*rows.columns[::-1]).distinct().write.parquet(f"{tmp_path}/folded")
+    found = maintenance.differences(spark, output.path, f"{tmp_path}/folded")
+    assert bag(found.select("PatientId", "n_source", "n_copy")) == bag([(1, 2, 1)])
+    rows.drop("City").write.parquet(f"{tmp_path}/narrow")
+    with pytest.raises(ValueError, match="different columns"):
+        maintenance.differences(spark, output.path, f"{tmp_path}/narrow")
+
+
 def test_a_copy_that_would_do_harm_is_refused(spark, output, tmp_path):
     before = listing(tmp_path)
     with pytest.raises(FileNotFoundError):

@@ -1,7 +1,7 @@
 """The command line: ``python -m veilflow COMMAND``, or ``spark-submit veilflow/__main__.py COMMAND``.
 
 The exit status is 0 on success, 1 if the job failed, 2 if it was refused, and 3 if it finished but some files,
-documents or posts were unusable.
+documents or posts were unusable, or a copy differs from its table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from veilflow import patients
 from veilflow.config import ConfigError
 from veilflow.learning import zones
 from veilflow.operators.chain import TransformChain
-from veilflow.plans import loading, maintenance, patient_tables, publishing, synthetic, uploading
+from veilflow.plans import loading, maintenance, patient_tables, publishing, purging, synthetic, uploading
 from veilflow.plans.stored_records import StoredRecords
 from veilflow.policy import Policy
 from veilflow.privacy import statistics
@@ -101,6 +101,7 @@ def command(*arguments: Argument):
 CONFIG = argument("--config", "folder of JSON settings", required=True)
 TABLE = argument("table", "path of the table")
 DESTINATION = argument("destination", "path whose content is replaced")
+REPORT = argument("report", "table for the findings, whose content is replaced")
 RECORDS = argument("records", "table of exported records")
 LOOKUPS = argument("lookups", "table of postcode lookup answers")
 FORMAT = argument("--format", "format of the table", choices=TABLE_FORMATS, default="parquet")
@@ -182,7 +183,7 @@ def scheduled_load(call: Invocation) -> int:
 
 @command(CONFIG)
 def upload(call: Invocation) -> int:
-    """Post the configured files that have no document id yet to the store."""
+    """Post the configured files whose content the store doesn't have yet."""
     settings = call.settings
     paths = settings.output.beside("receipts"), settings.output.beside("unusable_files")
     return uploading.upload_files(load_files(call.spark, settings.data_files), settings.store, *paths).n_unusable
@@ -242,6 +243,15 @@ def replicate(call: Invocation) -> None:
     maintenance.replicate(call.spark, call.table, call.destination, call.format)
 
 
+@command(TABLE, argument("copy", "path of its copy"), REPORT, FORMAT)
+def verify(call: Invocation) -> int:
+    """List the rows that a table and its copy hold unequally often."""
+    for path in (call.table, call.copy):
+        files.require_apart(call.spark, path, call.report)
+    replace_table(maintenance.differences(call.spark, call.table, call.copy, call.format), call.report)
+    return call.spark.read.parquet(call.report).count()
+
+
 @command(
     TABLE,
     DESTINATION,
@@ -308,6 +318,15 @@ def erase(call: Invocation) -> None:
     StoredRecords(call.spark, call.table).erase(call.read(call.opt_outs), call.log)
 
 
+@command(argument("files", "an array file or a folder of them"), argument("opt_outs", "table of requests"), REPORT)
+def purge(call: Invocation) -> int:
+    """Remove the patients who opted out from the raw array files."""
+    for path in (call.files, call.opt_outs):
+        files.require_apart(call.spark, path, call.report)
+    replace_table(purging.purge_files(call.files, call.read(call.opt_outs)), call.report)
+    return call.spark.read.parquet(call.report).where("n_kept IS NULL").count()
+
+
 @command(TABLE, argument("transforms", "transform list with the corrected Region entry"))
 def remap(call: Invocation) -> None:
     """Work out the regions of stored records again, and show what moved."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from veilflow.plans.maintenance import replicate
 from veilflow.plans.publishing import Publication, publish_documents
-from veilflow.plans.uploading import Upload, upload_files
+from veilflow.plans.uploading import Upload, current_documents, upload_files
 from veilflow.policy import Policy
 from veilflow.sinks.output_table import OutputTable
 from veilflow.sources.document_store import DocumentStore
@@ -51,7 +51,8 @@ def files_to_replica(
     """The whole chain: files to the store, store to the topic, topic to the table, table to its copy."""
     spark = contents.sparkSession
     upload = upload_files(contents, store, output.beside("receipts"), output.beside("unusable_files"))
-    publication = fetch_publish_and_load(read_table(spark, output.beside("receipts")), store, topic, policy, output)
+    doc_ids = current_documents(read_table(spark, output.beside("receipts")))
+    publication = fetch_publish_and_load(doc_ids, store, topic, policy, output)
     report = ChainReport(upload, publication, replicate(spark, output.path, replica_path, output.format))
     log.info("%s", report)
     return report

@@ -44,6 +44,17 @@ def replicate(spark: SparkSession, source: str, destination: str, table_format:
     return n_rows
 
 
+def differences(spark: SparkSession, source: str, copy: str, table_format: str = "parquet") -> DataFrame:
+    """Each committed row that two tables hold unequally often, with its counts ``n_source`` and ``n_copy``."""
+    tables = {"n_source": read_table(spark, source, table_format), "n_copy": read_table(spark, copy, table_format)}
+    if sorted(tables["n_source"].dtypes) != sorted(tables["n_copy"].dtypes):
+        raise ValueError(f"{source} and {copy} have different columns")
+    row = F.struct(*map(column, tables["n_source"].columns)).alias("row")
+    both = DataFrame.union(*(rows.select(row, F.lit(side).alias("side")) for side, rows in tables.items()))
+    counts = both.groupBy("row").agg(*(F.count_if(F.col("side") == side).alias(side) for side in tables))
+    return counts.where("n_source != n_copy").select("row.*", *tables)
+
+
 def compact(
     spark: SparkSession,
     source: str,

@@ -36,26 +36,30 @@ class Upload:
 
 
 def upload_files(contents: DataFrame, store: DocumentStore, receipts_path: str, report_path: str) -> Upload:
-    """Post each sound array file that has no document id yet, and merge the outcomes into the receipts.
+    """Post each sound array file whose content the store doesn't have yet, and merge the outcomes into the receipts.
 
-    A receipt has ``file_id``, ``n_records``, ``attempts``, the last ``status``, ``doc_id`` and ``is_stored``.
-    A failed post is only recorded, so running the job again retries exactly the failures. Every attempt
-    carries the file's id, by which the store can recognise a repeat. Unsound files are reported.
+    A file has a receipt for each ``revision`` of its content: ``n_records``, ``attempts``, the last one's
+    ``upload_run`` and ``status``, ``doc_id`` and ``is_stored``. The last stored revision ``is_current``.
+    A failed post is only recorded, so running the job again sends exactly the failed, new and changed files. All
+    attempts for a revision carry one id, by which the store can recognise a repeat. Unsound files are reported.
     """
-    receipts = VersionedTable(contents.sparkSession, receipts_path, keys=["file_id"])
-    pending = _not_yet_stored(contents.select("file_id", "content"), receipts)
-    n_records = F.col("n_records")
+    receipts = VersionedTable(contents.sparkSession, receipts_path, keys=["file_id", "revision"])
+    pending = _not_yet_stored(contents.select("file_id", "content", F.sha2("content", 256).alias("digest")), receipts)
+    n_records, revision = F.col("n_records"), F.col("revision")
     posts = with_evaluated(pending, "n_records", array_length(F.col("content")).cast("long")).select(
         "file_id",
-        "n_records",
+        revision,
+        "digest",
+        F.lit(receipts.next_version() + 1).alias("upload_run"),
+        n_records,
         (F.col("attempts") + 1).alias("attempts"),
         file_outcome(n_records).alias("outcome"),
         F.when(n_records.isNotNull(), envelope(F.col("content"))).alias("body"),
     )
     totals = Observation()
     answers = (
-        store.post(posts, request_id=F.col("file_id"))
-        .withColumn("is_stored", F.col("doc_id").isNotNull())
+        store.post(posts, request_id=F.concat_ws("/", "file_id", F.when(revision > 1, revision)))
+        .withColumns(dict.fromkeys(["is_stored", "is_current"], F.col("doc_id").isNotNull()))
         .observe(
             totals,
             F.count("n_records").alias("n_posted_files"),
@@ -64,18 +68,38 @@ def upload_files(contents: DataFrame, store: DocumentStore, receipts_path: str,
         )
     )
     with staged(answers) as outcomes:
-        receipts.merge(outcomes.where(n_records.isNotNull()).drop("outcome"))
+        changes = outcomes.where(n_records.isNotNull()).drop("outcome")
+        if receipts.exists():
+            replaced = receipts.read().where("is_current").join(changes.where("is_stored"), "file_id", "semi")
+            changes = changes.unionByName(replaced.withColumn("is_current", F.lit(False)))
+        receipts.merge(changes)
         upload = Upload(report_problems(outcomes.select("file_id", "outcome"), report_path), **totals.get)
     log.info("%s", upload)
     return upload
 
 
+def current_documents(receipts: DataFrame) -> DataFrame:
+    """The ``doc_id`` column of a table, without those that its receipts show to be superseded."""
+    return (receipts.where("is_current") if "is_current" in receipts.columns else receipts).select("doc_id")
+
+
 def _not_yet_stored(contents: DataFrame, receipts: VersionedTable) -> DataFrame:
-    """The files still to be posted, with their ``attempts`` so far."""
+    """The files still to be posted, with their ``revision`` and its ``attempts`` so far."""
     if not receipts.exists():
-        return contents.withColumn("attempts", F.lit(0))
-    known = lookup_join(contents, receipts.read().select("file_id", "attempts", "is_stored"), ["file_id"])
-    return known.where(~F.col("is_stored").eqNullSafe(True)).drop("is_stored").fillna({"attempts": 0})
+        return contents.withColumns({"revision": F.lit(1), "attempts": F.lit(0)})
+    digest, last = F.col("digest"), F.col("last")
+    summaries = (
+        F.max(F.struct("revision", digest, "attempts")).alias("last"),
+        F.max(F.when(F.col("is_current"), digest)).alias("stored_digest"),
+    )
+    known = lookup_join(contents, receipts.read().groupBy("file_id").agg(*summaries), ["file_id"])
+    is_retry = digest.eqNullSafe(last["digest"]) & last.isNotNull()
+    return known.where(digest.isNull() | ~digest.eqNullSafe(F.col("stored_digest"))).withColumns(
+        {
+            "revision": F.coalesce(last["revision"], F.lit(0)) + (~is_retry).cast("int"),
+            "attempts": F.when(is_retry, last["attempts"]).otherwise(0),
+        }
+    )
 
 
 def record_envelopes(records: DataFrame, size: int = 100) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilflow import patients
 from veilflow.functions.text import canonical, first_section
 from veilflow.operators.chain import TransformChain
 from veilflow.operators.joins import lookup_join
+from veilflow.operators.records import all_present
 from veilflow.storage.workspace import materialize
 
 _CLASS = ["city", "post_code"]
@@ -20,6 +21,9 @@ _FULL_POSTCODE = "..[0-9][A-Z]{2}$"
 _SHORTEST_POSTCODE = 5
 _SHORTEST_NAME = 3
 
+# The fields by which an attacker matches masked records to named ones.
+_ATTACKS = {"id": ["PatientId"], "location": ["City", "PostCode"], "location_disease": ["City", "PostCode", "Disease"]}
+
 
 def masking_leaks(records: DataFrame, chain: TransformChain) -> DataFrame:
     """One row per record and way in which its name or full postcode survives the chain. No text is shown."""
@@ -82,3 +86,35 @@ def narrowing_risk(masked_records: DataFrame, locations: DataFrame) -> DataFrame
         .fillna(0, ["n_by_postcode", "n_by_both"])
         .withColumn("is_pinpointed", F.col("n_by_both") == 1)
     )
+
+
+def linkage_risk(targets: DataFrame, leaked: DataFrame, chain: TransformChain) -> DataFrame:
+    """For each attack and region, to how many masked records the holder of ``leaked`` records can put a name.
+
+    Both inputs are unmasked, and the attacker masks theirs alike to match them. A record is unmatched, ambiguous
+    between several names, identified, or given the wrong name. Of the names behind a key only the least and the
+    greatest are kept, which tells one from several however many there are. No name or id is shown.
+    """
+
+    def attack(name: str, fields: list[str]) -> Column:
+        values = [F.col(field).cast("string") for field in fields]
+        return F.struct(F.lit(name).alias("attack"), F.when(all_present(values), F.array(*values)).alias("key"))
+
+    def attacked(records: DataFrame) -> DataFrame:
+        masked = chain(records.withColumn("name", F.col("PatientName")))
+        return masked.select("Region", "name", F.inline(F.array(*(attack(*item) for item in _ATTACKS.items()))))
+
+    name, least, greatest = F.col("name"), F.col("least"), F.col("greatest")
+    known = attacked(leaked).dropna(subset=["name", "key"]).groupBy("attack", "key")
+    candidates = known.agg(F.min(name).alias("least"), F.max(name).alias("greatest"))
+    return (
+        lookup_join(attacked(targets), candidates, ["attack", "key"])
+        .groupBy("attack", "Region")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(least.isNull()).alias("n_unmatched"),
+            F.count_if(least != greatest).alias("n_ambiguous"),
+            F.count_if((least == greatest) & (least == name)).alias("n_identified"),
+            F.count_if((least == greatest) & (least != name)).alias("n_wrong"),
+        )
+    )

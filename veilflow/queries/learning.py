@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from veilflow import patients
-from veilflow.learning import cities, diseases, zones
+from veilflow.learning import cities, comorbidity, diseases, zones
 from veilflow.sources.dataset import Dataset
 from veilflow.sources.locations import eligible_locations
 from veilflow.storage.workspace import new_folder
@@ -22,6 +22,11 @@ def disease_inference_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return diseases.guess_diseases(patients.current(masked, "city", "post_code", "disease")).rows
 
 
+def disease_comorbidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of diseases that at least five patients have, how far above chance, and which comes first."""
+    return comorbidity.disease_pairs(Dataset(spark, data_dir).records())
+
+
 def learn_geographic_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postcode's zone among eight learned from the coordinates, which are also saved as a mapping."""
     responses = Dataset(spark, data_dir).table("location_responses")

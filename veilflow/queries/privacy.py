@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from veilflow import patients
+from veilflow.policy import Policy
 from veilflow.privacy import generalization, risk, statistics
-from veilflow.queries.exchange import eligible_locations
+from veilflow.queries.exchange import eligible_locations, unwrap_document_versions
 from veilflow.sources.dataset import Dataset
 from veilflow.sources.tables import read_table
 from veilflow.storage.workspace import new_folder
@@ -27,6 +28,13 @@ def postcode_narrowing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.narrowing_risk(_masked(spark, data_dir), eligible_locations(spark, data_dir))
 
 
+def linkage_attack_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To how many masked messages the store's raw documents put the right name, with and without the id."""
+    policy = Policy.load()
+    targets = policy.accept(Dataset(spark, data_dir).table("topic_messages"))
+    return risk.linkage_risk(targets, unwrap_document_versions(spark, data_dir), policy.mask)
+
+
 def generalisation_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail lost by each way of coarsening city and postcode to groups of five."""
     return generalization.compare_options(_current(spark, data_dir, "region", "city", "post_code"))

@@ -38,7 +38,7 @@ def document_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient, how the files, the store and the topic agree."""
-    sources = map(Dataset(spark, data_dir).spread, ["array_files", "store_documents", "topic_messages"])
+    sources = map(Dataset(spark, data_dir).table, ["array_files", "store_documents", "topic_messages"])
     return documents.reconcile(*sources, Policy.load())
 
 

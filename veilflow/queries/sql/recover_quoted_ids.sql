@@ -6,4 +6,4 @@ WITH quoted AS (
 SELECT message_id, id AS PatientId, 'XXXXX' AS PatientName, City, short_code AS PostCode, Disease,
     coalesce(listed_region, 'South England & Wales') AS Region
 FROM messages JOIN quoted USING (message_id) LEFT JOIN listed_regions ON listed_city = City
-WHERE id IS NOT NULL AND messages.PatientName IS NOT NULL
+WHERE reason = 'no_id' AND id IS NOT NULL AND messages.PatientName IS NOT NULL

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from veilflow.config import ConfigError, read_config, required
+from veilflow.plans.uploading import current_documents
 from veilflow.policy import STANDARD_SCHEMA, STANDARD_TRANSFORMS, Policy
 from veilflow.sinks.output_table import OutputTable
 from veilflow.sources.document_store import DocumentStore
@@ -49,7 +50,7 @@ class Settings:
         """The documents to fetch: a list of ids, or the path of a table with a ``doc_id`` column."""
         ids = required(self._read("store.json"), "document_ids", "Fetching documents")
         if isinstance(ids, str):
-            return read_table(spark, ids).select("doc_id")
+            return current_documents(read_table(spark, ids))
         return spark.createDataFrame([(doc_id,) for doc_id in ids], "doc_id string")
 
     def _read(self, name: str) -> dict[str, Any]:

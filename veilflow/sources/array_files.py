@@ -12,28 +12,29 @@ from pyspark.sql import types as T
 from veilflow.functions import json_text
 from veilflow.operators.records import with_evaluated
 from veilflow.sources.folders import Listing
-from veilflow.storage import files
-
-_DIGEST_DIGITS = 16
 
 
 def load_files(spark: SparkSession, location: str, manifest: DataFrame | None = None) -> DataFrame:
     """``file_id`` and ``content`` of the files at a location, which is a folder or one file.
 
     A ``manifest`` of ``file_id`` and ``file_name`` (relative to the folder) says which files are expected;
-    one that is missing has null content. Without it every file is read, and its id is its name, ``@`` and a digest
-    of its content, so that new records under an old name count as a new file.
+    one that is missing has null content. Without it every file is read, and its name is its id.
     """
-    if not files.exists(spark, location):
-        raise FileNotFoundError(f"No record files at {location}")
-    listing, content = Listing.of(spark, location), json_text.decode_payload(F.col("content")).alias("content")
-    if manifest is None:
-        file_id = F.concat_ws("@", "file_name", F.left(F.sha2("content", 256), F.lit(_DIGEST_DIGITS)))
-        return listing.read(listing.entries).select(file_id.alias("file_id"), content)
+    listing = Listing.of(spark, location)
+    return contents_of(listing, named_files(listing, manifest)).drop("file_name")
+
 
+def named_files(listing: Listing, manifest: DataFrame | None) -> DataFrame:
+    """``file_id`` and ``file_name`` of the files to be read. The name of one that is missing is null."""
+    if manifest is None:
+        return listing.entries.select(F.col("file_name").alias("file_id"), "file_name")
     expected = manifest.select("file_id", F.col("file_name").alias("expected_name"))
-    wanted = expected.join(listing.entries, F.col("expected_name") == F.col("file_name"), "left")
-    return listing.read(wanted.select("file_id", "file_name")).select("file_id", content)
+    found = expected.join(listing.entries, F.col("expected_name") == F.col("file_name"), "left")
+    return found.select("file_id", "file_name")
+
+
+def contents_of(listing: Listing, wanted: DataFrame) -> DataFrame:
+    return listing.read(wanted).withColumn("content", json_text.decode_payload(F.col("content")))
 
 
 def open_arrays(contents: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing and reading whole files on the executors.
+"""Listing, reading and rewriting whole files on the executors.
 
 Spark's own file sources hide empty files and names that start with ``_`` or ``.``, and gather the whole listing
 in one process. The folder must be on a file system that both Spark and pyarrow reach.
@@ -7,6 +7,7 @@ in one process. The folder must be on a file system that both Spark and pyarrow
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,8 +21,8 @@ from pyspark.sql import types as T
 from veilflow.storage import files
 from veilflow.storage.workspace import materialize
 
-# What Spark and Hadoop leave beside the files that they write.
-_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.crc", re.DOTALL)
+# What Spark, Hadoop and this module leave beside the files that they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|\..*\.(crc|draft)", re.DOTALL)
 
 _ENTRY = pa.schema({"file_name": pa.string(), "n_bytes": pa.int64()})
 _BYTES_PER_TASK = 128 * 1024 * 1024
@@ -40,6 +41,8 @@ class Listing:
     @classmethod
     def of(cls, spark: SparkSession, location: str) -> Listing:
         """List one file, or a folder and its subfolders. The folders of each depth are listed side by side."""
+        if not files.exists(spark, location):
+            raise FileNotFoundError(f"No files at {location}")
         one_row = spark.range(1, numPartitions=1)
         if files.is_file(spark, location):
             folder, _, name = files.qualified(spark, location).rpartition("/")
@@ -52,7 +55,7 @@ class Listing:
         folders, levels, cost_bytes = one_row.select(F.lit("").alias("file_name")), [], 0
         while True:
             found = Observation()
-            level = materialize(_contents_of(folders, uri).observe(found, *figures), "listing")
+            level = materialize(_entries_of(folders, uri).observe(found, *figures), "listing")
             levels.append(level.where(~is_folder))
             cost_bytes += found.get["cost"] or 0
             if not found.get["folders"]:
@@ -92,8 +95,24 @@ class Listing:
         schema = T.StructType(list(wanted.schema)).add("content", "binary")
         return wanted.repartition(n_tasks).mapInArrow(read_files, schema)
 
+    def overwrite(self, contents: DataFrame) -> None:
+        """Give each ``file_name`` its new ``content``. It is written beside the file and then takes its place."""
+        uri = self.uri
+
+        def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+                    draft = f"{root}/.{uuid.uuid4().hex}.draft"
+                    with system.open_output_stream(draft) as file:
+                        file.write(content.as_buffer())
+                    system.move(draft, f"{root}/{name}")
+                yield batch.select(["file_name"])
+
+        contents.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+
 
-def _contents_of(folders: DataFrame, uri: str) -> DataFrame:
+def _entries_of(folders: DataFrame, uri: str) -> DataFrame:
     """The entries of each folder. The name of a folder ends with a slash."""
 
     def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
