@@ -12,7 +12,6 @@ return the columns that they were given, whatever their names.
 from __future__ import annotations
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +77,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = result_only(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents of a folder. A stage's result is cleared once that of the next is written."""
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = stages
+        return result_only(spark, lambda: last(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
 
 
 if __name__ == "__main__":
