@@ -152,15 +152,15 @@ def test_erased_patients_remain_in_no_file(spark, tmp_path):
     assert bag(tables.read_table(spark, log_path)) == bag([(1, 2), (2, 1), (77, 0)])
 
 
-@pytest.mark.parametrize("after_deleting", [False, True])
-def test_the_erasure_log_survives_a_crash_and_counts_each_row_once(spark, tmp_path, after_deleting):
+@pytest.mark.parametrize("moment", ["before", "midway", "after"])
+def test_an_erasure_that_crashes_loses_no_row_and_counts_each_once(spark, tmp_path, moment):
     table, log_path = StoredRecords(spark, f"{tmp_path}/records"), f"{tmp_path}/log"
     delete = PartitionedTable.replace_partitions
     table.write(spark.createDataFrame(zip([1, 1, 2, 3]), "patient_id long"), n_buckets=1)
 
-    def crash(*arguments):
-        if after_deleting:
-            delete(*arguments)
+    def crash(partitioned, rows, buckets):
+        if moment != "before":
+            delete(partitioned, rows if moment == "after" else rows.limit(0), buckets)
         raise OSError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up crash"):

@@ -166,10 +166,6 @@ def member_type(value: Column) -> Column:
     )
 
 
-def _is_integer(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.IntegralType)
-
-
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -1,11 +1,13 @@
 """A table of masked records that can be corrected in place.
 
 It has one folder per hash bucket of ``patient_id``, so erasing a few patients rewrites only their buckets.
-A row never changes its bucket, which makes both corrections safe to repeat after a failure.
+Spark exchanges such folders one at a time. Their new content is therefore saved beside the table first, and the
+next correction completes an exchange that was interrupted. Both corrections are safe to repeat.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 from veilflow import patients
 from veilflow.operators.chain import TransformChain
 from veilflow.operators.joins import lookup_join
+from veilflow.storage import files
 from veilflow.storage.partitioned import PartitionedTable
+from veilflow.storage.plain import replace_table
 from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import materialize, measure, scratch_scope
 
@@ -26,9 +30,12 @@ _BUCKET = "patient_bucket"
 class StoredRecords:
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, _BUCKET, "int")
+        self._saved_rows = f"{path.rstrip('/')}_correction"
+        self._saved_buckets = f"{self._saved_rows}/_buckets.json"
 
     def write(self, masked_records: DataFrame, n_buckets: int = 16) -> None:
         """Replace the table. More buckets make a small erasure cheaper and a small table more scattered."""
+        self._complete_correction()
         bucket = F.pmod(F.xxhash64("patient_id"), F.lit(n_buckets)).cast("int")
         self._table.replace_all(self._table.balanced(masked_records.withColumn(_BUCKET, bucket)))
 
@@ -42,6 +49,7 @@ class StoredRecords:
         The counts are logged before the rows go, and stay marked as ``n_pending`` until they have. The next run
         finishes an interrupted one without counting its rows again.
         """
+        self._complete_correction()
         stored, erasures = self._table.read(), VersionedTable(self._table.spark, log_path)
         n_erased, n_pending, n_found = F.col("n_rows_erased"), F.col("n_pending"), F.col("n_found")
         zeros = dict.fromkeys(["n_rows_erased", "n_pending"], F.lit(0).cast("long"))
@@ -62,7 +70,7 @@ class StoredRecords:
             n_new = F.greatest(n_found - n_pending, F.lit(0))
             totals = (n_erased + n_new).alias("n_rows_erased"), (n_pending + n_new).alias("n_pending")
             erasures.replace(counted.select("patient_id", *totals))
-            self._table.replace_partitions(lookup_join(stored, known, ["patient_id"], "anti"), found.get["buckets"])
+            self._correct(lookup_join(stored, known, ["patient_id"], "anti"), found.get["buckets"])
         erasures.replace(erasures.read().drop("n_pending"))
         log.info("Erased %d rows for %d requested patients", found.get["rows"] or 0, known.n_rows)
 
@@ -74,6 +82,7 @@ class StoredRecords:
         rollup = chain.only("Region")
         if not rollup.steps:
             raise ValueError("The transform list has no entry for Region")
+        self._complete_correction()
         remapped = patients.apply_chain(self._table.read().withColumn("old_region", F.col("region")), rollup)
         changed_bucket = F.when(~F.col("new_region").eqNullSafe(F.col("old_region")), F.col(_BUCKET))
         changed = Observation()
@@ -82,8 +91,21 @@ class StoredRecords:
             .agg(F.count("*").alias("n_rows"), F.count_distinct("patient_id").alias("n_patients"))
             .observe(changed, F.collect_set(changed_bucket).alias("buckets"))
         )
-        self._table.replace_partitions(remapped.drop("old_region"), changed.get["buckets"])
+        self._correct(remapped.drop("old_region"), changed.get["buckets"])
         # No patient is in two buckets, so their distinct counts add up.
         return per_bucket.groupBy("old_region", "new_region").agg(
             F.sum("n_rows").alias("n_rows"), F.sum("n_patients").alias("n_patients")
         )
+
+    def _correct(self, rows: DataFrame, buckets: list[int]) -> None:
+        if buckets:
+            replace_table(rows.where(F.col(_BUCKET).isin(buckets)), self._saved_rows)
+            files.write_text(self._table.spark, self._saved_buckets, json.dumps(buckets))
+            self._complete_correction()
+
+    def _complete_correction(self) -> None:
+        spark = self._table.spark
+        if files.exists(spark, self._saved_buckets):
+            rows = spark.read.parquet(self._saved_rows)
+            self._table.replace_partitions(rows, json.loads(files.read_text(spark, self._saved_buckets)))
+            replace_table(rows.limit(0), self._saved_rows)

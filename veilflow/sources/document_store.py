@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from veilflow.config import required, secret
 from veilflow.functions.json_text import variant_as
-from veilflow.operators.envelopes import RECORD_PATH, TWICE_WRAPPED_PATH
+from veilflow.operators.envelopes import RECORD_PATH
 from veilflow.operators.records import extract_json_paths
 from veilflow.sources.remote import with_answers
 from veilflow.sources.transports import HttpTransport, Sender, Transport
