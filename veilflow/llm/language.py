@@ -32,7 +32,7 @@ _LETTER = r"\p{L}"
 _BUCKET_BITS = 17
 _DIMENSIONS = 16
 _LONGEST_SUBWORD = 4
-_SUBWORDS_AT_ONCE = 1 << 13
+_CHARS_AT_ONCE = 1 << 12
 _SPACE = np.uint32(ord(" "))
 
 # Below the East Asian scripts: letters and marks in lower case, and a space for anything else.
@@ -69,14 +69,14 @@ class LanguageModel:
     threshold: float = _THRESHOLD_RANGE[0]
 
     def logits(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The uncalibrated logits of each text, and its number of subwords."""
-        sums, sizes = np.zeros((len(texts), _DIMENSIONS)), np.ones(len(texts))
-        ones = np.ones(_SUBWORDS_AT_ONCE, dtype=np.float32)
-        for number, buckets in enumerate(map(subword_buckets, texts)):
-            sizes[number] = max(1, len(buckets))
-            for start in range(0, len(buckets), _SUBWORDS_AT_ONCE):
-                vectors = self.embeddings.take(buckets[start : start + _SUBWORDS_AT_ONCE], axis=0)
-                sums[number] += ones[: len(vectors)] @ vectors
+        """The uncalibrated logits of each text, and its number of subwords. A long text is summed piece by piece."""
+        sums, sizes = np.zeros((len(texts), _DIMENSIONS)), np.zeros(len(texts))
+        for number, text in enumerate(texts):
+            for start in range(0, len(text), _CHARS_AT_ONCE):
+                vectors = self.embeddings.take(subword_buckets(text[start : start + _CHARS_AT_ONCE]), axis=0)
+                sums[number] += np.ones(len(vectors), dtype=np.float32) @ vectors
+                sizes[number] += len(vectors)
+        sizes = np.maximum(sizes, 1)
         return sums / sizes[:, None] @ self.weights, sizes
 
     def probabilities(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
