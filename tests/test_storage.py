@@ -33,6 +33,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_one_machine_gets_a_private_folder_without_a_change_of_settings():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert Path(folder.removeprefix("file://")).stat().st_mode & 0o777 == 0o700
+
+
 def test_a_scope_clears_its_own_tables_only(spark):
     kept = workspace.materialize(spark.range(3))
     with workspace.staged(spark.range(3)) as staged:
