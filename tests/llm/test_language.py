@@ -55,6 +55,13 @@ def test_the_whole_text_counts_and_an_unknown_script_is_rejected(spark, model):
     assert [None if row.rejected else row.lang_pred for row in rows] == ["south", "east", None]
 
 
+def test_noisy_labels_do_not_get_plain_texts_rejected(spark):
+    rows = [(written_in(lang, 30, seed), lang) for lang in LETTERS for seed in range(200)]
+    noisy = [(text, rows[number - 200][1] if number % 7 == 0 else lang) for number, (text, lang) in enumerate(rows)]
+    unseen = frame(spark, [(written_in(lang, 50, -seed), lang) for lang in LETTERS for seed in range(1, 30)], SCHEMA)
+    assert bag(drop_unidentified(unseen, train_language_model(frame(spark, noisy, SCHEMA)))) == bag(unseen)
+
+
 def test_odd_rows(spark, model):
     docs = with_clashes(frame(spark, odd_rows())).withColumn("score", F.lit("old"))
     identified = identify_language(docs, model)

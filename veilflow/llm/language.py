@@ -48,8 +48,9 @@ _CALIBRATION_EVERY = 5
 _LEARNING_RATE = 0.5
 _DRAWS = 1 << 52
 
-# A label less likely than all others together is always rejected, and noisy labels can't get every text rejected.
-_THRESHOLD_RANGE = (0.5, 0.9)
+# A label less likely than all others together is always rejected. The upper end is the threshold of Penedo et al.,
+# "The RefinedWeb Dataset", 2023. It keeps noisy labels from getting a text rejected for a foreign quotation.
+_THRESHOLD_RANGE = (0.5, 0.65)
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def train_language_model(
 
     The fit sees at most ``sample_rows`` distinct texts, about equally many of each language, and of each four
     passages from random places, of at most 512 characters. A fifth of the texts is set aside to calibrate the
-    probabilities and to find the threshold, between 0.5 and 0.9, above which at most ``max_error`` of the
+    probabilities and to find the threshold, between 0.5 and 0.65, above which at most ``max_error`` of the
     predictions are wrong.
 
     Rows without ``lang`` or without a letter teach nothing. If there are no others, the model knows no language.
@@ -224,7 +225,7 @@ def _calibrated(model: LanguageModel, examples: list[tuple[str, int]], max_error
     model = min(candidates, key=log_loss)
     chances = model.probabilities(logits, sizes)
     scores, is_wrong = chances.max(axis=1), chances.argmax(axis=1) != labels
-    for threshold in np.linspace(*_THRESHOLD_RANGE, 41):
+    for threshold in np.linspace(*_THRESHOLD_RANGE, 16):
         accepted = scores >= threshold
         if is_wrong[accepted].sum() <= max_error * accepted.sum():
             break
