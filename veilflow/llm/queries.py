@@ -15,7 +15,7 @@ from veilflow.llm.language import identify_language, train_language_model
 from veilflow.llm.line_chunks import remove_repeated_chunks
 from veilflow.llm.near_duplicates import group_near_duplicates
 from veilflow.llm.packing import pack_documents
-from veilflow.llm.secret_scan import BASE_DETECTORS, scan_secrets
+from veilflow.llm.secret_scan import BASE_DETECTORS, DETECTORS, scan_secrets
 from veilflow.llm.sharding import assign_shards
 from veilflow.llm.token_files import read_token_files, write_token_files
 from veilflow.llm.tokenizing import SharedTokenizer, tokenizer_file
@@ -81,15 +81,18 @@ def secret_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
 
-    last = F.lit(2**31 - 1)
+    def values(verdict: str) -> Column:
+        """Where the values with this verdict are, once each however many detectors found them."""
+        judged, last = findings("verdict", verdict), F.lit(len(DETECTORS))
+        return F.array_distinct(F.transform(judged, lambda each: span(each.value_start, last, each.verdict, each.end)))
+
     matches = F.transform("findings", lambda each: span(each.start, each.detector_no, each.kind, each.end))
-    live = F.transform(findings("verdict", "live"), lambda each: span(each.value_start, last, each.verdict, each.end))
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(findings("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(findings("kind", *base_kinds)), 256).alias("base_sha256"),
-        listed(F.sort_array(F.concat(matches, live))).alias("spans"),
-        *(F.size(findings("verdict", name)).cast("long").alias(f"n_{name}") for name in ("live", "shared", "example")),
+        listed(F.sort_array(F.concat(matches, values("live")))).alias("spans"),
+        *(F.size(values(name)).cast("long").alias(f"n_{name}") for name in ("live", "shared", "example")),
     )
 
 
