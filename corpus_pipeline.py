@@ -25,8 +25,8 @@ from veilflow.llm.queries import packed_pieces, piece_digests
 from veilflow.session import build_session
 from veilflow.storage.workspace import result_only
 
-# A block of lines is boilerplate once this many different texts have it.
-BOILERPLATE_TEXTS = 5
+# A little below the 75 percent that make a near duplicate, because this share is only estimated.
+REVISION_PERCENT = 70
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +38,12 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate out of all documents but its first. ``n_chars`` follows, and a document left wordless goes.
+    """Cut repeated blocks out of all documents but their first. ``n_chars`` follows; a document left wordless goes.
 
-    What only a few texts share stays for now. Cut out of a near copy, it would leave a rest that the next stage no
-    longer recognises.
+    A near copy keeps what it shares with its original, so that the next stage still recognises it and drops it whole.
     """
     texts = docs.select("doc_id", "text", whole_row(docs).alias("row"))
-    cleaned = remove_repeated_chunks(texts, min_texts=BOILERPLATE_TEXTS)
+    cleaned = remove_repeated_chunks(texts, revision_percent=REVISION_PERCENT)
     is_whole = F.col("n_removed_lines") == 0
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:

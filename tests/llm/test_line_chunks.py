@@ -1,5 +1,9 @@
 import random
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
 from tests.helpers import bag, table_rows
 from tests.llm.made_up import assert_clashes_survive, frame, odd_rows, prose, with_clashes
 from veilflow.llm import queries
@@ -56,16 +60,36 @@ def test_a_block_goes_wherever_it_stands_and_its_surroundings_stay(spark):
     assert cleaned[3].n_removed_lines == cleaned[30].n_removed_lines == 0
     assert cleaned[31].text == "\n".join([prose(31, 30), "own 31", footer])
     for number in range(4, 23):
-        assert cleaned[number].n_removed_lines >= 34
-        assert cleaned[number].text.startswith(prose(number, 12 * number))
-        assert cleaned[number].text.endswith(f"own {number}")
-
-
-def test_a_least_number_of_texts_spares_copies_and_pairs(spark):
-    shared_by_two, boilerplate = prose(1, 240), prose(2, 240)
-    texts = [*[shared_by_two] * 3, f"{shared_by_two}\nmore", *(f"{boilerplate}\nown {number}" for number in range(3))]
-    cleaned = remove_repeated_chunks(frame(spark, enumerate([*texts, texts[4]])), min_texts=3)
-    assert bag(cleaned.where("n_removed_lines > 0").select("doc_id")) == bag([(5,), (6,)])
+        assert cleaned[number].text == f"{prose(number, 12 * number)}\nown {number}"
+
+
+@given(st.integers(0, 10_000), st.integers(51, 120), st.integers(1, 60), st.sampled_from(["\n", "\n\n"]))
+def test_equal_chunks_cover_a_passage_exactly_however_it_is_wrapped(seed, n_words, per_line, line_break):
+    passage = prose(seed, n_words, per_line).replace("\n", line_break)
+    first, second = (f"{prose(seed + step, 30)}\n{passage}\n{prose(seed + step + 1, 30)}" for step in (1, 3))
+    known = {chunk_hash for _, _, chunk_hash in Chunking().chunks(first.encode())}
+    repeated = [(start, count) for start, count, found in Chunking().chunks(second.encode()) if found in known]
+    covered = {line for start, count in repeated for line in second.split("\n")[start : start + count]}
+    assert covered - {""} == set(passage.split(line_break))
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+def test_revisions_keep_what_a_quoting_text_loses(spark, request, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    footer, quoted, rest = prose(1, 60), prose(2, 54, per_line=27), prose(3, 600)
+    article = f"{quoted}\n{rest}"
+    texts_and_remainders = [
+        (f"{prose(4, 200)}\n{footer}",) * 2,
+        (f"{article}\n{footer}\n{quoted}", article),
+        (f"{article}\n{footer}\n{quoted}", article),
+        (f"{article}\nrevised\n{footer}", f"{article}\nrevised"),
+        (f"{prose(5, 100)}\n{quoted}\nindeed", f"{prose(5, 100)}\nindeed"),
+        (None, None),
+    ]
+    texts, remainders = zip(*texts_and_remainders)
+    cleaned = remove_repeated_chunks(frame(spark, enumerate(texts)), revision_percent=70)
+    assert bag(cleaned.select("doc_id", "text")) == bag(enumerate(remainders))
 
 
 def test_odd_rows_stay_whole_and_later_copies_become_empty(spark):

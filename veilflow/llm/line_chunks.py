@@ -6,9 +6,9 @@ so a block is cut alike wherever it stands, and its chunks can be matched by has
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,8 @@ from xxhash import xxh3_64_intdigest
 
 from veilflow.llm.arrays import per_text
 from veilflow.llm.corpus import DOCUMENT_KEY, join_by_document, keyed, restored
-from veilflow.operators.joins import join_to_counts
+from veilflow.llm.revisions import alike_pairs
+from veilflow.operators.joins import join_to_counts, lookup_join
 from veilflow.session import ship_with_tasks
 from veilflow.storage.workspace import materialize, result_only
 
@@ -32,8 +33,10 @@ class Chunking:
     """How a text is cut. On average every ``lines_per_cut``-th line break is a cut, as are both ends of the text.
 
     A chunk runs from cut to cut, and takes along the line beyond each cut that had a say in it. It thus has several
-    lines and depends on no others. A line of more than ``passage_words`` words is a passage that merely isn't
-    wrapped, and is a chunk by itself as well. Chunks with fewer than ``min_bytes`` are equal by chance too often.
+    lines and depends on no others. Chunks with fewer than ``min_bytes`` are equal by chance too often.
+
+    A repeated block seldom begins or ends at a cut, and a short one may have none. So from each line, upwards and
+    downwards, the shortest run that holds two cuts or more than ``passage_words`` words is a chunk as well.
     """
 
     lines_per_cut: int = 2
@@ -43,38 +46,66 @@ class Chunking:
     def chunks(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """The first line, the number of lines and a hash of each chunk."""
         lines = text.split(b"\n")
-        cuts, rolling = [0], 0
+        is_cut = list(self._cuts_above(lines))
+        sizes = [len(line.strip()) for line in lines]
+        n_words = (len(line.split(None, self.passage_words)) for line in lines)
+        cuts_before, bytes_before, filled_before, words_before = (
+            list(accumulate(amounts, initial=0)) for amounts in (is_cut, sizes, map(bool, sizes), n_words)
+        )
+
+        def is_telling(start: int, stop: int) -> bool:
+            has_several_lines = filled_before[stop] - filled_before[start] > 1
+            return has_several_lines and bytes_before[stop] - bytes_before[start] >= self.min_bytes
+
+        def is_block(start: int, stop: int) -> bool:
+            is_passage = words_before[stop] - words_before[start] > self.passage_words
+            return is_passage or cuts_before[stop] - cuts_before[start + 1] >= 2 and is_telling(start, stop)
+
+        cuts = [0, *(number for number, cut in enumerate(is_cut) if cut), len(lines)]
+        between_cuts = ((max(start - 1, 0), min(stop + 1, len(lines))) for start, stop in pairwise(cuts))
+        spans = {span for span in between_cuts if is_telling(*span)} | set(_shortest_runs(sizes, is_block))
+        for start, stop in sorted(spans):
+            yield start, stop - start, xxh3_64_intdigest(b"\n".join(lines[start:stop])) >> 1
+
+    def _cuts_above(self, lines: Sequence[bytes]) -> Iterator[bool]:
+        """Whether the break above each line is a cut."""
+        rolling = 0
         for number, line in enumerate(lines):
-            line_hash = xxh3_64_intdigest(line)
             # Each line pushes the one before the last out of the window.
-            rolling = (rolling << 32 | line_hash >> 32) % 2**64
-            if number and xxh3_64_intdigest(rolling.to_bytes(8, "little")) % self.lines_per_cut == 0:
-                cuts.append(number)
-            if len(line.split(None, self.passage_words)) > self.passage_words:
-                yield number, 1, line_hash >> 1
+            rolling = (rolling << 32 | xxh3_64_intdigest(line) >> 32) % 2**64
+            yield number > 0 and xxh3_64_intdigest(rolling.to_bytes(8, "little")) % self.lines_per_cut == 0
 
-        spans = {(max(start - 1, 0), min(stop + 1, len(lines))) for start, stop in pairwise([*cuts, len(lines)])}
-        for start, stop in sorted(spans):
-            sizes = [size for line in lines[start:stop] if (size := len(line.strip()))]
-            if len(sizes) > 1 and sum(sizes) >= self.min_bytes:
-                yield start, stop - start, xxh3_64_intdigest(b"\n".join(lines[start:stop])) >> 1
+
+def _shortest_runs(sizes: Sequence[int], is_enough: Callable[[int, int], bool]) -> Iterator[tuple[int, int]]:
+    """For each line that isn't blank, the shortest sufficient runs of lines that start and that end with it."""
+    start = 0
+    for stop in range(1, len(sizes) + 1):
+        while start < stop and is_enough(start, stop):
+            if sizes[start]:
+                yield start, stop
+            start += 1
+        if start and sizes[stop - 1]:
+            yield start - 1, stop
 
 
-def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min_texts: int = 1) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, chunking: Chunking = Chunking(), revision_percent: int | None = None
+) -> DataFrame:
     """Take out of ``text`` each chunk that occurs earlier, and add ``n_removed_lines`` and ``n_removed_chars``.
 
     Earlier means under a smaller ``doc_id``, or further up in the same text. Chunks with equal hashes are compared
-    byte for byte first, so the corpus keeps every line at least once. A short line that merely recurs between
-    different neighbours stays, and so may the outermost lines of a repeated block. A chunk also stays unless at
-    least ``min_texts`` different texts have it. Raise that to remove just boilerplate: revisions of a text are then
-    spared, and its copies all lose the same lines.
+    byte for byte first, so the corpus keeps every line at least once. A repeated run of lines with more than
+    ``passage_words`` words always loses all its words. A short line that recurs between different neighbours stays.
+
+    Give ``revision_percent`` if near duplicates are to be dropped afterwards. A text then keeps a chunk once if it
+    shares about that much of its shingles with the text that has the chunk first, and so stays recognisable.
 
     A null or empty text stays as it is, and a text whose lines all go becomes empty. Rows with equal id and text are
     one document and get equal results. Rows without an id come last, and equal ids are ordered by a hash of their
     texts. No rows give no rows. Columns with the names of results are replaced, and all others stay.
     """
     rows = keyed(docs)
-    removals = result_only(docs.sparkSession, lambda: _removals(rows.drop("row"), chunking, min_texts))
+    removals = result_only(docs.sparkSession, lambda: _removals(rows.drop("row"), chunking, revision_percent))
     is_changed = F.col("removed").isNotNull()
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     remainder = F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")
@@ -91,24 +122,21 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking(), min
     return restored(cleaned, results)
 
 
-def _removals(texts: DataFrame, chunking: Chunking, min_texts: int) -> DataFrame:
+def _removals(texts: DataFrame, chunking: Chunking, revision_percent: int | None) -> DataFrame:
     """The numbers of the lines to be ``removed`` from each document that loses any.
 
     Only the chunks with a repeated hash are shuffled as text, and each task first reduces its equal ones to one.
     """
-    candidates = materialize(_with_repeated_hash(materialize(_chunks(texts, chunking)), min_texts))
+    candidates = result_only(texts.sparkSession, lambda: _with_repeated_hash(materialize(_chunks(texts, chunking))))
     wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("first_line", "n_lines")).alias("chunks"))
-    content = F.array_join(F.slice("lines", F.col("first_line") + 1, F.col("n_lines")), "\n")
-    place = [name for name in _OCCURRENCE if name != "doc_id" or min_texts == 1]
-    originals = (
-        join_by_document(texts, wanted, "inner")
-        .withColumn("lines", _lines())
-        .select(*DOCUMENT_KEY, "lines", F.inline("chunks"))
-        .groupBy(content.cast("binary"))
-        .agg(F.min(F.struct(F.isnull("doc_id"), *_OCCURRENCE)).alias("first"))
-        .select(F.struct(*(F.col("first")[name].alias(name) for name in place)).alias("place"))
-    )
-    repeats = candidates.withColumn("place", F.struct(*place)).join(originals, "place", "anti")
+    holders = join_by_document(texts, wanted, "inner")
+    if revision_percent is None:
+        staying = _originals(holders)
+    else:
+        holders = materialize(holders)
+        staying = _originals(holders).union(_in_revisions(candidates, holders, revision_percent))
+    place = F.struct(*_OCCURRENCE).alias("place")
+    repeats = candidates.select(*_OCCURRENCE, place).join(staying.select(place), "place", "anti")
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     return repeats.groupBy(*DOCUMENT_KEY).agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("removed"))
 
@@ -121,10 +149,31 @@ def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return texts.select(*DOCUMENT_KEY, chunks.alias("chunks")).select(*DOCUMENT_KEY, F.inline("chunks"))
 
 
-def _with_repeated_hash(chunks: DataFrame, min_texts: int) -> DataFrame:
-    counted = chunks.select("hash", "text_hash").distinct() if min_texts > 1 else chunks
-    repeated = counted.groupBy("hash").count().where(F.col("count") >= max(2, min_texts))
-    return join_to_counts(chunks, repeated, ["hash"], "semi").select(*_OCCURRENCE).distinct()
+def _with_repeated_hash(chunks: DataFrame) -> DataFrame:
+    repeated = chunks.groupBy("hash").count().where("count > 1")
+    return join_to_counts(chunks, repeated, ["hash"], "semi").distinct()
+
+
+def _originals(holders: DataFrame) -> DataFrame:
+    """The first occurrence of each distinct content among the ``chunks`` of these texts."""
+    content = F.array_join(F.slice("lines", F.col("first_line") + 1, F.col("n_lines")), "\n")
+    return (
+        holders.withColumn("lines", _lines())
+        .select(*DOCUMENT_KEY, "lines", F.inline("chunks"))
+        .groupBy(content.cast("binary"))
+        .agg(F.min(F.struct(F.isnull("doc_id"), *_OCCURRENCE)).alias("first"))
+        .select(*(F.col("first")[name].alias(name) for name in _OCCURRENCE))
+    )
+
+
+def _in_revisions(candidates: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """Each chunk's first occurrence in every document that is much like the one that has it first of all."""
+    first_text = F.min_by("text_hash", F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("other_hash")
+    sources = candidates.groupBy("hash").agg(F.count("*").alias("count"), first_text)
+    once = candidates.groupBy(*DOCUMENT_KEY, "hash", "n_lines").agg(F.min("first_line").alias("first_line"))
+    traced, pair = materialize(join_to_counts(once, sources, ["hash"])), ["text_hash", "other_hash"]
+    revisions = alike_pairs(traced.select(*pair).distinct(), texts, min_percent)
+    return lookup_join(traced, revisions, pair, "semi").select(*_OCCURRENCE)
 
 
 def _lines() -> Column:
