@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from veilflow import patients
 from veilflow.functions import text
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import hot_keys_of, lookup_join
 from veilflow.storage.workspace import Measured, materialize, measure
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,9 @@ def predict(rows: DataFrame, model: Measured) -> DataFrame:
         if level == "anywhere":
             result = result.withColumn(level, known.rows.agg(F.min("guess")).scalar())
         else:
-            result = lookup_join(result.withColumn("clue", clue), known, ["clue"]).withColumnRenamed("guess", level)
+            hot_clues = hot_keys_of(rows.withColumn("clue", clue))
+            guessed = lookup_join(result.withColumn("clue", clue), known, ["clue"], find_hot=hot_clues)
+            result = guessed.withColumnRenamed("guess", level)
     return result.select(*rows.columns, F.coalesce(*_MIN_SUPPORT).alias("predicted_city"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from veilflow import patients
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import hot_keys_of, lookup_join
 from veilflow.operators.records import filter_in_list
 from veilflow.storage.workspace import materialize, measure
 
@@ -49,7 +49,7 @@ def guess_diseases(current: DataFrame, held_out_one_in: int = 5) -> DiseaseGuess
     held_out = lookup_join(everyone.where(is_held_out), cities, ["city"], nulls_match=True)
     shares, score = F.col("shares"), Observation()
     guesses = (
-        lookup_join(held_out, classes, ["city", "post_code"], nulls_match=True)
+        lookup_join(held_out, classes, ["city", "post_code"], nulls_match=True, find_hot=hot_keys_of(everyone))
         .withColumn("shares", _shrunk("in_class", class_weight, _shrunk("in_city", city_weight, overall)))
         .select(
             "patient_id",

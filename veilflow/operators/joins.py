@@ -33,13 +33,18 @@ def lookup_join(
     if isinstance(lookup, DataFrame):
         lookup = measure(lookup)
     keys = list(on)
-    if _can_broadcast(lookup, rows.sparkSession):
+    if can_broadcast(lookup, rows.sparkSession):
         return _join(rows, F.broadcast(lookup.rows), keys, how, nulls_match)
     hot_keys = HotKeys(tuple(keys), ()) if rows.isStreaming else find_hot(rows, keys)
     salted_rows, salted_lookup = _salted(rows, lookup.rows, keys, nulls_match, hot_keys)
     return _join(salted_rows, salted_lookup.hint("merge"), [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
+def hot_keys_of(base: DataFrame) -> Callable[[DataFrame, Sequence[str]], HotKeys]:
+    """A ``find_hot`` for a chain of lookups. It reads the rows that the chain starts from, and so reruns no join."""
+    return lambda _, keys: find_hot_keys(base, keys)
+
+
 def join_to_counts(rows: DataFrame, counts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A ``lookup_join`` to an aggregate of ``rows``, whose column ``count`` tells the hot keys without another pass."""
     measured = measure(counts)
@@ -51,7 +56,7 @@ def micro_batch_join(batch: DataFrame, lookup: Measured, key: str, how: str) ->
 
     A lookup that is too large to broadcast is first reduced to the batch's keys. Rows without a key don't move.
     """
-    if _can_broadcast(lookup, batch.sparkSession):
+    if can_broadcast(lookup, batch.sparkSession):
         return lookup_join(batch, lookup, [key], how)
     arrived = materialize(batch)
     asking = arrived.where(F.col(key).isNotNull())
@@ -60,7 +65,7 @@ def micro_batch_join(batch: DataFrame, lookup: Measured, key: str, how: str) ->
     return joined.unionByName(arrived.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
-def _can_broadcast(lookup: Measured, spark: SparkSession) -> bool:
+def can_broadcast(lookup: Measured, spark: SparkSession) -> bool:
     return lookup.n_bytes <= int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 

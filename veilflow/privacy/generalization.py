@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import hot_keys_of, lookup_join
 from veilflow.storage.plain import replace_table
 from veilflow.storage.workspace import materialize, measure, scratch_scope
 
@@ -63,7 +63,7 @@ def write_release(current: DataFrame, path: str, k: int = 5) -> int:
         for attempt, shown in enumerate(_RELEASE_LEVELS):
             too_small = measure(waiting.groupBy(*shown).agg(F.sum("size").alias("size")).where(F.col("size") < k))
             is_put_off = (F.col("release_round") == attempt) & F.col("size").isNotNull()
-            placed = lookup_join(placed, too_small, shown, nulls_match=True)
+            placed = lookup_join(placed, too_small, shown, nulls_match=True, find_hot=hot_keys_of(everyone))
             placed = placed.withColumn("release_round", F.col("release_round") + is_put_off.cast("int")).drop("size")
             waiting = too_small.rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from veilflow import patients
 from veilflow.functions.text import canonical, first_section
 from veilflow.operators.chain import TransformChain
-from veilflow.operators.joins import lookup_join
+from veilflow.operators.joins import hot_keys_of, lookup_join
 from veilflow.operators.records import all_present
 from veilflow.storage.workspace import materialize
 
@@ -54,12 +54,9 @@ def class_report(masked_records: DataFrame, min_patients: int = 5, min_diseases:
     classes = entries.groupBy(*_CLASS).agg(
         F.count_distinct("patient_id").alias("k_patients"), F.count("*").alias("size")
     )
-    cells = (
-        entries.groupBy(*_CLASS, "disease")
-        .agg(F.count("*").alias("n"))
-        .transform(lookup_join, overall, ["disease"], nulls_match=True)
-        .transform(lookup_join, classes, _CLASS, nulls_match=True)
-    )
+    counts = materialize(entries.groupBy(*_CLASS, "disease").agg(F.count("*").alias("n")))
+    cells = lookup_join(counts, overall, ["disease"], nulls_match=True)
+    cells = lookup_join(cells, classes, _CLASS, nulls_match=True, find_hot=hot_keys_of(counts))
     excess = F.greatest(F.col("n") / F.col("size") - F.col("n_overall") / n_entries, F.lit(0.0))
     return (
         cells.withColumn("excess", excess)
