@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilflow.functions.text import column
-from veilflow.operators.joins import lookup_join
+from veilflow.llm.screens import SCREEN_BITS, screened
+from veilflow.operators.joins import can_broadcast, lookup_join
 from veilflow.operators.skew import HotKeys, find_hot_keys
-from veilflow.storage.workspace import Measured
+from veilflow.storage.workspace import Measured, measure
 
 # A document is known by its id together with a hash of its text, so that ids may be null or used twice.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -40,12 +41,27 @@ def whole_row(rows: DataFrame) -> Column:
 
 
 def join_by_document(rows: DataFrame, findings: DataFrame | Measured, how: str = "left") -> DataFrame:
-    """A ``lookup_join`` on the document key. Only a much-repeated row can be hot, so finding those reads no text."""
-
-    def much_used_ids(table: DataFrame, _: Sequence[str]) -> HotKeys:
-        return find_hot_keys(table.dropna(subset="doc_id"), ["doc_id"])
-
-    return lookup_join(rows, findings, DOCUMENT_KEY, how, nulls_match=True, find_hot=much_used_ids)
+    """A ``lookup_join`` on the document key. Only a much-repeated row can be hot, so finding those reads no text.
+
+    Findings that are too large to broadcast usually concern a small part of the corpus. Unless they are so many as
+    to fill a screen, just the documents that pass it are shuffled, and the others stay where they are.
+    """
+    if isinstance(findings, DataFrame):
+        findings = measure(findings)
+
+    def much_used_ids(*_: DataFrame | Sequence[str]) -> HotKeys:
+        return find_hot_keys(rows.dropna(subset="doc_id"), ["doc_id"])
+
+    def joined(part: DataFrame) -> DataFrame:
+        return lookup_join(part, findings, DOCUMENT_KEY, how, nulls_match=True, find_hot=much_used_ids)
+
+    if can_broadcast(findings, rows.sparkSession) or findings.n_rows > SCREEN_BITS:
+        return joined(rows)
+    key_hash = F.xxhash64(*DOCUMENT_KEY)
+    concerned = joined(screened(rows, findings.rows, key_hash))
+    if how in ("inner", "semi"):
+        return concerned
+    return concerned.unionByName(screened(rows, findings.rows, key_hash, "anti"), allowMissingColumns=True)
 
 
 def restored(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:

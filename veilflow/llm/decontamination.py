@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilflow.llm.corpus import DOCUMENT_KEY, join_by_document, keyed, restored, whole_text
+from veilflow.llm.screens import screened
 from veilflow.operators.joins import lookup_join
 from veilflow.storage.workspace import measure
 
@@ -42,8 +43,6 @@ _OPENERS = """
     at by for from in of on to with is are was were do does did can find calculate compute solve suppose let given
 """.split()
 
-_SCREEN_CELLS = 1 << 20
-
 
 @dataclass(frozen=True)
 class Matching:
@@ -148,7 +147,8 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     lengths = [row[0] for row in items.rows.select(F.size("item_form")).distinct().collect()] or [matching.window]
     texts = with_template(keyed(docs).select(*DOCUMENT_KEY, "text"))
     windows = _windows(texts.withColumn("length", F.explode(F.lit(sorted(lengths)))), matching.window)
-    candidates = _screened(windows, items.rows).select(*DOCUMENT_KEY, "key", "is_template", *_cut_out())
+    # Nearly all windows go where they arise, before their tokens are copied.
+    candidates = screened(windows, items.rows, F.col("key")).select(*DOCUMENT_KEY, "key", "is_template", *_cut_out())
     return lookup_join(candidates, items, ["key"], "inner").where(F.col("form") == F.col("item_form"))
 
 
@@ -181,17 +181,6 @@ def _windows(texts: DataFrame, longest: int) -> DataFrame:
     )
 
 
-def _screened(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop nearly all windows that no item has, where they arise and before their tokens are copied.
-
-    The items' keys set bits in a table of at most 2**20 rows, which can be broadcast however large the benchmark is.
-    """
-    cell, bit = F.pmod("key", F.lit(_SCREEN_CELLS)), F.shiftrightunsigned("key", 58).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    screen = items.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits"))
-    return windows.join(F.broadcast(screen), (cell == F.col("cell")) & (F.bit_get("bits", bit) == 1), "semi")
-
-
 def _cut_out(prefix: str = "") -> Sequence[Column]:
     parts = (F.slice(name, F.col("place") + 1, F.col("length")).alias(prefix + name) for name in ("form", "words"))
     return F.col("place").alias(prefix + "place"), *parts
