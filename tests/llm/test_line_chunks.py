@@ -63,6 +63,18 @@ def test_a_block_goes_wherever_it_stands_and_its_surroundings_stay(spark):
         assert cleaned[number].text == f"{prose(number, 12 * number)}\nown {number}"
 
 
+def test_short_blocks_go_although_they_hold_no_cut(spark):
+    def without_cuts(n_lines, seeds):
+        blocks = (prose(seed, 5 * n_lines, per_line=5) for seed in seeds)
+        return next(block for block in blocks if not any(Chunking()._cuts_above(block.encode().split(b"\n"))))
+
+    header, footer = without_cuts(2, range(100, 200)), without_cuts(2, range(200, 300))
+    pair, triple = without_cuts(2, range(300, 400)), without_cuts(3, range(400, 500))
+    docs = [(n, f"{header}\nfirst {n}\n{pair}\nsecond {n}\n{triple}\nthird {n}\n{footer}") for n in range(12)]
+    expected = [docs[0], *((n, f"first {n}\nsecond {n}\nthird {n}") for n in range(1, 12))]
+    assert bag(remove_repeated_chunks(frame(spark, docs)).select("doc_id", "text")) == bag(expected)
+
+
 @given(st.integers(0, 10_000), st.integers(51, 120), st.integers(1, 60), st.sampled_from(["\n", "\n\n"]))
 def test_equal_chunks_cover_a_passage_exactly_however_it_is_wrapped(seed, n_words, per_line, line_break):
     passage = prose(seed, n_words, per_line).replace("\n", line_break)

@@ -36,7 +36,8 @@ class Chunking:
     lines and depends on no others. Chunks with fewer than ``min_bytes`` are equal by chance too often.
 
     A repeated block seldom begins or ends at a cut, and a short one may have none. So from each line, upwards and
-    downwards, the shortest run that holds two cuts or more than ``passage_words`` words is a chunk as well.
+    downwards, the shortest run that holds two filled lines and ``min_bytes``, or more than ``passage_words`` words,
+    is a chunk as well, whatever its cuts.
     """
 
     lines_per_cut: int = 2
@@ -46,11 +47,10 @@ class Chunking:
     def chunks(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """The first line, the number of lines and a hash of each chunk."""
         lines = text.split(b"\n")
-        is_cut = list(self._cuts_above(lines))
         sizes = [len(line.strip()) for line in lines]
         n_words = (len(line.split(None, self.passage_words)) for line in lines)
-        cuts_before, bytes_before, filled_before, words_before = (
-            list(accumulate(amounts, initial=0)) for amounts in (is_cut, sizes, map(bool, sizes), n_words)
+        bytes_before, filled_before, words_before = (
+            list(accumulate(amounts, initial=0)) for amounts in (sizes, map(bool, sizes), n_words)
         )
 
         def is_telling(start: int, stop: int) -> bool:
@@ -59,9 +59,9 @@ class Chunking:
 
         def is_block(start: int, stop: int) -> bool:
             is_passage = words_before[stop] - words_before[start] > self.passage_words
-            return is_passage or cuts_before[stop] - cuts_before[start + 1] >= 2 and is_telling(start, stop)
+            return is_passage or is_telling(start, stop)
 
-        cuts = [0, *(number for number, cut in enumerate(is_cut) if cut), len(lines)]
+        cuts = [0, *(number for number, cut in enumerate(self._cuts_above(lines)) if cut), len(lines)]
         between_cuts = ((max(start - 1, 0), min(stop + 1, len(lines))) for start, stop in pairwise(cuts))
         spans = {span for span in between_cuts if is_telling(*span)} | set(_shortest_runs(sizes, is_block))
         for start, stop in sorted(spans):
@@ -94,8 +94,9 @@ def remove_repeated_chunks(
     """Take out of ``text`` each chunk that occurs earlier, and add ``n_removed_lines`` and ``n_removed_chars``.
 
     Earlier means under a smaller ``doc_id``, or further up in the same text. Chunks with equal hashes are compared
-    byte for byte first, so the corpus keeps every line at least once. A repeated run of lines with more than
-    ``passage_words`` words always loses all its words. A short line that recurs between different neighbours stays.
+    byte for byte first, so the corpus keeps every line at least once. A repeated run of lines always loses all its
+    words if it has two filled lines and ``min_bytes``, or more than ``passage_words`` words. A short line that recurs
+    between different neighbours stays.
 
     Give ``revision_percent`` if near duplicates are to be dropped afterwards. A text then keeps a chunk once if it
     shares about that much of its shingles with the text that has the chunk first, and so stays recognisable.
