@@ -20,13 +20,13 @@ from veilflow.llm.corpus import read_table, restored, whole_row
 from veilflow.llm.decontamination import drop_contaminated
 from veilflow.llm.language import drop_unidentified, train_language_model
 from veilflow.llm.line_chunks import remove_repeated_chunks
-from veilflow.llm.near_duplicates import drop_near_duplicates
+from veilflow.llm.near_duplicates import Similarity, drop_near_duplicates
 from veilflow.llm.queries import packed_pieces, piece_digests
 from veilflow.session import build_session
 from veilflow.storage.workspace import result_only
 
-# A little below the 75 percent that make a near duplicate, because this share is only estimated.
-REVISION_PERCENT = 70
+# Only what the next stage drops as a near duplicate may keep its repeats.
+REVISION_PERCENT = Similarity().min_percent
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

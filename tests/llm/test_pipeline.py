@@ -47,6 +47,32 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         assert bag(pieces.groupBy("doc_id").agg(F.sum("length"))) == tokens
 
 
+def test_every_repeat_is_either_cut_or_dropped_with_its_document(spark):
+    def line(seed, n_words):
+        return prose(seed, n_words, per_line=n_words)
+
+    licence = line(1, 600)
+    texts_and_remainders = {
+        # 148 of 200 shingles are shared, and then exactly three quarters of 2,000.
+        (1, f"{line(2, 152)}\n{line(3, 26)}"): f"{line(2, 152)}\n{line(3, 26)}",
+        (2, f"{line(2, 152)}\n{line(4, 26)}"): line(4, 26),
+        (3, f"{line(5, 1504)}\n{line(6, 250)}"): f"{line(5, 1504)}\n{line(6, 250)}",
+        (4, f"{line(5, 1504)}\n{line(7, 250)}"): None,
+        # The last two are alike only until they lose the licence.
+        (5, f"{licence}\n{line(8, 600)}"): f"{licence}\n{line(8, 600)}",
+        (6, f"{licence}\n{line(9, 60)}\n{line(10, 30)}"): f"{line(9, 60)}\n{line(10, 30)}",
+        (7, f"{licence}\n{line(9, 60)}\n{line(11, 30)}"): line(11, 30),
+        # Near copies under one id both stay, and either may keep the shared line.
+        (8, f"{line(12, 200)}\none"): "one",
+        (8, f"{line(12, 200)}\ntwo"): "two",
+    }
+    cut = materialize(corpus_pipeline.remove_repeated_lines(spark, frame(spark, texts_and_remainders), ""))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, cut, "").collect()
+    assert sum(line(12, 200) in text for _, text in kept) == 1
+    expected = [(doc_id, rest) for (doc_id, _), rest in texts_and_remainders.items() if rest]
+    assert bag((doc_id, text.removeprefix(f"{line(12, 200)}\n")) for doc_id, text in kept) == bag(expected)
+
+
 @pytest.mark.parametrize("texts", [[], [(None, None)]])
 def test_nothing_usable_gives_no_pieces(spark, tmp_path, texts):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, texts, [])).collect() == []

@@ -17,10 +17,10 @@ from xxhash import xxh3_64_intdigest
 
 from veilflow.llm.arrays import per_text
 from veilflow.llm.corpus import DOCUMENT_KEY, join_by_document, keyed, restored
-from veilflow.llm.revisions import alike_pairs
-from veilflow.operators.joins import join_to_counts, lookup_join
+from veilflow.llm.revisions import alike_pairs, confirmed_pairs
+from veilflow.operators.joins import hot_keys_of, join_to_counts, lookup_join
 from veilflow.session import ship_with_tasks
-from veilflow.storage.workspace import materialize, result_only
+from veilflow.storage.workspace import materialize, measure, result_only
 
 ship_with_tasks(__name__)
 
@@ -99,7 +99,8 @@ def remove_repeated_chunks(
     between different neighbours stays.
 
     Give ``revision_percent`` if near duplicates are to be dropped afterwards. A text then keeps a chunk once if it
-    shares about that much of its shingles with the text that has the chunk first, and so stays recognisable.
+    shares at least that much of all shingles with the text that has the chunk first, under another id. That must
+    hold both as the two come and as they are returned, so whatever is spared is still a near duplicate afterwards.
 
     A null or empty text stays as it is, and a text whose lines all go becomes empty. Rows with equal id and text are
     one document and get equal results. Rows without an id come last, and equal ids are ordered by a hash of their
@@ -108,12 +109,10 @@ def remove_repeated_chunks(
     rows = keyed(docs)
     removals = result_only(docs.sparkSession, lambda: _removals(rows.drop("row"), chunking, revision_percent))
     is_changed = F.col("removed").isNotNull()
-    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    remainder = F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")
     cleaned = (
         join_by_document(rows, removals)
         .withColumn("lines", F.when(is_changed, _lines()))
-        .withColumn("cleaned", F.when(is_changed, remainder).otherwise(F.col("row.text")))
+        .withColumn("cleaned", F.when(is_changed, _remainder()).otherwise(F.col("row.text")))
     )
     results = {
         "text": F.col("cleaned"),
@@ -132,14 +131,11 @@ def _removals(texts: DataFrame, chunking: Chunking, revision_percent: int | None
     wanted = candidates.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("first_line", "n_lines")).alias("chunks"))
     holders = join_by_document(texts, wanted, "inner")
     if revision_percent is None:
-        staying = _originals(holders)
+        repeats = _repeats(candidates, holders)
     else:
         holders = materialize(holders)
-        staying = _originals(holders).union(_in_revisions(candidates, holders, revision_percent))
-    place = F.struct(*_OCCURRENCE).alias("place")
-    repeats = candidates.select(*_OCCURRENCE, place).join(staying.select(place), "place", "anti")
-    numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
-    return repeats.groupBy(*DOCUMENT_KEY).agg(F.array_distinct(F.flatten(F.collect_list(numbers))).alias("removed"))
+        repeats = _outside_revisions(_repeats(_traced(candidates), holders), holders, revision_percent)
+    return _merged(repeats, *DOCUMENT_KEY)
 
 
 def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
@@ -167,15 +163,67 @@ def _originals(holders: DataFrame) -> DataFrame:
     )
 
 
-def _in_revisions(candidates: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """Each chunk's first occurrence in every document that is much like the one that has it first of all."""
-    first_text = F.min_by("text_hash", F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("other_hash")
-    sources = candidates.groupBy("hash").agg(F.count("*").alias("count"), first_text)
-    once = candidates.groupBy(*DOCUMENT_KEY, "hash", "n_lines").agg(F.min("first_line").alias("first_line"))
-    traced, pair = materialize(join_to_counts(once, sources, ["hash"])), ["text_hash", "other_hash"]
-    revisions = alike_pairs(traced.select(*pair).distinct(), texts, min_percent)
-    return lookup_join(traced, revisions, pair, "semi").select(*_OCCURRENCE)
+def _repeats(candidates: DataFrame, holders: DataFrame) -> DataFrame:
+    """The candidates whose content occurs earlier, with the numbers of their lines as ``removed``."""
+    place = F.struct(*_OCCURRENCE).alias("place")
+    repeats = candidates.select("*", place).join(_originals(holders).select(place), "place", "anti")
+    return repeats.withColumn("removed", F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1))
+
+
+def _traced(candidates: DataFrame) -> DataFrame:
+    """Give a chunk's first occurrence in a document the ``origin`` that has it first of all, under another id."""
+    first = F.min(F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)).alias("first")
+    sources = candidates.groupBy("hash").agg(F.count("*").alias("count"), first)
+    origin = F.xxhash64("first.doc_id", "first.text_hash").alias("origin")
+    origins = sources.select("hash", "count", origin, F.col("first.doc_id").alias("origin_id"))
+    starts = F.sort_array(F.collect_list("first_line")).alias("starts")
+    once = candidates.groupBy(*DOCUMENT_KEY, "hash", "n_lines").agg(starts)
+    is_taken_over = (F.col("number") == 0) & ~F.col("doc_id").eqNullSafe(F.col("origin_id"))
+    return (
+        join_to_counts(once, origins, ["hash"])
+        .select("*", F.posexplode("starts").alias("number", "first_line"))
+        .select(*_OCCURRENCE, F.when(is_taken_over, F.col("origin")).alias("origin"))
+    )
+
 
+def _outside_revisions(repeats: DataFrame, holders: DataFrame, min_percent: int) -> DataFrame:
+    """The repeats, except those in a document that is like their ``origin`` and stays so once all others are gone.
 
-def _lines() -> Column:
-    return F.split("text", "\n")
+    A document that is no longer spared loses more lines, which can part further pairs. So the pairs are compared
+    until all hold; their number falls with every pass but the last.
+    """
+    document, pair = F.xxhash64(*DOCUMENT_KEY).alias("document"), ["document", "origin"]
+    by_origin = materialize(_merged(repeats, *DOCUMENT_KEY, "origin").select("*", document))
+    revisions = result_only(
+        repeats.sparkSession,
+        lambda: alike_pairs(by_origin.select(*pair).dropna(), holders.select(document, "text"), min_percent),
+    )
+    spared = measure(revisions.select(*pair))
+    while True:
+        going = lookup_join(by_origin, spared, pair, "anti")
+        losses, cleaned = measure(_merged(going, "document")), lookup_join(revisions, spared, pair, "semi")
+        for key, text in zip(pair, ("text", "other_text")):
+            cleaned = (
+                lookup_join(cleaned, losses.renamed(document=key), [key], find_hot=hot_keys_of(spared.rows))
+                .withColumn("lines", _lines(text))
+                .withColumn(text, F.when(F.isnull("removed"), F.col(text)).otherwise(_remainder()))
+                .drop("lines", "removed")
+            )
+        holding = measure(confirmed_pairs(cleaned, min_percent).select(*pair))
+        if holding.n_rows == spared.n_rows:
+            return going
+        spared = holding
+
+
+def _merged(repeats: DataFrame, *keys: str) -> DataFrame:
+    return repeats.groupBy(*keys).agg(F.array_distinct(F.flatten(F.collect_list("removed"))).alias("removed"))
+
+
+def _lines(text: str = "text") -> Column:
+    return F.split(text, "\n")
+
+
+def _remainder() -> Column:
+    """The text of the ``lines`` that aren't ``removed``."""
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    return F.array_join(F.transform(numbers, lambda number: F.get("lines", number)), "\n")

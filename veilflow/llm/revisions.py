@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,20 +10,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilflow.llm.arrays import per_text
-from veilflow.llm.shingles import shingle_sets
-from veilflow.operators.joins import lookup_join
-from veilflow.storage.workspace import measure
+from veilflow.llm.arrays import per_text, text_slices
+from veilflow.llm.shingles import is_similar, shingle_sets
+from veilflow.operators.joins import hot_keys_of, lookup_join
+from veilflow.storage.workspace import materialize, measure
 
 _SHINGLE_WORDS = 5
 _SKETCH_HASHES = 256
 
+# A sketch underestimates a share by this many points about once in a billion times at most.
+_SKETCH_MARGIN = 20
+
 
 def alike_pairs(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs of ``text_hash`` and ``other_hash`` whose ``texts`` share about ``min_percent`` of their shingles.
+    """The pairs that share at least ``min_percent`` of all their shingles, with their ``text`` and ``other_text``.
+
+    ``pairs`` has two columns of keys, and ``texts`` has its key under the name of the first.
+    """
+    key, other_key = pairs.columns
+    plausible = materialize(_plausible_pairs(pairs, texts, min_percent - _SKETCH_MARGIN))
+    wanted = plausible.select(F.explode(F.array(key, other_key)).alias(key)).distinct()
+    needed = lookup_join(texts.select(key, "text"), wanted, [key], "semi")
+    return confirmed_pairs(_with_both(plausible, needed, "text"), min_percent)
+
+
+def confirmed_pairs(pairs: DataFrame, min_percent: int) -> DataFrame:
+    """The rows whose ``text`` and ``other_text`` are near duplicates by their full sets. A wordless text is none."""
+
+    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
+        for part in text_slices(texts):
+            hashes, bounds = shingle_sets(texts[part], _SHINGLE_WORDS)
+            yield from (hashes[start:stop] for start, stop in pairwise(bounds))
+
+    @F.arrow_udf("boolean")
+    def are_similar(texts: pa.Array, others: pa.Array) -> pa.Array:
+        both = zip(sets(texts), sets(others))
+        return pa.array([len(own) > 0 and is_similar(own, other, min_percent) for own, other in both], pa.bool_())
+
+    judged = pairs.withColumn("is_similar", are_similar.asNondeterministic()("text", "other_text"))
+    return judged.where("is_similar").drop("is_similar")
+
+
+def _plausible_pairs(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs whose texts share about ``min_percent`` of their shingles, or more.
 
     The share is that among the 256 least shingle hashes of both whole texts (Broder, "On the resemblance and
-    containment of documents", 1997), with a standard error of about three points. Texts without words are alike.
+    containment of documents", 1997), with a standard error of about three points.
     """
 
     def least_hashes(part: pa.Array) -> pa.Array:
@@ -31,11 +64,17 @@ def alike_pairs(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFra
         least = [leading_bits[start:stop][:_SKETCH_HASHES] for start, stop in pairwise(bounds)]
         return pa.array(least, pa.list_(pa.int32()))
 
-    sketch = per_text(least_hashes, "array<int>", F.col("text")).alias("own")
-    sketches = measure(texts.select("text_hash", sketch).dropDuplicates(["text_hash"]))
-    with_own = lookup_join(pairs, sketches, ["text_hash"])
-    compared = lookup_join(with_own, sketches.renamed(text_hash="other_hash", own="other"), ["other_hash"])
-    drawn = F.slice(F.sort_array(F.array_union("own", "other")), 1, _SKETCH_HASHES)
-    n_shared = F.size(F.array_intersect("drawn", F.array_intersect("own", "other")))
+    sketch = per_text(least_hashes, "array<int>", F.col("text")).alias("sketch")
+    compared = _with_both(pairs, texts.select(pairs.columns[0], sketch), "sketch")
+    drawn = F.slice(F.sort_array(F.array_union("sketch", "other_sketch")), 1, _SKETCH_HASHES)
+    n_shared = F.size(F.array_intersect("drawn", F.array_intersect("sketch", "other_sketch")))
     alike = compared.withColumn("drawn", drawn).where(100 * n_shared >= min_percent * F.size("drawn"))
     return alike.select(*pairs.columns)
+
+
+def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` of ``values`` for a pair's first key, and with the prefix ``other_`` for its second."""
+    key, other_key = pairs.columns
+    own, find_hot = measure(values.dropDuplicates([key])), hot_keys_of(pairs)
+    other = own.renamed(**{key: other_key, name: f"other_{name}"})
+    return lookup_join(lookup_join(pairs, own, [key], find_hot=find_hot), other, [other_key], find_hot=find_hot)

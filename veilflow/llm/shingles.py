@@ -66,11 +66,11 @@ def spanning_links(
         if not len(others):
             continue
         for other in sketches.plausible(one, others, min_percent / 100):
-            if group[other] != group[one] and _is_similar(sets[one], sets[other], min_percent):
+            if group[other] != group[one] and is_similar(sets[one], sets[other], min_percent):
                 group[group == group[other]] = group[one]
                 yield one, other
 
 
-def _is_similar(first: np.ndarray, second: np.ndarray, min_percent: int) -> bool:
+def is_similar(first: np.ndarray, second: np.ndarray, min_percent: int) -> bool:
     shared = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
     return 100 * shared >= min_percent * (len(first) + len(second) - shared)
