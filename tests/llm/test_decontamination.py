@@ -57,6 +57,30 @@ def test_items_are_found_however_they_are_reparameterised(spark, as_if_huge):
     assert (flagged[0].n_items, flagged[0].coverage) == (1, 1.0)
 
 
+def test_items_that_are_mostly_placeholders_are_found_but_lists_are_not(spark):
+    race = "{0} ran 5 {3} in 30 {4}, {1} ran {5} {3} in 45 {4} and {2} ran 3 {3} in {5} {4}. Who was fastest?"
+    sparse = "{0} {1} {1} {1} plus {1} {1} {1} {1} minus {1} {1} {1} {1} times {1} {1} {1} {1} over {1} {1}"
+    items = [race.format("Tom", "Mia", "Bob", "km", "minutes", 8), sparse.format("Tom", 1)]
+    items += ["Find the mean of " + "4 " * 30, "What is 1 + 2 + 3 + 4 + 5 + 6 + 7?"]
+    copy = race.format("Ann", "Cyd", "Dee", "miles", "hours", 2)
+    cases = {
+        copy: (0, 1.0),
+        f"{prose(1, 30)} {copy} {prose(2, 9)}": (0, 1.0),
+        " ".join(copy.split()[2:16]): (0, 14 / 25),
+        sparse.format("Ann", 7): (1, 1.0),
+        "Find the mean of " + "9 " * 30: (2, 1.0),
+        "What is 9 + 8 + 7 + 6 + 5 + 4 + 3?": (3, 1.0),
+        race.format("Ann", "Ann", "Ann", "miles", "hours", 2): (None, 0.0),
+        copy.replace("ran", "swam"): (None, 0.0),
+        "What is 9 + 8 + 7 + 6 + 5 + 4?": (None, 0.0),
+        "9 " * 40: (None, 0.0),
+        "a table of " + "9 " * 40: (None, 0.0),
+    }
+    flagged = flag_contamination(frame(spark, enumerate(cases)), benchmark(spark, enumerate(items))).collect()
+    assert {row.text: (row.item_id, row.coverage) for row in flagged} == cases
+    assert {row.match_kind for row in flagged} == {"reparameterised", None}
+
+
 def test_odd_rows_stay_and_only_leaks_go(spark):
     leaks = [(200, prose(5, 40_000) + " " + ORIGINAL), (None, ORIGINAL), (101, ORIGINAL), (101, ORIGINAL)]
     clean = drop_contaminated(with_clashes(frame(spark, odd_rows() + leaks)), benchmark(spark))

@@ -19,6 +19,8 @@ from veilflow.storage.workspace import measure
 
 NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
+_REACH_CELLS = 1 << 20
+
 # One character of a script that has no spaces, a word with its accents, a number with its separators, or a unit sign.
 _TOKEN = r"[\u3040-\u9fff]|\p{L}+(?:\p{M}[\p{L}\p{M}]*)?|\d+(?:[.,]\d+){0,8}|[$€£¥%°]"
 
@@ -48,6 +50,9 @@ _OPENERS = """
 class Matching:
     """Windows have ``window`` tokens. A shorter item is one window, and one under ``min_item_tokens`` is too common.
 
+    A window that is mostly placeholders would fit any list or table, so it is lengthened until it has half a
+    ``window`` of plain words. An item with fewer must match with its whole template, and one with none verbatim.
+
     A document holds an item if matches cover ``min_tokens`` of the item's tokens, or ``min_share`` of them.
     """
 
@@ -144,25 +149,92 @@ def with_template(rows: DataFrame) -> DataFrame:
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The equal windows of documents and items."""
     items = measure(_item_windows(benchmark, matching))
-    lengths = [row[0] for row in items.rows.select(F.size("item_form")).distinct().collect()] or [matching.window]
+    lengths = [row[0] for row in items.rows.select("length").distinct().collect()] or [matching.window]
     texts = with_template(keyed(docs).select(*DOCUMENT_KEY, "text"))
     windows = _windows(texts.withColumn("length", F.explode(F.lit(sorted(lengths)))), matching.window)
     # Nearly all windows go where they arise, before their tokens are copied.
-    candidates = screened(windows, items.rows, F.col("key")).select(*DOCUMENT_KEY, "key", "is_template", *_cut_out())
-    return lookup_join(candidates, items, ["key"], "inner").where(F.col("form") == F.col("item_form"))
+    candidates = _with_surroundings(screened(windows, items.rows, F.col("key")), items.rows)
+    skipped = F.col("lead") - F.col("before")
+    aligned = {
+        name: F.when(skipped >= 0, F.slice(name, skipped + 1, F.size("item_form"))) for name in ("form", "words")
+    }
+    return (
+        lookup_join(candidates, items, ["key"], "inner")
+        .withColumns({"place": F.col("place") + skipped, **aligned})
+        .where(F.col("form") == F.col("item_form"))
+    )
+
+
+def _with_surroundings(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Cut out each window with as many tokens around it as the items' windows of its key need, ``lead`` in front.
+
+    The needs are kept per cell of keys, in a table that can be broadcast however many the items are.
+    """
+    cell, place = F.pmod("key", F.lit(_REACH_CELLS)), F.col("place")
+    lengthened = items.where("before + after > 0").groupBy(cell.alias("cell"))
+    reaches = lengthened.agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    lead = F.least(F.coalesce("before", F.lit(0)), place)
+    stop = place + F.col("length") + F.coalesce("after", F.lit(0))
+    return (
+        windows.withColumn("cell", cell)
+        .join(F.broadcast(reaches), "cell", "left")
+        .select(*DOCUMENT_KEY, "key", "is_template", lead.alias("lead"), *_cut_out(place - lead, stop))
+    )
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows, without templates that are mostly placeholders and would fit any list or table."""
+    """The items' windows. A lengthened one has the ``key`` of its plainest part, and tokens ``before`` and ``after``.
+
+    Documents are thus hashed in windows of the usual length only.
+    """
+    start, stop, place, length = map(F.col, ("start", "stop", "place", "length"))
+
+    def is_plain(token: Column) -> Column:
+        return ~token.isin(*PLACEHOLDERS)
+
+    def plainness(first: Column) -> Column:
+        n_plain = F.size(F.filter(F.slice("form", first + 1, length), is_plain))
+        return F.struct(n_plain.alias("n_plain"), first.alias("place"))
+
     items = (
         with_template(benchmark.select("item_id", whole_text().alias("text")).distinct())
         .withColumns({"item_hash": F.xxhash64("words"), "item_tokens": F.size("words")})
         .withColumn("length", F.least("item_tokens", F.lit(matching.window)))
         .where(F.col("item_tokens") >= matching.min_item_tokens)
+        .withColumn("plain", F.array_compact(F.transform("template", lambda token, at: F.when(is_plain(token), at))))
+    )
+    reach = (place - start).alias("before"), (stop - place - length).alias("after")
+    return (
+        _windows(items, matching.window)
+        .select("*", F.inline(_telling_spans((matching.window + 1) // 2)))
+        .where(start < stop)
+        .withColumn("place", F.array_max(F.transform(F.sequence(start, stop - length), plainness))["place"])
+        .withColumn("key", _key(matching.window))
+        .select("item_id", "item_hash", "item_tokens", "key", "length", *reach, *_cut_out(start, stop, "item_"))
+    )
+
+
+def _telling_spans(min_plain: int) -> Column:
+    """The ``start`` and ``stop`` of a window, or else of its shortest extensions to either side with enough words.
+
+    ``plain`` lists the places of the item's plain words. A bound is null if that side has too few of them.
+    """
+    start, stop = F.col("place"), F.col("place") + F.col("length")
+
+    def span(first: Column, end: Column) -> Column:
+        return F.struct(first.alias("start"), end.alias("stop"))
+
+    def plain_before(bound: Column) -> Column:
+        return F.size(F.filter("plain", lambda place: place < bound))
+
+    onwards = span(start, F.get("plain", plain_before(start) + min_plain - 1) + 1)
+    backwards = span(F.get("plain", plain_before(stop) - min_plain), stop)
+    is_telling = ~F.col("is_template") | (plain_before(stop) - plain_before(start) >= min_plain)
+    return (
+        F.when(is_telling, F.array(span(start, stop)))
+        .when(F.size("plain") >= min_plain, F.array(onwards, backwards))
+        .when((F.size("plain") > 0) & (start == 0), F.array(span(start, F.col("item_tokens"))))
     )
-    windows = _windows(items, matching.window).select("item_id", "item_hash", "item_tokens", "key", *_cut_out("item_"))
-    n_placeholders = F.size(F.filter("item_form", lambda token: token.isin(*PLACEHOLDERS)))
-    return windows.where(2 * n_placeholders <= F.size("item_form"))
 
 
 def _windows(texts: DataFrame, longest: int) -> DataFrame:
@@ -171,19 +243,23 @@ def _windows(texts: DataFrame, longest: int) -> DataFrame:
     The plain words are a form beside the template, because names can't be recognised once their case is changed.
     """
     form, place, length = F.col("form"), F.col("place"), F.col("length")
-    tokens = (F.when(length > step, F.get("hashes", place + step)) for step in range(longest))
     return (
         texts.withColumn("is_template", F.explode(F.lit([False, True])))
         .withColumn("form", F.when(F.col("is_template"), F.col("template")).otherwise(F.col("words")))
         .withColumn("hashes", F.transform(form, lambda token: F.xxhash64(token)))
         .withColumn("place", F.explode(F.when(F.size(form) >= length, F.sequence(F.lit(0), F.size(form) - length))))
-        .withColumn("key", F.xxhash64("is_template", *tokens))
+        .withColumn("key", _key(longest))
     )
 
 
-def _cut_out(prefix: str = "") -> Sequence[Column]:
-    parts = (F.slice(name, F.col("place") + 1, F.col("length")).alias(prefix + name) for name in ("form", "words"))
-    return F.col("place").alias(prefix + "place"), *parts
+def _key(longest: int) -> Column:
+    tokens = (F.when(F.col("length") > step, F.get("hashes", F.col("place") + step)) for step in range(longest))
+    return F.xxhash64("is_template", *tokens)
+
+
+def _cut_out(start: Column, stop: Column, prefix: str = "") -> Sequence[Column]:
+    parts = (F.slice(name, start + 1, stop - start).alias(prefix + name) for name in ("form", "words"))
+    return start.alias(prefix + "place"), *parts
 
 
 def _renamings() -> Column:
