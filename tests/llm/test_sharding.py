@@ -2,6 +2,7 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, table_rows
@@ -32,6 +33,20 @@ def test_the_sample_is_dealt_evenly(spark, sample_dir):
         assert_mixed_like([row for row in rows if row.shard == shard], rows)
 
 
+@pytest.mark.parametrize("texts", [odd_rows(), []], ids=["odd", "empty"])
+def test_the_report_describes_shards_that_hold_the_texts(spark, tmp_path, monkeypatch, texts):
+    frame(spark, texts).withColumn("source", F.lit("web")).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "new_folder", lambda *_: f"{tmp_path}/shards")
+    report = queries.stratified_shards(spark, str(tmp_path)).select("doc_id", "size", "text_crc32", "shard", "slot")
+    stored = [
+        (row["doc_id"], (row["text"] or "").encode(), int(file.parent.name.removeprefix("shard=")), row["slot"])
+        for file in tmp_path.glob("shards/shard=*/*.parquet")
+        for row in pq.ParquetFile(file).read().to_pylist()
+    ]
+    assert bag(row[:2] for row in stored) == bag((key, (text or "").encode()) for key, text in texts)
+    assert bag(report) == bag((key, len(text) + 8, zlib.crc32(text), *place) for key, text, *place in stored)
+
+
 def test_a_skewed_mixture_holds_in_every_run_of_slots_and_follows_the_seed(spark, as_if_huge):
     source = F.when(F.col("id") < 1_500, "web").when(F.col("id") < 2_700, (F.col("id") % 3).cast("string"))
     docs = spark.range(3_001).select(F.col("id").alias("doc_id"), source.alias("source"))

@@ -16,7 +16,7 @@ from veilflow.llm.line_chunks import remove_repeated_chunks
 from veilflow.llm.near_duplicates import group_near_duplicates
 from veilflow.llm.packing import pack_documents
 from veilflow.llm.secret_scan import BASE_DETECTORS, DETECTORS, scan_secrets
-from veilflow.llm.sharding import assign_shards
+from veilflow.llm.sharding import write_shards
 from veilflow.llm.token_files import read_token_files, write_token_files
 from veilflow.llm.tokenizing import SharedTokenizer, tokenizer_file
 from veilflow.storage.workspace import new_folder
@@ -45,14 +45,15 @@ def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into shards with equal row counts and the same mixture of sources."""
+    """Write shards with equal row counts and the same mixture of sources, and report on each document in them."""
+    folder = new_folder(spark, "shards")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    write_shards(docs, folder, N_SHARDS)
+    written = spark.read.schema(f"{docs.schema.toDDL()}, slot long, shard int").parquet(folder)
     content = whole_text().cast("binary")
-    digests = read_table(spark, data_dir, "documents").select(
-        "doc_id", (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32"), "source"
-    )
-    placed = assign_shards(digests, N_SHARDS, shuffle_by=["doc_id", "size", "text_crc32"])
+    digests = (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32")
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    return written.select("doc_id", *digests, law, "shard", "slot", grown_shard, "source")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from veilflow.functions.text import column
 from veilflow.llm.corpus import restored, whole_row
 from veilflow.operators.joins import lookup_join
 from veilflow.operators.ordering import OrderedGroups, group_size, position
-from veilflow.storage.workspace import materialize, scratch_scope
+from veilflow.storage.workspace import materialize, measure, scratch_scope
 
 _PHASES = 1 << 30
 
@@ -56,14 +56,19 @@ def assign_shards(
 def write_shards(docs: DataFrame, folder: str, n_shards: int, source: str = "source", seed: int = 0) -> None:
     """Write a new Parquet table with a folder per ``shard``, whose files hold the rows in order of ``slot``.
 
-    Only digests of the rows are ranked.
+    Only digests of the rows are ranked. Each row then looks up its place, but a repeated row's places look it up.
     """
     rows = docs.select(
         fingerprint(whole_row(docs)).alias("digest"), column(source).alias("source"), whole_row(docs).alias("row")
     )
     with scratch_scope(docs.sparkSession):
-        places = materialize(assign_shards(rows.drop("row"), n_shards, shuffle_by=["digest"], seed=seed))
-        placed = lookup_join(places, rows.groupBy("digest").agg(F.any_value("row").alias("row")), ["digest"])
+        assigned = assign_shards(rows.drop("row"), n_shards, shuffle_by=["digest"], seed=seed)
+        places, contents = materialize(assigned.drop("source")), rows.drop("source")
+        repeated = measure(places.groupBy("digest").count().where("count > 1"))
+        single = lookup_join(contents, lookup_join(places, repeated, ["digest"], "anti"), ["digest"], "inner")
+        copies = lookup_join(contents, repeated, ["digest"], "semi").groupBy("digest")
+        once = copies.agg(F.any_value("row").alias("row"))
+        placed = single.unionByName(lookup_join(places, once, ["digest"], "inner"))
         in_order = restored(placed, {"shard": F.col("shard"), "slot": F.col("slot")}).orderBy("shard", "slot")
         in_order.write.partitionBy("shard").parquet(folder)
 
