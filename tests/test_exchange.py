@@ -4,6 +4,7 @@ import io
 import json
 import logging
 import pickle
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,10 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.folder_store import keeping_posts_in
-from tests.helpers import bag, physical_plan, record
+from tests.helpers import bag, physical_plan, record, session_settings
 from tests.plain_python import same_json, strict_json
 from veilflow.operators.envelopes import each_element, open_envelopes
+from veilflow.operators.skew import TASK_BYTES
 from veilflow.plans import loading, publishing, purging, unpacking, uploading
 from veilflow.sinks.json_files import write_array_files
 from veilflow.sinks.output_table import OutputTable
@@ -253,3 +255,24 @@ def test_an_export_has_bounded_files_of_one_region_and_replaces_the_last(spark,
     assert all(1 <= len(array) <= 20 for array in arrays.values())
     assert len({(path.parent, item["Region"]) for path, array in arrays.items() for item in array}) == 3
     assert bag(read_exported_arrays(spark, str(tmp_path), rows.schema)) == bag(rows)
+
+
+@pytest.mark.parametrize("split_by", ["Region", None])
+def test_a_larger_export_takes_more_tasks_rather_than_larger_ones(spark, tmp_path, split_by):
+    for n_rows in (1_000, 5_000):
+        rows = spark.range(n_rows, numPartitions=1).withColumns({"Region": F.lit("North"), "Note": F.lit("x" * 150)})
+        with session_settings(spark, {TASK_BYTES: "40000"}):
+            write_array_files(rows, str(tmp_path), per_file=100, split_by=split_by)
+
+        rows_of_task = Counter()
+        for path in tmp_path.rglob("part-*.json"):
+            rows_of_task[path.name.split("-")[1]] += len(json.loads(path.read_text()))
+        assert max(rows_of_task.values()) <= 300
+        assert bag(read_exported_arrays(spark, str(tmp_path), rows.schema)) == bag(rows)
+
+
+def test_small_subfolders_of_an_export_are_not_scattered_over_many_files(spark, tmp_path):
+    rows = spark.range(2_000, numPartitions=4).withColumn("Ward", F.col("id") % 40)
+    with session_settings(spark, {TASK_BYTES: "4000"}):
+        write_array_files(rows, str(tmp_path), split_by="Ward")
+    assert [len(json.loads(path.read_text())) for path in tmp_path.glob("*/part-*.json")] == [50] * 40

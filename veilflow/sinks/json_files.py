@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from veilflow.functions.json_text import encode_record
 from veilflow.functions.text import column
+from veilflow.operators.skew import plan_shuffle
 
 # Of Spark's writers only that for CSV lets the file extension be chosen. With these options it passes a JSON text
 # through unchanged, since such a text has no raw control characters.
@@ -21,17 +22,23 @@ def write_json_lines(records: DataFrame, folder: str) -> None:
 def write_array_files(records: DataFrame, folder: str, per_file: int = 1_000, split_by: str | None = None) -> None:
     """Files that each hold one JSON array of 1 to ``per_file`` records, in a subfolder per ``split_by`` value.
 
-    Records are counted off within their input partition, so a large subfolder is written by many tasks.
+    The records are measured first, so that more of them make more tasks rather than larger ones. A large
+    subfolder is dealt over all tasks; a small one stays together, which keeps its files few.
     """
     if per_file < 1:
         raise ValueError("A file holds at least one record")
     subfolder = (column(split_by) if split_by else F.lit(None)).cast("string").alias("_subfolder")
-    origin = ["_partition", "_subfolder"]
+    large, n_tasks = plan_shuffle(records.select("*", subfolder), ["_subfolder"])
+    # The number of the input partition separates even identical records, and a retried task gets it again.
+    lot = F.when(large.matches(), F.hash("_text").cast("long") + F.col("_partition")).otherwise(F.hash("_subfolder"))
+    share = ["_task", "_subfolder"]
     array = F.concat(F.lit("["), F.array_join(F.collect_list("_text"), ","), F.lit("]"))
     packed = (
         records.select(F.spark_partition_id().alias("_partition"), subfolder, encode_record("*").alias("_text"))
-        .withColumn("_number", F.row_number().over(Window.partitionBy(*origin).orderBy("_partition")))
-        .groupBy(*origin, F.expr(f"(_number - 1) div {per_file}"))
+        .select(F.pmod(lot, F.lit(n_tasks)).cast("int").alias("_task"), "_subfolder", "_text")
+        .repartitionById(n_tasks, "_task")
+        .withColumn("_number", F.row_number().over(Window.partitionBy(*share).orderBy("_task")))
+        .groupBy(*share, F.expr(f"(_number - 1) div {per_file}"))
         .agg(array.alias("_text"))
     )
     if split_by:
