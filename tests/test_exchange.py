@@ -4,9 +4,11 @@ import io
 import json
 import logging
 import pickle
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import requests
 from pyspark import TaskContext
@@ -23,10 +25,11 @@ from veilflow.sinks.output_table import OutputTable
 from veilflow.sources.array_files import load_files, read_exported_arrays
 from veilflow.sources.dataset import SCHEMAS, Dataset
 from veilflow.sources.document_store import DocumentStore
+from veilflow.sources.folders import Listing
 from veilflow.sources.locations import eligible_locations, request_lookups
 from veilflow.sources.tables import read_table
 from veilflow.sources.topic import FolderTopic
-from veilflow.sources.transports import Answer, HttpTransport, Request
+from veilflow.sources.transports import Answer, HttpTransport, Request, Sender
 from veilflow.streaming.consumer import load_new_messages
 
 ACCESS_KEY = "made-up-access-key"
@@ -236,6 +239,47 @@ def test_http_requests_have_a_timeout_and_follow_no_redirect(monkeypatch):
     assert seen == [("POST", "ü".encode(), ACCESS_KEY, 3)]
 
 
+def test_a_large_body_is_posted_without_being_decoded(monkeypatch):
+    body, matches = ("𠄇" + "x" * 10_000_000).encode(), []
+
+    def send(adapter, request, **options):
+        matches.append(request.body == body)
+        raise TimeoutError
+
+    monkeypatch.setattr(requests.adapters.HTTPAdapter, "send", send)
+    posts = pa.record_batch({"url": [URL], "request_id": ["1"], "request_body": pa.array([body], pa.string())})
+    tracemalloc.start()
+    try:
+        list(Sender(HttpTransport(), "POST", {}, 1)([posts]))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert matches == [True] and peak_bytes < 1.5 * len(body)
+
+
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()])
+def test_every_request_carries_its_own_body(text_type):
+    bodies = [body for number in range(50) for body in (f"é𠄇{number}", None, "")]
+    urls = pa.array([URL] * len(bodies), text_type)
+    posts = pa.record_batch({"url": urls, "request_id": urls, "request_body": pa.array(bodies, text_type)})
+    echo = Sender(lambda request: Answer(200, request.body), "POST", {}, 4)
+    assert pa.Table.from_batches(echo([posts]))["body"].to_pylist() == bodies
+
+
+def test_a_large_file_is_read_without_a_second_copy(spark, tmp_path, monkeypatch):
+    contents = {"small": b"[1]", "large": b" " * 20_000_000, "zero": b"", "gone": None}
+    for name in ("small", "large", "zero"):
+        (tmp_path / name).write_bytes(contents[name])
+    listing = Listing.of(spark, str(tmp_path))
+    monkeypatch.setattr(type(listing.entries), "mapInArrow", lambda rows, function, schema: function)
+    read_files = listing.read(listing.entries)
+
+    allocated_before = pa.total_allocated_bytes()
+    found = pa.Table.from_batches(read_files([pa.record_batch({"file_name": list(contents)})]))
+    assert pa.total_allocated_bytes() - allocated_before < 1_000_000
+    assert dict(zip(*found.to_pydict().values())) == contents
+
+
 def test_unwrapping_envelopes_gives_back_every_record(spark, awkward_dir, as_if_huge):
     records = Dataset(spark, awkward_dir).records()
     answers = uploading.record_envelopes(records, size=7).select("body", F.lit(200).alias("status"))

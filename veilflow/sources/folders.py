@@ -81,6 +81,12 @@ class Listing:
                 except PermissionError:
                     return b""
 
+            def uncopied(content: bytes | None) -> pa.Array:
+                if not content:
+                    return pa.array([content], pa.binary())
+                _, offsets = pa.array([0, len(content)], pa.int32()).buffers()
+                return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, pa.py_buffer(content)])
+
             for batch in batches:
                 contents, n_bytes = [], 0
                 for stop, name in enumerate(batch["file_name"].to_pylist(), 1):
@@ -88,7 +94,10 @@ class Listing:
                     n_bytes += len(contents[-1] or b"")
                     if n_bytes >= _BYTES_PER_BATCH or stop == len(batch):
                         rows = batch[stop - len(contents) : stop]
-                        yield rows.append_column("content", pa.array(contents, pa.binary()))
+                        # Only the last file can be large. It goes alone, so that it is in memory just once.
+                        if len(contents) > 1:
+                            yield rows[:-1].append_column("content", pa.array(contents[:-1], pa.binary()))
+                        yield rows[-1:].append_column("content", uncopied(contents[-1]))
                         contents, n_bytes = [], 0
 
         n_tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, self.cost_bytes // _BYTES_PER_TASK)

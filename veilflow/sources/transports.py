@@ -15,10 +15,22 @@ _GROUP_SIZE = 64
 
 @dataclass(frozen=True)
 class Request:
+    """``content`` is the body, if there is one, as text or as UTF-8."""
+
     method: str
     url: str
     headers: Mapping[str, str] = field(repr=False)
-    body: str | None = field(default=None, repr=False)
+    content: str | bytes | pa.Buffer | None = field(default=None, repr=False)
+
+    @property
+    def data(self) -> bytes | pa.Buffer | None:
+        """The body as UTF-8, ready to be sent."""
+        return self.content.encode("utf-8") if isinstance(self.content, str) else self.content
+
+    @property
+    def body(self) -> str | None:
+        """The body as text, which takes up to four times the memory of ``data``."""
+        return None if self.content is None else str(self.data, "utf-8")
 
 
 @dataclass(frozen=True)
@@ -54,7 +66,7 @@ class HttpTransport:
             request.method,
             request.url,
             headers=request.headers,
-            data=None if request.body is None else request.body.encode("utf-8"),
+            data=None if request.content is None else bytes(request.data),
             timeout=self.timeout_seconds,
             allow_redirects=False,
         )
@@ -96,14 +108,15 @@ class Sender:
             for batch in batches:
                 for start in range(0, batch.num_rows, _GROUP_SIZE):
                     group = batch.slice(start, _GROUP_SIZE)
-                    answers = list(pool.map(self._send, *(group[name].to_pylist() for name in names)))
+                    urls, request_ids, bodies = (group[name] for name in names)
+                    answers = list(pool.map(self._send, urls.to_pylist(), request_ids.to_pylist(), _utf8_of(bodies)))
                     yield (
                         group.drop_columns(names)
                         .append_column("status", pa.array([answer.status for answer in answers], pa.int32()))
                         .append_column("body", pa.array([answer.body for answer in answers], group["url"].type))
                     )
 
-    def _send(self, url: str | None, request_id: str | None, body: str | None) -> Answer:
+    def _send(self, url: str | None, request_id: str | None, body: pa.Buffer | None) -> Answer:
         if url is None:
             return Answer()
         headers = self.headers if request_id is None else {**self.headers, REQUEST_ID_HEADER: request_id}
@@ -111,3 +124,12 @@ class Sender:
             return self.transport(Request(self.method, url, headers, body))
         except OSError:
             return Answer()
+
+
+def _utf8_of(texts: pa.Array) -> list[pa.Buffer | None]:
+    """A view of each text's bytes. Taking an item out of the array would copy it."""
+    _, offsets, data = texts.buffers()
+    offset_type = pa.int64() if pa.types.is_large_string(texts.type) else pa.int32()
+    bounds = pa.Array.from_buffers(offset_type, len(texts) + 1, [None, offsets], offset=texts.offset).to_pylist()
+    spans = zip(texts.is_valid().to_pylist(), bounds, bounds[1:])
+    return [data[start:stop] if is_given else None for is_given, start, stop in spans]
