@@ -16,7 +16,7 @@ from veilflow.operators.latest import first_per_key
 from veilflow.operators.mappings import top_labels
 from veilflow.operators.ordering import OrderedGroups
 from veilflow.operators.similarity import join_within_distance, one_edit_pairs, screen_for_near_texts
-from veilflow.operators.skew import find_hot_keys
+from veilflow.operators.skew import TASK_BYTES, find_hot_keys
 from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import measure
 
@@ -92,6 +92,18 @@ def test_running_values_equal_those_of_a_plain_window(skewed, as_if_huge, cut):
     )
 
 
+@pytest.mark.parametrize("n_rows, n_keys", [(2_000, 500), (12_000, 3_000), (12_000, 1)])
+def test_more_rows_are_ordered_by_more_tasks_rather_than_larger_ones(spark, without_coalescing, n_rows, n_keys):
+    def numbered(groups):
+        return groups.with_running(place=ordering.position()).rows
+
+    rows = spark.range(n_rows).withColumn("key", F.col("id") % n_keys)
+    with session_settings(spark, {TASK_BYTES: "12000"}):
+        places = ordering.along_each_key(rows, "key", ["id"], numbered)
+    assert bag(places) == bag((number, number % n_keys, number // n_keys) for number in range(n_rows))
+    assert largest_share(places.where("place >= 0")) <= (0.5 if n_keys == 1 else 750 / n_rows)
+
+
 def test_copies_of_one_row_are_cut_into_blocks(spark, as_if_huge):
     copies = spark.range(4_000, numPartitions=8).select((F.col("id") * 0).alias("key"), (F.col("id") * 0).alias("time"))
     groups = OrderedGroups.in_even_blocks(copies, "key", ["time"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from veilflow.functions.json_text import constant_array
 from veilflow.operators.joins import lookup_join
-from veilflow.operators.skew import find_hot_keys, shuffle_partitions
+from veilflow.operators.skew import plan_shuffle, shuffle_partitions
 from veilflow.storage.workspace import Measured, materialize
 
 _BLOCK = "_block"
@@ -147,10 +147,11 @@ def along_each_key(
 ) -> DataFrame:
     """``compute`` over the ordered rows of every key; with ``distinct``, over each row once.
 
-    Only the hot keys, if there are any, are cut into blocks. All others are shuffled just once, by key.
+    Only the hot keys, if there are any, are cut into blocks. All others are shuffled just once, by key,
+    to as many tasks as their size calls for.
     """
-    hot = find_hot_keys(rows, [key])
-    ordinary, heavy = rows.where(~hot.matches()).repartition(key), rows.where(hot.matches())
+    hot, n_tasks = plan_shuffle(rows, [key])
+    ordinary, heavy = rows.where(~hot.matches()).repartition(n_tasks, key), rows.where(hot.matches())
     if distinct:
         ordinary, heavy = ordinary.distinct(), heavy.distinct()
     result = compute(OrderedGroups(ordinary, key, order))
