@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import plain_python as plain
 from tests.helpers import bag, table_rows
+from veilflow.quality import identity
 from veilflow.quality.identity import matching_blocks
 from veilflow.queries import quality
 
@@ -32,6 +33,19 @@ def test_similar_pairs(spark, data_dir, monkeypatch):
     )
 
 
+def test_repeated_and_incomplete_records_add_no_pair(spark):
+    # The patients are made up for the test.
+    alike = [(1, "Ada Example", "QA1 2BC"), (2, " ADA  example", "qa12bc"), (3, "Ida Example", "QA1-2BC")]
+    odd = [
+        (3, "Idas Example", "QA1 2BC"),
+        (None, "Ada Example", "QA1 2BC"),
+        *((number, name, "QA1 2BC") for number in (4, 5) for name in (None, "", " ")),
+        *((number, "Ada Example", code) for number in (6, 7) for code in (None, "", "-")),
+    ]
+    records = spark.createDataFrame(2 * alike + odd, "patient_id long, patient_name string, post_code string")
+    assert bag(identity.similar_pairs(records)) == bag([(1, 2, 0), (1, 3, 1), (2, 3, 1)])
+
+
 def test_the_pairs_of_a_crowded_name_are_formed_in_several_tasks(spark):
     identities = spark.range(6_000).selectExpr("id AS patient_id", "'QZ999ZZ' AS code", "'ada example' AS name")
     tasks = matching_blocks(identities).groupBy(F.spark_partition_id())

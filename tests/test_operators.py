@@ -1,5 +1,6 @@
 """The operators that exist for the sake of scale must agree with the plain way of doing the same."""
 
+import hashlib
 import itertools
 import random
 
@@ -15,7 +16,7 @@ from veilflow.operators.joins import BROADCAST_BYTES, join_to_counts, lookup_joi
 from veilflow.operators.latest import first_per_key
 from veilflow.operators.mappings import top_labels
 from veilflow.operators.ordering import OrderedGroups
-from veilflow.operators.similarity import join_within_distance, one_edit_pairs, screen_for_near_texts
+from veilflow.operators.similarity import deletion_stems, join_within_distance, one_edit_pairs, screen_for_near_texts
 from veilflow.operators.skew import TASK_BYTES, find_hot_keys
 from veilflow.storage.versioned import VersionedTable
 from veilflow.storage.workspace import measure
@@ -131,6 +132,33 @@ def test_one_edit_pairs_are_exactly_those_at_distance_one(spark):
     assert found == {frozenset(pair) for pair in itertools.combinations(WORDS, 2) if edit_distance(*pair) == 1}
 
 
+@pytest.mark.parametrize("largest_compared", [0, 1_000])
+def test_small_and_crowded_groups_give_the_same_pairs(spark, monkeypatch, largest_compared):
+    monkeypatch.setattr("veilflow.operators.similarity._LARGEST_COMPARED_GROUP", largest_compared)
+    long, longer = "é" * 24, "é" * 25
+    odd = [(0, None), (0, "a"), (None, "a"), (None, "b"), (1, long), (1, longer)]
+    rows = spark.createDataFrame([(0, word) for word in WORDS] + odd, "area int, word string")
+    in_order = sorted(WORDS, key=lambda word: (len(word), word))
+    expected = {(0, *pair) for pair in itertools.combinations(in_order, 2) if edit_distance(*pair) == 1}
+    expected.add((1, long, hashlib.sha256(longer.encode()).hexdigest()))
+    assert set(bag(one_edit_pairs(rows, ["area"], "word"))) == expected
+    assert bag(one_edit_pairs(rows.distinct(), ["area"], "word")) == bag(expected)
+    assert one_edit_pairs(rows.limit(0), ["area"], "word").isEmpty()
+
+
+def test_only_crowded_groups_are_cut_into_stems(spark, monkeypatch):
+    stemmed = []
+
+    def noting_groups(rows, text):
+        stemmed.extend(row.area for row in rows.collect())
+        return deletion_stems(rows, text)
+
+    monkeypatch.setattr("veilflow.operators.similarity.deletion_stems", noting_groups)
+    rows = spark.range(1_000).selectExpr("if(id < 200, 0, id div 10) AS area", "string(id) AS word")
+    assert one_edit_pairs(rows, ["area"], "word").where("area > 0").count() == 80 * 45
+    assert stemmed == [0] * 200
+
+
 def test_screening_keeps_both_texts_of_every_near_pair(spark):
     words = ["abcdéfgh𠄇jk"[:length] for length in range(12)]
     near = [

similar_patient_pairs: shuffle name stems only for crowded postcodes

Symptom: Matching 1.8 million records (0.05 GB) wrote 208 MB of shuffle and read 214 MB.
Evidence: 98 MB went into one self-join. Every candidate name became a row per letter, 2.8 million rows on both sides together, for 16,198 pairs.
Fix: one_edit_pairs compares the texts of a group of up to 64 directly. Larger groups still pair through stems, so their work stays linear, and only stems that have a partner enter the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 498 s, shuffle 2.43 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.77 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2669 -> 1456 s, shuffle 24.88 -> 5.56 GB, spill 3.81 -> 0.00 GB, read 4.20 -> 6.40 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 973 -> 302 MB; with hot keys, at 1 GB of input CPU 1012 -> 640 s, shuffle 8.12 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.13 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 170 MB.

@@ -7,15 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilflow.operators.joins import join_to_counts, lookup_join
 from veilflow.operators.skew import shuffle_partitions
+from veilflow.storage.workspace import materialize
 
 _LONGEST_PLAIN_KEY = 48
 _SCREENING_PARTS = 3
 
+# Up to this size, a group takes about as many comparisons per text as a short text has stems.
+_LARGEST_COMPARED_GROUP = 64
+
 
 def text_key(text: Column) -> Column:
     """A key of bounded size that is equal for equal texts: the text itself or, if it is long, its digest."""
@@ -60,9 +64,30 @@ def deletion_stems(rows: DataFrame, text: str) -> DataFrame:
 def one_edit_pairs(rows: DataFrame, within: Sequence[str], text: str) -> DataFrame:
     """The pairs of distinct rows, equal in ``within``, whose texts are one edit apart.
 
-    The texts are given by their ``text_key``, as ``key`` and ``other_key``. A pair may be repeated.
+    The texts are given by their ``text_key``, as ``key`` and ``other_key``. Only repeated rows repeat a pair.
+
+    The texts of a small group are compared directly. Those of a crowded one meet through their deletion stems,
+    which keeps the work linear in their number, but shuffles a row per code point.
     """
-    stems = deletion_stems(rows.select(*within, text, text_key(F.col(text)).alias("key")), text)
+    keyed = rows.select(*within, F.col(text).alias("_text"), text_key(F.col(text)).alias("key"))
+    crowds = rows.groupBy(*within).count().where(F.col("count") > _LARGEST_COMPARED_GROUP)
+    texts = materialize(join_to_counts(keyed, crowds, within))
+    is_crowded = F.col("count").isNotNull()
+    small, crowded = texts.where(~is_crowded).drop("count"), texts.where(is_crowded).drop("count")
+    return _pairs_by_comparison(small, within).unionByName(_pairs_by_stems(crowded, within).distinct())
+
+
+def _pairs_by_comparison(texts: DataFrame, within: Sequence[str]) -> DataFrame:
+    others = texts.withColumnsRenamed({"_text": "_other_text", "key": "other_key"})
+    growth = F.length("_other_text") - F.length("_text")
+    is_in_order = F.when(growth == 0, F.col("key") < F.col("other_key")).otherwise(growth == 1)
+    is_one_edit = is_in_order & (F.levenshtein("_text", "_other_text", 1) == 1)
+    return texts.join(others.hint("merge"), list(within)).where(is_one_edit).select(*within, "key", "other_key")
+
+
+def _pairs_by_stems(texts: DataFrame, within: Sequence[str]) -> DataFrame:
+    # Most stems have no partner. Dropping those first takes one shuffle, where the join would take two.
+    stems = materialize(_repeated(deletion_stems(texts, "_text"), "stem", *within))
     others = stems.withColumnsRenamed({"key": "other_key", "cut": "other_cut"})
     cut, other_cut = F.col("cut"), F.col("other_cut")
     is_substitution = (cut == other_cut) & (F.col("key") < F.col("other_key"))
@@ -70,6 +95,11 @@ def one_edit_pairs(rows: DataFrame, within: Sequence[str], text: str) -> DataFra
     return stems.join(others.hint("merge"), [*within, "stem"]).where(is_one_edit).select(*within, "key", "other_key")
 
 
+def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows that are equal to another in ``keys``."""
+    return rows.withColumn("_n", F.count("*").over(Window.partitionBy(*keys))).where("_n > 1").drop("_n")
+
+
 def join_within_distance(rows: DataFrame, text: str, choices: DataFrame, choice: str, limit: int) -> DataFrame:
     """Pair each row with the choices at most ``limit`` edits away, adding ``distance``. A pair may be repeated.
 

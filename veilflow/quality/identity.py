@@ -58,7 +58,7 @@ def matching_blocks(identities: DataFrame) -> DataFrame:
     names = materialize(identities.groupBy("code", "name").agg(F.count("*").alias("n_ids")))
     key = text_key(F.col("name"))
     same = names.where("n_ids > 1").select("code", key.alias("key"), key.alias("other_key"))
-    near = one_edit_pairs(names, ["code"], "name").distinct()
+    near = one_edit_pairs(names, ["code"], "name")
 
     n_blocks = F.coalesce(F.ceil(F.col("n_ids") / _IDS_PER_BLOCK), F.lit(1))
     blocks = (
