@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, physical_plan, session_settings
+from tests.helpers import AS_IF_HUGE, bag, physical_plan, session_settings
 from tests.plain_python import edit_distance, smallest_connected
 from veilflow.operators import ordering
 from veilflow.operators.components import connected_components
@@ -172,6 +172,27 @@ def test_screening_keeps_both_texts_of_every_near_pair(spark):
     assert bag(screen_for_near_texts(rows, ["area"], "word")) == bag(kept)
 
 
+def test_screening_shuffles_ordinary_groups_once_to_as_many_tasks_as_their_size_calls_for(spark):
+    n_tasks = []
+    for n_rows in (2_000, 6_000):
+        rows = spark.range(n_rows).selectExpr("id div 10 AS area", "string(id) AS word")
+        with session_settings(spark, {TASK_BYTES: str(70_000 // spark.sparkContext.defaultParallelism)}):
+            screened = screen_for_near_texts(rows, ["area"], "word")
+        plan = physical_plan(screened)
+        assert plan.count("Exchange") == 1 and "Generate" not in plan[plan.index("Exchange") :]
+        n_tasks.append(screened.rdd.getNumPartitions())
+    assert n_tasks[1] >= 2 * n_tasks[0]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_screening_treats_hot_and_ordinary_groups_alike(spark, settings):
+    kept = [(area, word) for area in (0, 1, None) for word in ("anna lee", "anne lee", "", "a", None)]
+    lonely = [(area, chr(0x4E00 + number) * 6) for area in (0, None) for number in range(100)]
+    rows = spark.createDataFrame([*kept, *lonely, (2, "anna lee")], "area int, word string")
+    with session_settings(spark, settings):
+        assert bag(screen_for_near_texts(rows, ["area"], "word")) == bag(kept)
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 3])
 def test_the_distance_join_misses_no_pair(spark, limit):
     source = random.Random(limit)

similar_patient_pairs: screen a postcode's names within one task

Symptom: Matching 1.8 million records (0.05 GB) still wrote 114 MB of shuffle and read 117 MB.
Evidence: The screen shuffled six hashes per name, 3.7 million rows and 43 MB. It then broadcast the shared ones, a table that grew from 2 to 8 MB with the input.
Fix: screen_for_near_texts shuffles each row once by its group, to a number of tasks that follows the measured size, and finds shared hashes there. Hot groups are still spread by hash. patient_identity_clusters shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 498 s, shuffle 2.43 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.77 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 2669 -> 1456 s, shuffle 24.88 -> 5.56 GB, spill 3.81 -> 0.00 GB, read 4.20 -> 6.40 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 973 -> 302 MB; with hot keys, at 1 GB of input CPU 1012 -> 640 s, shuffle 8.12 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.13 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 170 MB.

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilflow.operators.joins import join_to_counts, lookup_join
-from veilflow.operators.skew import shuffle_partitions
+from veilflow.operators.skew import plan_shuffle, shuffle_partitions
 from veilflow.storage.workspace import materialize
 
 _LONGEST_PLAIN_KEY = 48
 _SCREENING_PARTS = 3
+_OUTLINES_PER_ROW = 2 * _SCREENING_PARTS
 
 # Up to this size, a group takes about as many comparisons per text as a short text has stems.
 _LARGEST_COMPARED_GROUP = 64
@@ -29,19 +30,33 @@ def text_key(text: Column) -> Column:
 def screen_for_near_texts(rows: DataFrame, within: Sequence[str], text: str) -> DataFrame:
     """Drop most rows that have no other row, equal in ``within``, at most one edit away. None that has one is lost.
 
+    A row is kept if it shares an outline with another. The rows of an ordinary group are shuffled once, and their
+    outlines never leave the task. Only a hot group is spread over all tasks, by shuffling its outlines.
+    ``rows`` must be distinct and are read several times.
+    """
+    hot, n_tasks = plan_shuffle(rows, within)
+    gathered = rows.where(~hot.matches()).repartition(n_tasks * _OUTLINES_PER_ROW, *within)
+    ordinary = _repeated(_outlines(gathered, within, text), "_outline", *within)
+
+    outlines = _outlines(rows.where(hot.matches()), within, text)
+    shared = outlines.groupBy("_outline").count().where("count > 1")
+    heavy = join_to_counts(outlines, shared, ["_outline"], "semi")
+    return ordinary.select(*rows.columns).distinct().unionByName(heavy.select(*rows.columns).distinct())
+
+
+def _outlines(rows: DataFrame, within: Sequence[str], text: str) -> DataFrame:
+    """Repeat each row for every ``_outline``, a hash of its group and of its text without one part.
+
     One edit touches one part of a text, so two near texts agree once that part is left out. Parts are
-    measured on the shorter text, which is why each row is tried at its own length and at one less. Only
-    hashes are shuffled, a few per row. ``rows`` must be distinct and are read twice.
+    measured on the shorter text, which is why each row is tried at its own length and at one less.
     """
     whole, length, part = F.col(text), F.col("_length"), F.col("_part")
     start, end = (F.floor(edge * length / _SCREENING_PARTS) for edge in (part, part + 1))
-    outlines = (
+    return (
         rows.withColumn("_length", F.explode(F.array(F.length(whole), F.length(whole) - 1)))
         .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(_SCREENING_PARTS - 1))))
         .withColumn("_outline", F.xxhash64(*within, length, part, F.left(whole, start), F.right(whole, length - end)))
     )
-    shared = outlines.groupBy("_outline").count().where("count > 1")
-    return join_to_counts(outlines, shared, ["_outline"], "semi").select(*rows.columns).distinct()
 
 
 def deletion_stems(rows: DataFrame, text: str) -> DataFrame:
