@@ -320,3 +320,29 @@ def test_small_subfolders_of_an_export_are_not_scattered_over_many_files(spark,
     with session_settings(spark, {TASK_BYTES: "4000"}):
         write_array_files(rows, str(tmp_path), split_by="Ward")
     assert [len(json.loads(path.read_text())) for path in tmp_path.glob("*/part-*.json")] == [50] * 40
+
+
+def test_an_export_computes_each_record_once_and_keeps_no_copy(spark, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(number):
+        n_computed.add(1)
+        return str(number)
+
+    write_array_files(spark.range(100).select(counted("id").alias("Note")), str(tmp_path))
+    assert n_computed.value == 100
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_a_small_export_without_subfolders_is_one_file(spark, tmp_path):
+    write_array_files(spark.range(30), str(tmp_path))
+    assert [len(json.loads(path.read_text())) for path in tmp_path.glob("part-*")] == [30]
+
+
+def test_an_export_keeps_repeats_nulls_and_empty_texts(spark, tmp_path):
+    values = [(1, 'a "b"\n𠄇', "North"), (1, 'a "b"\n𠄇', "North"), (2, "", ""), (None, None, None)]
+    rows = spark.createDataFrame(values, "PatientId long, City string, Region string")
+    for exported in (rows, rows.limit(0)):
+        write_array_files(exported, str(tmp_path), split_by="Region")
+        assert bag(read_exported_arrays(spark, str(tmp_path), rows.schema)) == bag(exported)

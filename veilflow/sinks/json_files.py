@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,27 +23,41 @@ def write_json_lines(records: DataFrame, folder: str) -> None:
 def write_array_files(records: DataFrame, folder: str, per_file: int = 1_000, split_by: str | None = None) -> None:
     """Files that each hold one JSON array of 1 to ``per_file`` records, in a subfolder per ``split_by`` value.
 
-    The records are measured first, so that more of them make more tasks rather than larger ones. A large
-    subfolder is dealt over all tasks; a small one stays together, which keeps its files few.
+    The records are computed once. Their JSON text waits on the executors' disks between being measured and packed.
     """
     if per_file < 1:
         raise ValueError("A file holds at least one record")
     subfolder = (column(split_by) if split_by else F.lit(None)).cast("string").alias("_subfolder")
-    large, n_tasks = plan_shuffle(records.select("*", subfolder), ["_subfolder"])
+    texts = records.select(subfolder, encode_record("*").alias("_text")).persist(StorageLevel.DISK_ONLY)
+    try:
+        packed = _packed(texts, per_file)
+        if split_by:
+            writer = packed.select(F.col("_subfolder").alias(split_by), "_text").write.partitionBy(split_by)
+        else:
+            writer = packed.select("_text").write
+        writer.mode("overwrite").options(maxRecordsPerFile=1, partitionOverwriteMode="static", **_VERBATIM).csv(folder)
+    finally:
+        texts.unpersist()
+
+
+def _packed(texts: DataFrame, per_file: int) -> DataFrame:
+    """Join each ``_subfolder``'s values of ``_text`` into arrays of up to ``per_file``.
+
+    The texts are measured first, so that more of them make more tasks rather than larger ones. A large
+    subfolder is dealt over all tasks; a small one stays together, which keeps its files few.
+    """
+    large, n_tasks = plan_shuffle(texts, ["_subfolder"])
     # The number of the input partition separates even identical records, and a retried task gets it again.
-    lot = F.when(large.matches(), F.hash("_text").cast("long") + F.col("_partition")).otherwise(F.hash("_subfolder"))
+    lot = F.when(large.matches(), F.hash("_text").cast("long") + F.col("_partition"))
+    # Without subfolders, task 0 writes a file even if it has no rows, so a small export must go there.
+    lot = lot.when(F.col("_subfolder").isNull(), 0).otherwise(F.hash("_subfolder"))
     share = ["_task", "_subfolder"]
     array = F.concat(F.lit("["), F.array_join(F.collect_list("_text"), ","), F.lit("]"))
-    packed = (
-        records.select(F.spark_partition_id().alias("_partition"), subfolder, encode_record("*").alias("_text"))
+    return (
+        texts.withColumn("_partition", F.spark_partition_id())
         .select(F.pmod(lot, F.lit(n_tasks)).cast("int").alias("_task"), "_subfolder", "_text")
         .repartitionById(n_tasks, "_task")
         .withColumn("_number", F.row_number().over(Window.partitionBy(*share).orderBy("_task")))
         .groupBy(*share, F.expr(f"(_number - 1) div {per_file}"))
         .agg(array.alias("_text"))
     )
-    if split_by:
-        writer = packed.select(F.col("_subfolder").alias(split_by), "_text").write.partitionBy(split_by)
-    else:
-        writer = packed.select("_text").write
-    writer.mode("overwrite").options(maxRecordsPerFile=1, partitionOverwriteMode="static", **_VERBATIM).csv(folder)
